@@ -1,0 +1,49 @@
+"""The writer's flush log: its valid messages in groups of at most ten, and whether each group was stored.
+
+A flush is due when ten rows are waiting, or else at the writer's next 20-second tick; a tick without rows flushes
+nothing. Spark stores all flushes of a batch in one write, because files of ten rows would cripple the table. The log
+keeps the finer grain, so that a failure can be traced to the messages that it concerns.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gevel.functions.columns import named
+from gevel.functions.times import slot_number, slot_start
+from gevel.operators.evaluation import settle
+from gevel.operators.ordered import max_of, sum_of, with_earlier
+from gevel.plans.records import accepted, check_messages
+from gevel.plans.writer import LEDGER, written_table
+from gevel.sources.tables import DATA_QUEUE
+
+FLUSH_ROWS = 10
+FLUSH_SECONDS = 20
+
+
+def log_flushes(valid: DataFrame, ledger: DataFrame, rows: int = FLUSH_ROWS, seconds: int = FLUSH_SECONDS) -> DataFrame:
+    """One row per flush of the valid messages. It is a 'success' if the ledger has all its rows, else a 'failure'."""
+    messages = valid.select("seq", "pushed_at").join(ledger.select("seq", "outcome"), "seq", "left")
+    # Senders' clocks disagree, but no message arrives before those ahead of it in the queue.
+    ahead = with_earlier(settle(messages), [], ["seq"], latest=max_of(F.col("pushed_at")))
+    arrived_at = F.greatest("pushed_at", "latest")
+    ticks = ahead.select("seq", "outcome", *named(arrived_at=arrived_at, tick=slot_number(arrived_at, seconds)))
+    numbered = with_earlier(settle(ticks), ["tick"], ["seq"], waiting=sum_of(F.lit(1))).fillna({"waiting": 0})
+
+    size, inserted = F.count("*"), F.count_if(F.col("outcome") == "inserted")
+    entry = named(
+        first_seq=F.min("seq"),
+        last_seq=F.max("seq"),
+        flushed_at=F.when(size == rows, F.max("arrived_at")).otherwise(slot_start(F.col("tick") + 1, seconds)),
+        trigger=F.when(size == rows, "size").otherwise("time"),
+        size=size,
+        inserted=inserted,
+        ignored=F.count("outcome") - inserted,
+        outcome=F.when(F.count("outcome") == size, "success").otherwise("failure"),
+    )
+    return numbered.groupBy("tick", F.floor(F.col("waiting") / rows).alias("flush")).agg(*entry).drop("tick", "flush")
+
+
+def writer_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the writer over the data queue and return its flush log."""
+    ledger = written_table(spark, data_dir).read(LEDGER)
+    return log_flushes(accepted(check_messages(DATA_QUEUE.load(spark, data_dir))), ledger)
