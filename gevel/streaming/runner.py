@@ -1,0 +1,35 @@
+"""Run a stage on a stream."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from gevel.plans.flushes import FLUSH_SECONDS
+from gevel.plans.stage import Stage
+from gevel.sources.files import Folder
+from gevel.sources.inputs import stream_input
+
+
+def start_stream(stage: Stage, stream: DataFrame, every_seconds: float | None = FLUSH_SECONDS) -> StreamingQuery:
+    """Hand the stage what has arrived every so many seconds; with None, hand it what is waiting now and stop.
+
+    Spark's progress is kept inside the stage's store, so starting again on the same store resumes where it left off.
+    """
+    progress = Folder(stage.store.spark, f"{stage.store.location}/progress/{type(stage).__name__}")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers start over with a new checkpoint, and so does the id that they are recorded under.
+        stage.process(batch, f"stream {progress.read_json('metadata')['id']}", batch_id)
+
+    trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
+    writer = stage.across_batches(stream).writeStream.outputMode("update").foreachBatch(process)
+    return writer.option("checkpointLocation", progress.location).trigger(**trigger).start()
+
+
+def follow(stage: Stage, location: str, every_seconds: float | None = FLUSH_SECONDS) -> StreamingQuery:
+    """Start the stage on the rows that arrive in a folder or in another stage's store."""
+    return start_stream(stage, stream_input(stage.store.spark, location, stage.source), every_seconds)
+
+
+def drain(stage: Stage, location: str) -> None:
+    """Resume the stage's stream, let it process what is waiting, and stop it again."""
+    follow(stage, location, every_seconds=None).awaitTermination()
