@@ -13,13 +13,14 @@ _STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.s
 
 def equivalent_sql(query: Callable) -> str | None:
     """The statement for a named query, over views named like the input tables; None if SQL can't state the result."""
-    return _statement(query.__name__) if query.__name__ in _STATEMENTS else None
+    return statement(query.__name__) if query.__name__ in _STATEMENTS else None
 
 
-def _statement(name: str) -> str:
+def statement(name: str) -> str:
+    """The statement in ``<name>.sql``, complete with those that it uses."""
     text = _STATEMENTS[name].read_text(encoding="utf-8")
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     if not uses:
         return text
-    tables = ",\n".join(f"{used} AS (\n{_statement(used)})" for used in uses[1].split(", "))
+    tables = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses[1].split(", "))
     return f"WITH {tables}\nSELECT * FROM (\n{text})\n"

@@ -7,7 +7,8 @@ from gevel.functions.columns import named
 from gevel.functions.times import month_number, month_start
 from gevel.operators.calendar import fill_gaps
 from gevel.operators.evaluation import settle
-from gevel.plans.sales import load_sales
+from gevel.plans.sales import sales_of
+from gevel.sources.tables import LISTINGS
 
 HORIZON = 12
 
@@ -51,4 +52,4 @@ def backtest_forecast(sales: DataFrame) -> DataFrame:
 
 def forecast_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's forecast of monthly sales, tested on the latest twelve months."""
-    return backtest_forecast(load_sales(spark, data_dir))
+    return backtest_forecast(sales_of(LISTINGS.load(spark, data_dir)))

@@ -15,7 +15,7 @@ from gevel.functions.columns import named
 from gevel.functions.homes import has_unit_price, unit_price
 from gevel.functions.times import month_number, month_start
 from gevel.plans.resales import pair_repeat_sales
-from gevel.plans.sales import load_sales
+from gevel.plans.sales import sales_of
 from gevel.sources.tables import LISTINGS
 
 # Additive terms of the normal equations. Those on the diagonal also carry the right-hand side and the period's size.
@@ -104,4 +104,4 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_adjusted_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly price trend, corrected for shifts in which neighborhoods the sales come from."""
-    return index_by_neighborhood(load_sales(spark, data_dir))
+    return index_by_neighborhood(sales_of(LISTINGS.load(spark, data_dir)))

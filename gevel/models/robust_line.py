@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gevel.functions.columns import named
 from gevel.operators.evaluation import settle_as_table
 from gevel.operators.joins import broadcast_if_few
-from gevel.plans.sales import load_sales
+from gevel.plans.sales import sales_of
+from gevel.sources.tables import LISTINGS
 
 _RESULT = ["city", "sales", "slope", "intercept", "mean_abs_error"]
 _PASS = """city string, sales bigint, slope double, intercept double, mean_abs_error double,
@@ -87,4 +88,4 @@ def _best_slope(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
 
 def robust_price_area_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, a line of price against area that outliers don't pull away."""
-    return fit_robust_lines(load_sales(spark, data_dir))
+    return fit_robust_lines(sales_of(LISTINGS.load(spark, data_dir)))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
 from gevel.functions.homes import ENERGY_CLASSES, energy_class, energy_rank, home_type
-from gevel.plans.sales import ALL_CITIES, in_city, load_sales, mean_of, monthly_totals, with_means
+from gevel.plans.sales import ALL_CITIES, in_city, mean_of, monthly_totals, sales_of, with_means
+from gevel.sources.tables import LISTINGS
 
 MAX_BINS = 200
 AXIS_HEADROOM = 1.1
@@ -99,54 +100,54 @@ def _trend_by_city(sales: DataFrame, measure: str) -> DataFrame:
 
 def price_trend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean asking price per sale month and city."""
-    return _trend_by_city(load_sales(spark, data_dir), "mean_price")
+    return _trend_by_city(sales_of(LISTINGS.load(spark, data_dir)), "mean_price")
 
 
 def days_on_market_trend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean days on the market per sale month and city."""
-    return _trend_by_city(load_sales(spark, data_dir), "mean_days")
+    return _trend_by_city(sales_of(LISTINGS.load(spark, data_dir)), "mean_days")
 
 
 def monthly_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes sold per month and city."""
-    return _trend_by_city(load_sales(spark, data_dir), "sales")
+    return _trend_by_city(sales_of(LISTINGS.load(spark, data_dir)), "sales")
 
 
 def monthly_trends_one_city(spark: SparkSession, data_dir: str, city: str = "Tilburg") -> DataFrame:
     """Homes sold, mean asking price and mean days on the market per month in a chosen city."""
-    return monthly_trends(in_city(load_sales(spark, data_dir), city)).orderBy("sell_month", "city")
+    return monthly_trends(in_city(sales_of(LISTINGS.load(spark, data_dir)), city)).orderBy("sell_month", "city")
 
 
 def trend_axis_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper axis limits of the price and duration trends, for every possible city choice."""
-    return axis_ceilings(monthly_trends(load_sales(spark, data_dir)))
+    return axis_ceilings(monthly_trends(sales_of(LISTINGS.load(spark, data_dir))))
 
 
 def city_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities ranked by mean asking price."""
-    return rank_cities(load_sales(spark, data_dir))
+    return rank_cities(sales_of(LISTINGS.load(spark, data_dir)))
 
 
 def type_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city, the kinds of home ranked by mean asking price."""
-    return rank_home_types(load_sales(spark, data_dir))
+    return rank_home_types(sales_of(LISTINGS.load(spark, data_dir)))
 
 
 def neighborhood_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city, the neighborhoods ranked by mean asking price."""
-    return rank_neighborhoods(load_sales(spark, data_dir))
+    return rank_neighborhoods(sales_of(LISTINGS.load(spark, data_dir)))
 
 
 def days_on_market_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long homes stay on the market, per city."""
-    return duration_histogram(load_sales(spark, data_dir))
+    return duration_histogram(sales_of(LISTINGS.load(spark, data_dir)))
 
 
 def energy_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes sold per energy class and city."""
-    return count_energy_classes(load_sales(spark, data_dir))
+    return count_energy_classes(sales_of(LISTINGS.load(spark, data_dir)))
 
 
 def price_scatter_points(spark: SparkSession, data_dir: str, city: str = "amsterdam") -> DataFrame:
     """The points of both scatter charts for a chosen city."""
-    return scatter_points(in_city(load_sales(spark, data_dir), city))
+    return scatter_points(in_city(sales_of(LISTINGS.load(spark, data_dir)), city))

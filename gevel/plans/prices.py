@@ -9,7 +9,7 @@ from gevel.functions.payloads import decode_object
 from gevel.operators.joins import lookup
 from gevel.operators.quantiles import exact_quantiles
 from gevel.plans.charts import scatter_points
-from gevel.plans.sales import load_sales, mean_of
+from gevel.plans.sales import mean_of, sales_of
 from gevel.sources.tables import LISTINGS
 
 
@@ -116,7 +116,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def building_decade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's homes by the decade in which they were built."""
-    return profile_decades(load_sales(spark, data_dir))
+    return profile_decades(sales_of(LISTINGS.load(spark, data_dir)))
 
 
 def attribute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +126,4 @@ def attribute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_trendlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both scatter charts of each city, summarized by a line and a correlation."""
-    return fit_trendlines(load_sales(spark, data_dir))
+    return fit_trendlines(sales_of(LISTINGS.load(spark, data_dir)))

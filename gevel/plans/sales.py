@@ -87,15 +87,10 @@ def sample_sales(sales: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     return candidates.orderBy(draw, "listing_id").limit(size)
 
 
-def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales among the folder's listings."""
-    return sales_of(LISTINGS.load(spark, data_dir))
-
-
 def analytics_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table of sales behind all charts, with the time on the market in days and seconds."""
     days = F.col("sell_duration_days").cast("double")
-    return load_sales(spark, data_dir).select(
+    return sales_of(LISTINGS.load(spark, data_dir)).select(
         "listing_id",
         "last_asking_price",
         "surface_area",
@@ -114,4 +109,4 @@ def analytics_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, repeatable sample of the sales that is small enough to draw."""
     shown = ("city", "sell_date", "last_asking_price", "surface_area", "sell_duration_days", "listing_type", "bedrooms")
-    return sample_sales(load_sales(spark, data_dir).select("listing_id", *shown))
+    return sample_sales(sales_of(LISTINGS.load(spark, data_dir)).select("listing_id", *shown))

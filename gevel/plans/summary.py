@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gevel.plans.sales import MONTHLY_TOTALS, load_sales, monthly_totals, with_means
+from gevel.plans.sales import MONTHLY_TOTALS, monthly_totals, sales_of, with_means
+from gevel.sources.tables import LISTINGS
 from gevel.sources.files import scratch_location
 from gevel.sources.store import Change, Store
 
@@ -46,6 +47,6 @@ def summary_history(store: Store) -> DataFrame:
 def incremental_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the summary one month of scraping at a time, and return how each load changed it."""
     store = Store.scratch(spark, "summary")
-    for load_month, sales in monthly_loads(load_sales(spark, data_dir)).items():
+    for load_month, sales in monthly_loads(sales_of(LISTINGS.load(spark, data_dir))).items():
         merge_load(store, sales, load_month)
     return summary_history(store)

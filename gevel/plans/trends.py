@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gevel.functions.columns import named
 from gevel.functions.times import month_number, month_start
 from gevel.operators.calendar import fill_gaps
-from gevel.plans.sales import load_sales, sell_month
+from gevel.plans.sales import sales_of, sell_month
 from gevel.sources.tables import LISTINGS
 
 # Quantile sketches of this accuracy are off by at most 0.1 percent in rank.
@@ -64,7 +64,7 @@ def estimate_bands(sales: DataFrame) -> DataFrame:
 
 def price_trend_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly price trend without gaps, smoothed and compared with a year earlier."""
-    return compare_with_year_before(load_sales(spark, data_dir))
+    return compare_with_year_before(sales_of(LISTINGS.load(spark, data_dir)))
 
 
 def homes_on_market_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +74,4 @@ def homes_on_market_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_market_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile bands to draw around the mean trends."""
-    return estimate_bands(load_sales(spark, data_dir))
+    return estimate_bands(sales_of(LISTINGS.load(spark, data_dir)))
