@@ -7,6 +7,7 @@ tag name with any classes and id.
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 
@@ -15,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+"""
 # One piece of markup and the text behind it. A comment, script or style is one piece, up to the page's end if need be.
 _MARKUP_AND_TEXT = re.compile(
-    rf"""(<(?:!--(?:-?>|.*?(?:-->|\Z))
-           |(?i:(script|style)(?=[\s/>]).*?(?:</\2(?=[\s/>])[^>]*+>?|\Z))
-           |/?[a-zA-Z]{_TAG_REST}>?
-           |[!?/][^>]*+>?))
-        ((?:[^<]++|<(?![a-zA-Z/!?]))*+)""",
+    rf"""(<(?:/[^>]*+>?
+           |(?i:script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z))
+           |(?i:style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>?|\Z))
+           |[a-zA-Z]{_TAG_REST}>?
+           |!--(?:-?>|.*?(?:-->|\Z))
+           |[!?][^>]*+>?))
+        ([^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})>", re.ASCII)
@@ -71,86 +74,103 @@ def _type_of(rule: str | Each) -> DataType:
     return StringType()
 
 
+@dataclass(frozen=True, eq=False)
+class _Place:
+    """A path of open elements. A search is (selector steps left, number of the struct to fill, field, rule)."""
+
+    searches: frozenset
+    name: str | None = None
+    parent: "_Place | None" = None
+    open_names: frozenset = frozenset()
+    open_structs: int = 1
+    started: tuple = ()
+    wants_text: tuple = ()
+
+
 class _PageReader:
-    """Walks over a page's tags, keeping for each open element the selector steps that are still awaited inside it.
+    """Walks over a page's tags, keeping track of the selector steps that are still awaited at each place.
 
-    A search is (steps left, index of the struct to fill, field name, rule). Pages of one site repeat the same few
-    tags in the same few places, so both reading a tag and advancing the searches are cached.
+    Pages of one site have the same few tags in the same few places, so nearly every move comes from a cache.
     """
 
     def __init__(self, rules: dict[str, str | Each]):
         self._rules = rules
-        self._searches = frozenset(_search(0, name, rule) for name, rule in rules.items())
-        self._read_tag = lru_cache(8192)(_read_tag)
+        self._top = _Place(frozenset(_search(0, name, rule) for name, rule in rules.items()))
+        self._only_first_texts = not any(isinstance(rule, Each) for rule in rules.values())
         self._enter = lru_cache(8192)(_enter)
+        self._move = lru_cache(8192)(self._move)
 
     def read(self, html: str) -> dict:
         page = {name: [] if isinstance(rule, Each) else None for name, rule in self._rules.items()}
-        only_first_texts = all(value is None for value in page.values())
-        element, searches, structs, wants_text = None, self._searches, (page,), ()
-        ancestors = []
-        for piece in _MARKUP_AND_TEXT.finditer(html):
-            markup, _, text = piece.groups()
-            name, marks, attributes = self._read_tag(markup)
-            if marks:
-                if name in _ENDS_SIBLING and element in _ENDS_SIBLING[name]:
-                    element, searches, structs, wants_text = ancestors.pop()
-                ancestors.append((element, searches, structs, wants_text))
-                element = name
-                searches, wants_text, started = self._enter(searches, marks, len(structs))
-                for column, rule in started:
-                    struct = {field: attributes.get(source) for field, source in rule.fields.items()}
-                    page[column].append(struct)
-                    structs += (struct,)
-                if name in _EMPTY:
-                    element, searches, structs, wants_text = ancestors.pop()
-            elif name and (name == element or any(name == ancestor[0] for ancestor in ancestors)):
-                while element != name:
-                    element = ancestors.pop()[0]
-                element, searches, structs, wants_text = ancestors.pop()
-            if text and wants_text:
-                for index, field in wants_text:
-                    if structs[index][field] is None:
-                        structs[index][field] = unescape(text)
-                if only_first_texts and None not in page.values():
+        place, structs, move, stop_early = self._top, {0: page}, self._move, self._only_first_texts
+        pieces = map(re.Match.groups, _MARKUP_AND_TEXT.finditer(html)) if stop_early else _MARKUP_AND_TEXT.findall(html)
+        for markup, text in pieces:
+            place, new_structs, wants_text = move(place, markup)
+            if new_structs:
+                for number, column, blank in new_structs:
+                    structs[number] = blank.copy()
+                    page[column].append(structs[number])
+            if wants_text and text:
+                for number, field in wants_text:
+                    if structs[number][field] is None:
+                        structs[number][field] = unescape(text)
+                if stop_early and None not in page.values():
                     break
         return page
 
-
-def _search(index: int, field: str, rule: str | Each) -> tuple:
+    def _move(self, place: _Place, markup: str) -> tuple:
+        """The place after a piece of markup, the structs that begin with it, and the fields that want the next text."""
+        tag = _TAG.fullmatch(markup)
+        name = tag and tag[2].lower()
+        if not tag or tag[1]:
+            if name in place.open_names:
+                while place.name != name:
+                    place = place.parent
+                place = place.parent
+            return place, (), place.wants_text
+
+        if place.name in _ENDS_SIBLING.get(name, ()):
+            place = place.parent
+        attributes = _read_attributes(tag[3])
+        inside = self._enter(place, name, attributes.get("@class", ""), attributes.get("@id", ""))
+        new_structs = [
+            (number, column, {field: attributes.get(source) for field, source in rule.fields.items()})
+            for number, (column, rule) in inside.started
+        ]
+        place = place if name in _EMPTY else inside
+        return place, new_structs, place.wants_text
+
+
+def _search(number: int, field: str, rule: str | Each) -> tuple:
     selector = rule.selector if isinstance(rule, Each) else rule
-    return tuple(frozenset(re.findall(r"[.#]?[^.#]+", step)) for step in selector.split()), index, field, rule
-
-
-def _read_tag(markup: str) -> tuple:
-    """Name, marks (name, .classes and #id) and attributes. An end tag has only a name, other markup not even that."""
-    tag = _TAG.fullmatch(markup)
-    if not tag or tag[1]:
-        return tag and tag[2].lower(), None, None
-    attributes = {}
-    for attribute, *spellings in _ATTRIBUTE.findall(tag[3]):
-        value = _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
-        attributes.setdefault("@" + attribute.lower(), value)
-    name = tag[2].lower()
-    classes = ["." + class_name for class_name in _CLASS_NAME.findall(attributes.get("@class", ""))]
-    return name, frozenset([name, "#" + attributes.get("@id", ""), *classes]), attributes
-
-
-def _enter(searches: frozenset, marks: frozenset, open_structs: int) -> tuple:
-    """The searches inside an element, the fields that want its text, and the ``Each`` rules that it matches."""
-    inside, wants_text, started = set(), [], []
-    for steps, index, field, rule in searches:
+    return tuple(frozenset(re.findall(r"[.#]?[^.#]+", step)) for step in selector.split()), number, field, rule
+
+
+def _read_attributes(text: str) -> dict[str, str]:
+    """Values by '@name'. Of a repeated attribute the first counts, and only complete entities are decoded."""
+    values = {f"@{name.lower()}": double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(text)[::-1]}
+    if "&" in text:
+        return {name: _ENTITY.sub(lambda entity: unescape(entity[0]), value) for name, value in values.items()}
+    return values
+
+
+def _enter(parent: _Place, name: str, classes: str, element_id: str) -> _Place:
+    marks = {name, f"#{element_id}", *(f".{class_name}" for class_name in _CLASS_NAME.findall(classes))}
+    searches, wants_text, matched = set(), [], []
+    for steps, number, field, rule in parent.searches:
         matches = steps[0] <= marks
-        inside.add((steps[1:] if matches and steps[1:] else steps, index, field, rule))
+        searches.add((steps[1:] if matches and steps[1:] else steps, number, field, rule))
         if matches and not steps[1:]:
             if isinstance(rule, Each):
-                started.append((field, rule))
+                matched.append((field, rule))
             else:
-                wants_text.append((index, field))
-    for index, (_, rule) in enumerate(started, open_structs):
+                wants_text.append((number, field))
+    started = tuple(enumerate(matched, parent.open_structs))
+    for number, (_, rule) in started:
         for field, source in rule.fields.items():
             if source == ".":
-                wants_text.append((index, field))
+                wants_text.append((number, field))
             elif not source.startswith("@"):
-                inside.add(_search(index, field, source))
-    return frozenset(inside), tuple(wants_text), tuple(started)
+                searches.add(_search(number, field, source))
+    open_names, open_structs = parent.open_names | {name}, parent.open_structs + len(started)
+    return _Place(frozenset(searches), name, parent, open_names, open_structs, started, tuple(wants_text))

@@ -82,9 +82,8 @@ def publish_dashboard(spark: SparkSession, listings: str, output: str, choice: s
 
 def published_series(store: Store) -> DataFrame:
     """All line and bar charts of a published dashboard in one table."""
-    parts = (
-        store.read(table).select(F.lit(name).alias("chart"), "*") for name, table in SERIES.items() if store.folders(table)
-    )
+    names = (name for name in store.contents() if name in SERIES)
+    parts = (store.read(SERIES[name]).select(F.lit(name).alias("chart"), "*") for name in names)
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -1,7 +1,5 @@
 """What to do with later scrapes of a listing, which the writer ignores: compare them, apply them or keep a history."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +45,6 @@ def newest_scrapes(checked: DataFrame) -> DataFrame:
 class Refresher(Writer):
     """A writer under which the newest scrape wins. Updates rewrite the table, so run it periodically, not per message."""
 
-    def catch_up(self, rows: DataFrame, reader: str) -> Counter:
-        """Keep a position apart from the plain writer's, because the messages that it ignored are the ones to apply."""
-        return super().catch_up(rows, f"refresh from {reader}")
-
     def plan(self, checked: Settled) -> Change:
         stored = self.store.read(LISTINGS)
         stamps = stored.select("listing_id", F.col("scraped_at").alias("stored_at"))

@@ -4,6 +4,7 @@ Fetching is left to whatever fills the archive of listing pages. A link's page i
 address at or after the time the link was queued.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Callable
 
@@ -29,6 +30,8 @@ QUEUED_RECORDS = DATA_QUEUE.extended(link_seq="bigint", fetch_id="bigint")
 PENDING_LINKS = Table("pending_links", LINK_QUEUE.fields)
 UNREADABLE_LINKS = Table("unreadable_links", LINK_QUEUE.fields).extended(state="string")
 
+_LAST_TRIED = "archive in which the pending links had no page"
+
 
 class Scraper(Stage):
     """Sends every link message to exactly one of three tables: data queue, pending links or unreadable links."""
@@ -66,6 +69,8 @@ class Scraper(Stage):
         change = Change(counters={"messages": messages.count, "pending": pending, "unreadable": unreadable})
         if pending:
             change.append[PENDING_LINKS] = matches.rows.where("fetch_id IS NULL")
+        if not self.store.counters()["pending"]:
+            change.positions[_LAST_TRIED] = _fingerprint(archive)
         if unreadable:
             change.append[UNREADABLE_LINKS] = messages.rows.where("state != 'ok'")
         if matches.measures["answered"]:
@@ -92,24 +97,19 @@ class Scraper(Stage):
         """Scrape the pending links whose page has arrived meanwhile."""
 
         def plan() -> Change | None:
-            if not self.store.counters()["pending"]:
+            archive = _fingerprint(self.detail_pages())
+            if not self.store.counters()["pending"] or self.store.position(_LAST_TRIED) == archive:
                 return None
             waiting = self.store.read(PENDING_LINKS)
             change = self.plan(self.prepare(waiting))
-            if not (scraped := change.counters.get("pages_scraped")):
-                return None
+            scraped = change.counters.get("pages_scraped", 0)
             change.replace[PENDING_LINKS] = change.append.pop(PENDING_LINKS, waiting.limit(0))
+            change.positions[_LAST_TRIED] = archive
             change.counters = {"pages_scraped": scraped, "pending": -scraped}
             return change
 
         return self.store.update(plan)
 
-    def run(self, location: str) -> Counter:
-        """Try the pending links again, then process the messages that have arrived since the last run."""
-        counters = self.retry_pending()
-        counters.update(super().run(location))
-        return counters
-
     def queued_records(self) -> DataFrame:
         """The records of the written queue, one row per link message and label."""
         records = decode(self.store.refresh().read(QUEUED_RECORDS).select("link_seq", "fetch_id", "payload"))
@@ -117,6 +117,11 @@ class Scraper(Stage):
         return entries.select(F.col("link_seq").alias("seq"), "label", "fetch_id", "value")
 
 
+def _fingerprint(archive: DataFrame) -> int:
+    """A number that changes when files are added, found without reading any."""
+    return zlib.crc32("\n".join(sorted(archive.inputFiles())).encode())
+
+
 def scratch_scraper(spark: SparkSession, data_dir: str) -> Scraper:
     """A scraper with an empty queue, on the folder's listing pages."""
     return Scraper.open(spark, scratch_location(spark, "scraper"), DETAIL_PAGES.inside(data_dir))

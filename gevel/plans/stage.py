@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gevel.operators.evaluation import Settled
+from gevel.sources.files import Folder
 from gevel.sources.inputs import read_input
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import Table
@@ -26,10 +27,11 @@ class Stage(ABC):
 
     def __init__(self, store: Store):
         self.store = store
+        self.stream_progress = Folder(store.spark, f"{store.location}/progress/{type(self).__name__}")
 
-    def across_batches(self, stream: DataFrame) -> DataFrame:
-        """Any steps that need Spark's streaming state. On a stream they come before ``prepare``."""
-        return stream
+    def across_batches(self, rows: DataFrame) -> DataFrame:
+        """Any steps ahead of ``prepare`` for which Spark has to keep state when the rows are a stream."""
+        return rows
 
     @abstractmethod
     def prepare(self, batch: DataFrame) -> Settled:
@@ -39,6 +41,10 @@ class Stage(ABC):
     def plan(self, prepared: Settled) -> Change:
         """What the batch changes, given the store's state. Called again if another job changes that state first."""
 
+    def retry_pending(self) -> Counter:
+        """Take up any work that earlier batches had to put off. Called before each run and each batch of a stream."""
+        return Counter()
+
     def process(self, batch: DataFrame, reader: str, position: int) -> Counter:
         """Apply the batch that brings ``reader`` to ``position``, all or nothing, and return what was counted."""
         prepared = self.prepare(batch)
@@ -60,14 +66,25 @@ class Stage(ABC):
         log.info("%s at position %s: %s", type(self).__name__, position, dict(counters))
         return counters
 
+    def unread(self, rows: DataFrame, reader: str) -> DataFrame:
+        """The rows beyond the position of ``reader``. Parquet statistics let the scan skip the files before it."""
+        reached = self.store.refresh().position(reader)
+        return rows if reached is None else rows.where(F.col(self.source.columns[0]) > reached)
+
+    def reader_of(self, location: str) -> str:
+        """The name under which this stage's position in a location is recorded."""
+        return f"{type(self).__name__} on {Folder(self.store.spark, location).full_name()}"
+
     def catch_up(self, rows: DataFrame, reader: str) -> Counter:
         """Process, as one batch, the rows that arrived since ``reader`` last did so."""
-        number = F.col(self.source.columns[0])
-        reached = self.store.refresh().position(reader)
-        waiting = rows if reached is None else rows.where(number > reached)
-        last = waiting.agg(F.max(number)).first()[0]
-        return Counter() if last is None else self.process(waiting, reader, last)
+        if self.stream_progress.has("metadata"):
+            raise ValueError(f"{self.store.location} is fed by a stream, which alone knows what is left; resume that")
+        waiting = self.unread(rows, reader)
+        last = waiting.agg(F.max(self.source.columns[0])).first()[0]
+        return Counter() if last is None else self.process(self.across_batches(waiting), reader, last)
 
     def run(self, location: str) -> Counter:
         """Process what has arrived at a location since the last run."""
-        return self.catch_up(read_input(self.store.spark, location, self.source), str(location).rstrip("/"))
+        counters = self.retry_pending()
+        counters.update(self.catch_up(read_input(self.store.spark, location, self.source), self.reader_of(location)))
+        return counters

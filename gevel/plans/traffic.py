@@ -53,7 +53,10 @@ def estimate_frequent_urls(fetch_log: DataFrame, share: float = 0.0002) -> DataF
     partial = fetch_log.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         *named(sketch=F.expr(f"approx_top_k_accumulate(url, {tracked})"), log_rows=F.count("*"))
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(log_rows) AS log_rows")
+    # Grouped by a constant, an empty log gives no row; merging no sketches at all would be an error.
+    merged = partial.groupBy(F.lit("all")).agg(
+        *named(sketch=F.expr(f"approx_top_k_combine(sketch, {tracked})"), log_rows=F.sum("log_rows"))
+    )
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "log_rows")
     return estimates.where(F.col("count") > F.col("log_rows") * share).select(*named(url="item", estimated_rows="count"))
 

@@ -90,7 +90,8 @@ def write_share(spark: SparkSession, queue: str, table: str, share: int, shares:
     if not 0 <= share < shares:
         raise ValueError(f"share must be from 0 to {shares - 1}")
     messages = read_input(spark, queue, DATA_QUEUE).where(F.pmod(F.xxhash64("seq"), F.lit(shares)) == share)
-    return Writer.open(spark, table).catch_up(messages, f"{queue} share {share} of {shares}")
+    writer = Writer.open(spark, table)
+    return writer.catch_up(messages, f"{writer.reader_of(queue)}, share {share} of {shares}")
 
 
 def write_in_parallel(spark: SparkSession, queue: str, table: str, writers: int = 2) -> list[Counter]:

@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def full_name(self) -> str:
+        """The same text however the location was spelled."""
+        return self._files.makeQualified(self._path(self.location)).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self / name))
 

@@ -1,12 +1,17 @@
 """Read a table from a location that holds either plain Parquet files or another job's store."""
 
+from __future__ import annotations
+
 from collections.abc import Callable
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gevel.sources.files import Folder
 from gevel.sources.store import COMMITS, Store
-from gevel.sources.tables import Table
+
+if TYPE_CHECKING:
+    from gevel.sources.tables import Table
 
 
 def announce_store(spark: SparkSession, location: str) -> None:

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gevel.sources.inputs import read_input
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,8 +39,8 @@ class Table:
         return f"{data_dir}/{self.name}.parquet"
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read the table from a folder of input tables."""
-        return spark.read.schema(self.schema).parquet(self.inside(data_dir))
+        """Read the table from a folder of input tables, where it may be Parquet files or a job's store."""
+        return read_input(spark, self.inside(data_dir), self)
 
 
 SEARCH_AREAS = Table.declare("search_areas", area_id="bigint", area="string")

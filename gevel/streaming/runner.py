@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gevel.plans.flushes import FLUSH_SECONDS
 from gevel.plans.stage import Stage
-from gevel.sources.files import Folder
 from gevel.sources.inputs import stream_input
 
 
@@ -14,9 +13,10 @@ def start_stream(stage: Stage, stream: DataFrame, every_seconds: float | None =
 
     Spark's progress is kept inside the stage's store, so starting again on the same store resumes where it left off.
     """
-    progress = Folder(stage.store.spark, f"{stage.store.location}/progress/{type(stage).__name__}")
+    progress = stage.stream_progress
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        stage.retry_pending()
         # Batch numbers start over with a new checkpoint, and so does the id that they are recorded under.
         stage.process(batch, f"stream {progress.read_json('metadata')['id']}", batch_id)
 
@@ -26,8 +26,9 @@ def start_stream(stage: Stage, stream: DataFrame, every_seconds: float | None =
 
 
 def follow(stage: Stage, location: str, every_seconds: float | None = FLUSH_SECONDS) -> StreamingQuery:
-    """Start the stage on the rows that arrive in a folder or in another stage's store."""
-    return start_stream(stage, stream_input(stage.store.spark, location, stage.source), every_seconds)
+    """Start the stage on the rows that arrive in a folder or in another stage's store, after any batch runs' rows."""
+    arriving = stream_input(stage.store.spark, location, stage.source)
+    return start_stream(stage, stage.unread(arriving, stage.reader_of(location)), every_seconds)
 
 
 def drain(stage: Stage, location: str) -> None:
