@@ -1,4 +1,6 @@
-"""Shorthand for naming columns."""
+"""Shorthand for building expressions."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,3 +9,13 @@ from pyspark.sql import functions as F
 def named(**columns: Column | str) -> list[Column]:
     """The given expressions or columns, each under the name of its keyword."""
     return [(F.col(column) if isinstance(column, str) else column).alias(name) for name, column in columns.items()]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def filled(*columns: str) -> Column:
+    """Whether none of the columns is null, in a form that reaches the Parquet scan, which ``dropna`` doesn't."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

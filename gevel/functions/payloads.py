@@ -3,17 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gevel.functions.columns import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def decode_object(text: Column) -> Column:
-    """The members of a JSON object as a map; null if the text is anything but one strictly valid object.
+def decode_object(text: Column, *members: str) -> Column:
+    """A JSON object as a map, or as a struct of the named members; null unless the text is one strictly valid object.
 
     Spark stops reading at the first closing brace. Parsing the text as the first of two array elements makes whatever
     follows that brace an error too.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>", _STRICT)
-    return F.transform(F.array(elements), lambda parsed: F.when(F.array_size(parsed) == 2, parsed[0]))[0]
+    shape = f"struct<{', '.join(f'`{name}`: string' for name in members)}>" if members else "map<string, string>"
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{shape}>", _STRICT)
+    return F.get(F.filter(F.array(elements), lambda parsed: F.array_size(parsed) == 2), 0)[0]
 
 
 def encode_object(**members: Column) -> Column:
@@ -22,13 +25,11 @@ def encode_object(**members: Column) -> Column:
 
 
 def last_value_per_label(pairs: Column) -> Column:
-    """A map from an array of (label, value) in which a later pair replaces an earlier one, even by null."""
-    latest_first = F.array(F.struct(F.reverse(pairs["label"]).alias("labels"), F.reverse(pairs).alias("pairs")))
+    """A map from an array of (label, value). A later pair replaces an earlier one; those without label are skipped."""
 
-    def pick(page: Column) -> Column:
-        return F.transform(
-            F.array_compact(F.array_distinct(F.reverse(page["labels"]))),
-            lambda label: F.element_at(page["pairs"], F.array_position(page["labels"], label).cast("int")),
-        )
+    def resolve(labeled: Column) -> Column:
+        labels = F.array_distinct(labeled["label"])
+        latest = F.transform(labels, lambda label: F.element_at(F.filter(labeled, lambda p: p["label"] == label), -1))
+        return F.when(F.array_size(labels) == F.array_size(labeled), labeled).otherwise(latest)
 
-    return F.map_from_entries(F.transform(latest_first, pick)[0])
+    return F.map_from_entries(let(F.filter(pairs, lambda pair: pair["label"].isNotNull()), resolve))

@@ -1,5 +1,6 @@
 """Text helpers. White space is Unicode white space throughout: pages are full of no-break and thin spaces."""
 
+import json
 import string
 
 from pyspark.sql import Column
@@ -33,5 +34,6 @@ def digits_as_int(text: Column) -> Column:
 
 def position_in(vocabulary: tuple[str, ...], word: Column) -> Column:
     """The word's position, from 1, in a list of lower-case ASCII words, whatever its case; null if it isn't listed."""
-    positions = F.map_from_arrays(F.lit(list(vocabulary)), F.sequence(F.lit(1), F.lit(len(vocabulary))))
-    return F.try_element_at(positions, ascii_lower(word))
+    spellings = {spelling: n for n, entry in enumerate(vocabulary, 1) for spelling in (entry, entry.capitalize())}
+    positions = F.from_json(F.lit(json.dumps(spellings)), "map<string, int>")
+    return F.coalesce(F.try_element_at(positions, word), F.try_element_at(positions, ascii_lower(word)))

@@ -24,7 +24,8 @@ _TERMS = "market string, period int, other int, weight double, target double, si
 
 def index_repeat_sales(pairs: DataFrame) -> DataFrame:
     """The quarterly levels that best explain the price changes of resold homes, with the earliest quarter at 100."""
-    bought, sold = (month_number(F.trunc(day, "quarter")) for day in (F.date_sub("sell_date", "held_days"), "sell_date"))
+    bought = month_number(F.trunc(F.date_sub("sell_date", "held_days"), "quarter"))
+    sold = month_number(F.trunc("sell_date", "quarter"))
     moves = (
         pairs.groupBy(*named(bought=bought, sold=sold))
         .agg(*named(pairs=F.count("*"), change=F.sum(F.log("price_ratio"))))
@@ -49,7 +50,8 @@ def index_by_neighborhood(sales: DataFrame) -> DataFrame:
         .agg(*named(sales=F.count("*"), log_sum=F.sum(F.log(unit_price()))))
     )
     # One row per neighborhood with at most one entry per calendar month.
-    series = cells.groupBy("city", "neighborhood").agg(F.collect_list(F.struct("month", "sales", "log_sum")).alias("by"))
+    entries = F.collect_list(F.struct("month", "sales", "log_sum"))
+    series = cells.groupBy("city", "neighborhood").agg(entries.alias("by"))
     terms = series.select("city", "by.month", "by.sales", "by.log_sum").mapInPandas(_neighborhood_terms, _TERMS)
     levels = _solve(terms, choose_base=np.argmax)
     return levels.select(*named(city="market", sell_month=month_start(F.col("period")), sales="size"), "price_index")

@@ -31,7 +31,8 @@ def fit_robust_lines(sales: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     trial = points.select("*", *named(slope=F.lit(0.0), intercept=F.lit(0.0), unit=F.lit(1.0)))
     finished, resolution = None, _FIRST_RESOLUTION
     while True:
-        fits = settle_as_table(_cells(trial, resolution).groupBy("city").applyInPandas(_improve, _PASS), open=F.count_if(is_open))
+        improved = _cells(trial, resolution).groupBy("city").applyInPandas(_improve, _PASS)
+        fits = settle_as_table(improved, open=F.count_if(is_open))
         done = fits.rows.where(~is_open).select(*_RESULT)
         finished = finished.union(done) if finished else done
         if not fits.measures["open"]:
@@ -73,7 +74,7 @@ def _median_and_error(values: np.ndarray, weights: np.ndarray) -> tuple[float, f
 
 
 def _best_slope(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
-    """Ternary search: the error is convex in the slope, and beyond the starting range it exceeds that of a flat line."""
+    """Ternary search: the error is convex in the slope, and beyond the starting range it exceeds a flat line's."""
     x_spread, y_spread = _median_and_error(x, weights)[1], _median_and_error(y, weights)[1]
     high = 2 * y_spread / x_spread if x_spread else 0.0
     low = -high

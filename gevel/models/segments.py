@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gevel.functions.columns import named
+from gevel.functions.columns import filled, named
 from gevel.functions.homes import has_unit_price, unit_price
 from gevel.operators.evaluation import settle
 from gevel.operators.quantiles import exact_quantiles
@@ -23,7 +23,7 @@ _PARTITIONS = 4
 
 def profile_neighborhoods(listings: DataFrame) -> DataFrame:
     """The exact median unit price, area and days on the market of each neighborhood with enough listings."""
-    usable = listings.where(has_unit_price()).dropna(subset=[*_PLACE, "sell_duration_days"])
+    usable = listings.where(has_unit_price() & filled(*_PLACE, "sell_duration_days"))
     values = usable.select(*_PLACE, F.posexplode(F.array(unit_price(), "surface_area", "sell_duration_days")))
     medians = exact_quantiles(values, [*_PLACE, "pos"], F.col("col"), median=0.5).where(F.col("values") >= MIN_LISTINGS)
     traits = {trait: F.max(F.when(F.col("pos") == number, F.col("median"))) for number, trait in enumerate(_TRAITS)}
@@ -32,29 +32,31 @@ def profile_neighborhoods(listings: DataFrame) -> DataFrame:
 
 def segment_neighborhoods(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add a ``segment`` by k-means on the standardized medians, numbered from the cheapest up."""
-    moments = {f"{name}_{trait}": moment(trait) for trait in _TRAITS for name, moment in (("mean", F.avg), ("sd", F.stddev_pop))}
-    places = settle(profiles.repartition(_PARTITIONS, *_PLACE).sortWithinPartitions(*_PLACE), **moments)
+    means = {f"mean_{trait}": F.avg(trait) for trait in _TRAITS}
+    deviations = {f"sd_{trait}": F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)) for trait in _TRAITS}
+    places = settle(profiles.repartition(_PARTITIONS, *_PLACE).sortWithinPartitions(*_PLACE), **means, **deviations)
     varying = [trait for trait in _TRAITS if places.measures[f"sd_{trait}"]]
     if not varying:
         return places.rows.withColumn("segment", F.lit(1))
 
     scores = ((F.col(trait) - places.measures[f"mean_{trait}"]) / places.measures[f"sd_{trait}"] for trait in varying)
     points = places.rows.withColumn("features", array_to_vector(F.array(*scores)))
-    model = _cluster(points, segments, total_variation=places.count * len(varying))
+    possible = places.rows.select(*varying).distinct().limit(segments).count()
+    model = _cluster(points, possible, total_variation=places.count * len(varying))
     centers = [tuple(center) for center in model.clusterCenters()]
     numbers = [sorted(centers).index(center) + 1 for center in centers]
     return model.transform(points).select(*profiles.columns, F.get(F.lit(numbers), "prediction").alias("segment"))
 
 
 def _cluster(points: DataFrame, segments: int, total_variation: float) -> KMeansModel:
-    """Run k-means to convergence, and start over while a segment is empty or under half the variation is explained."""
+    """Run k-means to convergence. Start over, more thoroughly, while a segment is empty or the fit is poor."""
     attempts = []
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=1000, tol=1e-9).fit(points)
-        empty, cost = model.summary.clusterSizes[: len(model.clusterCenters())].count(0), model.summary.trainingCost
+    for start in range(_MAX_STARTS):
+        model = KMeans(k=segments, seed=start, initSteps=2 + start, maxIter=1000, tol=1e-9).fit(points)
+        empty, cost = model.summary.clusterSizes.count(0), model.summary.trainingCost
         if not empty and cost <= total_variation / 2:
             return model
-        attempts.append((empty, cost, seed, model))
+        attempts.append((empty, cost, start, model))
     return min(attempts)[-1]
 
 

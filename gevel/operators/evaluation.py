@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from gevel.functions.columns import named
 from gevel.sources.files import checkpoint_folder, scratch_location
 
+# Pages and payloads compress so well that even this little of a file is worth a task of its own.
+_MIN_TASK_BYTES = 32 * 1024
+
 
 @dataclass(frozen=True)
 class Settled:
@@ -57,9 +60,10 @@ def fence(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of only a few splits out over all cores before costly per-row work; leave larger scans alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+def spread(rows: DataFrame, splits_per_core: float = 0.75) -> DataFrame:
+    """Before costly per-row work, deal a scan that has too few splits out over as many cores as its size warrants."""
+    scan_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, scan_bytes // _MIN_TASK_BYTES)
+    if cores < 2 or rows.rdd.getNumPartitions() >= splits_per_core * cores:
         return rows
     return rows.repartition(cores)

@@ -1,4 +1,4 @@
-"""Graph algorithms as loops of joins. Edges are rows of ``source`` and ``target``; each step is saved in shared storage."""
+"""Graph algorithms as loops of joins over rows of ``source`` and ``target``. Each step is saved in shared storage."""
 
 from functools import reduce
 from itertools import count

@@ -36,6 +36,7 @@ _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 # HTML elements that have no content, and those whose start ends a sibling that was left open.
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDS_SIBLING = {"dt": ("dt", "dd"), "dd": ("dt", "dd"), "li": ("li",), "p": ("p",)}
+_SELF_CLOSING = ("/", " /", '"/', "'/")
 
 
 class Each:
@@ -137,7 +138,7 @@ class _PageReader:
             (number, column, {field: attributes.get(source) for field, source in rule.fields.items()})
             for number, (column, rule) in inside.started
         ]
-        place = place if name in _EMPTY else inside
+        place = place if name in _EMPTY or tag[3][-2:] in _SELF_CLOSING else inside
         return place, new_structs, place.wants_text
 
 
@@ -148,7 +149,8 @@ def _search(number: int, field: str, rule: str | Each) -> tuple:
 
 def _read_attributes(text: str) -> dict[str, str]:
     """Values by '@name'. Of a repeated attribute the first counts, and only complete entities are decoded."""
-    values = {f"@{name.lower()}": double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(text)[::-1]}
+    last_first = reversed(_ATTRIBUTE.findall(text))
+    values = {f"@{name.lower()}": double or single or bare for name, double, single, bare in last_first}
     if "&" in text:
         return {name: _ENTITY.sub(lambda entity: unescape(entity[0]), value) for name, value in values.items()}
     return values

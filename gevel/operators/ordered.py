@@ -1,23 +1,27 @@
 """Running totals and as-of matches for keys that are too large for one task.
 
-A window sends all rows of a key to one task. Here the rows are first cut, along their order, into pieces of similar
-size at sampled cut points. Windows run within a piece, and what a key's earlier pieces add up to is carried in from a
-table with a few rows per cut. The sample only balances the work: any cut points give the same result.
+A window sends all rows of a key to one task. Here a sample first shows which keys are hot, and those are cut, along
+their order, into pieces of similar size. Windows run within a piece, and what a key's other pieces add up to is carried
+in from a table with one row per piece. The sample only balances the work: any cut points give the same result.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gevel.functions.columns import named
-from gevel.operators.evaluation import Settled, fence, settle
+from gevel.operators.evaluation import Settled, settle
 
+# Pieces aren't made smaller than PIECE_ROWS, and an input of under MIN_PIECES pieces fits one task as it is.
 PIECE_ROWS = 10_000
 MIN_PIECES = 8
 MAX_PIECES = 16_384
+_PIECES_PER_TASK = 8
 _SAMPLES_PER_PIECE = 16
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -26,7 +30,7 @@ class Total(NamedTuple):
     """An aggregate that can be taken in parts: its input, its function, and how two partial results combine."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -55,7 +59,9 @@ def with_later(source: Settled, keys: list[str], order: list[str], **totals: Tot
     return _with_totals(source, keys, order, F.desc, totals)
 
 
-def match_next(asks: DataFrame, answers: DataFrame, key: str, ask_order: list[str], answer_order: list[str]):
+def match_next(
+    asks: DataFrame, answers: DataFrame, key: str, ask_order: list[str], answer_order: list[str]
+) -> DataFrame:
     """Give each ask the first answer with its key at or after its time, as a struct ``answer``; null if there is none.
 
     Each order names a time column and a unique id. Both sides are merged into one timeline per key, so the work is
@@ -74,50 +80,55 @@ def match_next(asks: DataFrame, answers: DataFrame, key: str, ask_order: list[st
     return matched.where(F.col("_side") == 0).select(F.col("_key").alias(key), "_ask.*", "answer")
 
 
-def _with_totals(source: Settled, keys: list[str], order: list[str], direction: Callable, totals: dict[str, Total]):
-    def passed(partition: list[str], columns: list[str]) -> WindowSpec:
+def _with_totals(
+    source: Settled, keys: list[str], order: list[str], direction: Callable, totals: dict[str, Total]
+) -> DataFrame:
+    def running(rows: DataFrame, partition: list[str], columns: list[str]) -> DataFrame:
         ordered = Window.partitionBy(*partition).orderBy(*map(direction, columns))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-    pieces = min(source.count // PIECE_ROWS, MAX_PIECES)
-    if pieces < MIN_PIECES:
-        whole_key = passed(keys, order)
-        return source.rows.withColumns({name: t.aggregate(t.value).over(whole_key) for name, t in totals.items()})
-
-    rows = _cut(source, keys, order, pieces)
-    other_pieces, own_piece = passed(["_split_key"], ["_piece"]), passed(["_piece", *keys], order)
-    # Only the keys at either end of a piece continue in another, so this table has about 2 * MAX_PIECES rows at most.
-    carried = (
-        fence(rows)
-        .where(F.col("_split_key").isNotNull())
-        .groupBy("_split_key", "_piece")
-        .agg(*(t.aggregate(t.value).alias(name) for name, t in totals.items()))
-        .withColumns({name: t.aggregate(F.col(name)).over(other_pieces) for name, t in totals.items()})
-        .select("_split_key", "_piece", F.struct(*totals).alias("_carried"))
-    )
+        passed = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: total.aggregate(name).over(passed) for name, total in totals.items()})
+
+    values = {name: total.value for name, total in totals.items()}
+    cut = cut_hot_keys(source, keys, order)
+    if cut is None:
+        return running(source.rows.withColumns(values), keys, order)
+
+    rows, piece = cut.withColumns(values), ["_hot_key", "_piece"]
+    subtotals = (total.aggregate(name).alias(name) for name, total in totals.items())
+    carried = running(rows.dropna(subset="_hot_key").groupBy(*piece).agg(*subtotals), ["_hot_key"], ["_piece"])
+    # There are at most MAX_PIECES cut points, and a hot key has one piece more than it has cut points.
+    carried = F.broadcast(carried.select(*piece, F.struct(*totals).alias("_carried")))
     return (
-        rows.withColumns({name: t.aggregate(t.value).over(own_piece) for name, t in totals.items()})
-        .join(F.broadcast(carried), ["_split_key", "_piece"], "left")
-        .withColumns({name: t.combine(F.col(name), F.col("_carried")[name]) for name, t in totals.items()})
+        running(rows, [*keys, "_piece"], order)
+        .join(carried, piece, "left")
+        .withColumns({name: total.combine(F.col(name), F.col("_carried")[name]) for name, total in totals.items()})
         .select(*source.rows.columns, *totals)
     )
 
 
-def _cut(source: Settled, keys: list[str], order: list[str], pieces: int) -> DataFrame:
-    """Add each row's piece number and, if its key touches a cut point, that key as ``_split_key``."""
+def cut_hot_keys(source: Settled, keys: list[str], order: list[str]) -> DataFrame | None:
+    """Give the rows of hot keys a ``_hot_key`` and a ``_piece`` that rises with their order; None if no key is hot."""
+    spark = source.rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pieces = min(source.count // PIECE_ROWS, _PIECES_PER_TASK * tasks, MAX_PIECES)
+    if pieces < MIN_PIECES:
+        return None
+
     key = F.struct(F.lit(0), *keys)
-    placed = source.rows.withColumn("_place", F.struct(F.xxhash64(key).alias("_hash"), *order))
-    sample = placed.sample(min(1.0, pieces * _SAMPLES_PER_PIECE / source.count), seed=0)
-    chosen = F.filter(F.sort_array(F.collect_list("_place")), lambda _, index: index % _SAMPLES_PER_PIECE == 0)
-    cuts_json = sample.agg(F.to_json(chosen, _MICROSECONDS)).first()[0]
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(placed.schema["_place"].dataType), _MICROSECONDS)
-
-    def bisect(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= F.col("_place"), found + step).otherwise(found)
-
-    steps = [2**power for power in range(pieces.bit_length(), -1, -1)]
-    piece = F.col("_piece")
-    touches_cut = F.col("_place._hash").isin(F.get(cuts, piece - 1)["_hash"], F.get(cuts, piece)["_hash"])
-    return placed.withColumn("_piece", F.aggregate(F.lit(steps), F.lit(0), bisect)).withColumn(
-        "_split_key", F.when(touches_cut, key)
-    )
+    place = F.struct(F.xxhash64(key).alias("_hash"), *order)
+    sample = source.rows.sample(min(1.0, pieces * _SAMPLES_PER_PIECE / source.count), seed=0).select(place.alias("at"))
+    spaced = F.filter(F.sort_array(F.collect_list("at")), lambda _, index: index % _SAMPLES_PER_PIECE == 0)
+    points = json.loads(sample.agg(F.to_json(F.slice(spaced, 1, MAX_PIECES), _MICROSECONDS)).first()[0])
+    hot = {key_hash for key_hash, hits in Counter(point["_hash"] for point in points).items() if hits > 1}
+    if not hot:
+        return None
+
+    points = [point for point in points if point["_hash"] in hot]
+    cuts = F.from_json(F.lit(json.dumps(points)), ArrayType(sample.schema["at"].dataType), _MICROSECONDS)
+    is_hot, piece = F.xxhash64(key).isin(*hot), F.col("_piece")
+    rows = source.rows.withColumns({"_hot_key": F.when(is_hot, key), "_piece": F.when(is_hot, 0)})
+    # A binary search over the cut points, one projection per step so that it stays in generated code.
+    for power in reversed(range(len(points).bit_length())):
+        further = piece + 2**power
+        rows = rows.withColumn("_piece", F.when(F.get(cuts, further - 1) <= place, further).otherwise(piece))
+    return rows

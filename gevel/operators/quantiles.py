@@ -1,36 +1,56 @@
 """Exact quantiles of groups of any size."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gevel.functions.columns import named
 from gevel.operators.evaluation import settle
 from gevel.operators.joins import is_few, lookup
 from gevel.operators.ordered import sum_of, with_earlier
 
+# Each bucket of the histogram is about 3 percent wider than the one before, so any values fit in a bounded number.
+_BUCKETS_PER_E_FOLD = 32
+
 
 def exact_quantiles(rows: DataFrame, keys: list[str], value: Column, **fractions: float) -> DataFrame:
-    """Per key, the number of non-null ``values`` and the named quantiles, interpolated between neighboring values.
+    """Per non-null key, the number of non-null ``values`` and the named quantiles, interpolated between neighbors.
 
-    Spark's ``percentile`` holds all distinct values of a group in one task's memory, so it is used only after they
-    were counted and found few. Otherwise the distinct values are ranked across tasks and the wanted ranks picked out.
-    Keys must not be null.
+    Spark's ``percentile`` holds all distinct values of a group in one task's memory, so it is used only after the
+    values were counted and found few. Otherwise a histogram shows which buckets hold the wanted ranks, and only the
+    values in those are shuffled and ranked. The rows are read twice.
     """
-    counts = settle(rows.select(*keys, value.cast("double").alias("_value")).dropna().groupBy(*keys, "_value").count())
-    if is_few(counts.count):
-        quantiles = (F.percentile("_value", fraction, F.col("count")).alias(name) for name, fraction in fractions.items())
-        return counts.rows.groupBy(*keys).agg(F.sum("count").alias("values"), *quantiles)
-
-    ranked = with_earlier(counts, keys, ["_value"], _below=sum_of(F.col("count"))).fillna({"_below": 0})
-    sizes = counts.rows.groupBy(*keys).agg(F.sum("count").alias("values"))
+    values = rows.select(*keys, value.cast("double").alias("_value")).dropna()
+    log_scale = F.signum("_value") * F.log1p(F.abs("_value"))
+    bucketed = values.withColumn("_bucket", F.floor(log_scale * _BUCKETS_PER_E_FOLD))
+    bucket = [*keys, "_bucket"]
+    histogram = settle(bucketed.groupBy(*bucket).count(), values=F.sum("count"))
+    if is_few(histogram.measures["values"] or 0):
+        quantiles = {name: F.percentile("_value", fraction) for name, fraction in fractions.items()}
+        return values.groupBy(*keys).agg(*named(values=F.count("*"), **quantiles))
+
+    group, size, below = Window.partitionBy(*keys), F.col("count"), F.col("_below")
+    placed = histogram.rows.withColumns(
+        {"values": F.sum(size).over(group), "_below": F.sum(size).over(group.orderBy("_bucket")) - size}
+    )
+    holds_rank = reduce(or_, (_position(fraction).between(below - 1, below + size) for fraction in fractions.values()))
+    candidates = lookup(bucketed, placed.where(holds_rank).drop("count"), bucket)
+    distinct = settle(candidates.groupBy(*bucket, "values", "_below", "_value").count())
     return (
-        lookup(ranked, sizes, keys)
+        with_earlier(distinct, bucket, ["_value"], _within=sum_of(size))
+        .withColumn("_below", below + F.coalesce("_within", F.lit(0)))
         .groupBy(*keys, "values")
-        .agg(*(_interpolated(fraction).alias(name) for name, fraction in fractions.items()))
+        .agg(*(_interpolated(_position(fraction)).alias(name) for name, fraction in fractions.items()))
     )
 
 
-def _interpolated(fraction: float) -> Column:
-    position = (F.col("values") - 1) * fraction
+def _position(fraction: float) -> Column:
+    return (F.col("values") - 1) * fraction
+
+
+def _interpolated(position: Column) -> Column:
     low, high = F.floor(position), F.ceil(position)
     at_low, at_high = (F.max(F.when(F.col("_below") <= rank, F.col("_value"))) for rank in (low, high))
     return F.when(at_low == at_high, at_low).otherwise((high - position) * at_low + (position - low) * at_high)

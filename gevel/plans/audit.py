@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel import site
-from gevel.functions.columns import named
+from gevel.functions.columns import filled, named
 from gevel.functions.homes import energy_rank
 from gevel.functions.times import HOUR, seconds_between, slot_number, slot_start
 from gevel.functions.urls import link_of, listing_id_of
@@ -15,6 +15,7 @@ from gevel.operators.evaluation import settle, spread
 from gevel.operators.ordered import match_next
 from gevel.plans.queues import pushed_links, pushed_urls
 from gevel.plans.records import REASONS, REQUIRED_COLUMNS, accepted, check_messages
+from gevel.plans.sales import mean_of
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LINK_QUEUE, LISTINGS, SEEN_LINKS
 
 # The columns that the writer always fills although the table allows null.
@@ -33,6 +34,14 @@ def audit_listings(listings: DataFrame) -> DataFrame:
     return listings.select("listing_id", F.explode(findings).alias("finding")).dropna(subset="finding")
 
 
+def split_cities(listings: DataFrame) -> DataFrame:
+    """Per stored city, the places that the urls of its listings name, each with its share and mean price."""
+    place = F.regexp_substr("url", F.lit(f"(?<={site.LISTING_PREFIX}koop/)[^/]+"))
+    places = listings.where(filled("city")).groupBy("city", place.alias("place"))
+    counted = places.agg(*named(listings=F.count("*"), mean_price=mean_of("last_asking_price")))
+    return counted.withColumn("share", F.col("listings") / F.sum("listings").over(Window.partitionBy("city")))
+
+
 def count_funnel(**links_by_step: DataFrame) -> DataFrame:
     """Count the distinct listing links by the set of steps that know them. Each step is one column of links.
 
@@ -97,6 +106,11 @@ def stored_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_listings(LISTINGS.load(spark, data_dir))
 
 
+def places_behind_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which places each city mixes. The table keeps a name's first word only, so 'Den' is more than Den Haag."""
+    return split_cities(LISTINGS.load(spark, data_dir))
+
+
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile all stages by address, to show how many listing links get stuck where."""
     link = link_of(F.col("url")).alias("url")

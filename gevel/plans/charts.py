@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gevel.functions.columns import named
+from gevel.functions.columns import filled, named
 from gevel.functions.homes import ENERGY_CLASSES, energy_class, energy_rank, home_type
 from gevel.plans.sales import ALL_CITIES, in_city, mean_of, monthly_totals, sales_of, with_means
 from gevel.sources.tables import LISTINGS
@@ -41,12 +41,13 @@ def rank_cities(sales: DataFrame) -> DataFrame:
 
 def rank_home_types(sales: DataFrame) -> DataFrame:
     """Each city's kinds of home by mean asking price."""
-    return _rank_by_price(sales.dropna(subset="listing_type").withColumn("home_type", home_type()), "home_type", ["city"])
+    typed = sales.where(filled("listing_type")).withColumn("home_type", home_type())
+    return _rank_by_price(typed, "home_type", within=["city"])
 
 
 def rank_neighborhoods(sales: DataFrame) -> DataFrame:
     """Each city's neighborhoods by mean asking price."""
-    return _rank_by_price(sales.where("neighborhood IS NOT NULL"), "neighborhood", within=["city"])
+    return _rank_by_price(sales.where(filled("neighborhood")), "neighborhood", within=["city"])
 
 
 def _rank_by_price(sales: DataFrame, item: str, within: list[str]) -> DataFrame:

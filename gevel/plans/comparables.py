@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gevel.functions.columns import named
+from gevel.functions.columns import filled, named
 from gevel.functions.homes import has_unit_price, home_type
 from gevel.operators.evaluation import settle
 from gevel.operators.joins import broadcast_if_few
@@ -25,10 +25,9 @@ _RADIUS_GROWTH = 10
 
 
 def find_comparables(listings: DataFrame, wanted: int = 5, max_days: int = 365) -> DataFrame:
-    """Each listing's best ``wanted`` sales of 1 to ``max_days`` earlier: by difference in area, then recency, then id."""
+    """Each listing's best ``wanted`` sales of 1 to ``max_days`` earlier: by difference in area, recency and id."""
     homes = (
-        listings.where(has_unit_price())
-        .dropna(subset=["city", "neighborhood", "listing_type", "sell_date"])
+        listings.where(has_unit_price() & filled("city", "neighborhood", "listing_type", "sell_date"))
         .withColumns({"kind": home_type(), "day": F.unix_date("sell_date")})
         .select("listing_id", *_MARKET, "day", *named(area="surface_area", price="last_asking_price"))
     )
@@ -101,5 +100,5 @@ def _best_per_cell(cells: DataFrame, nearby: DataFrame, wanted: int) -> DataFram
 
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every listing, the five most similar sales of the year before in its neighborhood, as a basis for valuation."""
+    """For every listing, the five most similar sales of the year before in its neighborhood, to value it by."""
     return find_comparables(LISTINGS.load(spark, data_dir))

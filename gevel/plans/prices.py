@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gevel.functions.columns import named
+from gevel.functions.columns import filled, named
 from gevel.functions.homes import ENERGY_CLASSES, energy_class, energy_rank, has_unit_price, postcode_area, unit_price
 from gevel.functions.payloads import decode_object
 from gevel.operators.joins import lookup
@@ -53,8 +53,8 @@ def measure_label_premium(listings: DataFrame) -> DataFrame:
 
 
 def flag_outliers(listings: DataFrame, fence_width: float = 3.0, min_listings: int = 20) -> DataFrame:
-    """The listings whose unit price lies over ``fence_width`` quartile ranges outside their city and year's quartiles."""
-    homes = listings.where(has_unit_price() & F.isnotnull("city") & F.isnotnull("sell_date")).select(
+    """Listings whose unit price is over ``fence_width`` quartile ranges beyond the quartiles of their city and year."""
+    homes = listings.where(has_unit_price() & filled("city", "sell_date")).select(
         "listing_id", "city", *named(sale_year=F.year("sell_date"), price_per_m2=unit_price())
     )
     market, price = ["city", "sale_year"], F.col("price_per_m2")
@@ -90,11 +90,13 @@ def summarize_attributes(listings: DataFrame) -> DataFrame:
 def fit_trendlines(sales: DataFrame) -> DataFrame:
     """Per city and scatter chart, the least-squares line and Pearson's correlation; null where they are undefined."""
     x, y = "x", "last_asking_price"
+    # The variance of equal values can come out a hair above zero once partial results are merged; their range can't.
+    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
     fit = named(
         sales=F.count("*"),
-        slope=F.regr_slope(y, x),
-        intercept=F.regr_intercept(y, x),
-        correlation=F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)),
+        slope=F.when(x_varies, F.regr_slope(y, x)),
+        intercept=F.when(x_varies, F.regr_intercept(y, x)),
+        correlation=F.when(x_varies & y_varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))),
     )
     return scatter_points(sales).groupBy("city", "chart").agg(*fit)
 

@@ -10,9 +10,9 @@ from gevel.operators.evaluation import fence
 from gevel.sources.tables import LINK_QUEUE
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add ``record``: the members of the payload, or null if that is no JSON object. Each payload is parsed once."""
-    return fence(messages.withColumn("record", decode_object(F.col("payload"))))
+def decode(messages: DataFrame, *members: str) -> DataFrame:
+    """Add ``record``: the named members of the payload, or else all of them; null if the payload is no JSON object."""
+    return fence(messages.withColumn("record", decode_object(F.col("payload"), *members)))
 
 
 def decode_links(messages: DataFrame, host: str = site.HOST) -> DataFrame:
@@ -26,12 +26,12 @@ def decode_links(messages: DataFrame, host: str = site.HOST) -> DataFrame:
         "link": link,
         "url": address_of(link, host),
     }
-    return decode(messages).withColumns(members).drop("record")
+    return decode(messages, "sender", "url", "area").withColumns(members).drop("record")
 
 
 def pushed_urls(messages: DataFrame) -> DataFrame:
     """``seq``, ``pushed_at`` and the ``url`` member, as it stands, of the messages that have one."""
-    return decode(messages).select("seq", "pushed_at", F.col("record")["url"].alias("url")).dropna(subset="url")
+    return decode(messages, "url").select("seq", "pushed_at", "record.url").dropna(subset="url")
 
 
 def pushed_links(link_queue: DataFrame, host: str = site.HOST) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel.functions import dutch
-from gevel.functions.columns import named
+from gevel.functions.columns import let, named
+from gevel.functions.payloads import decode_object
 from gevel.functions.text import digits_as_int
 from gevel.functions.times import parse_stamp
 from gevel.operators.evaluation import fence, settle, spread
@@ -36,7 +37,7 @@ REQUIRED_COLUMNS = (
     "energy_label",
 )
 
-# The labels that have a column or only repeat one. All others are kept in misc_data.
+# The labels that are read into columns, and those that only repeat a column. All others are kept in misc_data.
 TYPED_LABELS = (
     "listing_id",
     "url",
@@ -53,23 +54,27 @@ TYPED_LABELS = (
     "Aangeboden sinds",
     "Energielabel",
     "Bouwjaar",
-    "Looptijd",
-    "postcode",
-    "city",
 )
+REDUNDANT_LABELS = ("Looptijd", "postcode", "city")
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Add the listing columns read from ``record``, and the ``reason`` and ``field`` of its first failure, if any."""
-    typed = fence(records.withColumns(_typed_columns()))
-    return fence(typed.select("*", F.inline_outer(_first_failure()))).withColumns(
-        {"sell_duration_days": F.datediff("sell_date", "offer_since"), "misc_data": F.to_json(_leftovers())}
+def check_records(rows: DataFrame, record: Column) -> DataFrame:
+    """Add the listing columns read from a map of labels, and the ``reason`` and ``field`` of its first failure, if any.
+
+    The untyped values stay available in the struct ``raw``, which is null where the record is.
+    """
+    typed = fence(rows.withColumn("raw", let(record, _pick_labels))).withColumns(_typed_columns())
+    return (
+        fence(typed)
+        .select("*", F.inline_outer(_first_failure()))
+        .withColumn("sell_duration_days", F.datediff("sell_date", "offer_since"))
+        .withColumn("misc_data", F.to_json("raw.others"))
     )
 
 
 def check_messages(data_queue: DataFrame) -> DataFrame:
     """``check_records`` for queue messages."""
-    return check_records(decode(spread(data_queue)))
+    return check_records(spread(data_queue), decode_object(F.col("payload")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -82,40 +87,50 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL")
 
 
-def label(name: str) -> Column:
-    """The record's value under a label; null if the label is absent."""
-    return F.col("record")[name]
+def _pick_labels(record: Column) -> Column:
+    """All map lookups in one place: they are several times cheaper before Spark packs the map into a row."""
+    picked = named(
+        **{name: record[name] for name in TYPED_LABELS},
+        null_labels=F.map_keys(F.map_filter(record, lambda _, value: value.isNull())),
+        others=F.map_filter(record, lambda name, _: ~name.isin(*TYPED_LABELS, *REDUNDANT_LABELS)),
+    )
+    return F.when(record.isNotNull(), F.struct(*picked))
+
+
+def _label(name: str) -> Column:
+    return F.col("raw")[name]
 
 
 def _has(name: str) -> Column:
-    return F.map_contains_key("record", name)
+    return _label(name).isNotNull() | F.array_contains("raw.null_labels", name)
 
 
 @cache
 def _typed_columns() -> dict[str, Column]:
+    house, flat = _label("Soort woonhuis"), _label("Soort appartement")
     return {
-        "listing_id": label("listing_id"),
-        "title": label("Titel"),
-        "last_asking_price": digits_as_int(label("Laatste vraagprijs")),
-        "surface_area": digits_as_int(label("Gebruiksoppervlakten")),
-        "bedrooms": dutch.bedroom_digits(label("Aantal kamers")).try_cast("int"),
-        "total_rooms": dutch.room_digits(label("Aantal kamers")).try_cast("int"),
-        "listing_type": F.when(_has("Soort woonhuis"), label("Soort woonhuis")).otherwise(label("Soort appartement")),
-        "sell_date": dutch.written_date(label("Verkoopdatum")),
-        "offer_since": dutch.written_date(label("Aangeboden sinds")),
-        "city": dutch.city(label("Postcode")),
-        "postcode": dutch.postcode(label("Postcode")),
-        "neighborhood": label("Buurt"),
-        "energy_label": label("Energielabel"),
-        "building_year": dutch.new_years_day(label("Bouwjaar")),
-        "scraped_at": parse_stamp(label("scraped_at")),
-        "url": label("url"),
+        "listing_id": _label("listing_id"),
+        "title": _label("Titel"),
+        "last_asking_price": digits_as_int(_label("Laatste vraagprijs")),
+        "surface_area": digits_as_int(_label("Gebruiksoppervlakten")),
+        "bedrooms": dutch.bedroom_digits(_label("Aantal kamers")).try_cast("int"),
+        "total_rooms": dutch.room_digits(_label("Aantal kamers")).try_cast("int"),
+        "listing_type": F.when(_has("Soort woonhuis"), house).otherwise(flat),
+        "sell_date": dutch.written_date(_label("Verkoopdatum")),
+        "offer_since": dutch.written_date(_label("Aangeboden sinds")),
+        "city": dutch.city(_label("Postcode")),
+        "postcode": dutch.postcode(_label("Postcode")),
+        "neighborhood": _label("Buurt"),
+        "energy_label": _label("Energielabel"),
+        "building_year": dutch.new_years_day(_label("Bouwjaar")),
+        "scraped_at": parse_stamp(_label("scraped_at")),
+        "url": _label("url"),
     }
 
 
 def _unreadable_labels() -> dict[str, Column]:
     """For each label that is parsed, whether its value defeated the parser, in the order in which that is reported."""
-    rooms = label("Aantal kamers")
+    rooms = _label("Aantal kamers")
     too_many_rooms = F.isnull("total_rooms") & dutch.room_digits(rooms).isNotNull()
     too_many_bedrooms = F.isnull("bedrooms") & dutch.bedroom_digits(rooms).isNotNull()
     return {
@@ -125,7 +140,7 @@ def _unreadable_labels() -> dict[str, Column]:
         "Gebruiksoppervlakten": F.isnull("surface_area"),
         "Verkoopdatum": F.isnull("sell_date"),
         "Aangeboden sinds": F.isnull("offer_since"),
-        "Bouwjaar": label("Bouwjaar").isNull(),
+        "Bouwjaar": _label("Bouwjaar").isNull(),
         "scraped_at": F.isnull("scraped_at"),
     }
 
@@ -133,8 +148,8 @@ def _unreadable_labels() -> dict[str, Column]:
 @cache
 def _first_failure() -> Column:
     rules = [
-        (F.isnull("record"), TRANSFORM_ERROR, "payload"),
-        *((label(name).isNull(), MISSING_INPUT, name) for name in REQUIRED_LABELS),
+        (F.isnull("raw"), TRANSFORM_ERROR, "payload"),
+        *((_label(name).isNull(), MISSING_INPUT, name) for name in REQUIRED_LABELS),
         *((fails & _has(name), TRANSFORM_ERROR, name) for name, fails in _unreadable_labels().items()),
         *((F.isnull(column), INVALID_OUTPUT, column) for column in REQUIRED_COLUMNS),
     ]
@@ -142,15 +157,11 @@ def _first_failure() -> Column:
     return F.array(F.coalesce(*verdicts))
 
 
-@cache
-def _leftovers() -> Column:
-    return F.map_filter("record", lambda name, _: ~name.isin(*TYPED_LABELS))
-
-
 def rank_unparsed_values(checked: DataFrame, top: int = 20) -> DataFrame:
     """Per label, the ``top`` raw values that cost the most messages."""
-    failed = checked.where((F.col("reason") == TRANSFORM_ERROR) & F.col("record").isNotNull())
-    counts = failed.groupBy("field", F.try_element_at("record", "field").alias("raw_value")).agg(
+    failed = checked.where((F.col("reason") == TRANSFORM_ERROR) & F.isnotnull("raw"))
+    raw_value = F.coalesce(*(F.when(F.col("field") == name, _label(name)) for name in TYPED_LABELS))
+    counts = failed.groupBy("field", raw_value.alias("raw_value")).agg(
         *named(messages=F.count("*"), listings=F.count_distinct("listing_id"))
     )
     rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("messages"), "raw_value"))
@@ -196,7 +207,7 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def leftover_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of valid records that have no column, one row each: the members of ``misc_data``."""
     records = accepted(check_messages(DATA_QUEUE.load(spark, data_dir)))
-    entries = records.select("seq", "listing_id", F.explode(_leftovers()).alias("label", "value"))
+    entries = records.select("seq", "listing_id", F.explode("raw.others").alias("label", "value"))
     return entries.select("seq", "label", "listing_id", "value")
 
 

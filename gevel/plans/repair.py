@@ -33,7 +33,7 @@ def backfill(store: Store, detail_pages: DataFrame) -> Counter:
     Every run reads the whole archive, since the point of running again is that the parsers have improved.
     """
     records = read_records(spread(detail_pages.drop("worker", "status"))).select("fetch_id", "fetched_at", "record")
-    checked = settle(check_records(records).drop("record"))
+    checked = settle(check_records(records, F.col("record")).drop("record", "raw"))
     earliest = first_per_key(accepted(checked.rows), ["listing_id"], ["fetched_at", "fetch_id"])
 
     def plan() -> Change | None:
@@ -43,9 +43,10 @@ def backfill(store: Store, detail_pages: DataFrame) -> Counter:
         news = settle(new_rows.unionByName(new_rejects), rejected=F.count("reason"))
         if not news.count:
             return None
+        inserts, rejections = accepted(news.rows), news.measures["rejected"]
         return Change(
-            append={LISTINGS: accepted(news.rows), BACKFILLED: accepted(news.rows), REJECTED_PAGES: rejected(news.rows)},
-            counters={"backfilled": news.count - news.measures["rejected"], "rejected_pages": news.measures["rejected"]},
+            append={LISTINGS: inserts, BACKFILLED: inserts, REJECTED_PAGES: rejected(news.rows)},
+            counters={"backfilled": news.count - rejections, "rejected_pages": rejections},
         )
 
     return store.update(plan)

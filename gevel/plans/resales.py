@@ -12,7 +12,7 @@ from gevel.sources.tables import LISTINGS
 
 
 def pair_repeat_sales(listings: DataFrame) -> DataFrame:
-    """Each sale of a home with the one before. Listings sold on the same day are one sale, so a home's window is short."""
+    """Each sale of a home with the one before. Same-day listings are one sale, so the calendar bounds the window."""
     priced = listings.where("last_asking_price > 0 AND sell_date IS NOT NULL")
     homes = fence(priced.select(address_key().alias("home"), "sell_date", "listing_id", "last_asking_price"))
     sales = first_per_key(homes.dropna(subset="home"), ["home", "sell_date"], ["listing_id"])

@@ -10,7 +10,7 @@ from gevel.operators.evaluation import Settled, fence, settle, spread
 from gevel.operators.joins import broadcast_if_few, last_per_key, prefilter
 from gevel.operators.ordered import max_of, sum_of, with_earlier
 from gevel.plans.queues import decode
-from gevel.plans.records import QUARANTINE, accepted, check_messages, label, rejected
+from gevel.plans.records import QUARANTINE, accepted, check_messages, rejected
 from gevel.plans.table import scratch_table
 from gevel.plans.writer import Writer
 from gevel.sources.store import Change, Store
@@ -43,7 +43,7 @@ def newest_scrapes(checked: DataFrame) -> DataFrame:
 
 
 class Refresher(Writer):
-    """A writer under which the newest scrape wins. Updates rewrite the table, so run it periodically, not per message."""
+    """A writer under which the newest scrape wins. Updates rewrite the table, so it is meant to run now and then."""
 
     def plan(self, checked: Settled) -> Change:
         stored = self.store.read(LISTINGS)
@@ -75,7 +75,11 @@ def compare_with_stored(checked: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per stored listing and column in which its newest valid scrape differs, with both values as text."""
     stored = listings.select("listing_id", F.struct(*COMPARED_COLUMNS).alias("stored"))
     values = (
-        named(field=F.lit(name), stored_value=F.col("stored")[name].cast("string"), scraped_value=F.col(name).cast("string"))
+        named(
+            field=F.lit(name),
+            stored_value=F.col("stored")[name].cast("string"),
+            scraped_value=F.col(name).cast("string"),
+        )
         for name in COMPARED_COLUMNS
     )
     return (
@@ -89,12 +93,9 @@ def compare_with_stored(checked: DataFrame, listings: DataFrame) -> DataFrame:
 
 def price_observations(data_queue: DataFrame) -> DataFrame:
     """The messages that tell a listing's price at some time, even if the writer refuses them for another label."""
-    seen = named(
-        listing_id=label("listing_id"),
-        scraped_at=parse_stamp(label("scraped_at")),
-        price=digits_as_int(label("Laatste vraagprijs")),
-    )
-    return fence(decode(spread(data_queue)).select("seq", *seen)).dropna()
+    records = decode(spread(data_queue), "listing_id", "scraped_at", "Laatste vraagprijs").select("seq", "record.*")
+    parsed = named(scraped_at=parse_stamp(F.col("scraped_at")), price=digits_as_int(F.col("Laatste vraagprijs")))
+    return fence(records.select("seq", "listing_id", *parsed)).dropna()
 
 
 def build_price_history(observations: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gevel.functions.columns import named
+from gevel.functions.columns import filled, named
 from gevel.functions.times import DAY
 from gevel.sources.tables import LISTINGS, Table
 
@@ -25,8 +25,7 @@ MONTHLY_TOTALS = Table.declare(
 
 def sales_of(listings: DataFrame) -> DataFrame:
     """The listings that count as sales. Both conditions reach the Parquet scan."""
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in SALE_COLUMNS)
-    return listings.where(F.expr(complete) & F.col("city").isin(*CITIES))
+    return listings.where(filled(*SALE_COLUMNS) & F.col("city").isin(*CITIES))
 
 
 def resolve_choice(choice: str) -> str:

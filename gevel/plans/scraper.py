@@ -88,7 +88,7 @@ class Scraper(Stage):
         # Records keep the numbers of their links, shifted where need be to come after what the queue holds already.
         queue_end = self.store.position(QUEUED_RECORDS.name)
         shift = 0 if queue_end is None else max(0, queue_end + 1 - matches.measures["first_seq"])
-        queued = records.join(broadcast_if_few(wanted, answered), "fetch_id").withColumn("seq", F.col("link_seq") + shift)
+        queued = records.join(broadcast_if_few(wanted.withColumn("seq", wanted.link_seq + shift), answered), "fetch_id")
         change.append[QUEUED_RECORDS] = change.counting(queued, captchas=F.count_if("captcha"), **status_counts())
         change.positions[QUEUED_RECORDS.name] = matches.measures["last_seq"] + shift
         change.counters["pages_scraped"] = answered

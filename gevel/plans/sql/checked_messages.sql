@@ -5,7 +5,8 @@ WITH split AS (
            regexp_extract_all(members['Postcode'], '[^\s\v\x85\pZ]+') AS place,
            nullif(regexp_extract(members['Aantal kamers'], '(\d+)[\s\v\x85\pZ]+kamer', 1), '') AS room_digits,
            nullif(regexp_extract(members['Aantal kamers'], '\((\d+)[\s\v\x85\pZ]+slaapkamers?\)', 1), '') AS bed_digits,
-           TRY_CAST(regexp_extract(members['Bouwjaar'], '^[\s\v\x85\pZ]*\+?(\d+)[\s\v\x85\pZ]*$', 1) AS INTEGER) AS built,
+           TRY_CAST(regexp_extract(members['Bouwjaar'], '^[\s\v\x85\pZ]*\+?(\d+)[\s\v\x85\pZ]*$', 1) AS INTEGER)
+               AS built,
            [
                CASE WHEN len(words) = 3 AND regexp_full_match(words[1] || ' ' || words[3], '\+?\d+ \+?0*[1-9]\d{0,3}')
                THEN TRY(make_date(words[3]::INTEGER, list_position([

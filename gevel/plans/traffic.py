@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gevel import site
 from gevel.functions.columns import named
 from gevel.functions.responses import status_counts, worker_role
 from gevel.functions.times import HOUR, slot_number, slot_start
@@ -29,6 +30,12 @@ def health_counts() -> dict[str, Column]:
     }
 
 
+def count_statuses(fetch_log: DataFrame) -> DataFrame:
+    """The requests per role and monitored HTTP status. Other statuses are filtered out in the scan."""
+    monitored = fetch_log.where(F.col("status").isin(*site.COUNTED_STATUSES))
+    return monitored.groupBy(*named(role=worker_role()), "status").agg(*named(requests=F.count_distinct("request_id")))
+
+
 def estimate_distinct_urls(fetch_log: DataFrame) -> DataFrame:
     """Distinct urls per day, per trailing week and so far. The log is read once; longer spans merge daily sketches."""
     days = fetch_log.groupBy(F.col("fetched_at").cast("date").alias("day")).agg(
@@ -58,7 +65,8 @@ def estimate_frequent_urls(fetch_log: DataFrame, share: float = 0.0002) -> DataF
         *named(sketch=F.expr(f"approx_top_k_combine(sketch, {tracked})"), log_rows=F.sum("log_rows"))
     )
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "log_rows")
-    return estimates.where(F.col("count") > F.col("log_rows") * share).select(*named(url="item", estimated_rows="count"))
+    frequent = estimates.where(F.col("count") > F.col("log_rows") * share)
+    return frequent.select(*named(url="item", estimated_rows="count"))
 
 
 def detect_anomalies(fetch_log: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -77,10 +85,11 @@ def detect_anomalies(fetch_log: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
     history = Window.partitionBy("role", "measure")
     is_volume, departure, score = F.col("measure") == "volume", F.col("departure"), F.col("score")
+    usual_volume = F.percentile("observed", 0.5).over(history)
     usual_errors = F.col("requests") * F.sum("observed").over(history).cast("double") / F.sum("requests").over(history)
     deviation = F.greatest(F.lit(1.0), F.percentile(F.abs(departure), 0.5).over(history) * _MAD_TO_DEVIATION)
     return (
-        series.withColumn("expected", F.when(is_volume, F.percentile("observed", 0.5).over(history)).otherwise(usual_errors))
+        series.withColumn("expected", F.when(is_volume, usual_volume).otherwise(usual_errors))
         .withColumn("departure", _stabilized("observed") - _stabilized("expected"))
         .withColumn("score", departure / deviation)
         .where((score >= threshold) | (is_volume & (score <= -threshold)))
@@ -94,6 +103,11 @@ def _stabilized(count: str) -> Column:
     return 2 * F.sqrt(F.col(count) + 3 / 8)
 
 
+def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often all crawlers, and all scrapers, were served, forbidden or told to slow down."""
+    return count_statuses(FETCH_LOG.load(spark, data_dir))
+
+
 def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different pages the workers reach, to measure repeated work."""
     return estimate_distinct_urls(FETCH_LOG.load(spark, data_dir))

@@ -19,7 +19,7 @@ def compare_with_year_before(sales: DataFrame) -> DataFrame:
         *named(sales=F.count("*"), price_sum=F.sum("last_asking_price"))
     )
     by_month = Window.partitionBy("city").orderBy("month")
-    trailing_year = by_month.rowsBetween(-11, 0)
+    past_year = by_month.rowsBetween(-11, 0)
     mean_price = F.try_divide("price_sum", "sales")
     return fill_gaps(months, ["city"], "month").select(
         "city",
@@ -27,7 +27,7 @@ def compare_with_year_before(sales: DataFrame) -> DataFrame:
             sell_month=month_start(F.col("month")),
             sales="sales",
             mean_price=mean_price,
-            trailing_mean_price=F.try_divide(F.sum("price_sum").over(trailing_year), F.sum("sales").over(trailing_year)),
+            trailing_mean_price=F.try_divide(F.sum("price_sum").over(past_year), F.sum("sales").over(past_year)),
             year_ratio=F.try_divide(mean_price, F.lag(mean_price, 12).over(by_month)),
         ),
     )

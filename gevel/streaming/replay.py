@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gevel.operators.evaluation import spread
 from gevel.plans.stage import Stage
 from gevel.sources.files import Folder, scratch_location
 from gevel.streaming.runner import follow
@@ -27,7 +28,8 @@ class Replay:
         number = rows.columns[0]
         cuts = rows.approxQuantile(number, [batch / batches for batch in range(1, batches)], 0.01)
         batch = sum(((F.col(number) > cut).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(self._folder / "waiting")
+        numbered = spread(rows, splits_per_core=batches).withColumn("batch", batch)
+        numbered.write.partitionBy("batch").parquet(self._folder / "waiting")
         self._waiting = [batch for batch in range(batches) if self._folder.has(f"waiting/batch={batch}")]
 
     def __len__(self) -> int:

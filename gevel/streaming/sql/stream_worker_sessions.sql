@@ -1,6 +1,7 @@
 -- uses: requests
 WITH marked AS (
-    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY worker ORDER BY fetched_at) + INTERVAL 10 MINUTE AS resumes
+    SELECT *,
+           fetched_at > lag(fetched_at) OVER (PARTITION BY worker ORDER BY fetched_at) + INTERVAL 10 MINUTE AS resumes
     FROM requests
 ), numbered AS (
     SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY worker ORDER BY fetched_at) AS number FROM marked

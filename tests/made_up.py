@@ -17,7 +17,7 @@ from gevel.sources.tables import Table
 START = datetime(2025, 3, 30, 1, 30)
 
 CAPTCHA = "Je bent bijna op de pagina die je zoekt"
-BROKEN_PAYLOADS = ["", "null", "17", "ping", '{"url": "/detail/', "{'url': '/detail/a/1/'}", '{"url": "x"} more', "[{}]"]
+BROKEN_PAYLOADS = ["", "null", "17", "ping", '{"url": "/detail/', "{'url': '/detail/a/1/'}", '{"url": "x"} y', "[{}]"]
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -33,7 +33,12 @@ EXAMPLES = {
         "4kamers": None,
         "studio": None,
     },
-    dutch.bedroom_digits: {"5 kamers (3 slaapkamers)": "3", "(1  slaapkamer)": "1", "3 kamers": None, "(2 slaapkamers": None},
+    dutch.bedroom_digits: {
+        "5 kamers (3 slaapkamers)": "3",
+        "(1  slaapkamer)": "1",
+        "3 kamers": None,
+        "(2 slaapkamers": None,
+    },
     dutch.written_date: {
         "3 oktober 1998": date(1998, 10, 3),
         "03 Mei 2024": date(2024, 5, 3),
@@ -111,6 +116,8 @@ def test_listing_function(spark, function, column):
     assert_examples(spark, column, function(), LISTING_EXAMPLES[function, column])
 
 
-@pytest.mark.parametrize("lowest, highest, width", [(0, 0, 1), (0, 199, 1), (0, 200, 2), (-1, 398, 5), (5, 20_000, 200)])
+@pytest.mark.parametrize(
+    "lowest, highest, width", [(0, 0, 1), (0, 199, 1), (0, 200, 2), (-1, 398, 5), (5, 20_000, 200)]
+)
 def test_bin_width(lowest, highest, width):
     assert bin_width(lowest, highest) == width

@@ -50,8 +50,10 @@ def test_crawler_queues_each_link_once_across_runs(spark, tmp_path):
 
 
 def test_scraper_sets_links_aside_and_takes_them_up_when_their_page_arrives(spark, tmp_path):
-    links = deliver(tmp_path / "links", LINK_QUEUE, queue({"url": link(1)}, "ping", {}, {"url": link(2)}, {"url": link(2)}))
-    pages = deliver(tmp_path / "pages", DETAIL_PAGES, [detail_page(1, record(2, Buurt=None), title=CAPTCHA, status=429)])
+    messages = queue({"url": link(1)}, "ping", {}, {"url": link(2)}, {"url": link(2)})
+    links = deliver(tmp_path / "links", LINK_QUEUE, messages)
+    blocked = detail_page(1, record(2, Buurt=None), title=CAPTCHA, status=429)
+    pages = deliver(tmp_path / "pages", DETAIL_PAGES, [blocked])
     scraper, writer = Scraper.open(spark, str(tmp_path / "out"), pages), Writer.open(spark, str(tmp_path / "table"))
 
     counted = {"messages": 5, "pages_scraped": 2, "captchas": 2, "status_429": 2, "pending": 1, "unreadable": 2}
@@ -69,9 +71,11 @@ def test_scraper_sets_links_aside_and_takes_them_up_when_their_page_arrives(spar
 
 
 def test_writer_accounts_for_every_message_and_never_changes_a_row(spark, tmp_path):
-    messages = queue(record(1, Titel="nieuw"), record(2, Postcode=None), record(2, Titel="eerst"), record(2), "{'a': 1}")
+    records = [record(1, Titel="nieuw"), record(2, Postcode=None), record(2, Titel="eerst"), record(2)]
+    messages = queue(*records, "{'a': 1}")
     data_queue = deliver(tmp_path / "queue", DATA_QUEUE, messages)
-    writer = Writer.open(spark, str(tmp_path / "table"), deliver(tmp_path / "start", LISTINGS, [listing(1, title=None)]))
+    start = deliver(tmp_path / "start", LISTINGS, [listing(1, title=None)])
+    writer = Writer.open(spark, str(tmp_path / "table"), start)
 
     assert writer.run(data_queue).items() >= {"messages": 5, "inserted": 1, "ignored": 2, "rejected": 2}.items()
     assert writer.run(data_queue) == {}
@@ -118,8 +122,8 @@ def test_flushes_come_at_ten_rows_or_at_the_next_tick(spark):
     seconds = [1] * 12 + [25, 3, 39, 100]
     valid = [{"seq": seq, "pushed_at": START + timedelta(seconds=second)} for seq, second in enumerate(seconds)]
     ledger = [{"seq": seq, "outcome": "inserted" if seq else "repeat"} for seq in range(15)]
-    log = rows_of(flushes.log_flushes(frame(spark, DATA_QUEUE, valid), frame(spark, LEDGER, ledger)).orderBy("first_seq"))
-    assert [((row["flushed_at"] - START).seconds, row["trigger"], row["size"], row["inserted"], row["outcome"]) for row in log] == [
+    log = flushes.log_flushes(frame(spark, DATA_QUEUE, valid), frame(spark, LEDGER, ledger)).sort("first_seq").collect()
+    assert [((row.flushed_at - START).seconds, row.trigger, row.size, row.inserted, row.outcome) for row in log] == [
         (1, "size", 10, 9, "success"),
         (20, "time", 2, 2, "success"),
         (40, "time", 3, 3, "success"),
@@ -157,7 +161,8 @@ def test_backfill_quarantines_bad_pages_and_repeats_nothing(spark, tmp_path):
 def test_lost_links_are_requeued_once_in_a_queue_that_a_scraper_reads(spark, tmp_path, capsys):
     inputs = {table.name: deliver(tmp_path / table.name, table, []) for table in (LISTINGS, DATA_QUEUE, FETCH_LOG)}
     inputs["seen_links"] = deliver(tmp_path / "seen", SEEN_LINKS, [{"url": link(1)}])
-    assert [run_command(capsys, "requeue", **inputs, output=tmp_path / "retry") for _ in range(2)] == [{"requeued": 1}, {}]
+    runs = [run_command(capsys, "requeue", **inputs, output=tmp_path / "retry") for _ in range(2)]
+    assert runs == [{"requeued": 1}, {}]
     pages = deliver(tmp_path / "pages", DETAIL_PAGES, [detail_page(1, record(1), fetched_at=START.replace(year=2200))])
     scraped = run_command(capsys, "scrape", link_queue=tmp_path / "retry", detail_pages=pages, output=tmp_path / "out")
     assert scraped["pages_scraped"] == 1

@@ -23,6 +23,7 @@ from tests.made_up import START, frame
         ("<div><script>'</div><b>no</b>'</SCRIPT ><b>yes</b></div>", "yes"),
         ("<div title='a > b'><b>1 < 2</b></div>", "1 < 2"),
         ("<div><b><br>after<br/></b></div>", "after"),
+        ('<div/><b>beside</b><div><b><i class="icon"/>own</b></div>', "own"),
         ("<div></p><i></div><b>closed</b>", None),
         ("<div><b>cut of", "cut of"),
         ('<div><b class="cut>of', None),
@@ -64,7 +65,8 @@ def test_nested_matches_equal_those_on_an_element_tree(content):
     html = element("div", "k", [element("div", "", content)])
     rules = {"first": "div.k b", "each": Each("div.k div", own=".", bold="b", deep="div i")}
     tree = parse(html)
-    each = [{"own": div.own_text(), "bold": div.text("b"), "deep": div.text("div i")} for div in tree.select("div.k div")]
+    divs = tree.select("div.k div")
+    each = [{"own": div.own_text(), "bold": div.text("b"), "deep": div.text("div i")} for div in divs]
     assert _PageReader(rules).read(html) == {"first": tree.text("div.k b"), "each": each}
 
 

@@ -63,7 +63,8 @@ def test_mix_adjusted_trend_is_the_least_squares_solution(spark, data_dir):
             base=max(months, key=months.count),
         )
         for month in set(months):
-            expected.append({"city": city, "sell_month": month, "sales": months.count(month), "price_index": levels[month]})
+            row = {"city": city, "sell_month": month, "sales": months.count(month), "price_index": levels[month]}
+            expected.append(row)
     assert_same_rows(indices.mix_adjusted_price_trend(spark, data_dir), expected)
 
 
@@ -104,7 +105,8 @@ def test_robust_line_fits_exactly_where_it_can_and_needs_two_areas(spark):
     points = [("Den", 100_000, 7), ("Den", 100_001, 10), ("Utrecht", 80, 1), ("Utrecht", 80, 2)]
     rows = [listing(n, city=city, surface_area=x, last_asking_price=y) for n, (city, x, y) in enumerate(points)]
     (line,) = rows_of(robust_line.fit_robust_lines(frame(spark, LISTINGS, rows)))
-    assert (line["city"], line["slope"], line["mean_abs_error"]) == ("Den", pytest.approx(3), pytest.approx(0, abs=1e-6))
+    assert (line["city"], line["slope"]) == ("Den", pytest.approx(3))
+    assert line["mean_abs_error"] == pytest.approx(0, abs=1e-6)
 
 
 def test_valuation_beats_the_median_unit_price_and_saves_its_model(spark, large_dir, tmp_path):
@@ -145,20 +147,25 @@ def test_quick_sale_chances_beat_the_overall_share(spark, samples, tmp_path):
         (valuation.rate_quick_sales, "sell_duration_days", 500, "probability"),
     ],
 )
-def test_predictions_ignore_test_outcomes_and_row_order(spark, samples, tmp_path, predict, outcome, other_value, prediction):
+def test_predictions_ignore_test_outcomes_and_row_order(
+    spark, samples, tmp_path, predict, outcome, other_value, prediction
+):
     listings = LISTINGS.load(spark, str(samples / "sf0.01"))
     in_last_year = F.datediff(F.lit(listings.agg(F.max("sell_date")).first()[0]), "sell_date") < 360
-    altered = listings.withColumn(outcome, F.when(in_last_year & (F.col(outcome) > 0), other_value).otherwise(F.col(outcome)))
+    other_outcome = F.when(in_last_year & (F.col(outcome) > 0), other_value).otherwise(F.col(outcome))
+    altered = listings.withColumn(outcome, other_outcome)
     first, second = predict(listings, str(tmp_path / "a")), predict(altered.repartition(5), str(tmp_path / "b"))
     assert_same_rows(first.select("listing_id", prediction), second.select("listing_id", prediction))
 
 
 @pytest.mark.parametrize("data_dir", ["odd", "empty"], indirect=True)
 def test_predictions_stay_in_range_on_odd_rows(spark, data_dir):
-    assert all(0 < row["predicted_price"] < math.inf for row in rows_of(valuation.predict_asking_price(spark, data_dir)))
+    prices = rows_of(valuation.predict_asking_price(spark, data_dir))
+    assert all(0 < row["predicted_price"] < math.inf for row in prices)
     assert all(0 <= row["probability"] <= 1 for row in rows_of(valuation.predict_quick_sale(spark, data_dir)))
     assert all(1 <= row["predicted_rank"] <= 11 for row in rows_of(energy.impute_energy_label(spark, data_dir)))
-    assert all(0 <= row["forecast_sales"] < math.inf for row in rows_of(forecast.forecast_monthly_sales(spark, data_dir)))
+    forecasts = rows_of(forecast.forecast_monthly_sales(spark, data_dir))
+    assert all(0 <= row["forecast_sales"] < math.inf for row in forecasts)
 
 
 def test_energy_estimates_beat_the_median_class(spark, samples):
@@ -188,6 +195,14 @@ def test_neighborhood_profiles_are_exact_medians(spark, data_dir):
     assert_same_rows(segments.neighborhood_segments(spark, data_dir).drop("segment"), expected)
 
 
+def test_five_neighborhoods_make_five_segments_however_alike_some_are(spark):
+    prices = [1000.0, 1000.001, 1000.002, 1001.0, 90_000.0]
+    columns = ["city", "neighborhood", "median_per_m2", "median_area", "median_days"]
+    profiles = spark.createDataFrame([("Den", str(price), price, 0.1, 30.0) for price in prices], columns)
+    found = segments.segment_neighborhoods(profiles).orderBy("median_per_m2")
+    assert [row.segment for row in found.collect()] == [1, 2, 3, 4, 5]
+
+
 def test_segments_are_converged_ordered_and_repeatable(spark, large_dir):
     found = segments.neighborhood_segments(spark, large_dir)
     shuffled = LISTINGS.load(spark, large_dir).repartition(3)

@@ -9,15 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gevel.equivalent_sql import statement
-from gevel.operators import bloom, ordered
+from gevel.operators import bloom
 from gevel.operators.calendar import fill_gaps
 from gevel.operators.evaluation import settle
 from gevel.operators.graph import connected_components, shortest_depths
-from gevel.operators.ordered import match_next, max_of, min_of, sum_of, with_earlier, with_later
+from gevel.operators.ordered import cut_hot_keys, match_next, max_of, min_of, sum_of, with_earlier, with_later
 from gevel.operators.quantiles import exact_quantiles
 from gevel.plans.comparables import comparable_sales
 from gevel.sources.tables import LISTINGS
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, sql_rows
 from tests.made_up import listing, write_tables
 
 
@@ -35,19 +35,21 @@ def skewed_events(spark, count: int):
 @pytest.mark.parametrize("add_totals, direction", [(with_earlier, F.asc), (with_later, F.desc)])
 def test_running_totals_equal_a_plain_window(spark, as_if_large, keys, add_totals, direction):
     events, value = skewed_events(spark, 600), F.col("value")
-    passed = Window.partitionBy(*keys).orderBy(direction("time"), direction("id")).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy(direction("time"), direction("id"))
+    passed = in_order.rowsBetween(Window.unboundedPreceding, -1)
     expected = events.withColumns({name: getattr(F, name)(value).over(passed) for name in ("sum", "min", "max")})
     totals = {"sum": sum_of(value), "min": min_of(value), "max": max_of(value)}
     assert_same_rows(add_totals(settle(events), keys, ["time", "id"], **totals), expected)
 
 
 def test_a_hot_key_is_cut_into_small_pieces(spark):
-    pieces = ordered._cut(settle(skewed_events(spark, 300_000)), ["key"], ["time", "id"], pieces=30)
+    pieces = cut_hot_keys(settle(skewed_events(spark, 300_000)), ["key"], ["time", "id"])
     assert pieces.groupBy("key", "_piece").count().agg(F.max("count")).first()[0] < 25_000
 
 
 def test_each_ask_gets_the_first_answer_at_or_after_it(spark, any_size):
-    asks = spark.createDataFrame([("a", 5, 1), ("a", 6, 2), ("a", 10, 3), ("b", 0, 4), (None, 0, 5)], "k string, t int, id int")
+    schema = "k string, t int, id int"
+    asks = spark.createDataFrame([("a", 5, 1), ("a", 6, 2), ("a", 10, 3), ("b", 0, 4), (None, 0, 5)], schema)
     answers = spark.createDataFrame([("a", 4, 1), ("a", 5, 3), ("a", 5, 2), ("a", 9, 0), (None, 1, 4)], asks.schema)
     matched = match_next(asks, answers, "k", ["t", "id"], ["t", "id"]).select("id", "answer.id")
     assert dict(matched.collect()) == {1: 2, 2: 0, 3: None, 4: None, 5: None}
@@ -55,11 +57,13 @@ def test_each_ask_gets_the_first_answer_at_or_after_it(spark, any_size):
 
 def test_quantiles_equal_numpy(spark, any_size):
     dice = random.Random(5)
-    groups = {"one": [3.0], "two": [-1.0, 2.0], "ties": [7.0] * 50 + [8.0], "many": [dice.gauss(0, 9) for _ in range(402)]}
+    many = [dice.gauss(0, 9) for _ in range(402)]
+    groups = {"one": [3.0], "two": [-1.0, 2.0], "ties": [7.0] * 50 + [8.0], "many": many}
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)] + [("none", None)]
-    found = exact_quantiles(spark.createDataFrame(rows, "k string, v double"), ["k"], F.col("v"), low=0.25, mid=0.5, top=1.0)
+    fractions = {"low": 0.25, "mid": 0.5, "top": 1.0}
+    found = exact_quantiles(spark.createDataFrame(rows, "k string, v double"), ["k"], F.col("v"), **fractions)
     expected = (
-        {"k": key, "values": len(values)} | dict(zip(("low", "mid", "top"), np.quantile(values, [0.25, 0.5, 1]).tolist()))
+        {"k": key, "values": len(values)} | {name: float(np.quantile(values, at)) for name, at in fractions.items()}
         for key, values in groups.items()
     )
     assert_same_rows(found, expected)
@@ -74,8 +78,10 @@ def test_gaps_are_filled_per_key(spark):
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(300)]
     star = [("s", f"s{n}") for n in range(200)]
-    edges = spark.createDataFrame([*chain, *star, ("x1", "x2"), ("x2", "x1"), ("y", "y")], "source string, target string")
-    components = connected_components(edges).groupBy("component").agg(F.collect_set(F.left("node", F.lit(1))), F.count("*"))
+    cycles = [("x1", "x2"), ("x2", "x1"), ("y", "y")]
+    edges = spark.createDataFrame([*chain, *star, *cycles], "source string, target string")
+    initials = F.collect_set(F.left("node", F.lit(1)))
+    components = connected_components(edges).groupBy("component").agg(initials, F.count("*"))
     assert sorted(row[1:] for row in components.collect()) == [(["c"], 301), (["s"], 201), (["x"], 2)]
 
 

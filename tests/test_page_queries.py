@@ -1,6 +1,5 @@
 """The queries that read HTML give the same rows as a brute-force reading of the pages."""
 
-import json
 from collections import Counter, defaultdict
 from itertools import groupby
 
@@ -71,7 +70,12 @@ def test_missed_feature_labels(spark, data_dir):
 @pytest.mark.parametrize("query", [crawler.crawl_new_links, ingest.stream_crawl_new_links])
 def test_crawler_queues_each_new_link(spark, data_dir, query):
     expected = (
-        {"url": link, "fetch_id": page["fetch_id"], "sender": page["worker"], "area": "-".join(page["area"].lower().split(" "))}
+        {
+            "url": link,
+            "fetch_id": page["fetch_id"],
+            "sender": page["worker"],
+            "area": page["area"].lower().replace(" ", "-"),
+        }
         for link, page in expected_new_links(data_dir).items()
     )
     assert_same_rows(query(spark, data_dir), expected)
@@ -84,7 +88,8 @@ def test_new_links_per_page(spark, data_dir):
     for page in table_rows(data_dir, SEARCH_PAGES):
         links, new = links_of(page), new_per_page[page["fetch_id"]]
         stored = sum(site.HOST + link in stored_urls for link in links)
-        counts = {"links": len(links), "stored_links": stored, "known_links": len(links) - stored - new, "new_links": new}
+        known = len(links) - stored - new
+        counts = {"links": len(links), "stored_links": stored, "known_links": known, "new_links": new}
         expected.append({column: page[column] for column in ("fetch_id", "worker", "page_number")} | counts)
     assert_same_rows(crawler.new_links_per_page(spark, data_dir), expected)
 
@@ -104,7 +109,8 @@ def test_scraper_queues_a_record_per_link(spark, data_dir, query):
 @pytest.mark.parametrize("query", [chain.crawl_to_listings, ingest.stream_crawl_to_listings])
 def test_chain_inserts_the_listings_of_new_links(spark, data_dir, query):
     archive = table_rows(data_dir, DETAIL_PAGES)
-    scraped = (page_for(site.HOST + link, page["fetched_at"], archive) for link, page in expected_new_links(data_dir).items())
+    queued = expected_new_links(data_dir)
+    scraped = (page_for(site.HOST + link, page["fetched_at"], archive) for link, page in queued.items())
     assert_same_rows(query(spark, data_dir), expected_inserts(data_dir, list(filter(None, scraped))).values())
 
 

@@ -97,7 +97,8 @@ def test_creating_loading_and_compacting_again_changes_no_row(spark, tmp_path):
 
 
 def test_a_dump_gives_back_every_value(spark, tmp_path):
-    awkward = [listing(f"x{n}", title=title) for n, title in enumerate(["\\N", "a\\nb", "a\\\nb\r\n\tc", "\\", "\b\f\v"])]
+    titles = ["\\N", "a\\nb", "a\\\nb\r\n\tc", "\\", "\b\f\v"]
+    awkward = [listing(f"x{number}", title=title) for number, title in enumerate(titles)]
     listings = frame(spark, LISTINGS, odd_rows()[LISTINGS] + awkward)
     write_dump(listings, str(tmp_path / "dump"))
     assert_same_rows(read_dump(spark, str(tmp_path / "dump")), listings)
