@@ -15,6 +15,7 @@ from gevel.sources.tables import FETCH_LOG
 _LOG2_REGISTERS = 16
 _MERGE_GROUPS = 64
 _MAD_TO_DEVIATION = 1.4826
+_ALWAYS_ON_SHARE = 0.9
 
 ERROR_MEASURES = ("status_403", "status_429", "no_response", "captchas", "outages")
 
@@ -72,15 +73,18 @@ def estimate_frequent_urls(fetch_log: DataFrame, share: float = 0.0002) -> DataF
 def detect_anomalies(fetch_log: DataFrame, threshold: float = 3.5) -> DataFrame:
     """The hours in which a role made unusually many or few requests, or met unusually many errors of one kind.
 
-    The usual volume is the role's median hour, idle hours included. The usual number of errors is the hour's volume
-    times the role's overall error rate. ``score`` is the departure in robust standard deviations on a square-root
-    scale, where chance alone gives a count a deviation of one; so two errors in a quiet hour raise no alert.
+    The usual volume is the role's median hour, and the usual number of errors is the hour's volume times the role's
+    overall error rate. Idle hours are judged only for a role that is nearly always at work, since crawlers normally
+    run in bursts. ``score`` is the departure in robust standard deviations on a square-root scale, where chance alone
+    gives a count a deviation of one; so two errors in a quiet hour raise no alert.
     """
     hour = slot_number(F.col("fetched_at"), HOUR)
     counts = distinct_requests(fetch_log).groupBy(*named(role=worker_role(), hour=hour)).agg(*named(**health_counts()))
     series = (
         fill_gaps(counts, ["role"], "hour")
         .withColumn("volume", F.col("requests"))
+        .withColumn("active_share", F.avg(F.signum("requests")).over(Window.partitionBy("role")))
+        .where((F.col("requests") > 0) | (F.col("active_share") >= _ALWAYS_ON_SHARE))
         .unpivot(["role", "hour", "requests"], ["volume", *ERROR_MEASURES], "measure", "observed")
     )
     history = Window.partitionBy("role", "measure")

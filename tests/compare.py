@@ -5,14 +5,18 @@ import math
 from collections.abc import Iterable
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from gevel.sources.tables import INPUT_TABLES, Table
 
+Rows = DataFrame | pa.Table | Iterable[dict]
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+
+def rows_of(rows: Rows) -> list[dict]:
+    rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return rows.to_pylist() if isinstance(rows, pa.Table) else list(rows)
 
 
 def table_rows(data_dir, table: Table) -> list[dict]:
@@ -30,7 +34,7 @@ def duckdb_on(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     actual, expected = _canonical(actual), _canonical(expected)
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys()
@@ -38,8 +42,8 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def _canonical(rows: DataFrame | Iterable[dict]) -> list[dict]:
-    rows = [dict(sorted(row.items())) for row in (rows_of(rows) if isinstance(rows, DataFrame) else rows)]
+def _canonical(rows: Rows) -> list[dict]:
+    rows = [dict(sorted(row.items())) for row in rows_of(rows)]
     for row in rows:
         if (row.get("misc_data") or "").endswith("}"):
             row["misc_data"] = json.dumps(json.loads(row["misc_data"]), sort_keys=True)

@@ -1,10 +1,14 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from gevel.catalog import Query, named_queries
 from gevel.operators import joins, ordered
 from gevel.session import start_session
 from tests import made_up
@@ -35,27 +39,55 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+def lower_thresholds(patch: pytest.MonkeyPatch) -> None:
+    """Let a few rows take the paths that large tables take."""
+    patch.setattr(joins, "BROADCAST_ROWS", 0)
+    patch.setattr(ordered, "PIECE_ROWS", 4)
+    patch.setattr(ordered, "MIN_PIECES", 1)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Lower the size thresholds, so that a few rows take the paths that large tables take."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ordered, "PIECE_ROWS", 4)
-    monkeypatch.setattr(ordered, "MIN_PIECES", 1)
+    lower_thresholds(monkeypatch)
 
 
 @pytest.fixture(params=["small", "large"])
-def any_size(request):
+def any_size(request, monkeypatch):
     """Run a test on both the paths for small tables and those for large ones."""
     if request.param == "large":
-        request.getfixturevalue("as_if_large")
+        lower_thresholds(monkeypatch)
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request, samples, tmp_path) -> str:
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+def dataset(request) -> str:
     """Run a test on the sample tables, on small odd ones that take the paths for large tables, and on empty ones."""
-    if request.param == "sample":
+    return request.param
+
+
+@pytest.fixture(scope="session")
+def data_dir(dataset, samples, tmp_path_factory) -> str:
+    if dataset == "sample":
         return str(samples / "sf0.01")
-    if request.param == "empty":
-        return made_up.write_tables(tmp_path, {})
-    request.getfixturevalue("as_if_large")
-    return made_up.write_tables(tmp_path, made_up.odd_rows())
+    return made_up.write_tables(tmp_path_factory.mktemp(dataset), made_up.odd_rows() if dataset == "odd" else {})
+
+
+@pytest.fixture(scope="session")
+def result_of(request, spark, dataset, data_dir) -> Callable[[Query], pa.Table]:
+    """A named query's result on ``data_dir``. A run of the whole suite computes them all up front, several at once."""
+    results = {}
+
+    def compute(queries: Iterable[Query]) -> None:
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+            if dataset == "odd":
+                lower_thresholds(patch)
+            for query in queries:
+                results[query] = pool.submit(lambda query: query(spark, data_dir).toArrow(), query)
+
+    def result(query: Query) -> pa.Table:
+        if query not in results:
+            compute([query])
+        return results[query].result()
+
+    if request.session.testscollected > len(named_queries()):
+        compute(named_queries().values())
+    return result

@@ -10,8 +10,8 @@ QUERIES = {name: query for name, query in named_queries().items() if equivalent_
 
 
 @pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(result_of, data_dir, query):
     expected = duckdb_on(data_dir).sql(equivalent_sql(query)).to_arrow_table()
-    actual = query(spark, data_dir)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected.to_pylist())
+    actual = result_of(query)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)

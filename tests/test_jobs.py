@@ -106,14 +106,14 @@ def test_writers_that_insert_the_same_listing_at_once_store_it_once(spark, tmp_p
     assert column(Store(spark, tmp_path), LISTINGS, "listing_id") == ["1", "2", "3"]
 
 
-def test_concurrent_writers_store_one_whole_message_per_new_listing(spark, data_dir):
+def test_concurrent_writers_store_one_whole_message_per_new_listing(result_of, data_dir):
     def facts(row: dict, origin: str) -> tuple:
         return row["listing_id"], origin, row["last_asking_price"], row["scraped_at"]
 
     stored = {facts(row, "stored") for row in table_rows(data_dir, LISTINGS)}
     absent = f"FROM ({statement('normalize_messages')}) ANTI JOIN listings USING (listing_id)"
     allowed = stored | {facts(row, "queue") for row in sql_rows(data_dir, absent)}
-    table = [facts(row, row["origin"]) for row in rows_of(concurrent_writers(spark, data_dir))]
+    table = [facts(row, row["origin"]) for row in rows_of(result_of(concurrent_writers))]
     assert set(table) <= allowed
     assert sorted(row[0] for row in table) == sorted({row[0] for row in allowed})
 
@@ -131,9 +131,9 @@ def test_flushes_come_at_ten_rows_or_at_the_next_tick(spark):
     ]
 
 
-def test_flush_log_covers_every_valid_message_once(spark, data_dir):
+def test_flush_log_covers_every_valid_message_once(result_of, data_dir):
     valid = sql_rows(data_dir, f"FROM ({statement('message_outcomes')}) WHERE reason IS NULL ORDER BY seq")
-    for flush in rows_of(flushes.writer_batch_outcomes(spark, data_dir).orderBy("first_seq")):
+    for flush in rows_of(result_of(flushes.writer_batch_outcomes).sort_by("first_seq")):
         messages, valid = valid[: flush["size"]], valid[flush["size"] :]
         assert 1 <= flush["size"] <= 10 and flush["outcome"] == "success"
         assert (flush["first_seq"], flush["last_seq"]) == (messages[0]["seq"], messages[-1]["seq"])

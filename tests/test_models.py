@@ -36,7 +36,7 @@ def quarter_of(day: date) -> date:
     return date(day.year, day.month - (day.month - 1) % 3, 1)
 
 
-def test_repeat_sales_index_is_the_least_squares_solution(spark, data_dir):
+def test_repeat_sales_index_is_the_least_squares_solution(result_of, data_dir):
     equations, targets = [], []
     for pair in sql_rows(data_dir, statement("repeat_sales")):
         bought, sold = quarter_of(pair["sell_date"] - timedelta(pair["held_days"])), quarter_of(pair["sell_date"])
@@ -48,10 +48,10 @@ def test_repeat_sales_index_is_the_least_squares_solution(spark, data_dir):
         {"quarter_start": quarter, "pairs": sum(quarter in equation for equation in equations), "price_index": level}
         for quarter, level in levels.items()
     )
-    assert_same_rows(indices.repeat_sales_index(spark, data_dir), expected)
+    assert_same_rows(result_of(indices.repeat_sales_index), expected)
 
 
-def test_mix_adjusted_trend_is_the_least_squares_solution(spark, data_dir):
+def test_mix_adjusted_trend_is_the_least_squares_solution(result_of, data_dir):
     usable = f"FROM ({statement('sales')}) WHERE last_asking_price > 0 AND surface_area > 0 AND neighborhood NOTNULL"
     all_sales, expected = sql_rows(data_dir, usable), []
     for city in {sale["city"] for sale in all_sales}:
@@ -65,7 +65,7 @@ def test_mix_adjusted_trend_is_the_least_squares_solution(spark, data_dir):
         for month in set(months):
             row = {"city": city, "sell_month": month, "sales": months.count(month), "price_index": levels[month]}
             expected.append(row)
-    assert_same_rows(indices.mix_adjusted_price_trend(spark, data_dir), expected)
+    assert_same_rows(result_of(indices.mix_adjusted_price_trend), expected)
 
 
 def test_months_without_a_chain_to_the_base_have_no_index(spark):
@@ -89,10 +89,10 @@ def least_absolute_error(x: np.ndarray, y: np.ndarray) -> float:
     return min(errors)
 
 
-def test_robust_line_is_within_its_tolerance_of_the_best(spark, data_dir):
+def test_robust_line_is_within_its_tolerance_of_the_best(result_of, data_dir):
     sales = duckdb_on(data_dir).sql(statement("sales")).df()
     cities = {city: rows for city, rows in sales.groupby("city") if rows.surface_area.nunique() > 1}
-    lines = rows_of(robust_line.robust_price_area_line(spark, data_dir))
+    lines = rows_of(result_of(robust_line.robust_price_area_line))
     assert sorted(line["city"] for line in lines) == sorted(cities)
     for line in lines:
         x, y = cities[line["city"]][["surface_area", "last_asking_price"]].to_numpy(float).T
@@ -158,13 +158,12 @@ def test_predictions_ignore_test_outcomes_and_row_order(
     assert_same_rows(first.select("listing_id", prediction), second.select("listing_id", prediction))
 
 
-@pytest.mark.parametrize("data_dir", ["odd", "empty"], indirect=True)
-def test_predictions_stay_in_range_on_odd_rows(spark, data_dir):
-    prices = rows_of(valuation.predict_asking_price(spark, data_dir))
+def test_predictions_stay_in_range(result_of):
+    prices = rows_of(result_of(valuation.predict_asking_price))
     assert all(0 < row["predicted_price"] < math.inf for row in prices)
-    assert all(0 <= row["probability"] <= 1 for row in rows_of(valuation.predict_quick_sale(spark, data_dir)))
-    assert all(1 <= row["predicted_rank"] <= 11 for row in rows_of(energy.impute_energy_label(spark, data_dir)))
-    forecasts = rows_of(forecast.forecast_monthly_sales(spark, data_dir))
+    assert all(0 <= row["probability"] <= 1 for row in rows_of(result_of(valuation.predict_quick_sale)))
+    assert all(1 <= row["predicted_rank"] <= 11 for row in rows_of(result_of(energy.impute_energy_label)))
+    forecasts = rows_of(result_of(forecast.forecast_monthly_sales))
     assert all(0 <= row["forecast_sales"] < math.inf for row in forecasts)
 
 
@@ -190,9 +189,9 @@ def test_forecast_beats_the_mean_month(spark, large_dir):
     assert error <= 0.55 * (months[-12:] - months[:-12].mean()).abs().to_numpy().sum()
 
 
-def test_neighborhood_profiles_are_exact_medians(spark, data_dir):
+def test_neighborhood_profiles_are_exact_medians(result_of, data_dir):
     expected = sql_rows(data_dir, statement("neighborhood_profiles"))
-    assert_same_rows(segments.neighborhood_segments(spark, data_dir).drop("segment"), expected)
+    assert_same_rows(result_of(segments.neighborhood_segments).drop_columns("segment"), expected)
 
 
 def test_five_neighborhoods_make_five_segments_however_alike_some_are(spark):

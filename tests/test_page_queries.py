@@ -27,35 +27,35 @@ def expected_inserts(data_dir, detail_pages: list[dict]) -> dict[int, dict]:
     return {row.pop("seq"): row for row in connection.sql(statement("inserted_listings")).to_arrow_table().to_pylist()}
 
 
-def test_classify_pages(spark, data_dir):
+def test_classify_pages(result_of, data_dir):
     expected = []
     for source, table in (("search", SEARCH_PAGES), ("detail", DETAIL_PAGES)):
         for page in table_rows(data_dir, table):
             title = parse(page["html"]).text("title")
             flags = {"is_captcha": site.CAPTCHA_TITLE in (title or ""), "is_outage": "Storing" in (title or "")}
             expected.append({"source": source, "fetch_id": page["fetch_id"], "title": title} | flags)
-    assert_same_rows(pages.classify_pages(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.classify_pages), expected)
 
 
-def test_search_page_links(spark, data_dir):
+def test_search_page_links(result_of, data_dir):
     expected = (
         {"fetch_id": page["fetch_id"], "link": link, "url": site.HOST + link, "listing_id": link.rsplit("/", 2)[1]}
         for page in table_rows(data_dir, SEARCH_PAGES)
         for link in links_of(page)
     )
-    assert_same_rows(pages.search_page_links(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.search_page_links), expected)
 
 
-def test_detail_page_records(spark, data_dir):
+def test_detail_page_records(result_of, data_dir):
     expected = (
         {"fetch_id": page["fetch_id"], "label": label, "value": value}
         for page in table_rows(data_dir, DETAIL_PAGES)
         for label, value in record_of(page).items()
     )
-    assert_same_rows(pages.detail_page_records(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.detail_page_records), expected)
 
 
-def test_missed_feature_labels(spark, data_dir):
+def test_missed_feature_labels(result_of, data_dir):
     showing, missed = Counter(), Counter()
     for page in table_rows(data_dir, DETAIL_PAGES):
         feature_lists = parse(page["html"]).select(site.FEATURE_LISTS)
@@ -64,11 +64,11 @@ def test_missed_feature_labels(spark, data_dir):
         showing.update(shown)
         missed.update(shown - {labels[0] for labels in lists if labels})
     expected = ({"label": label, "pages_showing": showing[label], "pages_missed": missed[label]} for label in showing)
-    assert_same_rows(pages.missed_feature_labels(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.missed_feature_labels), expected)
 
 
 @pytest.mark.parametrize("query", [crawler.crawl_new_links, ingest.stream_crawl_new_links])
-def test_crawler_queues_each_new_link(spark, data_dir, query):
+def test_crawler_queues_each_new_link(result_of, data_dir, query):
     expected = (
         {
             "url": link,
@@ -78,10 +78,10 @@ def test_crawler_queues_each_new_link(spark, data_dir, query):
         }
         for link, page in expected_new_links(data_dir).items()
     )
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result_of(query), expected)
 
 
-def test_new_links_per_page(spark, data_dir):
+def test_new_links_per_page(result_of, data_dir):
     stored_urls = {row["url"] for row in table_rows(data_dir, LISTINGS)}
     new_per_page = Counter(page["fetch_id"] for page in expected_new_links(data_dir).values())
     expected = []
@@ -91,11 +91,11 @@ def test_new_links_per_page(spark, data_dir):
         known = len(links) - stored - new
         counts = {"links": len(links), "stored_links": stored, "known_links": known, "new_links": new}
         expected.append({column: page[column] for column in ("fetch_id", "worker", "page_number")} | counts)
-    assert_same_rows(crawler.new_links_per_page(spark, data_dir), expected)
+    assert_same_rows(result_of(crawler.new_links_per_page), expected)
 
 
 @pytest.mark.parametrize("query", [scraper.scrape_queued_links, ingest.stream_scrape_queued_links])
-def test_scraper_queues_a_record_per_link(spark, data_dir, query):
+def test_scraper_queues_a_record_per_link(result_of, data_dir, query):
     archive = table_rows(data_dir, DETAIL_PAGES)
     expected = (
         {"seq": message["seq"], "label": label, "fetch_id": page["fetch_id"], "value": value}
@@ -103,25 +103,25 @@ def test_scraper_queues_a_record_per_link(spark, data_dir, query):
         if (page := page_for(message["address"], message["pushed_at"], archive))
         for label, value in record_of(page).items()
     )
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result_of(query), expected)
 
 
 @pytest.mark.parametrize("query", [chain.crawl_to_listings, ingest.stream_crawl_to_listings])
-def test_chain_inserts_the_listings_of_new_links(spark, data_dir, query):
+def test_chain_inserts_the_listings_of_new_links(result_of, data_dir, query):
     archive = table_rows(data_dir, DETAIL_PAGES)
     queued = expected_new_links(data_dir)
     scraped = (page_for(site.HOST + link, page["fetched_at"], archive) for link, page in queued.items())
-    assert_same_rows(query(spark, data_dir), expected_inserts(data_dir, list(filter(None, scraped))).values())
+    assert_same_rows(result_of(query), expected_inserts(data_dir, list(filter(None, scraped))).values())
 
 
-def test_backfill_from_pages(spark, data_dir):
+def test_backfill_from_pages(result_of, data_dir):
     archive = sorted(table_rows(data_dir, DETAIL_PAGES), key=lambda page: (page["fetched_at"], page["fetch_id"]))
     inserts = expected_inserts(data_dir, archive)
     expected = (row | {"fetch_id": archive[position]["fetch_id"]} for position, row in inserts.items())
-    assert_same_rows(repair.backfill_from_pages(spark, data_dir), expected)
+    assert_same_rows(result_of(repair.backfill_from_pages), expected)
 
 
-def test_crawl_coverage_gaps(spark, data_dir):
+def test_crawl_coverage_gaps(result_of, data_dir):
     covered = defaultdict(set)
     for page in table_rows(data_dir, SEARCH_PAGES):
         title = next((element.own_text() for element in parse(page["html"]).select("title")), None) or ""
@@ -133,10 +133,10 @@ def test_crawl_coverage_gaps(spark, data_dir):
         for is_covered, stretch in groupby(range(1, 167), key=numbers.__contains__)
         if not is_covered and (gap := list(stretch))
     )
-    assert_same_rows(coverage.crawl_coverage_gaps(spark, data_dir), expected)
+    assert_same_rows(result_of(coverage.crawl_coverage_gaps), expected)
 
 
-def test_related_link_depth(spark, data_dir):
+def test_related_link_depth(result_of, data_dir):
     leads_to = defaultdict(set)
     for page in table_rows(data_dir, DETAIL_PAGES):
         leads_to[page["url"]].update(links_of(page, "a"))
@@ -147,11 +147,11 @@ def test_related_link_depth(spark, data_dir):
             depths[target] = depths[link] + 1
             visiting.append(target)
     expected = ({"link": link, "depth": depth} for link, depth in depths.items())
-    assert_same_rows(coverage.related_link_depth(spark, data_dir), expected)
+    assert_same_rows(result_of(coverage.related_link_depth), expected)
 
 
-def test_screening_passes_no_seen_link_and_nearly_all_others(spark, data_dir):
+def test_screening_passes_no_seen_link_and_nearly_all_others(result_of, data_dir):
     unseen = new_links(table_rows(data_dir, SEARCH_PAGES), table_rows(data_dir, SEEN_LINKS), [])
-    passed = rows_of(coverage.approx_unseen_links(spark, data_dir))
+    passed = rows_of(result_of(coverage.approx_unseen_links))
     assert all(unseen[row["url"]]["fetch_id"] == row["fetch_id"] for row in passed)
     assert len({row["url"] for row in passed}) == len(passed) >= 0.99 * len(unseen)
