@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
@@ -60,6 +60,11 @@ def fence(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a hot key can usefully be spread over."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, splits_per_core: float = 0.75) -> DataFrame:
     """Before costly per-row work, deal a scan that has too few splits out over as many cores as its size warrants."""
     scan_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

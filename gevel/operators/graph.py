@@ -1,6 +1,5 @@
 """Graph algorithms as loops of joins over rows of ``source`` and ``target``. Each step is saved in shared storage."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
 from gevel.operators.evaluation import Settled, settle, settle_as_table
-from gevel.operators.joins import broadcast_if_few, is_few, prefilter
+from gevel.operators.joins import attach, broadcast_if_few, is_few, prefilter
 
 _LEVELS_PER_MERGE = 8
 
@@ -27,13 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.array_min(F.transform(ends, lambda node: F.struct(F.xxhash64(node, F.lit(len(merges))), node)))
         choices = remaining.rows.select(F.explode(ends).alias("node"), lowest.alias("choice"))
         chosen = choices.groupBy("node").agg(F.min("choice").alias("choice")).select("node", "choice.*")
-        merges.append(settle_as_table(chosen.toDF("node", "hash", "component").drop("hash")))
+        merges.append(settle(chosen.toDF("node", "hash", "component").drop("hash")))
         contracted = _follow(_follow(remaining.rows, "source", merges[-1]), "target", merges[-1])
         remaining = settle_as_table(_without_repeats(contracted))
 
     if not merges:
         return remaining.rows.toDF("node", "component")
-    return reduce(lambda nodes, merge: _follow(nodes, "component", merge), merges[1:], merges[0].rows)
+    # Going back from the last and smallest step, every step's nodes are joined only once.
+    resolved = merges.pop()
+    while merges:
+        resolved = settle(_follow(merges.pop().rows, "component", resolved))
+    return resolved.rows
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
@@ -43,8 +46,8 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, merge: Settled) -> DataFrame:
     """Replace the nodes in a column by those that they were merged into."""
-    moves = broadcast_if_few(merge.rows.toDF(column, "_into"), merge.count)
-    return rows.join(moves, column, "left").withColumn(column, F.coalesce("_into", column)).select(*rows.columns)
+    moved = attach(rows, merge.rows.toDF(column, "_into"), merge.count, [column], "left")
+    return moved.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)
 
 
 def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:

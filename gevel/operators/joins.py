@@ -1,13 +1,17 @@
-"""Joins and per-key picks that broadcast only counted rows and otherwise shuffle."""
+"""Joins and per-key picks that broadcast only counted rows and otherwise shuffle evenly."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gevel.operators.evaluation import settle
+from gevel.operators.evaluation import settle, shuffle_tasks
 
 # Broadcast sides are keys and a few numbers, so this many rows stay within some tens of megabytes.
 BROADCAST_ROWS = 250_000
 
+# Keys with this share of the rows are salted. Lesser skew is left to adaptive execution.
+_HOT_SHARE = 0.005
+_SAMPLED_SHARE = 0.02
+
 
 def is_few(count: int) -> bool:
     """Whether this many narrow rows may be sent to every executor."""
@@ -27,14 +31,31 @@ def prefilter(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_few(at_most) else rows
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Attach a narrow table with one row per key, typically an aggregate, to rows among which a key may be hot.
+def attach(rows: DataFrame, per_key: DataFrame, at_most: int, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join a narrow table with one row per key to rows among which a key may be hot: by broadcast, or else salted."""
+    if is_few(at_most):
+        return rows.join(F.broadcast(per_key), keys, how)
+    return salted_join(rows, per_key, keys, how)
 
-    Adaptive execution splits a hot partition only when both sides come straight from a shuffle, and an aggregate
-    doesn't. Settling it first makes that so, and also tells whether it is small enough to broadcast.
-    """
+
+def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``attach`` a table whose size isn't known yet."""
     table = settle(per_key)
-    return rows.join(broadcast_if_few(table.rows, table.count), on, how)
+    return attach(rows, table.rows, table.count, keys, how)
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which the rows of hot keys are spread over all tasks and their one partner is copied.
+
+    A sample of the rows shows which keys are hot, so the rows should be cheap to read and differ in some column.
+    """
+    key_hash = F.xxhash64(*keys)
+    sample = rows.sample(_SAMPLED_SHARE, seed=0).select(key_hash.alias("key"))
+    hot_hashes = sample.freqItems(["key"], _HOT_SHARE).first()[0]
+    salts = F.when(key_hash.isin(hot_hashes), 2 * shuffle_tasks(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gevel.functions.columns import named
-from gevel.operators.evaluation import Settled, settle
+from gevel.operators.evaluation import Settled, settle, shuffle_tasks
 
 # Pieces aren't made smaller than PIECE_ROWS, and an input of under MIN_PIECES pieces fits one task as it is.
 PIECE_ROWS = 10_000
@@ -108,9 +108,7 @@ def _with_totals(
 
 def cut_hot_keys(source: Settled, keys: list[str], order: list[str]) -> DataFrame | None:
     """Give the rows of hot keys a ``_hot_key`` and a ``_piece`` that rises with their order; None if no key is hot."""
-    spark = source.rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    pieces = min(source.count // PIECE_ROWS, _PIECES_PER_TASK * tasks, MAX_PIECES)
+    pieces = min(source.count // PIECE_ROWS, _PIECES_PER_TASK * shuffle_tasks(source.rows.sparkSession), MAX_PIECES)
     if pieces < MIN_PIECES:
         return None
 

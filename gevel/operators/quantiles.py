@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
 from gevel.operators.evaluation import settle
-from gevel.operators.joins import is_few, lookup
+from gevel.operators.joins import broadcast_if_few, is_few, prefilter
 from gevel.operators.ordered import sum_of, with_earlier
 
 # Each bucket of the histogram is about 3 percent wider than the one before, so any values fit in a bounded number.
@@ -36,8 +36,9 @@ def exact_quantiles(rows: DataFrame, keys: list[str], value: Column, **fractions
         {"values": F.sum(size).over(group), "_below": F.sum(size).over(group.orderBy("_bucket")) - size}
     )
     holds_rank = reduce(or_, (_position(fraction).between(below - 1, below + size) for fraction in fractions.values()))
-    candidates = lookup(bucketed, placed.where(holds_rank).drop("count"), bucket)
-    distinct = settle(candidates.groupBy(*bucket, "values", "_below", "_value").count())
+    wanted = settle(placed.where(holds_rank).drop("count"))
+    counts = prefilter(bucketed, wanted.rows.select(*bucket), wanted.count).groupBy(*bucket, "_value").count()
+    distinct = settle(counts.join(broadcast_if_few(wanted.rows, wanted.count), bucket))
     return (
         with_earlier(distinct, bucket, ["_value"], _within=sum_of(size))
         .withColumn("_below", below + F.coalesce("_within", F.lit(0)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gevel.functions.columns import filled, named
 from gevel.functions.homes import has_unit_price, home_type
 from gevel.operators.evaluation import settle
-from gevel.operators.joins import broadcast_if_few
+from gevel.operators.joins import attach, broadcast_if_few
 from gevel.sources.tables import LISTINGS
 
 _MARKET = ["city", "neighborhood", "kind"]
@@ -45,7 +45,8 @@ def find_comparables(listings: DataFrame, wanted: int = 5, max_days: int = 365)
         cells = settle(_best_per_cell(searching, nearby, wanted), open=F.count_if(is_open))
 
     answers = reduce(DataFrame.union, (part.select(*_CELL, "matches") for part in (*finished, cells.rows)))
-    ranked = homes.join(answers.dropna(subset="matches"), _CELL).select("listing_id", F.posexplode("matches"))
+    answered = attach(homes.drop("price"), answers.dropna(subset="matches"), wanted * pool.count, _CELL)
+    ranked = answered.select("listing_id", F.posexplode("matches"))
     details = ("col.comparable_id", "col.area_difference", "col.days_earlier", "col.comparable_price")
     return ranked.select("listing_id", (F.col("pos") + 1).alias("match_rank"), *details)
 

@@ -27,6 +27,7 @@ QUEUED_LINKS = LINK_QUEUE.extended(fetch_id="bigint")
 class Crawler(Stage):
     """Keeps the link queue and the seen set in one store, so that a link is in both or in neither."""
 
+    name = "crawler"
     source = SEARCH_PAGES
 
     def __init__(self, store: Store, stored_listings: Callable[[], DataFrame], host: str = site.HOST):
@@ -85,7 +86,7 @@ def count_link_yield(
     shown = pages.rows.select("fetch_id", "worker", "page_number", F.explode_outer("links").alias("link"))
     total, stored, new = F.count("link"), F.count_if("stored"), F.count_if(F.col("new_on") == F.col("fetch_id"))
     return (
-        lookup(shown, links, "link", "left")
+        lookup(shown, links, ["link"], "left")
         .groupBy("fetch_id", "worker", "page_number")
         .agg(*named(links=total, stored_links=stored, known_links=total - stored - new, new_links=new))
     )

@@ -39,11 +39,8 @@ def measure_label_premium(listings: DataFrame) -> DataFrame:
 
     The peers' mean is the group's total less the home's own price, so homes are never paired.
     """
-    homes = (
-        listings.where(has_unit_price())
-        .select("city", "neighborhood", *named(year=F.year("sell_date"), label_rank=energy_rank(), price=unit_price()))
-        .dropna()
-    )
+    derived = named(year=F.year("sell_date"), label_rank=energy_rank(), price=unit_price())
+    homes = listings.where(has_unit_price()).select("listing_id", "city", "neighborhood", *derived).dropna()
     market = ["city", "neighborhood", "year"]
     totals = homes.groupBy(*market).agg(*named(peers=F.count("*") - 1, total=F.sum("price"))).where("peers > 0")
     ratio = F.try_divide(F.col("price") * F.col("peers"), F.col("total") - F.col("price"))

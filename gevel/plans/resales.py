@@ -38,13 +38,13 @@ def group_homes(listings: DataFrame) -> DataFrame:
 
     in_folder = keyed.dropna(subset="folder")
     bridges = in_folder.groupBy("folder").agg(*named(target=F.min("node"), last=F.max("node"))).where("target != last")
-    edges = lookup(in_folder, bridges.drop("last"), "folder").select(F.col("node").alias("source"), "target")
-    placed = lookup(keyed, connected_components(edges), "node", "left")
-    members = placed.select("listing_id", F.coalesce("component", "node").alias("home"))
+    edges = lookup(in_folder, bridges.drop("last"), ["folder"]).select(F.col("node").alias("source"), "target")
+    placed = lookup(keyed, connected_components(edges), ["node"], "left")
+    members = settle(placed.select("listing_id", F.coalesce("component", "node").alias("home"))).rows
 
     homes = members.groupBy("home").agg(*named(home_id=F.min("listing_id"), home_listings=F.count("*")))
     return (
-        lookup(members, homes.where("home_listings > 1"), "home", "left")
+        lookup(members, homes.where("home_listings > 1"), ["home"], "left")
         .select("listing_id", F.coalesce("home_id", "listing_id").alias("home_id"), "home_listings")
         .fillna({"home_listings": 1})
     )

@@ -45,6 +45,8 @@ def newest_scrapes(checked: DataFrame) -> DataFrame:
 class Refresher(Writer):
     """A writer under which the newest scrape wins. Updates rewrite the table, so it is meant to run now and then."""
 
+    name = "refresher"
+
     def plan(self, checked: Settled) -> Change:
         stored = self.store.read(LISTINGS)
         stamps = stored.select("listing_id", F.col("scraped_at").alias("stored_at"))

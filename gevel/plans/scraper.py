@@ -15,7 +15,7 @@ from gevel import site
 from gevel.functions.columns import named
 from gevel.functions.responses import is_captcha, status_counts
 from gevel.operators.evaluation import Settled, settle, spread
-from gevel.operators.joins import broadcast_if_few, prefilter
+from gevel.operators.joins import is_few, prefilter, salted_join
 from gevel.operators.ordered import match_next
 from gevel.plans.pages import read_records
 from gevel.plans.queues import decode, decode_links
@@ -36,6 +36,7 @@ _LAST_TRIED = "archive in which the pending links had no page"
 class Scraper(Stage):
     """Sends every link message to exactly one of three tables: data queue, pending links or unreadable links."""
 
+    name = "scraper"
     source = LINK_QUEUE
 
     def __init__(self, store: Store, detail_pages: Callable[[], DataFrame], host: str = site.HOST):
@@ -79,16 +80,20 @@ class Scraper(Stage):
 
     def _queue_records(self, change: Change, matches: Settled, archive: DataFrame) -> None:
         """Pages are parsed where they lie, once each however many links share them; only records are joined."""
+        # Records keep the numbers of their links, shifted where need be to come after what the queue holds already.
+        queue_end = self.store.position(QUEUED_RECORDS.name)
+        shift = 0 if queue_end is None else max(0, queue_end + 1 - matches.measures["first_seq"])
+        links = matches.rows.select("fetch_id", *named(link_seq="seq", seq=F.col("seq") + shift)).dropna()
         answered = matches.measures["answered"]
-        wanted = matches.rows.where("fetch_id IS NOT NULL").select("fetch_id", F.col("seq").alias("link_seq"))
-        pages = prefilter(spread(archive.drop("worker")), wanted.select("fetch_id"), answered)
+
+        pages = prefilter(spread(archive.drop("worker")), links.select("fetch_id"), answered)
         records = read_records(pages).select(
             "fetch_id", "status", *named(captcha=is_captcha(), pushed_at="fetched_at", payload=F.to_json("record"))
         )
-        # Records keep the numbers of their links, shifted where need be to come after what the queue holds already.
-        queue_end = self.store.position(QUEUED_RECORDS.name)
-        shift = 0 if queue_end is None else max(0, queue_end + 1 - matches.measures["first_seq"])
-        queued = records.join(broadcast_if_few(wanted.withColumn("seq", wanted.link_seq + shift), answered), "fetch_id")
+        if is_few(answered):
+            queued = records.join(F.broadcast(links), "fetch_id")
+        else:
+            queued = salted_join(links, records, ["fetch_id"])
         change.append[QUEUED_RECORDS] = change.counting(queued, captchas=F.count_if("captcha"), **status_counts())
         change.positions[QUEUED_RECORDS.name] = matches.measures["last_seq"] + shift
         change.counters["pages_scraped"] = answered

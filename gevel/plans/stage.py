@@ -17,17 +17,18 @@ log = logging.getLogger(__name__)
 
 
 class Stage(ABC):
-    """Turns batches of ``source`` rows into changes of a store.
+    """Turns batches of ``source`` rows into changes of a store, where its progress is kept under its ``name``.
 
     How far the input has been read is published together with the output. A batch that failed is therefore still
     waiting, and one that is offered again after a crash is recognized and skipped.
     """
 
+    name: str
     source: Table
 
     def __init__(self, store: Store):
         self.store = store
-        self.stream_progress = Folder(store.spark, f"{store.location}/progress/{type(self).__name__}")
+        self.stream_progress = Folder(store.spark, f"{store.location}/progress/{self.name}")
 
     def across_batches(self, rows: DataFrame) -> DataFrame:
         """Any steps ahead of ``prepare`` for which Spark has to keep state when the rows are a stream."""
@@ -63,7 +64,7 @@ class Stage(ABC):
         except Exception:
             self.store.update(lambda: Change(counters={"writes_failed": 1}))
             raise
-        log.info("%s at position %s: %s", type(self).__name__, position, dict(counters))
+        log.info("%s at position %s: %s", self.name, position, dict(counters))
         return counters
 
     def unread(self, rows: DataFrame, reader: str) -> DataFrame:
@@ -73,7 +74,7 @@ class Stage(ABC):
 
     def reader_of(self, location: str) -> str:
         """The name under which this stage's position in a location is recorded."""
-        return f"{type(self).__name__} on {Folder(self.store.spark, location).full_name()}"
+        return f"{self.name} on {Folder(self.store.spark, location).full_name()}"
 
     def catch_up(self, rows: DataFrame, reader: str) -> Counter:
         """Process, as one batch, the rows that arrived since ``reader`` last did so."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
 from gevel.operators.evaluation import Settled, settle
-from gevel.operators.joins import broadcast_if_few, prefilter
+from gevel.operators.joins import attach, broadcast_if_few, prefilter
 from gevel.plans.records import QUARANTINE, REASONS, accepted, check_messages, rejected
 from gevel.plans.sales import mean_of, sales_of, sell_month
 from gevel.plans.stage import Stage
@@ -24,6 +24,7 @@ LEDGER = Table.declare("ledger", seq="bigint", listing_id="string", outcome="str
 class Writer(Stage):
     """Keeps listings, quarantine and ledger in one store. The first valid message of a listing wins, for good."""
 
+    name = "writer"
     source = DATA_QUEUE
 
     @classmethod
@@ -45,7 +46,7 @@ class Writer(Stage):
 
         outcome = F.when(F.col("seq") == F.col("winner"), "inserted").otherwise(F.col("others"))
         ledger = (
-            valid.join(broadcast_if_few(ids.rows, ids.count), "listing_id")
+            attach(valid.select("seq", "listing_id"), ids.rows, ids.count, ["listing_id"])
             .select("seq", "listing_id", outcome.alias("outcome"))
             .unionByName(refused.select("seq", F.lit("rejected").alias("outcome")), allowMissingColumns=True)
         )

@@ -35,5 +35,6 @@ def read_input(spark: SparkSession, location: str, table: Table) -> DataFrame:
 def stream_input(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """The rows of a folder as they arrive. A batch takes all waiting files, so it never splits a published change."""
     folder = Folder(spark, location)
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
+    # By default Spark passes over a file that is moved in with a modification time of over a week ago.
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.parquet(folder / f"{COMMITS}/[0-9]*/{table.name}" if folder.has(COMMITS) else folder.location)

@@ -1,7 +1,6 @@
 """A recovery drill: make the streaming writer fail at its two worst moments, on the storage that it really uses."""
 
-from collections import Counter
-from collections.abc import Callable
+from typing import NoReturn
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ class DrillFault(RuntimeError):
     """A failure that the drill caused on purpose."""
 
 
-class _FailsWhileWriting(Store):
+class _FailingStore(Store):
     """Gives up on a batch once its files are written, before they are published."""
 
     def _write(self, change: Change, draft: str) -> None:
@@ -27,26 +26,22 @@ class _FailsWhileWriting(Store):
             raise DrillFault("the write failed")
 
 
-class _CrashesAfterWriting(Store):
+class _CrashingWriter(Writer):
     """Stores a batch and then ends the job, before Spark has noted that the batch is done."""
 
-    crashed = False
-
-    def update(self, plan: Callable[[], Change | None]) -> Counter:
-        if not self.crashed:
-            self.crashed = True
-            super().update(plan)
+    def process(self, batch: DataFrame, reader: str, position: int) -> NoReturn:
+        super().process(batch, reader, position)
         raise DrillFault("the job crashed")
 
 
 def rehearse_recovery(store: Store, data_queue: DataFrame, batches: int = BATCHES) -> None:
     """Stream a queue into a store. The first batch's write fails and the job crashes after the second; it resumes."""
     replay = Replay(data_queue, batches)
-    faults = [_FailsWhileWriting, _CrashesAfterWriting]
+    faulty_writers = [Writer(_FailingStore(store.spark, store.location)), _CrashingWriter(store)]
     while replay:
         replay.deliver()
-        if faults:
-            _run_into_fault(Writer(faults.pop(0)(store.spark, store.location)), replay.inbox)
+        if faulty_writers:
+            _run_into_fault(faulty_writers.pop(0), replay.inbox)
         drain(Writer(store), replay.inbox)
 
 

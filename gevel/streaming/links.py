@@ -34,6 +34,7 @@ MATCHES = Table.declare("matches", link_seq="bigint", record_seq="bigint", wait_
 class RepeatFilter(Stage):
     """Passes on the first message of each link and drops all later ones, however much later they come."""
 
+    name = "repeat-filter"
     source = LINK_QUEUE
 
     def prepare(self, batch: DataFrame) -> Settled:
@@ -55,6 +56,7 @@ class RepeatFilter(Stage):
 class LinkMatcher(Stage):
     """Matches each link with the first record of its address within the waiting time. Either stream may run ahead."""
 
+    name = "link-matcher"
     source = PUSHES
 
     def __init__(self, store: Store, max_wait_hours: int = 6, host: str = site.HOST):

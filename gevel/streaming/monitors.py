@@ -56,6 +56,8 @@ class _RequestMonitor(Stage, ABC):
 class HealthMonitor(_RequestMonitor):
     """Counts requests and their outcomes per role and five-minute window; late requests correct their window."""
 
+    name = "health-monitor"
+
     def prepare(self, batch: DataFrame) -> Settled:
         window_start = slot_start(slot_number(F.col("fetched_at"), WINDOW_SECONDS), WINDOW_SECONDS)
         windows = batch.groupBy(*named(window_start=window_start, role=worker_role()))
@@ -70,6 +72,8 @@ class HealthMonitor(_RequestMonitor):
 class SessionMonitor(_RequestMonitor):
     """Keeps each worker's periods of activity; a late request may join two of them."""
 
+    name = "session-monitor"
+
     def prepare(self, batch: DataFrame) -> Settled:
         """Requests within one ten-minute slot always share a session, so a worker has at most 144 rows per day left."""
         times = named(started_at="fetched_at", last_request_at="fetched_at")

@@ -30,6 +30,7 @@ PRICE_ALERTS = Table.declare(
 class TrendKeeper(Stage):
     """Adds the first valid record of each listing to the monthly totals. No month ever closes."""
 
+    name = "trend-keeper"
     source = DATA_QUEUE
 
     def prepare(self, batch: DataFrame) -> Settled:
@@ -50,6 +51,7 @@ class TrendKeeper(Stage):
 class PriceWatcher(Stage):
     """Raises an alert when a scrape that is newer than all before it shows another price."""
 
+    name = "price-watcher"
     source = DATA_QUEUE
 
     def __init__(self, store: Store, stored_listings: Callable[[], DataFrame]):

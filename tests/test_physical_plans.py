@@ -60,12 +60,14 @@ def test_a_small_batch_filters_a_table_without_shuffling_it(spark):
     assert prefilter(table, keys, at_most=10**9) is table
 
 
-def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spark, as_if_large, configure):
+def test_a_hot_key_is_spread_when_its_lookup_table_is_too_large_to_broadcast(spark, as_if_large, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64KB")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64KB")
-    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, -1) AS key", "xxhash64(id)")
-    assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").agg(F.count("*")), "key"))
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, id, -1) AS key")
+    joined = lookup(rows, rows.where("key < 1000").groupBy("key").count(), ["key"], "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("count")).collect()
+    assert (sum(task[1] for task in tasks), sum(task[2] for task in tasks)) == (60_000, 30_500)
+    assert max(task[1] for task in tasks) < 15_000
 
 
 def test_joins_within_a_streams_batch_adapt_to_skew_too(spark, tmp_path):

@@ -1,5 +1,7 @@
 """What the streams promise across batches: restarts, failures, late rows and copies."""
 
+import os
+
 import pytest
 
 from gevel.plans.records import QUARANTINE
@@ -49,6 +51,15 @@ def test_an_empty_batch_writes_nothing(spark, tmp_path):
     assert writer.store.refresh().contents() == {} and writer.store.counters() == {}
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(spark, tmp_path):
+    writer, inbox = Writer(Store(spark, tmp_path / "table")), tmp_path / "queue"
+    drain(writer, deliver(inbox, DATA_QUEUE, queue(record(1))))
+    deliver(inbox, DATA_QUEUE, queue(record(2), first_seq=2))
+    os.utime(max(inbox.iterdir()), (1e9, 1e9))
+    drain(writer, str(inbox))
+    assert writer.store.counters()["inserted"] == 2
+
+
 def test_a_stream_takes_over_from_batch_runs_but_not_the_other_way(spark, tmp_path):
     writer = Writer(Store(spark, tmp_path / "table"))
     writer.run(deliver(tmp_path / "queue", DATA_QUEUE, queue(record(1))))
