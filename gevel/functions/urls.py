@@ -17,7 +17,7 @@ def link_of(address: Column, host: str = site.HOST) -> Column:
 
 
 def listing_id_of(address: Column) -> Column:
-    """The id in '.../huis-dorpsstraat-1/43859373/': the piece before the last slash."""
+    """The id in '.../huis-dorpsstraat-1/12345678/': the piece before the last slash."""
     return F.try_element_at(F.split(address, "/"), F.lit(-2))
 
 

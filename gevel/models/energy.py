@@ -19,6 +19,7 @@ MIN_GROUP_SIZE = 15
 
 # Homes from before this year predate all insulation standards and are treated alike.
 _OLDEST_YEAR = 1900
+_EVERYONE = "everyone"
 
 
 def _peer_groups() -> dict[str, Column]:
@@ -30,7 +31,6 @@ def _peer_groups() -> dict[str, Column]:
         "decade": [F.floor(year / 10)],
         "neighborhood": [squash(F.col("city")), squash(F.col("neighborhood"))],
         "city": [squash(F.col("city"))],
-        "everywhere": [],
     }
     return {
         name: F.concat(F.lit(name), *(F.concat(F.lit(" "), part.cast("string")) for part in parts))
@@ -48,17 +48,18 @@ def estimate_energy_ranks(listings: DataFrame) -> DataFrame:
     # There are only eleven classes, so an exact median takes eleven counters per group.
     medians = settle(
         homes.where("role IS NULL")
-        .select(F.explode(F.array(*groups)).alias("peers"), "known_rank")
+        .select(F.explode(F.array(*groups, F.lit(_EVERYONE))).alias("peers"), "known_rank")
         .groupBy("peers")
         .agg(*named(rank=F.round(F.median("known_rank")).cast("int"), size=F.count("*")))
-        .where((F.col("size") >= MIN_GROUP_SIZE) | (F.col("peers") == "everywhere"))
-        .drop("size")
+        .where((F.col("size") >= MIN_GROUP_SIZE) | (F.col("peers") == _EVERYONE))
+        .drop("size"),
+        overall=F.max(F.when(F.col("peers") == _EVERYONE, F.col("rank"))),
     )
     estimated = homes.where("role IS NOT NULL")
     for name in groups:
         estimated = estimated.join(broadcast_if_few(medians.rows.toDF(name, f"by_{name}"), medians.count), name, "left")
-    middle_class = F.lit((len(ENERGY_CLASSES) + 1) // 2)
-    predicted = F.coalesce(*(f"by_{name}" for name in groups), middle_class)
+    middle_class = (len(ENERGY_CLASSES) + 1) // 2
+    predicted = F.coalesce(*(f"by_{name}" for name in groups), F.lit(medians.measures["overall"] or middle_class))
     return estimated.select("listing_id", "role", "known_rank", predicted.alias("predicted_rank"))
 
 

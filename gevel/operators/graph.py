@@ -55,19 +55,20 @@ def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
     Breadth-first, without a limit. A frontier that is small is sent to the edges, so they are scanned but not shuffled.
     """
-    frontier = origin = settle(starts.select("node").distinct().withColumn("depth", F.lit(0)))
-    start_nodes = broadcast_if_few(origin.rows.select("node"), origin.count)
-    onward = edges.select("source", F.col("target").alias("node")).distinct().join(start_nodes, "node", "left_anti")
-    onward = settle(onward).rows
+    frontier = origin = settle(starts.select("node").distinct())
+    distinct_edges = edges.select("source", F.col("target").alias("node")).distinct()
+    onward = settle(distinct_edges.join(broadcast_if_few(origin.rows, origin.count), "node", "left_anti")).rows
 
-    reached, reached_count = origin.rows.limit(0), 0
+    at_start = origin.rows.withColumn("depth", F.lit(0))
+    reached, reached_count = at_start.limit(0), 0
     for depth in count(1):
-        sources = broadcast_if_few(frontier.rows.select(F.col("node").alias("source")), frontier.count)
+        sources = broadcast_if_few(frontier.rows.toDF("source"), frontier.count)
         neighbors = onward.join(sources, "source", "left_semi").select("node").distinct()
-        frontier = settle(_not_among(neighbors, reached, reached_count).withColumn("depth", F.lit(depth)))
+        frontier = settle(_not_among(neighbors, reached, reached_count))
         if not frontier.count:
-            return origin.rows.unionByName(reached)
-        reached, reached_count = reached.unionByName(frontier.rows), reached_count + frontier.count
+            return at_start.unionByName(reached)
+        reached = reached.unionByName(frontier.rows.withColumn("depth", F.lit(depth)))
+        reached_count += frontier.count
         if depth % _LEVELS_PER_MERGE == 0:
             reached = settle(reached.hint("rebalance")).rows
 

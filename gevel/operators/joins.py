@@ -55,7 +55,8 @@ def salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str =
     salts = F.when(key_hash.isin(hot_hashes), 2 * shuffle_tasks(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    # Without the hint, Spark may broadcast either side on the strength of its compressed file size.
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from gevel.functions.columns import named
 from gevel.operators.evaluation import Settled, settle, shuffle_tasks
 
 # Pieces aren't made smaller than PIECE_ROWS, and an input of under MIN_PIECES pieces fits one task as it is.
-PIECE_ROWS = 10_000
+PIECE_ROWS = 2_500
 MIN_PIECES = 8
 MAX_PIECES = 16_384
 _PIECES_PER_TASK = 8

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel import site
-from gevel.functions.columns import filled, named
+from gevel.functions.columns import filled, mean_of, named
 from gevel.functions.homes import energy_rank
 from gevel.functions.times import HOUR, seconds_between, slot_number, slot_start
 from gevel.functions.urls import link_of, listing_id_of
@@ -15,7 +15,6 @@ from gevel.operators.evaluation import settle, spread
 from gevel.operators.ordered import match_next
 from gevel.plans.queues import pushed_links, pushed_urls
 from gevel.plans.records import REASONS, REQUIRED_COLUMNS, accepted, check_messages
-from gevel.plans.sales import mean_of
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LINK_QUEUE, LISTINGS, SEEN_LINKS
 
 # The columns that the writer always fills although the table allows null.
@@ -36,7 +35,7 @@ def audit_listings(listings: DataFrame) -> DataFrame:
 
 def split_cities(listings: DataFrame) -> DataFrame:
     """Per stored city, the places that the urls of its listings name, each with its share and mean price."""
-    place = F.regexp_substr("url", F.lit(f"(?<={site.LISTING_PREFIX}koop/)[^/]+"))
+    place = F.nullif(F.regexp_extract("url", site.TOWN_IN_ADDRESS, 1), F.lit(""))
     places = listings.where(filled("city")).groupBy("city", place.alias("place"))
     counted = places.agg(*named(listings=F.count("*"), mean_price=mean_of("last_asking_price")))
     return counted.withColumn("share", F.col("listings") / F.sum("listings").over(Window.partitionBy("city")))

@@ -1,17 +1,18 @@
 """The data behind each chart of the dashboard.
 
-Every aggregate is combined within tasks before its shuffle, so a dominant city costs nothing extra. Windows and sorts
-only see the few rows that a chart shows.
+Line and bar charts only add up tallies, so they take either single sales or sales that were already added up by the
+columns that the chart uses. Every sum is combined within tasks before its shuffle, so a dominant city costs nothing
+extra. Windows and sorts only see the few rows that a chart shows.
 """
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import filled, named
 from gevel.functions.homes import ENERGY_CLASSES, energy_class, energy_rank, home_type
-from gevel.plans.sales import ALL_CITIES, in_city, mean_of, monthly_totals, sales_of, with_means
+from gevel.plans.sales import ALL_CITIES, in_city, monthly_totals, sales_of, with_means
 from gevel.sources.tables import LISTINGS
 
 MAX_BINS = 200
@@ -51,7 +52,9 @@ def rank_neighborhoods(sales: DataFrame) -> DataFrame:
 
 
 def _rank_by_price(sales: DataFrame, item: str, within: list[str]) -> DataFrame:
-    means = sales.groupBy(*within, item).agg(*named(sales=F.count("*"), mean_price=mean_of("last_asking_price")))
+    means = sales.groupBy(*within, item).agg(
+        *named(sales=F.sum("sales"), mean_price=F.sum("price_sum") / F.sum("sales"))
+    )
     dearest_first = Window.partitionBy(*within).orderBy(F.desc("mean_price"), item)
     return means.withColumn("price_rank", F.row_number().over(dearest_first)).orderBy(*within, "price_rank")
 
@@ -71,23 +74,19 @@ def duration_histogram(sales: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
     width = bin_width(lowest or 0, highest or 0, max_bins)
     start = F.floor(days / width) * width
     bins = sales.groupBy(start.alias("bin_start"), "city", (start + width).alias("bin_end"))
-    return bins.agg(F.count("*").alias("sales")).orderBy("bin_start", "city")
+    return bins.agg(F.sum("sales").alias("sales")).orderBy("bin_start", "city")
 
 
 def count_energy_classes(sales: DataFrame) -> DataFrame:
     """Sales per energy class and city, in class order and with a zero for each class that a city lacks."""
-    labels = sales.groupBy("city", "energy_label").count().withColumn("rank", energy_rank())
-    per_class = F.array(*(_sum_where(F.col("rank") == rank) for rank in range(1, len(ENERGY_CLASSES) + 1)))
-    classes = labels.groupBy("city").agg(per_class.alias("counts")).select("city", F.posexplode("counts"))
+    per_class = (F.expr(f"sum(if(rank = {rank}, sales, 0))") for rank in range(1, len(ENERGY_CLASSES) + 1))
+    cities = sales.withColumn("rank", energy_rank()).groupBy("city").agg(F.array(*per_class).alias("counts"))
+    classes = cities.select("city", F.posexplode("counts"))
     rank = F.col("pos") + 1
     chart = classes.select(*named(energy_label=energy_class(rank), city="city", label_rank=rank, sales="col"))
     return chart.orderBy("label_rank", "city")
 
 
-def _sum_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
 def scatter_points(sales: DataFrame) -> DataFrame:
     """One point per sale and scatter chart, with what is shown on hovering."""
     points = F.array(*(F.struct(*named(chart=F.lit(chart), x=axis)) for chart, axis in SCATTER_AXES.items()))

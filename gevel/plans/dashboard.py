@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gevel.operators.evaluation import settle
 from gevel.plans import charts
-from gevel.plans.sales import ALL_CITIES, in_city, resolve_choice, sales_of
+from gevel.plans.sales import ALL_CITIES, in_city, resolve_choice, sales_of, summed_tallies
 from gevel.sources.files import scratch_location
 from gevel.sources.inputs import read_input
 from gevel.sources.store import Change, Store
@@ -47,20 +47,23 @@ def chart_data(listings: DataFrame, choice: str = ALL_CITIES) -> dict[Table, Dat
     choice = resolve_choice(choice)
     all_sales = sales_of(listings)
     sales = in_city(all_sales, choice)
-    trends = settle(charts.monthly_trends(sales)).rows
-    month = "substring(CAST(sell_month AS string), 1, 7)"
+    ranked = [] if choice == ALL_CITIES else ["listing_type", "neighborhood"]
+    everywhere = _tally_by_each(all_sales, ["sell_month", "sell_duration_days", "energy_label", *ranked])
+    by = {column: in_city(tallies, choice) for column, tallies in everywhere.items()}
 
+    trends, month = charts.monthly_trends(by["sell_month"]), "substring(CAST(sell_month AS string), 1, 7)"
+    city_item = "'all'" if choice == ALL_CITIES else "city"
     series = {
         "price_trend": (trends, month, "mean_price"),
         "days_trend": (trends, month, "mean_days"),
         "monthly_sales": (trends, month, "sales"),
-        "city_price": (charts.rank_cities(all_sales), "'all'" if choice == ALL_CITIES else "city", "mean_price"),
-        "days_histogram": (charts.duration_histogram(sales), "bin_start", "sales"),
-        "energy_labels": (charts.count_energy_classes(sales), "energy_label", "sales"),
+        "city_price": (charts.rank_cities(everywhere["sell_month"]), city_item, "mean_price"),
+        "days_histogram": (charts.duration_histogram(by["sell_duration_days"]), "bin_start", "sales"),
+        "energy_labels": (charts.count_energy_classes(by["energy_label"]), "energy_label", "sales"),
     }
-    if choice != ALL_CITIES:
-        series["type_price"] = (charts.rank_home_types(sales), "home_type", "mean_price")
-        series["neighborhood_price"] = (charts.rank_neighborhoods(sales), "neighborhood", "mean_price")
+    if ranked:
+        series["type_price"] = (charts.rank_home_types(by["listing_type"]), "home_type", "mean_price")
+        series["neighborhood_price"] = (charts.rank_neighborhoods(by["neighborhood"]), "neighborhood", "mean_price")
 
     data = {
         SERIES[name]: rows.selectExpr("city", f"{item} AS item", f"{value} AS value")
@@ -70,6 +73,13 @@ def chart_data(listings: DataFrame, choice: str = ALL_CITIES) -> dict[Table, Dat
     return data | {AXIS_CEILINGS: charts.axis_ceilings(trends).where(F.col("selection") == choice)}
 
 
+def _tally_by_each(sales: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
+    """For each column, the sales added up by city and that column. One scan and one shuffle serve them all."""
+    groups = sales.groupingSets([("city", column) for column in columns], "city", *columns)
+    tallies = settle(groups.agg(*summed_tallies())).rows
+    return {column: tallies.where(F.isnotnull(column)) for column in columns}
+
+
 def publish_dashboard(spark: SparkSession, listings: str, output: str, choice: str = ALL_CITIES) -> Store:
     """Replace all charts of a choice at once, one folder each, in the store ``<output>/<choice>``.
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gevel.functions.columns import filled, named
+from gevel.functions.columns import filled, mean_of, named
 from gevel.functions.homes import ENERGY_CLASSES, energy_class, energy_rank, has_unit_price, postcode_area, unit_price
 from gevel.functions.payloads import decode_object
 from gevel.operators.joins import lookup
 from gevel.operators.quantiles import exact_quantiles
 from gevel.plans.charts import scatter_points
-from gevel.plans.sales import mean_of, sales_of
+from gevel.plans.sales import sales_of
 from gevel.sources.tables import LISTINGS
 
 
@@ -59,8 +59,8 @@ def flag_outliers(listings: DataFrame, fence_width: float = 3.0, min_listings: i
     margin = fence_width * (F.col("q3") - F.col("q1"))
     fences = quartiles.select(*market, *named(lower_fence=F.col("q1") - margin, upper_fence=F.col("q3") + margin))
     side = F.when(price < F.col("lower_fence"), "low").when(price > F.col("upper_fence"), "high")
-    judged = lookup(homes, fences, market).select(*homes.columns, "lower_fence", "upper_fence", side.alias("side"))
-    return judged.dropna(subset="side")
+    placed = lookup(homes, fences, market).select(*homes.columns, "lower_fence", "upper_fence", side.alias("side"))
+    return placed.dropna(subset="side")
 
 
 def profile_decades(sales: DataFrame) -> DataFrame:

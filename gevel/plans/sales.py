@@ -17,15 +17,28 @@ SALE_COLUMNS = ("last_asking_price", "surface_area", "sell_duration_days", "sell
 # The most points that a browser is asked to draw.
 SAMPLE_SIZE = 100_000
 
-# Sums rather than means, so that the totals of separate loads can be added up.
+# What charts are made of. Sums rather than means, so that a row may stand for one sale or for any number of them.
+TALLIES = ("sales", "price_sum", "days_sum")
+
 MONTHLY_TOTALS = Table.declare(
     "monthly_totals", sell_month="date", city="string", sales="bigint", price_sum="bigint", days_sum="bigint"
 )
 
 
 def sales_of(listings: DataFrame) -> DataFrame:
-    """The listings that count as sales. Both conditions reach the Parquet scan."""
-    return listings.where(filled(*SALE_COLUMNS) & F.col("city").isin(*CITIES))
+    """The listings that count as sales, with their ``sell_month`` and ``TALLIES``. The filter reaches the scan."""
+    return listings.where(filled(*SALE_COLUMNS) & F.col("city").isin(*CITIES)).selectExpr(
+        "*",
+        "trunc(sell_date, 'month') AS sell_month",
+        "1 AS sales",
+        "last_asking_price AS price_sum",
+        "sell_duration_days AS days_sum",
+    )
+
+
+def summed_tallies() -> list[Column]:
+    """The aggregates that add up the ``TALLIES``."""
+    return [F.sum(tally).alias(tally) for tally in TALLIES]
 
 
 def resolve_choice(choice: str) -> str:
@@ -42,26 +55,12 @@ def in_city(rows: DataFrame, choice: str) -> DataFrame:
     return rows if city == ALL_CITIES else rows.where(F.col("city") == city)
 
 
-def sell_month() -> Column:
-    """The first day of the month of sale."""
-    return F.trunc("sell_date", "month").alias("sell_month")
-
-
-def mean_of(column: str) -> Column:
-    """The mean of an integer column from its exact sum, so that it doesn't depend on how rows are split over tasks."""
-    return F.try_divide(F.sum(column), F.count(column))
-
-
 def monthly_totals(sales: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """``MONTHLY_TOTALS`` of the sales, on top of any ``earlier`` totals. ``added`` counts the given sales alone."""
-    one = F.lit(1)
-    parts = sales.select(
-        sell_month(), "city", *named(sales=one, price_sum="last_asking_price", days_sum="sell_duration_days", added=one)
-    )
+    parts = sales.select(*MONTHLY_TOTALS.columns, F.col("sales").alias("added"))
     if earlier is not None:
         parts = parts.unionByName(earlier.select(*MONTHLY_TOTALS.columns, F.lit(0).alias("added")))
-    sums = (F.sum(column).alias(column) for column in ("sales", "price_sum", "days_sum", "added"))
-    return parts.groupBy("sell_month", "city").agg(*sums)
+    return parts.groupBy("sell_month", "city").agg(*summed_tallies(), F.sum("added").alias("added"))
 
 
 def with_means(totals: DataFrame) -> DataFrame:
@@ -101,7 +100,7 @@ def analytics_base(spark: SparkSession, data_dir: str) -> DataFrame:
         "city",
         "energy_label",
         *named(sell_duration_days=days, sell_duration_seconds=days * DAY),
-        sell_month(),
+        "sell_month",
     )
 
 

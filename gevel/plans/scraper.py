@@ -1,7 +1,8 @@
 """The scraper: turn the page of each queued link into a record on the data queue.
 
 Fetching is left to whatever fills the archive of listing pages. A link's page is the first that was fetched from its
-address at or after the time the link was queued.
+address at or after the time the link was queued. Each batch reads only the stretch of the archive that can hold its
+pages.
 """
 
 import zlib
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from gevel import site
 from gevel.functions.columns import named
 from gevel.functions.responses import is_captcha, status_counts
+from gevel.functions.times import HOUR, slot_number, slot_start
 from gevel.operators.evaluation import Settled, settle, spread
 from gevel.operators.joins import is_few, prefilter, salted_join
 from gevel.operators.ordered import match_next
@@ -51,12 +53,13 @@ class Scraper(Stage):
 
     def prepare(self, batch: DataFrame) -> Settled:
         messages = decode_links(batch, self.host).select(*UNREADABLE_LINKS.columns, "url")
-        return settle(messages)
+        return settle(messages, first_hour=F.min(slot_number(F.col("pushed_at"), HOUR)))
 
     def plan(self, messages: Settled) -> Change:
         archive = self.detail_pages()
         links = messages.rows.where("state = 'ok'").drop("state")
-        fetches = prefilter(archive.select("url", "fetched_at", "fetch_id"), links.select("url"), messages.count)
+        recent = archive.where(F.col("fetched_at") >= slot_start(F.lit(messages.measures["first_hour"]), HOUR))
+        fetches = prefilter(recent.select("url", "fetched_at", "fetch_id"), links.select("url"), messages.count)
         matched = match_next(links, fetches, "url", ["pushed_at", "seq"], ["fetched_at", "fetch_id"])
         answered_seq = F.when(F.isnotnull("fetch_id"), F.col("seq"))
         matches = settle(
@@ -64,6 +67,8 @@ class Scraper(Stage):
             answered=F.count("fetch_id"),
             first_seq=F.min(answered_seq),
             last_seq=F.max(answered_seq),
+            first_page=F.min("fetch_id"),
+            last_page=F.max("fetch_id"),
         )
 
         pending, unreadable = matches.count - matches.measures["answered"], messages.count - matches.count
@@ -86,7 +91,8 @@ class Scraper(Stage):
         links = matches.rows.select("fetch_id", *named(link_seq="seq", seq=F.col("seq") + shift)).dropna()
         answered = matches.measures["answered"]
 
-        pages = prefilter(spread(archive.drop("worker")), links.select("fetch_id"), answered)
+        in_range = F.col("fetch_id").between(matches.measures["first_page"], matches.measures["last_page"])
+        pages = prefilter(spread(archive.where(in_range).drop("worker")), links.select("fetch_id"), answered)
         records = read_records(pages).select(
             "fetch_id", "status", *named(captcha=is_captcha(), pushed_at="fetched_at", payload=F.to_json("record"))
         )

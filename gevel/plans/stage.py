@@ -46,16 +46,18 @@ class Stage(ABC):
         """Take up any work that earlier batches had to put off. Called before each run and each batch of a stream."""
         return Counter()
 
-    def process(self, batch: DataFrame, reader: str, position: int) -> Counter:
-        """Apply the batch that brings ``reader`` to ``position``, all or nothing, and return what was counted."""
+    def process(self, batch: DataFrame, reader: str, start: int | None, end: int) -> Counter:
+        """Apply the batch that brings ``reader`` from ``start`` to ``end``, all or nothing, and return the counters.
+
+        Nothing happens if the reader isn't at ``start`` any more, or is at ``end`` already.
+        """
         prepared = self.prepare(batch)
 
         def plan_unless_done() -> Change | None:
-            reached = self.store.position(reader)
-            if not prepared.count or (reached is not None and reached >= position):
+            if not prepared.count or start == end or self.store.position(reader) != start:
                 return None
             change = self.plan(prepared)
-            change.positions[reader] = position
+            change.positions[reader] = end
             change.counters["writes_succeeded"] = 1
             return change
 
@@ -64,7 +66,7 @@ class Stage(ABC):
         except Exception:
             self.store.update(lambda: Change(counters={"writes_failed": 1}))
             raise
-        log.info("%s at position %s: %s", self.name, position, dict(counters))
+        log.info("%s at position %s: %s", self.name, end, dict(counters))
         return counters
 
     def unread(self, rows: DataFrame, reader: str) -> DataFrame:
@@ -80,9 +82,13 @@ class Stage(ABC):
         """Process, as one batch, the rows that arrived since ``reader`` last did so."""
         if self.stream_progress.has("metadata"):
             raise ValueError(f"{self.store.location} is fed by a stream, which alone knows what is left; resume that")
-        waiting = self.unread(rows, reader)
-        last = waiting.agg(F.max(self.source.columns[0])).first()[0]
-        return Counter() if last is None else self.process(self.across_batches(waiting), reader, last)
+        waiting, start = self.unread(rows, reader), self.store.position(reader)
+        end = waiting.agg(F.max(self.source.columns[0])).first()[0]
+        if end is None:
+            return Counter()
+        counters = self.process(self.across_batches(waiting), reader, start, end)
+        overtaken_by_another_run = self.store.position(reader) not in (start, end)
+        return self.catch_up(rows, reader) if overtaken_by_another_run else counters
 
     def run(self, location: str) -> Counter:
         """Process what has arrived at a location since the last run."""

@@ -32,7 +32,7 @@ def monthly_loads(sales: DataFrame) -> dict[date, DataFrame]:
     spark, seen = sales.sparkSession, Observation()
     location = scratch_location(spark, "loads")
     load_month = F.trunc(F.col("scraped_at").cast("date"), "month").alias("load_month")
-    rows = sales.select("sell_date", "city", "last_asking_price", "sell_duration_days", load_month)
+    rows = sales.select(*MONTHLY_TOTALS.columns, load_month)
     rows.observe(seen, F.collect_set("load_month").alias("months")).write.partitionBy("load_month").parquet(location)
     loads = spark.read.schema(rows.schema).parquet(location)
     return {month: loads.where(F.col("load_month") == month) for month in sorted(seen.get["months"])}

@@ -74,7 +74,7 @@ def detect_anomalies(fetch_log: DataFrame, threshold: float = 3.5) -> DataFrame:
     """The hours in which a role made unusually many or few requests, or met unusually many errors of one kind.
 
     The usual volume is the role's median hour, and the usual number of errors is the hour's volume times the role's
-    overall error rate. Idle hours are judged only for a role that is nearly always at work, since crawlers normally
+    overall error rate. Idle hours are scored only for a role that is nearly always at work, since crawlers normally
     run in bursts. ``score`` is the departure in robust standard deviations on a square-root scale, where chance alone
     gives a count a deviation of one; so two errors in a quiet hour raise no alert.
     """

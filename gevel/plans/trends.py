@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gevel.functions.columns import named
 from gevel.functions.times import month_number, month_start
 from gevel.operators.calendar import fill_gaps
-from gevel.plans.sales import sales_of, sell_month
+from gevel.plans.sales import sales_of
 from gevel.sources.tables import LISTINGS
 
 # Quantile sketches of this accuracy are off by at most 0.1 percent in rank.
@@ -52,7 +52,7 @@ def track_supply(listings: DataFrame) -> DataFrame:
 
 def estimate_bands(sales: DataFrame) -> DataFrame:
     """Per month and city, approximate percentiles of price and of days on the market, from mergeable sketches."""
-    sketched = sales.groupBy(sell_month(), "city").agg(
+    sketched = sales.groupBy("sell_month", "city").agg(
         F.count("*").alias("sales"),
         F.percentile_approx("last_asking_price", [0.1, 0.5, 0.9], _SKETCH_ACCURACY).alias("price"),
         F.percentile_approx("sell_duration_days", [0.5, 0.9], _SKETCH_ACCURACY).alias("days"),

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gevel.functions.columns import named
+from gevel.functions.columns import mean_of, named
 from gevel.operators.evaluation import Settled, settle
 from gevel.operators.joins import attach, broadcast_if_few, prefilter
 from gevel.plans.records import QUARANTINE, REASONS, accepted, check_messages, rejected
-from gevel.plans.sales import mean_of, sales_of, sell_month
+from gevel.plans.sales import sales_of
 from gevel.plans.stage import Stage
 from gevel.plans.table import scratch_table
 from gevel.sources.inputs import read_input
@@ -40,7 +40,7 @@ class Writer(Stage):
 
     def plan(self, checked: Settled) -> Change:
         valid, refused = accepted(checked.rows), rejected(checked.rows)
-        ids = settle(self._judge_ids(valid, checked.count), inserted=F.count("winner"))
+        ids = settle(self._decide_per_listing(valid, checked.count), inserted=F.count("winner"))
         inserted, rejections = ids.measures["inserted"], sum(checked.measures.values())
         ignored = checked.count - inserted - rejections
 
@@ -60,7 +60,7 @@ class Writer(Stage):
             change.append[QUARANTINE] = refused
         return change
 
-    def _judge_ids(self, valid: DataFrame, at_most: int) -> DataFrame:
+    def _decide_per_listing(self, valid: DataFrame, at_most: int) -> DataFrame:
         """Per listing of the batch, the ``winner`` to insert, if any, and the outcome of its ``others``."""
         known = self.store.read(LISTINGS).select("listing_id", F.lit(False).alias("from_queue"))
         known = known.unionByName(inserted_ids(self.store))
@@ -115,7 +115,7 @@ def write_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def queue_to_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw queued records through the stored table to the mean asking price per sale month and city."""
     sales = sales_of(listings_with_origin(written_table(spark, data_dir)))
-    return sales.groupBy(sell_month(), "city").agg(
+    return sales.groupBy("sell_month", "city").agg(
         *named(sales=F.count("*"), new_sales=F.count_if("from_queue"), mean_price=mean_of("last_asking_price"))
     )
 

@@ -3,6 +3,9 @@
 HOST = "https://www.huizen.example"
 LISTING_PREFIX = "/detail/"
 
+# The town in a listing's address. Older addresses have 'verkocht/' (sold) in front of it.
+TOWN_IN_ADDRESS = "/detail/koop/(?:verkocht/)?([^/]+)"
+
 # The result pages of sold homes in one area: the address, given slug and page number, and how many the site serves.
 SEARCH_PATH = '/zoeken/koop/?selected_area=["%s"]&availability=["unavailable"]&search_result=%d'
 RESULT_PAGES = 166

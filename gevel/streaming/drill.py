@@ -29,8 +29,8 @@ class _FailingStore(Store):
 class _CrashingWriter(Writer):
     """Stores a batch and then ends the job, before Spark has noted that the batch is done."""
 
-    def process(self, batch: DataFrame, reader: str, position: int) -> NoReturn:
-        super().process(batch, reader, position)
+    def process(self, batch: DataFrame, reader: str, start: int | None, end: int) -> NoReturn:
+        super().process(batch, reader, start, end)
         raise DrillFault("the job crashed")
 
 

@@ -18,7 +18,8 @@ def start_stream(stage: Stage, stream: DataFrame, every_seconds: float | None =
     def process(batch: DataFrame, batch_id: int) -> None:
         stage.retry_pending()
         # Batch numbers start over with a new checkpoint, and so does the id that they are recorded under.
-        stage.process(batch, f"stream {progress.read_json('metadata')['id']}", batch_id)
+        reader = f"stream {progress.read_json('metadata')['id']}"
+        stage.process(batch, reader, stage.store.refresh().position(reader), batch_id)
 
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     writer = stage.across_batches(stream).writeStream.outputMode("update").foreachBatch(process)

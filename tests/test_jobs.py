@@ -13,6 +13,7 @@ from gevel.plans import dashboard, flushes, repair, summary, workers
 from gevel.plans.crawler import Crawler
 from gevel.plans.records import QUARANTINE
 from gevel.plans.rescrapes import Refresher
+from gevel.plans.sales import sales_of
 from gevel.plans.scraper import PENDING_LINKS, UNREADABLE_LINKS, Scraper
 from gevel.plans.writer import LEDGER, Writer, concurrent_writers
 from gevel.sources.store import Store, side_by_side
@@ -106,6 +107,18 @@ def test_writers_that_insert_the_same_listing_at_once_store_it_once(spark, tmp_p
     assert column(Store(spark, tmp_path), LISTINGS, "listing_id") == ["1", "2", "3"]
 
 
+def test_a_run_that_is_overtaken_by_an_earlier_one_takes_only_the_rest(spark, tmp_path):
+    messages = frame(spark, DATA_QUEUE, queue(record(1), record(2)))
+
+    class SlowWriter(Writer):
+        def prepare(self, batch):
+            Writer(Store(spark, tmp_path)).catch_up(messages.where("seq = 1"), "nightly")
+            return super().prepare(batch)
+
+    assert SlowWriter(Store(spark, tmp_path)).catch_up(messages, "nightly")["messages"] == 1
+    assert column(Store(spark, tmp_path), LEDGER, "outcome") == ["inserted", "inserted"]
+
+
 def test_concurrent_writers_store_one_whole_message_per_new_listing(result_of, data_dir):
     def facts(row: dict, origin: str) -> tuple:
         return row["listing_id"], origin, row["last_asking_price"], row["scraped_at"]
@@ -169,7 +182,7 @@ def test_lost_links_are_requeued_once_in_a_queue_that_a_scraper_reads(spark, tmp
 
 
 def test_a_load_counts_once_in_the_summary(spark, tmp_path):
-    store, sales = Store(spark, tmp_path), frame(spark, LISTINGS, [listing(1)])
+    store, sales = Store(spark, tmp_path), sales_of(frame(spark, LISTINGS, [listing(1)]))
     for month in (1, 2, 1, 2):
         summary.merge_load(store, sales, date(2025, month, 1))
     assert column(store, summary.SUMMARY, "sales") == [2]

@@ -9,7 +9,7 @@ from gevel.plans.writer import LEDGER, Writer
 from gevel.sources.store import Store
 from gevel.sources.tables import DATA_QUEUE, FETCH_LOG, LINK_QUEUE, LISTINGS
 from gevel.streaming.drill import rehearse_recovery
-from gevel.streaming.links import LinkMatcher
+from gevel.streaming.links import LinkMatcher, RepeatFilter
 from gevel.streaming.monitors import FETCH_HEALTH, WORKER_SESSIONS, HealthMonitor, SessionMonitor
 from gevel.streaming.replay import replay_through
 from gevel.streaming.runner import drain
@@ -31,9 +31,9 @@ def test_a_replay_comes_in_several_batches_in_order(spark, tmp_path):
 def test_the_writer_recovers_from_a_failed_write_and_a_crash(spark, tmp_path, monkeypatch):
     offered, process = [], Writer.process
 
-    def noting_process(writer, batch, reader, position):
-        offered.append(position)
-        return process(writer, batch, reader, position)
+    def noting_process(writer, batch, reader, start, end):
+        offered.append(end)
+        return process(writer, batch, reader, start, end)
 
     monkeypatch.setattr(Writer, "process", noting_process)
     store = Store(spark, tmp_path)
@@ -87,6 +87,13 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
     assert sorted(sessions.collect()) == [(at(0), at(20), 3, 1), (at(30.01), at(30.01), 1, 0)]
 
 
+def test_a_batch_of_nothing_but_repeats_passes_nothing(spark, tmp_path):
+    stage = RepeatFilter(Store(spark, tmp_path / "out"))
+    for seq in (1, 2):
+        drain(stage, deliver(tmp_path / "links", LINK_QUEUE, queue({"url": link(1)}, first_seq=seq)))
+    assert [row.seq for row in stage.passed_links().collect()] == [1] == [stage.store.counters()["passed"]]
+
+
 def test_links_and_records_match_whichever_comes_first(spark, tmp_path):
     def pushed(seq: int, minute: float, payload: dict) -> dict:
         return queue(payload, first_seq=seq)[0] | {"pushed_at": at(minute)}
