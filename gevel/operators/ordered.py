@@ -5,25 +5,24 @@ their order, into pieces of similar size. Windows run within a piece, and what a
 in from a table with one row per piece. The sample only balances the work: any cut points give the same result.
 """
 
-import json
-from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from gevel.functions.columns import named
+from gevel.functions.columns import let, named
 from gevel.operators.evaluation import Settled, settle, shuffle_tasks
 
 # Pieces aren't made smaller than PIECE_ROWS, and an input of under MIN_PIECES pieces fits one task as it is.
-PIECE_ROWS = 2_500
-MIN_PIECES = 8
+PIECE_ROWS = 5_000
+MIN_PIECES = 6
 MAX_PIECES = 16_384
 _PIECES_PER_TASK = 8
 _SAMPLES_PER_PIECE = 16
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+# A row finds its piece in up to three lookups, each among this many ever narrower ranges.
+_FAN_OUT = 32
 
 
 class Total(NamedTuple):
@@ -113,20 +112,39 @@ def cut_hot_keys(source: Settled, keys: list[str], order: list[str]) -> DataFram
         return None
 
     key = F.struct(F.lit(0), *keys)
-    place = F.struct(F.xxhash64(key).alias("_hash"), *order)
-    sample = source.rows.sample(min(1.0, pieces * _SAMPLES_PER_PIECE / source.count), seed=0).select(place.alias("at"))
-    spaced = F.filter(F.sort_array(F.collect_list("at")), lambda _, index: index % _SAMPLES_PER_PIECE == 0)
-    points = json.loads(sample.agg(F.to_json(F.slice(spaced, 1, MAX_PIECES), _MICROSECONDS)).first()[0])
-    hot = {key_hash for key_hash, hits in Counter(point["_hash"] for point in points).items() if hits > 1}
-    if not hot:
+    sampled = _sample_cuts(source, F.struct(F.xxhash64(key).alias("_hash"), *order), pieces)
+    cut_count = sampled.measures["cut_count"]
+    if not cut_count:
         return None
 
-    points = [point for point in points if point["_hash"] in hot]
-    cuts = F.from_json(F.lit(json.dumps(points)), ArrayType(sample.schema["at"].dataType), _MICROSECONDS)
-    is_hot, piece = F.xxhash64(key).isin(*hot), F.col("_piece")
-    rows = source.rows.withColumns({"_hot_key": F.when(is_hot, key), "_piece": F.when(is_hot, 0)})
-    # A binary search over the cut points, one projection per step so that it stays in generated code.
-    for power in reversed(range(len(points).bit_length())):
-        further = piece + 2**power
-        rows = rows.withColumn("_piece", F.when(F.get(cuts, further - 1) <= place, further).otherwise(piece))
+    hot_hashes = sampled.rows.select(F.explode(F.array_distinct("cuts._hash")).alias("_hash"))
+    rows = source.rows.join(F.broadcast(hot_hashes), F.xxhash64(key) == F.col("_hash"), "left")
+    marks = {"_hot_key": key, "_place": F.struct("_hash", *order), "_piece": F.lit(0)}
+    rows = rows.withColumns({name: F.when(F.isnotnull("_hash"), mark) for name, mark in marks.items()})
+    for stride in (_FAN_OUT**2, _FAN_OUT, 1):
+        if stride <= cut_count:
+            rows = _narrow_piece(rows, sampled.rows, stride)
     return rows
+
+
+def _sample_cuts(source: Settled, place: Column, pieces: int) -> Settled:
+    """One row with at most MAX_PIECES ``cuts``: evenly spaced places of a sample, for keys that get more than one."""
+
+    def of_hot_keys(cuts: Column) -> Column:
+        return F.filter(cuts, lambda cut, n: cut["_hash"].isin(*(F.get(cuts, n + side)["_hash"] for side in (-1, 1))))
+
+    sample = source.rows.sample(min(1.0, pieces * _SAMPLES_PER_PIECE / source.count), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list(place)), lambda _, n: n % _SAMPLES_PER_PIECE == 0)
+    cuts = let(F.slice(spaced, 1, MAX_PIECES), of_hot_keys)
+    return settle(sample.agg(cuts.alias("cuts")), cut_count=F.max(F.array_size("cuts")))
+
+
+def _narrow_piece(rows: DataFrame, cuts: DataFrame, stride: int) -> DataFrame:
+    """Move ``_piece`` on to whichever of the next _FAN_OUT ranges, of ``stride`` pieces each, holds the row."""
+    first, place = F.col("_first"), F.col("_place")
+    ranges = cuts.withColumn("_first", F.explode(F.sequence(F.lit(0), F.array_size("cuts"), F.lit(stride)))).select(
+        first, *named(_from=F.get("cuts", first - 1), _until=F.get("cuts", first + stride - 1))
+    )
+    is_next = F.col("_piece") == first - first % (stride * _FAN_OUT)
+    holds_row = (F.isnull("_from") | (F.col("_from") <= place)) & (F.isnull("_until") | (place < F.col("_until")))
+    return rows.join(F.broadcast(ranges), is_next & holds_row, "left").withColumn("_piece", first).drop(*ranges.columns)

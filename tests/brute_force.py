@@ -68,7 +68,7 @@ def links_of(page: dict, selector: str = site.RESULT_LINKS) -> list[str]:
 
 def record_of(page: dict) -> dict:
     tree = parse(page["html"])
-    *_, listing_id, _ = page["url"].split("/")
+    *_, listing_id, _ = None, *page["url"].split("/")
     pairs = [
         ("listing_id", listing_id),
         ("url", page["url"]),

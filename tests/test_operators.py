@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gevel.equivalent_sql import statement
-from gevel.operators import bloom
+from gevel.operators import bloom, ordered
 from gevel.operators.calendar import fill_gaps
 from gevel.operators.evaluation import settle
 from gevel.operators.graph import connected_components, shortest_depths
@@ -47,6 +47,12 @@ def test_a_hot_key_is_cut_into_small_pieces(spark):
     assert pieces.groupBy("key", "_piece").count().agg(F.max("count")).first()[0] < 25_000
 
 
+def test_the_most_pieces_that_a_large_cluster_takes_are_planned_and_carried_over(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(ordered, "shuffle_tasks", lambda spark: 10_000)
+    numbered = with_earlier(settle(spark.range(300_000)), [], ["id"], before=sum_of(F.lit(1)))
+    assert numbered.where("before = id").count() == 299_999
+
+
 def test_each_ask_gets_the_first_answer_at_or_after_it(spark, any_size):
     schema = "k string, t int, id int"
     asks = spark.createDataFrame([("a", 5, 1), ("a", 6, 2), ("a", 10, 3), ("b", 0, 4), (None, 0, 5)], schema)
