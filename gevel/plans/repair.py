@@ -13,12 +13,11 @@ from gevel.operators.evaluation import settle, spread
 from gevel.operators.joins import first_per_key, prefilter
 from gevel.plans.pages import read_records
 from gevel.plans.records import accepted, check_messages, check_records, rejected
-from gevel.plans.table import scratch_table
+from gevel.plans.table import TRACED_LISTINGS, scratch_table
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LINK_QUEUE, LISTINGS, SEEN_LINKS, Table
 
-# The page that each backfilled listing was read from, and the pages that gave no valid record.
-BACKFILLED = Table.declare("backfilled", listing_id="string", fetch_id="bigint")
+# The pages that gave no valid record.
 REJECTED_PAGES = Table.declare(
     "rejected_pages", fetch_id="bigint", listing_id="string", url="string", reason="string", field="string"
 )
@@ -43,9 +42,9 @@ def backfill(store: Store, detail_pages: DataFrame) -> Counter:
         news = settle(new_rows.unionByName(new_rejects), rejected=F.count("reason"))
         if not news.count:
             return None
-        inserts, rejections = accepted(news.rows), news.measures["rejected"]
+        inserts, rejections = accepted(news.rows).withColumn("seq", F.lit(None)), news.measures["rejected"]
         return Change(
-            append={LISTINGS: inserts, BACKFILLED: inserts, REJECTED_PAGES: rejected(news.rows)},
+            append={TRACED_LISTINGS: inserts, REJECTED_PAGES: rejected(news.rows)},
             counters={"backfilled": news.count - rejections, "rejected_pages": rejections},
         )
 
@@ -95,7 +94,7 @@ def backfill_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the whole archive of listing pages, add the listings that the table lacks, and return those."""
     store = scratch_table(spark, data_dir)
     backfill(store, DETAIL_PAGES.load(spark, data_dir))
-    return store.read(LISTINGS).join(store.read(BACKFILLED), "listing_id")
+    return store.read(TRACED_LISTINGS).where("fetch_id IS NOT NULL").drop("seq")
 
 
 def requeue_lost_links(spark: SparkSession, data_dir: str) -> DataFrame:

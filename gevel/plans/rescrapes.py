@@ -11,7 +11,7 @@ from gevel.operators.joins import broadcast_if_few, last_per_key, prefilter
 from gevel.operators.ordered import max_of, sum_of, with_earlier
 from gevel.plans.queues import decode
 from gevel.plans.records import QUARANTINE, accepted, check_messages, rejected
-from gevel.plans.table import scratch_table
+from gevel.plans.table import TRACED_LISTINGS, scratch_table
 from gevel.plans.writer import Writer
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import DATA_QUEUE, LISTINGS, Table
@@ -48,25 +48,26 @@ class Refresher(Writer):
     name = "refresher"
 
     def plan(self, checked: Settled) -> Change:
-        stored = self.store.read(LISTINGS)
+        stored = self.store.read(TRACED_LISTINGS)
         stamps = stored.select("listing_id", F.col("scraped_at").alias("stored_at"))
         changes = settle(
             newest_scrapes(checked.rows)
             .join(prefilter(stamps, checked.rows.select("listing_id"), checked.count), "listing_id", "left")
             .where("stored_at IS NULL OR scraped_at > stored_at")
+            .withColumn("fetch_id", F.lit(None).cast("bigint"))
             .withColumn("action", F.when(F.isnull("stored_at"), "inserted").otherwise("updated")),
             updated=F.count("stored_at"),
         )
         updated, rejections = changes.measures["updated"], sum(checked.measures.values())
 
-        counters = {"messages": checked.count, "updated": updated, "added": changes.count - updated}
+        counters = {"messages": checked.count, "updated": updated, "inserted": changes.count - updated}
         change = Change(replace={REFRESHED: changes.rows}, counters=counters | {"rejected": rejections})
         if updated:
             changed_ids = broadcast_if_few(changes.rows.select("listing_id"), changes.count)
             kept = spread(stored).join(changed_ids, "listing_id", "left_anti")
-            change.replace[LISTINGS] = kept.unionByName(LISTINGS.conform(changes.rows))
+            change.replace[TRACED_LISTINGS] = kept.unionByName(TRACED_LISTINGS.conform(changes.rows))
         elif changes.count:
-            change.append[LISTINGS] = changes.rows
+            change.append[TRACED_LISTINGS] = changes.rows
         if rejections:
             refused = QUARANTINE.conform(rejected(checked.rows))
             change.append[QUARANTINE] = refused.join(self.store.read(QUARANTINE), ["seq", "payload"], "left_anti")

@@ -10,6 +10,9 @@ from gevel.operators.evaluation import spread
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import LISTINGS
 
+# The table with the message or page that each row was made from. Both are null for rows that were loaded as they are.
+TRACED_LISTINGS = LISTINGS.extended(seq="bigint", fetch_id="bigint")
+
 
 class ConstraintViolation(ValueError):
     """A load would leave the table with a null or repeated listing_id, or with a null scraped_at."""
@@ -57,7 +60,7 @@ def arrange(listings: DataFrame) -> DataFrame:
 
 def compact_table(store: Store) -> None:
     """Rewrite the many small files that continuous writing leaves as one arranged table."""
-    store.update(lambda: Change(replace={LISTINGS: arrange(store.read(LISTINGS))}))
+    store.update(lambda: Change(replace={TRACED_LISTINGS: arrange(store.read(TRACED_LISTINGS))}))
 
 
 def summarize_table(listings: DataFrame) -> DataFrame:

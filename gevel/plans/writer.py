@@ -12,7 +12,7 @@ from gevel.operators.joins import attach, broadcast_if_few, prefilter
 from gevel.plans.records import QUARANTINE, REASONS, accepted, check_messages, rejected
 from gevel.plans.sales import sales_of
 from gevel.plans.stage import Stage
-from gevel.plans.table import scratch_table
+from gevel.plans.table import TRACED_LISTINGS, scratch_table
 from gevel.sources.inputs import read_input
 from gevel.sources.store import Change, Store, side_by_side
 from gevel.sources.tables import DATA_QUEUE, LISTINGS, Table
@@ -55,15 +55,15 @@ class Writer(Stage):
         if inserted:
             winners = ids.rows.select(F.col("winner").alias("seq")).dropna()
             new_rows = valid.join(broadcast_if_few(winners, inserted), "seq", "left_semi")
-            change.append[LISTINGS] = new_rows.sortWithinPartitions("city", "sell_date")
+            arranged = new_rows.sortWithinPartitions("city", "sell_date")
+            change.append[TRACED_LISTINGS] = arranged.withColumn("fetch_id", F.lit(None))
         if rejections:
             change.append[QUARANTINE] = refused
         return change
 
     def _decide_per_listing(self, valid: DataFrame, at_most: int) -> DataFrame:
         """Per listing of the batch, the ``winner`` to insert, if any, and the outcome of its ``others``."""
-        known = self.store.read(LISTINGS).select("listing_id", F.lit(False).alias("from_queue"))
-        known = known.unionByName(inserted_ids(self.store))
+        known = listings_with_origin(self.store).select("listing_id", "from_queue")
         winner = F.when(F.count("from_queue") == 0, F.min("seq"))
         others = F.when(~F.max("from_queue"), "already_stored").otherwise("repeat")
         return (
@@ -75,15 +75,9 @@ class Writer(Stage):
         )
 
 
-def inserted_ids(store: Store) -> DataFrame:
-    """The ids that writers have inserted into a store, each with ``from_queue`` set."""
-    return store.read(LEDGER).where("outcome = 'inserted'").select("listing_id", F.lit(True).alias("from_queue"))
-
-
 def listings_with_origin(store: Store) -> DataFrame:
     """A store's listings, with whether each came ``from_queue`` rather than with the starting table."""
-    inserted = broadcast_if_few(inserted_ids(store.refresh()), store.counters()["inserted"])
-    return store.read(LISTINGS).join(inserted, "listing_id", "left").fillna({"from_queue": False})
+    return store.read(TRACED_LISTINGS).selectExpr(*LISTINGS.columns, "seq IS NOT NULL AS from_queue")
 
 
 def write_share(spark: SparkSession, queue: str, table: str, share: int, shares: int) -> Counter:
@@ -124,5 +118,5 @@ def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let two writers share the data queue and one table, and return each stored listing with its origin."""
     store = scratch_table(spark, data_dir)
     write_in_parallel(spark, DATA_QUEUE.inside(data_dir), store.location)
-    origin = F.when(F.col("from_queue"), "queue").otherwise("stored")
-    return listings_with_origin(store).select("listing_id", origin.alias("origin"), "last_asking_price", "scraped_at")
+    origin = F.when(F.col("from_queue"), "queue").otherwise("stored").alias("origin")
+    return listings_with_origin(store.refresh()).select("listing_id", origin, "last_asking_price", "scraped_at")

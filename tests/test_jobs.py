@@ -17,7 +17,16 @@ from gevel.plans.sales import sales_of
 from gevel.plans.scraper import PENDING_LINKS, UNREADABLE_LINKS, Scraper
 from gevel.plans.writer import LEDGER, Writer, concurrent_writers
 from gevel.sources.store import Store, side_by_side
-from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LINK_QUEUE, LISTINGS, SEARCH_PAGES, SEEN_LINKS
+from gevel.sources.tables import (
+    DATA_QUEUE,
+    DETAIL_PAGES,
+    FETCH_LOG,
+    INPUT_TABLES,
+    LINK_QUEUE,
+    LISTINGS,
+    SEARCH_PAGES,
+    SEEN_LINKS,
+)
 from tests.compare import rows_of, sql_rows, table_rows
 from tests.made_up import CAPTCHA, START, deliver, detail_page, frame, link, listing, queue, record, search_page
 
@@ -237,3 +246,27 @@ def test_any_named_query_runs_on_a_table_that_was_set_up_by_command(spark, tmp_p
     assert run_command(capsys, "create-table", table=LISTINGS.inside(tmp_path), dump=tmp_path / "dump") == {"loaded": 2}
     main(["query", "--name=monthly_sales_by_city", f"--data-dir={tmp_path}", f"--output={tmp_path / 'report'}"])
     assert spark.read.parquet(str(tmp_path / "report")).first().sales == 2
+
+
+@pytest.mark.parametrize(
+    "name, options, written",
+    [
+        ("crawl", "search_pages listings output", "link_queue"),
+        ("write", "data_queue table", "listings"),
+        ("write-part", "data_queue table share shares", "listings"),
+        ("refresh", "data_queue table", "listings"),
+        ("backfill", "detail_pages table", "listings"),
+        ("compact", "table", "listings"),
+        ("count-requests", "fetch_log output", "worker_counters"),
+        ("watch-health", "fetch_log output", "fetch_health"),
+        ("watch-sessions", "fetch_log output", "worker_sessions"),
+        ("watch-trends", "data_queue output", "monthly_totals"),
+        ("watch-prices", "data_queue listings output", "price_alerts"),
+        ("drop-repeats", "link_queue output", "link_queue"),
+    ],
+)
+def test_each_command_writes_to_its_output_location(spark, samples, tmp_path, capsys, name, options, written):
+    values = {table.name: table.inside(samples / "sf0.001") for table in INPUT_TABLES}
+    values |= {"output": tmp_path, "table": tmp_path, "share": 1, "shares": 2}
+    run_command(capsys, name, **{option: values[option] for option in options.split()})
+    assert written in Store(spark, tmp_path).contents()

@@ -2,12 +2,15 @@
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from gevel.operators.evaluation import settle
 from gevel.plans.table import ConstraintViolation, compact_table, create_table, load_listings
 from gevel.sources.dumps import read_dump, write_dump
 from gevel.sources.files import checkpoint_folder
@@ -62,6 +65,14 @@ def test_racing_jobs_lose_no_update(spark, tmp_path):
     assert store.position("n") == store.counters()["n"] == 80
 
 
+def test_settled_rows_live_in_the_shared_folder_and_no_longer_need_their_source(spark, tmp_path):
+    (tmp_path / "lines").write_text("a\nb")
+    settled = settle(spark.read.text(str(tmp_path / "lines")), last=F.max("value"))
+    (tmp_path / "lines").write_text("")
+    assert (settled.rows.count(), settled.count, settled.measures) == (2, 2, {"last": "b"})
+    assert any(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*/part-*"))
+
+
 def test_a_cluster_gets_no_machine_local_checkpoints():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
