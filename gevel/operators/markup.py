@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,11 +18,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+"""
-# One piece of markup and the text behind it. A comment, script or style is one piece, up to the page's end if need be.
+_RAW_TEXT = "|".join(
+    rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)" for name in ("script", "style", "textarea")
+)
+# One piece of markup and the text behind it. A comment, script, style or text area is one piece, up to the page's end
+# if need be.
 _MARKUP_AND_TEXT = re.compile(
     rf"""(<(?:/[^>]*+>?
-           |(?i:script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z))
-           |(?i:style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>?|\Z))
+           |(?i:{_RAW_TEXT})
            |[a-zA-Z]{_TAG_REST}>?
            |!--(?:-?>|.*?(?:-->|\Z))
            |[!?][^>]*+>?))
@@ -30,7 +34,7 @@ _MARKUP_AND_TEXT = re.compile(
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&#?\w+;")
+_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|\w+;)")
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 
 # HTML elements that have no content, and those whose start ends a sibling that was left open.
@@ -39,6 +43,28 @@ _ENDS_SIBLING = {"dt": ("dt", "dd"), "dd": ("dt", "dd"), "li": ("li",), "p": ("p
 _SELF_CLOSING = ("/", " /", '"/', "'/")
 
 
+class Tag(NamedTuple):
+    """A start or end tag. Attribute values are listed by '@name'."""
+
+    name: str
+    is_end: bool
+    is_empty: bool
+    attributes: dict[str, str]
+
+
+def split_markup(html: str) -> Iterator[tuple[str, str]]:
+    """Each piece of markup with the undecoded text behind it."""
+    return map(re.Match.groups, _MARKUP_AND_TEXT.finditer(html))
+
+
+def read_tag(markup: str) -> Tag | None:
+    """The tag that a piece of markup is; None for comments, scripts, styles and tags that are cut off."""
+    if not (tag := _TAG.fullmatch(markup)):
+        return None
+    name = tag[2].lower()
+    return Tag(name, bool(tag[1]), name in _EMPTY or tag[3][-2:] in _SELF_CLOSING, _read_attributes(tag[3]))
+
+
 class Each:
     """One struct per element that matches ``selector``, in document order.
 
@@ -104,7 +130,7 @@ class _PageReader:
     def read(self, html: str) -> dict:
         page = {name: [] if isinstance(rule, Each) else None for name, rule in self._rules.items()}
         place, structs, move, stop_early = self._top, {0: page}, self._move, self._only_first_texts
-        pieces = map(re.Match.groups, _MARKUP_AND_TEXT.finditer(html)) if stop_early else _MARKUP_AND_TEXT.findall(html)
+        pieces = split_markup(html) if stop_early else _MARKUP_AND_TEXT.findall(html)
         for markup, text in pieces:
             place, new_structs, wants_text = move(place, markup)
             if new_structs:
@@ -121,9 +147,9 @@ class _PageReader:
 
     def _move(self, place: _Place, markup: str) -> tuple:
         """The place after a piece of markup, the structs that begin with it, and the fields that want the next text."""
-        tag = _TAG.fullmatch(markup)
-        name = tag and tag[2].lower()
-        if not tag or tag[1]:
+        tag = read_tag(markup)
+        name = tag and tag.name
+        if not tag or tag.is_end:
             if name in place.open_names:
                 while place.name != name:
                     place = place.parent
@@ -132,13 +158,13 @@ class _PageReader:
 
         if place.name in _ENDS_SIBLING.get(name, ()):
             place = place.parent
-        attributes = _read_attributes(tag[3])
+        attributes = tag.attributes
         inside = self._enter(place, name, attributes.get("@class", ""), attributes.get("@id", ""))
         new_structs = [
             (number, column, {field: attributes.get(source) for field, source in rule.fields.items()})
             for number, (column, rule) in inside.started
         ]
-        place = place if name in _EMPTY or tag[3][-2:] in _SELF_CLOSING else inside
+        place = place if tag.is_empty else inside
         return place, new_structs, place.wants_text
 
 
@@ -148,7 +174,7 @@ def _search(number: int, field: str, rule: str | Each) -> tuple:
 
 
 def _read_attributes(text: str) -> dict[str, str]:
-    """Values by '@name'. Of a repeated attribute the first counts, and only complete entities are decoded."""
+    """Values by '@name'. Of a repeated attribute the first counts, and a named entity needs its semicolon."""
     last_first = reversed(_ATTRIBUTE.findall(text))
     values = {f"@{name.lower()}": double or single or bare for name, double, single, bare in last_first}
     if "&" in text:
