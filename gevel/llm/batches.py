@@ -8,15 +8,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SLICE_BYTES = 2 << 20
+_SLICE_WORDS = 400_000
 _MEMO_BYTES = 24 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a few megabytes of ``text``. A text is never cut."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // _SLICE_BYTES
-        for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from _slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES)
+
+
+def word_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likewise for texts that come as lists of ``words``."""
+    for batch in batches:
+        yield from _slices(batch, pc.list_value_length(batch["words"]), _SLICE_WORDS)
+
+
+def _slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    filled = np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit
+    for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
+        yield batch.slice(start, end - start)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

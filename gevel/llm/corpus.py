@@ -22,6 +22,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column)
 
 
+def words_of(column: str = "text") -> Column:
+    """A text's runs of letters and digits in lower case. A run of over 32 counts as several words."""
+    return F.regexp_extract_all(F.lower(text_or_empty(column)), F.lit(r"[\p{L}\p{M}\p{N}]{1,32}+"), 0)
+
+
 def in_fold(remainder: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
