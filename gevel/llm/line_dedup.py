@@ -58,6 +58,10 @@ def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
+def _hash(chunk: Column) -> Column:
+    return F.xxhash64(chunk)
+
+
 def _with_recurring_hash(texts: DataFrame, period: int) -> Settled:
     """The ``document`` and ``span`` of every multi-line chunk whose hash occurs more than once."""
 
@@ -67,7 +71,7 @@ def _with_recurring_hash(texts: DataFrame, period: int) -> Settled:
             return F.size(F.filter(own_lines, lambda line: line.rlike(r"\S"))) > 1
 
         spans = F.filter(chunk_spans(lines, period, _LONGEST_CHUNK), is_multi_line)
-        return F.transform(spans, lambda at: F.struct(*named(span=at, hash=F.xxhash64(span_text(lines, at, "\n")))))
+        return F.transform(spans, lambda at: F.struct(*named(span=at, hash=_hash(span_text(lines, at, "\n")))))
 
     hashed = settle_as_table(texts.select("document", F.inline(let(_lines(), hashed_chunks)))).rows
     recurring = hashed.groupBy("hash").count().where("count > 1").select("hash")

@@ -128,7 +128,8 @@ class OutlineReader:
     def _start(self, kind: _Kind) -> None:
         name = kind.tag.name
         if name in _BLOCKS:
-            while self._block.name == "p" or self._block.name in _ENDS.get(name, ()):
+            is_shielded = self._silenced and any(self._open_names[silent] for silent in _SILENT)
+            while not is_shielded and (self._block.name == "p" or self._block.name in _ENDS.get(name, ())):
                 self._end(self._block.name)
             self._end_block()
         elif name == "br":
