@@ -6,26 +6,40 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 _SLICE_BYTES = 2 << 20
 _SLICE_WORDS = 400_000
 _MEMO_BYTES = 24 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a few megabytes of ``text``. A text is never cut."""
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of a few megabytes, unless the session has chosen their size.
+
+    A batch is held outside the heap and again in Python, so Spark's default size would crowd a small executor.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], columns: Iterable[str] = ("text",)) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a few megabytes in the text columns. A text is never cut."""
     for batch in batches:
-        yield from _slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES)
+        yield from _slices(batch, sum(pc.binary_length(batch[name]).to_numpy() for name in columns), _SLICE_BYTES)
 
 
 def word_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Likewise for texts that come as lists of ``words``."""
     for batch in batches:
-        yield from _slices(batch, pc.list_value_length(batch["words"]), _SLICE_WORDS)
+        yield from _slices(batch, pc.list_value_length(batch["words"]).to_numpy(), _SLICE_WORDS)
 
 
-def _slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
-    filled = np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit
+def _slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    filled = np.cumsum(sizes, dtype=np.int64) // limit
     for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
         yield batch.slice(start, end - start)
 

@@ -10,7 +10,7 @@ Documents that agree on a band of their sketches share a *bucket*. No bucket is
    returns only links that join components.
 """
 
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.llm.batches import text_slices
+from gevel.llm.batches import map_batches, text_slices
 from gevel.llm.corpus import DOCUMENTS, keep_survivors, on_all_cores, text_or_empty, with_ids
 from gevel.llm.sketching import bins_per_band, buckets_of, shingle_set
 from gevel.operators.evaluation import settle, settle_as_table
@@ -32,6 +32,7 @@ _TILE_SHINGLES = 250_000
 _SHINGLES_PER_PRODUCT = 2_048
 
 _HASH_LISTS = pa.list_(pa.int64())
+_BOTH_TEXTS = ("text", "pivot_text")
 
 
 def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -80,7 +81,7 @@ def _sketch(texts: DataFrame, shingle_words: int, band_bins: int) -> DataFrame:
             buckets = pa.array([buckets_of(shingles, band_bins) for shingles in sets], _HASH_LISTS)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": [*map(len, sets)], "buckets": buckets})
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, buckets array<long>")
+    return map_batches(texts, sketch, "doc_id long, n_shingles long, buckets array<long>")
 
 
 def _followers(sketched: DataFrame) -> DataFrame:
@@ -94,15 +95,20 @@ def _compare_with_pivots(texts: DataFrame, followers: DataFrame, shingle_words:
     """Per ``doc_id`` and ``pivot``: whether they are ``linked``, the former's set ``size`` and their ``difference``."""
 
     def compare(batches):
-        set_of = lru_cache(64)(lambda text: shingle_set(text, shingle_words))
-        for batch in batches:
-            for start in range(0, len(batch), TILE_MEMBERS):
-                some = batch.slice(start, TILE_MEMBERS)
-                own, other = ([*map(set_of, some[column].to_pylist())] for column in ("text", "pivot_text"))
-                differences = [np.setxor1d(*sets, assume_unique=True).view(np.int64) for sets in zip(own, other)]
-                sizes, pivot_sizes, differing = (np.array([*map(len, sets)]) for sets in (own, other, differences))
-                found = [_close_enough(differing, sizes + pivot_sizes, percent), sizes, pa.array(differences, _HASH_LISTS)]
-                yield pa.record_batch(some.columns[:2] + found, ["doc_id", "pivot", "linked", "size", "difference"])
+        for batch in text_slices(batches, _BOTH_TEXTS):
+            set_of = cache(lambda text: shingle_set(text, shingle_words))
+            own, other = ([*map(set_of, batch[column].to_pylist())] for column in _BOTH_TEXTS)
+            differences = [np.setxor1d(*sets, assume_unique=True).view(np.int64) for sets in zip(own, other)]
+            sizes, pivot_sizes, differing = (np.array([*map(len, sets)]) for sets in (own, other, differences))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "pivot": batch["pivot"],
+                    "linked": _close_enough(differing, sizes + pivot_sizes, percent),
+                    "size": sizes,
+                    "difference": pa.array(differences, _HASH_LISTS),
+                }
+            )
 
     pairs = settle(followers.select("doc_id", "pivot").distinct()).rows
     involved = settle(pairs.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct())
@@ -111,7 +117,7 @@ def _compare_with_pivots(texts: DataFrame, followers: DataFrame, shingle_words:
     pivot_texts = needed.join(pivots.hint("merge"), "doc_id").toDF("pivot", "pivot_text")
     both = salted_join(pairs, pivot_texts, ["pivot"]).join(needed.hint("merge"), "doc_id")
     schema = "doc_id long, pivot long, linked boolean, size long, difference array<long>"
-    return both.select("doc_id", "pivot", "text", "pivot_text").mapInArrow(compare, schema)
+    return map_batches(both, compare, schema)
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
