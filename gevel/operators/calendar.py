@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_gaps(totals: DataFrame, keys: list[str], period: str) -> DataFrame:
-    """Add a row of zeros for every numbered period that is missing between a key's first and last.
+def fill_gaps(totals: DataFrame, keys: list[str], period: str, until: int | None = None) -> DataFrame:
+    """Add a row of zeros for every numbered period that is missing from a key's first to its last, or to ``until``.
 
     The input has one row per key and period, so the window is bounded by the calendar rather than by the data.
     """
     following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
-    spans = totals.withColumn("_last", F.coalesce(following - 1, period))
+    spans = totals.withColumn("_last", F.coalesce(following - 1, F.lit(until), period))
     filled = spans.withColumn("_period", F.explode(F.sequence(period, "_last")))
     given = F.col("_period") == F.col(period)
     measures = (column for column in totals.columns if column not in (*keys, period))

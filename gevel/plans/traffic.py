@@ -1,4 +1,4 @@
-"""The traffic of all workers together: repeated work, and hours that depart from the usual."""
+"""The traffic of all workers together: its outcomes and its repeated work."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,18 +6,11 @@ from pyspark.sql import functions as F
 from gevel import site
 from gevel.functions.columns import named
 from gevel.functions.responses import status_counts, worker_role
-from gevel.functions.times import HOUR, slot_number, slot_start
-from gevel.operators.calendar import fill_gaps
-from gevel.plans.workers import distinct_requests
 from gevel.sources.tables import FETCH_LOG
 
 # 2^16 HyperLogLog registers give a standard error of 0.4 percent.
 _LOG2_REGISTERS = 16
 _MERGE_GROUPS = 64
-_MAD_TO_DEVIATION = 1.4826
-_ALWAYS_ON_SHARE = 0.9
-
-ERROR_MEASURES = ("status_403", "status_429", "no_response", "captchas", "outages")
 
 
 def health_counts() -> dict[str, Column]:
@@ -70,43 +63,6 @@ def estimate_frequent_urls(fetch_log: DataFrame, share: float = 0.0002) -> DataF
     return frequent.select(*named(url="item", estimated_rows="count"))
 
 
-def detect_anomalies(fetch_log: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """The hours in which a role made unusually many or few requests, or met unusually many errors of one kind.
-
-    The usual volume is the role's median hour, and the usual number of errors is the hour's volume times the role's
-    overall error rate. Idle hours are scored only for a role that is nearly always at work, since crawlers normally
-    run in bursts. ``score`` is the departure in robust standard deviations on a square-root scale, where chance alone
-    gives a count a deviation of one; so two errors in a quiet hour raise no alert.
-    """
-    hour = slot_number(F.col("fetched_at"), HOUR)
-    counts = distinct_requests(fetch_log).groupBy(*named(role=worker_role(), hour=hour)).agg(*named(**health_counts()))
-    series = (
-        fill_gaps(counts, ["role"], "hour")
-        .withColumn("volume", F.col("requests"))
-        .withColumn("active_share", F.avg(F.signum("requests")).over(Window.partitionBy("role")))
-        .where((F.col("requests") > 0) | (F.col("active_share") >= _ALWAYS_ON_SHARE))
-        .unpivot(["role", "hour", "requests"], ["volume", *ERROR_MEASURES], "measure", "observed")
-    )
-    history = Window.partitionBy("role", "measure")
-    is_volume, departure, score = F.col("measure") == "volume", F.col("departure"), F.col("score")
-    usual_volume = F.percentile("observed", 0.5).over(history)
-    usual_errors = F.col("requests") * F.sum("observed").over(history).cast("double") / F.sum("requests").over(history)
-    deviation = F.greatest(F.lit(1.0), F.percentile(F.abs(departure), 0.5).over(history) * _MAD_TO_DEVIATION)
-    return (
-        series.withColumn("expected", F.when(is_volume, usual_volume).otherwise(usual_errors))
-        .withColumn("departure", _stabilized("observed") - _stabilized("expected"))
-        .withColumn("score", departure / deviation)
-        .where((score >= threshold) | (is_volume & (score <= -threshold)))
-        .withColumn("hour_start", slot_start(F.col("hour"), HOUR))
-        .select("role", "hour_start", "measure", "requests", "observed", "expected", "score")
-    )
-
-
-def _stabilized(count: str) -> Column:
-    """Anscombe's transform, under which a Poisson count has a variance of about one."""
-    return 2 * F.sqrt(F.col(count) + 3 / 8)
-
-
 def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often all crawlers, and all scrapers, were served, forbidden or told to slow down."""
     return count_statuses(FETCH_LOG.load(spark, data_dir))
@@ -120,8 +76,3 @@ def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_most_fetched_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that take a noticeable share of all requests, with estimated counts."""
     return estimate_frequent_urls(FETCH_LOG.load(spark, data_dir))
-
-
-def fetch_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours whose request volume or error mix departs from what is usual for crawlers or for scrapers."""
-    return detect_anomalies(FETCH_LOG.load(spark, data_dir))
