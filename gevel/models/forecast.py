@@ -1,53 +1,59 @@
 """A year's forecast of monthly sales: each city's own trend, times a seasonal pattern that all cities share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
 from gevel.functions.times import month_number, month_start
-from gevel.operators.calendar import fill_gaps
-from gevel.operators.evaluation import settle
 from gevel.plans.sales import sales_of
 from gevel.sources.tables import LISTINGS
 
 HORIZON = 12
 
-# With less history than this, a trend can't be told from the seasons, and the forecast is level.
-_MIN_TREND_MONTHS = 24
+# What is expected before any data: seasons within this share of the level, and a trend within this share a year. Where
+# a short history can't tell one from the other, these decide how much goes to each.
+_SEASON_SPREAD = 0.2
+_TREND_SPREAD = 0.3
+_SWEEPS = 300
 
 
 def backtest_forecast(sales: DataFrame) -> DataFrame:
-    """Forecast the latest twelve months from those before, next to what was really sold."""
-    counts = settle(
-        sales.groupBy("city", month_number(F.col("sell_date")).alias("month")).agg(F.count("*").alias("sales")),
-        first=F.coalesce(F.min("month"), F.lit(0)),
-        last=F.coalesce(F.max("month"), F.lit(0)),
-    )
-    first, last = counts.measures["first"], counts.measures["last"]
-    is_training = F.col("month") <= last - HORIZON
-    ends = counts.rows.select("city", F.explode(F.lit([first, last])).alias("month"), F.lit(0).alias("sales"))
-    spanning = counts.rows.union(ends).groupBy("city", "month").agg(F.sum("sales").alias("sales"))
-
-    city, season = Window.partitionBy("city"), Window.partitionBy(F.col("month") % 12)
-    known = F.when(is_training, F.col("sales"))
-
-    def trend_of(values: Column) -> Column:
-        if last - HORIZON - first + 1 < _MIN_TREND_MONTHS:
-            return F.avg(values).over(city)
-        line = F.regr_intercept(values, "month").over(city) + F.regr_slope(values, "month").over(city) * F.col("month")
-        return F.greatest(line, F.lit(0.0))
-
-    # One sale added on both sides keeps the factor of a month without history at 1.
-    factor = (F.sum(known).over(season) + 1) / (F.sum(F.when(is_training, F.col("rough_trend"))).over(season) + 1)
-    return (
-        fill_gaps(spanning, ["city"], "month")
-        .withColumns({"rough_trend": trend_of(known), "training_sales": F.sum(known).over(city)})
-        .where("training_sales > 0")
-        .withColumn("factor", F.coalesce(factor, F.lit(1.0)))
-        .withColumn("forecast_sales", F.round(trend_of(known / F.col("factor")) * F.col("factor"), 3))
-        .where(~is_training)
-        .select("city", *named(sell_month=month_start(F.col("month")), actual_sales="sales"), "forecast_sales")
-    )
+    """Forecast the latest twelve months from those before, next to what was really sold.
+
+    Spark reduces the sales to one count per city and month, and the model is fitted to those counts.
+    """
+    counts = sales.groupBy("city", month_number(F.col("sell_date")).alias("month")).agg(F.count("*").alias("sales"))
+    tested = counts.groupBy().applyInPandas(_backtest, "city string, month int, sales long, forecast double")
+    result = named(sell_month=month_start(F.col("month")), actual_sales="sales", forecast_sales=F.round("forecast", 3))
+    return tested.select("city", *result)
+
+
+def _backtest(counts: pd.DataFrame) -> pd.DataFrame:
+    months = np.arange(counts["month"].min(), counts["month"].max() + 1)
+    sales = counts.pivot(index="city", columns="month", values="sales").reindex(columns=months).fillna(0)
+    sales = sales[sales.iloc[:, :-HORIZON].sum(axis=1) > 0]
+    if sales.empty:
+        return pd.DataFrame()
+    tested = sales.iloc[:, -HORIZON:].stack().rename("sales").astype(int).reset_index()
+    return tested.assign(forecast=_forecast(sales.to_numpy()[:, :-HORIZON]).ravel())
+
+
+def _forecast(known: np.ndarray) -> np.ndarray:
+    """The next months of each row of counts. Lines and seasonal factors are fitted in turn, both drawn towards none."""
+    length = known.shape[1]
+    years = (np.arange(length + HORIZON) - (length - 1) / 2) / 12
+    season, factors = np.arange(length + HORIZON) % 12, np.ones(12)
+    # A count varies by its own size, so a busy city's trend is held back less.
+    restraint = np.diag([0, _TREND_SPREAD**-2]) / known.mean(axis=1)[:, None, None]
+    for _ in range(_SWEEPS):
+        design = np.column_stack([factors[season], factors[season] * years])[:length]
+        level, slope = np.linalg.solve(design.T @ design + restraint, (known @ design)[..., None]).transpose(1, 0, 2)
+        trend = np.maximum(level + slope * years, 0)
+        sold, expected = (np.bincount(season[:length], rows[:, :length].sum(axis=0), 12) for rows in (known, trend))
+        factors = (sold + _SEASON_SPREAD**-2) / (expected + _SEASON_SPREAD**-2)
+    return (trend * factors[season])[:, length:]
 
 
 def forecast_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

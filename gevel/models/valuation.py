@@ -27,8 +27,10 @@ log = logging.getLogger(__name__)
 
 QUICK_SALE_DAYS = 30
 
-# A unit price that is this many times above or below the median comes from misread digits and teaches nothing.
-MISREAD_FACTOR = 4
+# By default, a unit price this many times above or below the median is taken to come from misread digits, and so is an
+# area, price or number of rooms that is this many times off a typical one.
+MISREAD_FACTOR = 4.0
+MISREAD_FEATURE_FACTOR = 5.5
 # The euros per square metre that are assumed when there is no earlier sale at all.
 PRIOR_UNIT_PRICE = 4000.0
 
@@ -36,11 +38,20 @@ _HASHED_FEATURES = 2**15
 _ITERATIONS = 30
 
 
-def value_homes(listings: DataFrame, output: str) -> DataFrame:
-    """Learn asking prices, save the model and its test errors under ``output``, and value the last year's homes."""
+def value_homes(
+    listings: DataFrame,
+    output: str,
+    misread_factor: float = MISREAD_FACTOR,
+    feature_factor: float = MISREAD_FEATURE_FACTOR,
+) -> DataFrame:
+    """Learn asking prices, save the model and its test errors under ``output``, and value the last year's homes.
+
+    Unit prices over ``misread_factor`` times off the median aren't learned from, and areas over ``feature_factor`` times
+    off a typical one count as unknown. The report has the number of each, and infinity turns either rule off.
+    """
     homes = with_age(listings.where(has_unit_price() & F.isnotnull("sell_date")))
     # Test rows get the effect of the last quarter that was learned, carried forward by the long-term trend.
-    features = _home_features() | {
+    features = _home_features(feature_factor) | {
         "neighborhood": F.concat_ws("/", squash(F.col("city")), squash(F.col("neighborhood"))),
         "postcode_area": postcode_area(),
         "quarter": F.floor((F.greatest("age_days", F.lit(TEST_DAYS)) - TEST_DAYS) / 91).cast("string"),
@@ -50,10 +61,12 @@ def value_homes(listings: DataFrame, output: str) -> DataFrame:
     rows = settle(
         homes.select("listing_id", "is_test", *facts, *named(**features)),
         training=F.count_if(~F.col("is_test")),
+        misread_features=F.count_if(F.isnull("log_area")),
     )
     training = rows.rows.where("NOT is_test")
     usual = _median_label(training) if rows.measures["training"] else math.log(PRIOR_UNIT_PRICE)
-    plausible = training.where(F.abs(F.col("label") - usual) <= math.log(MISREAD_FACTOR))
+    plausible = training.where(F.abs(F.col("label") - usual) <= math.log(misread_factor))
+    misread = {"misread_prices": rows.measures["training"] - plausible.count()}
     learner = LinearRegression(solver="l-bfgs", regParam=0.3 / (rows.measures["training"] + 1))
     model = _fit_and_save(learner, plausible, list(features), [usual], output)
 
@@ -64,20 +77,25 @@ def value_homes(listings: DataFrame, output: str) -> DataFrame:
         model_error=_median_miss(F.col("predicted_price")),
         baseline_error=_median_miss(F.col("area") * math.exp(usual)),
     )
-    _report(listings.sparkSession, output, {"test_rows": scored.count} | scored.measures)
+    _report(listings.sparkSession, output, {"test_rows": scored.count} | scored.measures | rows.measures | misread)
     return scored.rows.drop("area")
 
 
-def rate_quick_sales(listings: DataFrame, output: str) -> DataFrame:
-    """Learn the chance of a quick sale, save the model and its test errors under ``output``, and rate the last year."""
+def rate_quick_sales(listings: DataFrame, output: str, feature_factor: float = MISREAD_FEATURE_FACTOR) -> DataFrame:
+    """Learn the chance of a quick sale, save the model and its test errors under ``output``, and rate the last year.
+
+    Numbers over ``feature_factor`` times off a typical one count as unknown; the report says how many there were.
+    """
     homes = with_age(listings.where("sell_date IS NOT NULL AND sell_duration_days >= 0"))
-    features = _home_features() | {
-        "log_price": _centered_log("last_asking_price", 400_000),
-        "log_rooms": _centered_log("total_rooms", 4),
+    features = _home_features(feature_factor) | {
+        "log_price": _centered_log("last_asking_price", 400_000, feature_factor),
+        "log_rooms": _centered_log("total_rooms", 4, feature_factor),
     }
     label = (F.col("sell_duration_days") <= QUICK_SALE_DAYS).cast("double")
+    given = F.size(F.array_compact(F.array("surface_area", "last_asking_price", "total_rooms")))
     rows = settle(
-        homes.select("listing_id", "is_test", *named(label=label, **features)),
+        homes.select("listing_id", "is_test", *named(label=label, given=given, **features)),
+        misread_features=F.sum("given") - F.count("log_area") - F.count("log_price") - F.count("log_rooms"),
         training=F.count_if(~F.col("is_test")),
         quick_share=F.avg(F.when(~F.col("is_test"), F.col("label"))),
     )
@@ -90,25 +108,25 @@ def rate_quick_sales(listings: DataFrame, output: str) -> DataFrame:
         model_error=F.avg((F.col("probability") - F.col("label")) ** 2),
         baseline_error=F.avg((F.lit(rows.measures["quick_share"]) - F.col("label")) ** 2),
     )
-    _report(listings.sparkSession, output, {"test_rows": scored.count} | scored.measures)
+    _report(listings.sparkSession, output, {"test_rows": scored.count} | scored.measures | rows.measures)
     return scored.rows.select("listing_id", (F.col("label") == 1).alias("sold_quickly"), "probability")
 
 
-def _home_features() -> dict[str, Column]:
+def _home_features(feature_factor: float) -> dict[str, Column]:
     """What is known about a home when it is offered. Numbers are centered, so that a missing one counts as typical."""
     return {
         "town": squash(F.col("city")),
         "kind": squash(home_type()),
         "energy": (energy_rank() - 7) / 2,
         "built": (F.greatest(F.year("building_year"), F.when(F.isnotnull("building_year"), 1900)) - 1970) / 50,
-        "log_area": _centered_log("surface_area", 100),
+        "log_area": _centered_log("surface_area", 100, feature_factor),
     }
 
 
-def _centered_log(column: str, typical: int) -> Column:
+def _centered_log(column: str, typical: int, factor: float) -> Column:
     """The logarithm of a value's ratio to a typical one; null where it is too far off to be believed."""
     ratio = F.log(F.col(column) / typical)
-    return F.when(F.abs(ratio) <= 1.7, 2 * ratio)
+    return F.when(F.abs(ratio) <= math.log(factor), 2 * ratio)
 
 
 def _median_label(training: DataFrame) -> float:

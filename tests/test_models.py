@@ -189,6 +189,27 @@ def test_forecast_beats_the_mean_month(spark, large_dir):
     assert error <= 0.55 * (months[-12:] - months[:-12].mean()).abs().to_numpy().sum()
 
 
+@pytest.mark.parametrize("training_months", [13, 18, 23, 24, 40])
+@pytest.mark.parametrize("growth, swing", [(12, 0.0), (12, 0.2), (0, 0.2)])
+def test_one_model_forecasts_from_short_and_long_histories(spark, training_months, growth, swing):
+    months = np.arange(training_months + 12)
+    counts = np.random.default_rng(1).poisson((800 + growth * months) * (1 + swing * np.sin(months * math.tau / 12)))
+    rows = [("Den", date(2020 + month // 12, month % 12 + 1, 1), int(count)) for month, count in enumerate(counts)]
+    sales = spark.createDataFrame(rows, ["city", "sell_date", "n"]).selectExpr("*", "explode(sequence(1, n))")
+    tested = forecast.backtest_forecast(sales).toPandas()
+    error = (tested.forecast_sales - tested.actual_sales).abs().sum()
+    assert len(tested) == 12 and error <= 0.7 * np.abs(counts[-12:] - counts[:-12].mean()).sum()
+
+
+def test_misread_prices_are_counted_and_can_be_kept(spark, tmp_path):
+    earlier = [listing(number, sell_date=date(2020, 1, 1)) for number in range(9)]
+    listings = frame(spark, LISTINGS, [*earlier, earlier[0] | {"listing_id": "x", "surface_area": 1005}, listing(10)])
+    for factor, misread in ((4, 1), (math.inf, 0)):
+        valuation.value_homes(listings, str(tmp_path / str(factor)), factor, factor)
+        report = json.loads((tmp_path / str(factor) / "test_errors.json").read_text())
+        assert (report["training"], report["misread_prices"], report["misread_features"]) == (10, misread, misread)
+
+
 def test_neighborhood_profiles_are_exact_medians(result_of, data_dir):
     expected = sql_rows(data_dir, statement("neighborhood_profiles"))
     assert_same_rows(result_of(segments.neighborhood_segments).drop_columns("segment"), expected)
