@@ -19,17 +19,17 @@ from gevel.plans.rescrapes import Refresher
 from gevel.plans.sales import ALL_CITIES
 from gevel.plans.scraper import Scraper
 from gevel.plans.stage import Stage
-from gevel.plans.writer import Writer, write_share
+from gevel.plans.writer import Writer
 from gevel.session import start_session
-from gevel.sources.dumps import read_dump, write_dump
+from gevel.sources import dumps
 from gevel.sources.inputs import open_input, read_input
 from gevel.sources.store import Store
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LISTINGS, SEEN_LINKS
+from gevel.streaming.drill import count_output
 from gevel.streaming.ingest import start_chain
 from gevel.streaming.links import LinkMatcher, RepeatFilter
 from gevel.streaming.monitors import HealthMonitor, SessionMonitor
 from gevel.streaming.prices import PriceWatcher, TrendKeeper
-from gevel.streaming.runner import follow
 
 COMMANDS: dict[str, Callable] = {}
 
@@ -40,13 +40,13 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def create_table(spark: SparkSession, *, table: str, listings: str = "", dump: str = ""):
-    """Set up the listings table, and load Parquet listings or a PostgreSQL text dump into it."""
+def create_table(spark: SparkSession, *, table: str, listings: str = "", dump: str = "", copy_text: bool = False):
+    """Set up the listings table, and load Parquet listings or a dump (CSV, or PostgreSQL's COPY text) into it."""
     store = listings_table.create_table(Store(spark, table))
     if listings:
         listings_table.load_listings(store, read_input(spark, listings, LISTINGS))
     if dump:
-        listings_table.load_listings(store, read_dump(spark, dump))
+        listings_table.restore_listings(store, (dumps.read_copy_text if copy_text else dumps.read_csv_dump)(spark, dump))
     return store.counters()
 
 
@@ -86,9 +86,11 @@ def write(spark: SparkSession, *, data_queue: str, table: str, listings: str = "
 
 
 @command
-def write_part(spark: SparkSession, *, data_queue: str, table: str, share: int, shares: int):
-    """Be one of several writers on the same queue and table; shares are numbered from 0."""
-    return write_share(spark, data_queue, table, share, shares)
+def write_part(
+    spark: SparkSession, *, data_queue: str, table: str, share: int, shares: int, name: str = "", continuous: bool = False
+):
+    """Be one of several named writers on the same queue and table; shares are numbered from 0."""
+    return _run(Writer.open(spark, table, name=name, share=share, shares=shares), data_queue, continuous)
 
 
 @command
@@ -124,6 +126,12 @@ def backfill(spark: SparkSession, *, detail_pages: str, table: str):
     return repair.backfill(Store(spark, table), read_input(spark, detail_pages, DETAIL_PAGES))
 
 
+@command
+def replay_quarantine(spark: SparkSession, *, table: str, labels: str = "{}"):
+    """Check the quarantine again, with labels renamed by a JSON object of old and new names, and insert what passes."""
+    return repair.recover_quarantined(Store(spark, table), json.loads(labels))
+
+
 @command
 def refresh(spark: SparkSession, *, data_queue: str, table: str):
     """Let each listing show its newest valid scrape instead of its first."""
@@ -154,9 +162,9 @@ def compact(spark: SparkSession, *, table: str):
 
 
 @command
-def export(spark: SparkSession, *, listings: str, output: str):
-    """Write the listings as text that PostgreSQL's COPY can load."""
-    write_dump(read_input(spark, listings, LISTINGS), output)
+def export(spark: SparkSession, *, listings: str, output: str, copy_text: bool = False):
+    """Write the listings as a dump (CSV, or PostgreSQL's COPY text), and name its folder."""
+    return (dumps.write_copy_text if copy_text else dumps.write_csv_dump)(read_input(spark, listings, LISTINGS), output)
 
 
 @command
@@ -190,9 +198,17 @@ def watch_prices(spark: SparkSession, *, data_queue: str, listings: str, output:
 
 
 @command
-def watch_waits(spark: SparkSession, *, link_queue: str, data_queue: str, output: str, host: str = site.HOST):
-    """Continuously match queued links with their records."""
-    LinkMatcher(Store(spark, output), host=host).follow(link_queue, data_queue).awaitTermination()
+def watch_waits(
+    spark: SparkSession,
+    *,
+    link_queue: str,
+    data_queue: str,
+    output: str,
+    host: str = site.HOST,
+    continuous: bool = False,
+):
+    """Match queued links with their records."""
+    return _run(LinkMatcher(Store(spark, output), data_queue, host=host), link_queue, continuous)
 
 
 @command
@@ -207,6 +223,12 @@ def status(spark: SparkSession, *, store: str):
     return Store(spark, store).counters()
 
 
+@command
+def worker_output(spark: SparkSession, *, crawler: str, table: str):
+    """Show the new links of each crawler and the successful and failed writes of each writer."""
+    count_output(Store(spark, crawler), Store(spark, table)).orderBy("role", "worker").show(10_000, truncate=False)
+
+
 @command
 def query(spark: SparkSession, *, name: str, data_dir: str, output: str = "", rows: int = 20):
     """Run a named query on a folder of tables; write all rows to a new Parquet folder, or show the first."""
@@ -221,7 +243,7 @@ def query(spark: SparkSession, *, name: str, data_dir: str, output: str = "", ro
 
 
 def _run(stage: Stage, location: str, continuous: bool):
-    return follow(stage, location).awaitTermination() if continuous else stage.run(location)
+    return stage.follow(location).awaitTermination() if continuous else stage.run(location)
 
 
 def _parser() -> argparse.ArgumentParser:

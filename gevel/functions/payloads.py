@@ -1,22 +1,27 @@
 """JSON objects with an open set of members, as they travel on the queues."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = secrets.token_hex(16)
 
 
 def decode_object(text: Column, *members: str) -> Column:
     """A JSON object as a map, or as a struct of the named members; null unless the text is one strictly valid object.
 
-    Spark stops reading at the first closing brace. Parsing the text as the first of two array elements makes whatever
-    follows that brace an error too.
+    Spark stops reading at the first closing bracket. So the text is parsed as the first element of an array, whose second
+    must turn out to be an end mark that no payload can know. Anything else behind the object is then an error too.
     """
     shape = f"struct<{', '.join(f'`{name}`: string' for name in members)}>" if members else "map<string, string>"
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{shape}>", _STRICT)
-    return F.get(F.filter(F.array(elements), lambda parsed: F.array_size(parsed) == 2), 0)[0]
+    marked = members[0] if members else "end"
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{marked}":"{_END_MARK}"}}]'))
+    elements = F.from_json(wrapped, f"array<{shape}>", _STRICT)
+    return F.get(F.filter(F.array(elements), lambda parsed: F.get(parsed, 1)[marked] == _END_MARK), 0)[0]
 
 
 def encode_object(**members: Column) -> Column:

@@ -34,3 +34,9 @@ def area_slug(area: Column) -> Column:
 def search_address(slug: Column, page_number: Column, host: str = site.HOST) -> Column:
     """The address of one result page of an area."""
     return address_of(F.format_string(site.SEARCH_PATH, slug, page_number), host)
+
+
+def joint_search_address(slugs: Column, page_number: Column, host: str = site.HOST) -> Column:
+    """The address of one result page of a search over an array of areas."""
+    quoted = F.array_join(F.transform(slugs, lambda slug: F.concat(F.lit('"'), slug, F.lit('"'))), ",")
+    return address_of(F.format_string(site.JOINT_SEARCH_PATH, quoted, page_number), host)

@@ -12,6 +12,7 @@ from gevel.sources.files import checkpoint_folder, scratch_location
 
 # Pages and payloads compress so well that even this little of a file is worth a task of its own.
 _MIN_TASK_BYTES = 32 * 1024
+_NARROW_ROW_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,12 @@ class Settled:
     rows: DataFrame
     count: int
     measures: dict[str, Any]
+    text_bytes: int = 0
+
+    @property
+    def weight(self) -> int:
+        """The number of narrow rows that take as much room as these."""
+        return max(self.count, self.text_bytes // _NARROW_ROW_BYTES)
 
 
 def settle(rows: DataFrame, **measures: Column) -> Settled:
@@ -29,6 +36,12 @@ def settle(rows: DataFrame, **measures: Column) -> Settled:
     return _save_and_measure(rows, measures, lambda observed: observed.checkpoint())
 
 
+def settle_and_weigh(rows: DataFrame, **measures: Column) -> Settled:
+    """Like ``settle``, with the bytes of the text columns counted too, for rows that may be broadcast."""
+    sizes = (F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    return settle(rows, **measures, _text_bytes=sum(sizes, F.lit(0)))
+
+
 def settle_as_table(rows: DataFrame, **measures: Column) -> Settled:
     """Like ``settle``, through a written table.
 
@@ -48,7 +61,7 @@ def _save_and_measure(rows: DataFrame, measures: dict[str, Column], save: Callab
     seen = Observation()
     saved = save(rows.observe(seen, *named(_count=F.count("*"), **measures)))
     taken = dict(seen.get)
-    return Settled(saved, taken.pop("_count"), taken)
+    return Settled(saved, taken.pop("_count"), taken, taken.pop("_text_bytes", 0))
 
 
 def fence(rows: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Graph algorithms as loops of joins over rows of ``source`` and ``target``. Each step is saved in shared storage."""
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.operators.evaluation import Settled, settle, settle_as_table
-from gevel.operators.joins import attach, broadcast_if_few, is_few, prefilter
+from gevel.operators.evaluation import Settled, settle_and_weigh, settle_as_table
+from gevel.operators.joins import attach
 
-_LEVELS_PER_MERGE = 8
+_STEPS_PER_MERGE = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.array_min(F.transform(ends, lambda node: F.struct(F.xxhash64(node, F.lit(len(merges))), node)))
         choices = remaining.rows.select(F.explode(ends).alias("node"), lowest.alias("choice"))
         chosen = choices.groupBy("node").agg(F.min("choice").alias("choice")).select("node", "choice.*")
-        merges.append(settle(chosen.toDF("node", "hash", "component").drop("hash")))
+        merges.append(settle_and_weigh(chosen.toDF("node", "hash", "component").drop("hash")))
         contracted = _follow(_follow(remaining.rows, "source", merges[-1]), "target", merges[-1])
         remaining = settle_as_table(_without_repeats(contracted))
 
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going back from the last and smallest step, every step's nodes are joined only once.
     resolved = merges.pop()
     while merges:
-        resolved = settle(_follow(merges.pop().rows, "component", resolved))
+        resolved = settle_and_weigh(_follow(merges.pop().rows, "component", resolved))
     return resolved.rows
 
 
@@ -46,35 +46,50 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, merge: Settled) -> DataFrame:
     """Replace the nodes in a column by those that they were merged into."""
-    moved = attach(rows, merge.rows.toDF(column, "_into"), merge.count, [column], "left")
+    moved = attach(rows, merge.rows.toDF(column, "_into"), merge.weight, [column], "left")
     return moved.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)
 
 
 def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from the start nodes, with the smallest number of steps as ``depth``.
 
-    Breadth-first, without a limit. A frontier that is small is sent to the edges, so they are scanned but not shuffled.
+    Edges carry their number of steps, and one without a source is a path from a start. Each turn settles the nearest
+    nodes, as breadth-first search does, and drops all edges into them. It also bypasses every node that has a single way
+    in, which halves all chains. So the edges only ever shrink, and there is no limit on depth.
     """
-    frontier = origin = settle(starts.select("node").distinct())
-    distinct_edges = edges.select("source", F.col("target").alias("node")).distinct()
-    onward = settle(distinct_edges.join(broadcast_if_few(origin.rows, origin.count), "node", "left_anti")).rows
-
-    at_start = origin.rows.withColumn("depth", F.lit(0))
-    reached, reached_count = at_start.limit(0), 0
-    for depth in count(1):
-        sources = broadcast_if_few(frontier.rows.toDF("source"), frontier.count)
-        neighbors = onward.join(sources, "source", "left_semi").select("node").distinct()
-        frontier = settle(_not_among(neighbors, reached, reached_count))
-        if not frontier.count:
-            return at_start.unionByName(reached)
-        reached = reached.unionByName(frontier.rows.withColumn("depth", F.lit(depth)))
-        reached_count += frontier.count
-        if depth % _LEVELS_PER_MERGE == 0:
-            reached = settle(reached.hint("rebalance")).rows
-
-
-def _not_among(nodes: DataFrame, reached: DataFrame, reached_count: int) -> DataFrame:
-    if is_few(reached_count):
-        return nodes.join(F.broadcast(reached), "node", "left_anti")
-    candidates = settle(nodes)
-    return candidates.rows.join(prefilter(reached, candidates.rows, candidates.count), "node", "left_anti")
+    from_starts = starts.select(F.col("node").alias("target"), F.lit(0).alias("steps"))
+    onward = edges.where("source != target").select("source", "target", F.lit(1).alias("steps"))
+    remaining = _shortest_edges(onward.unionByName(from_starts, allowMissingColumns=True))
+    found = [from_starts.limit(0).toDF("node", "depth")]
+    while (nearest := remaining.measures["nearest"]) is not None:
+        ways = _ways_in(remaining.rows, nearest)
+        found.append(ways.rows.where("settled").select("node", F.col("steps_in").alias("depth")))
+        if len(found) == _STEPS_PER_MERGE:
+            found = [settle_as_table(reduce(DataFrame.union, found).hint("rebalance")).rows]
+        unsettled = attach(remaining.rows, ways.rows.selectExpr("node AS target", "settled"), ways.weight, ["target"])
+        # A source that nothing leads to can never be reached, and takes its edges with it.
+        sources = ways.rows.selectExpr("node AS source", "origin", "steps_in")
+        rerouted = attach(unsettled.where("NOT settled"), sources, ways.weight, ["source"], "left")
+        alive = rerouted.where("source IS NULL OR steps_in IS NOT NULL")
+        remaining = _shortest_edges(alive.selectExpr("origin AS source", "target", "steps + nvl(steps_in, 0) AS steps"))
+    return reduce(DataFrame.union, found)
+
+
+def _shortest_edges(edges: DataFrame) -> Settled:
+    between = edges.where("source IS DISTINCT FROM target").groupBy("source", "target").agg(*named(steps=F.min("steps")))
+    return settle_as_table(between, nearest=F.min(F.when(F.isnull("source"), F.col("steps"))))
+
+
+def _ways_in(edges: DataFrame, nearest: int) -> Settled:
+    """Per ``node``, an ``origin`` from which its best path takes ``steps_in``: a start if it is ``settled``, its only
+    source, or else the node itself.
+    """
+    from_start = F.min(F.when(F.isnull("source"), F.col("steps")))
+    per_node = edges.groupBy(*named(node="target")).agg(
+        *named(ways=F.count("*"), source=F.min("source"), steps=F.min("steps"), from_start=from_start)
+    )
+    one_way = F.col("ways") == 1
+    settled = F.isnotnull("from_start") & (one_way | (F.col("from_start") <= nearest + 1))
+    origin = F.when(settled, None).when(one_way, F.col("source")).otherwise(F.col("node"))
+    steps_in = F.when(settled, F.col("from_start")).when(one_way, F.col("steps")).otherwise(0)
+    return settle_and_weigh(per_node.select("node", *named(settled=settled, origin=origin, steps_in=steps_in)))

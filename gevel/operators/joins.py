@@ -1,13 +1,21 @@
 """Joins and per-key picks that broadcast only counted rows and otherwise shuffle evenly."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gevel.operators.evaluation import settle, shuffle_tasks
+from gevel.operators.evaluation import settle_and_weigh, shuffle_tasks
+from gevel.session import prefer_settings
 
-# Broadcast sides are keys and a few numbers, so this many rows stay within some tens of megabytes.
+# This many narrow rows stay within some tens of megabytes. Rows with text count by their ``Settled.weight``.
 BROADCAST_ROWS = 250_000
 
+# Up to this many keys become a filter on the scan, in lists that are short enough for Parquet to test key by key.
+LISTED_KEYS = 1_000
+_KEYS_PER_LIST = 200
+
 # Keys with this share of the rows are salted. Lesser skew is left to adaptive execution.
 _HOT_SHARE = 0.005
 _SAMPLED_SHARE = 0.02
@@ -24,11 +32,21 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
-    """Ahead of a join with ``keys``, drop the rows that can't match, provided that takes no shuffle.
+    """Ahead of a join with a column of ``keys``, drop rows that can't match, provided that takes no shuffle.
 
-    A small batch thus scans a large table without shuffling it. For a large batch the rows come back as they are.
+    The keys of a small batch reach the Parquet scan, which then skips most of a table that is laid out by that key. The
+    hashes of a larger batch are broadcast, so the table is scanned but not shuffled. Beyond that, rows stay as they are.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_few(at_most) else rows
+    (key,) = keys.columns
+    if not is_few(at_most):
+        return rows
+    if at_most > LISTED_KEYS:
+        hashes = keys.select(F.xxhash64(key).alias("_wanted"))
+        return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    prefer_settings(rows.sparkSession, {"spark.sql.parquet.pushdown.inFilterThreshold": _KEYS_PER_LIST})
+    wanted = sorted({value for (value,) in keys.collect()} - {None})
+    lists = (F.col(key).isin(wanted[at : at + _KEYS_PER_LIST]) for at in range(0, len(wanted), _KEYS_PER_LIST))
+    return rows.where(reduce(or_, lists, F.lit(False)))
 
 
 def attach(rows: DataFrame, per_key: DataFrame, at_most: int, keys: list[str], how: str = "inner") -> DataFrame:
@@ -40,8 +58,8 @@ def attach(rows: DataFrame, per_key: DataFrame, at_most: int, keys: list[str], h
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """``attach`` a table whose size isn't known yet."""
-    table = settle(per_key)
-    return attach(rows, table.rows, table.count, keys, how)
+    table = settle_and_weigh(per_key)
+    return attach(rows, table.rows, table.weight, keys, how)
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from gevel import site
 from gevel.functions.columns import named
 from gevel.functions.responses import is_captcha, is_outage
-from gevel.functions.urls import area_slug, link_of, search_address
+from gevel.functions.urls import area_slug, joint_search_address, link_of, search_address
 from gevel.operators import bloom
 from gevel.operators.evaluation import spread
 from gevel.operators.graph import shortest_depths
-from gevel.operators.markup import Each, extract
+from gevel.operators.markup import extract
 from gevel.plans.pages import read_links
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import DETAIL_PAGES, SEARCH_AREAS, SEARCH_PAGES, SEEN_LINKS, Table
@@ -32,11 +32,21 @@ def plan_crawl(search_areas: DataFrame, search_pages: DataFrame, host: str = sit
     )
 
 
+def plan_joint_searches(search_areas: DataFrame, host: str = site.HOST) -> DataFrame:
+    """The result page addresses of one search over the 'default' areas, and of one over 'all' listed areas."""
+    slugs = search_areas.groupBy(area_slug(F.col("area")).alias("slug")).agg(F.min("area_id").alias("first_id"))
+    listed = slugs.agg(F.sort_array(F.collect_list(F.struct("first_id", "slug")))["slug"].alias("all"))
+    searches = listed.withColumn("default", F.lit(list(site.DEFAULT_AREAS))).unpivot([], None, "search", "slugs")
+    pages = searches.withColumn("page_number", F.explode(F.sequence(F.lit(1), F.lit(site.RESULT_PAGES))))
+    address = joint_search_address(F.col("slugs"), F.col("page_number"), host)
+    return pages.select("search", "page_number", *named(areas=F.size("slugs"), url=address)).where("areas > 0")
+
+
 def find_coverage_gaps(search_pages: DataFrame) -> DataFrame:
     """Per worker and area, the ranges of result pages of which no fetch was usable."""
     served = F.expr(f"status = 200 AND html != '' AND page_number BETWEEN 1 AND {site.RESULT_PAGES}")
     pages = spread(search_pages).select("worker", "area", F.when(served, F.col("page_number")).alias("number"), "html")
-    titled = extract(pages, titles=Each("title", text=".")).withColumn("title", F.get("titles.text", 0))
+    titled = extract(pages, title="title")
     # A run covers at most RESULT_PAGES distinct numbers, however often it fetched them.
     covered = F.collect_set(F.when(~is_captcha() & ~is_outage(), F.col("number")))
     runs = titled.groupBy("worker", "area").agg(F.sort_array(covered).alias("covered"))
@@ -72,6 +82,11 @@ def seed_search_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_crawl(SEARCH_AREAS.load(spark, data_dir), SEARCH_PAGES.load(spark, data_dir))
 
 
+def multi_area_search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of a crawl that searches several areas at once."""
+    return plan_joint_searches(SEARCH_AREAS.load(spark, data_dir))
+
+
 def crawl_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result pages that each crawl run has to fetch again."""
     return find_coverage_gaps(SEARCH_PAGES.load(spark, data_dir))

@@ -9,7 +9,7 @@ from gevel import site
 from gevel.functions.columns import named
 from gevel.functions.payloads import encode_object
 from gevel.functions.responses import is_captcha, is_outage, status_counts
-from gevel.functions.urls import area_slug, link_of
+from gevel.functions.urls import address_of, area_slug, link_of
 from gevel.operators.evaluation import Settled, settle
 from gevel.operators.joins import lookup, prefilter
 from gevel.plans.pages import read_links
@@ -18,11 +18,16 @@ from gevel.plans.stage import Stage
 from gevel.sources.files import scratch_location
 from gevel.sources.inputs import open_input, read_input
 from gevel.sources.store import Change, Store
-from gevel.sources.tables import LINK_QUEUE, LISTINGS, SEARCH_PAGES, SEEN_LINKS
+from gevel.sources.tables import LINK_QUEUE, LISTINGS, SEARCH_PAGES, SEEN_LINKS, Table
 
 # The link queue as the crawler writes it, with the search page that each link was found on.
 QUEUED_LINKS = LINK_QUEUE.extended(fetch_id="bigint")
 
+# How many links each crawler was the first to find.
+LINKS_PER_CRAWLER = Table.declare("links_per_crawler", worker="string", new_links="bigint").keyed(
+    "worker", combine=lambda rows: rows.groupBy("worker").agg(F.sum("new_links").alias("new_links"))
+)
+
 
 class Crawler(Stage):
     """Keeps the link queue and the seen set in one store, so that a link is in both or in neither."""
@@ -61,7 +66,9 @@ class Crawler(Stage):
             .withColumn("seq", F.monotonically_increasing_id() + next_seq),
             last_seq=F.max("seq"),
         )
+        finds = pages.rows.selectExpr("worker", "0 AS new_links").union(new.rows.selectExpr("worker", "1"))
         change = Change(counters={"pages": pages.count, "new_links": new.count} | pages.measures)
+        change.append[LINKS_PER_CRAWLER] = LINKS_PER_CRAWLER.combine(finds)
         if new.count:
             payload = encode_object(sender=F.col("worker"), url=F.col("link"), area=area_slug(F.col("area")))
             change.append[QUEUED_LINKS] = new.rows.withColumns({"pushed_at": F.col("fetched_at"), "payload": payload})
@@ -104,12 +111,15 @@ def _distinct_links(pages: Settled, seen_links: DataFrame, listings: DataFrame,
     """
     page = F.struct("fetch_id", "worker", "area", "fetched_at")
     shown = pages.rows.select(F.explode("links").alias("link"), page.alias("page"))
-    known = seen_links.select(F.col("url").alias("link"), F.lit(False).alias("in_table")).unionByName(
-        listings.select(link_of(F.col("url"), host).alias("link"), F.lit(True).alias("in_table"))
+    at_most = pages.measures["links"]
+    seen = prefilter(seen_links, shown.select(F.col("link").alias("url")), at_most)
+    stored = prefilter(listings, shown.select(address_of(F.col("link"), host).alias("url")), at_most)
+    known = seen.select(F.col("url").alias("link"), F.lit(False).alias("in_table")).unionByName(
+        stored.select(link_of(F.col("url"), host).alias("link"), F.lit(True).alias("in_table"))
     )
     in_table = F.col("in_table")
     return (
-        shown.unionByName(prefilter(known, shown.select("link"), pages.measures["links"]), allowMissingColumns=True)
+        shown.unionByName(known, allowMissingColumns=True)
         .groupBy("link")
         .agg(*named(first_page=F.min("page"), seen=F.count_if(~in_table) > 0, stored=F.count_if(in_table) > 0))
         .where("first_page IS NOT NULL")

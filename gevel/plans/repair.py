@@ -1,19 +1,21 @@
-"""Jobs that recover listings which the regular flow lost: parse the page archive again, or queue links again."""
+"""Jobs that recover listings which the regular flow lost: from the page archive, the quarantine or the seen set."""
 
 from collections import Counter
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gevel import site
-from gevel.functions.columns import named
-from gevel.functions.payloads import encode_object
+from gevel.functions.columns import let, named
+from gevel.functions.payloads import decode_object, encode_object
 from gevel.functions.urls import link_of
 from gevel.operators.evaluation import settle, spread
 from gevel.operators.joins import first_per_key, prefilter
 from gevel.plans.pages import read_records
-from gevel.plans.records import accepted, check_messages, check_records, rejected
+from gevel.plans.records import QUARANTINE, accepted, check_messages, check_records, rejected
 from gevel.plans.table import TRACED_LISTINGS, scratch_table
+from gevel.plans.writer import insert_absent, written_table
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LINK_QUEUE, LISTINGS, SEEN_LINKS, Table
 
@@ -22,6 +24,12 @@ REJECTED_PAGES = Table.declare(
     "rejected_pages", fetch_id="bigint", listing_id="string", url="string", reason="string", field="string"
 )
 
+# The quarantined messages that a replay has accepted, each 'inserted' or 'ignored'.
+RECOVERED = Table.declare("recovered", seq="bigint", outcome="string", listing_id="string", surface_area="int")
+
+# Names that the site has used for a while, and the labels that they stood for.
+FORMER_LABELS = {"Woonoppervlak": "Gebruiksoppervlakten"}
+
 # A link queue that a scraper can read, with what the request log knows about each link.
 RETRY_QUEUE = LINK_QUEUE.extended(url="string", attempts="bigint", last_attempt_at="timestamp_ntz", last_status="int")
 
@@ -51,6 +59,41 @@ def backfill(store: Store, detail_pages: DataFrame) -> Counter:
     return store.update(plan)
 
 
+def recover_quarantined(store: Store, label_mapping: dict[str, str]) -> Counter:
+    """Check a writer's quarantine again with labels renamed, insert the absent listings and keep the rest in it.
+
+    A label keeps its name in a record that already has the one that it maps to, even as null. Payloads stay unchanged.
+    """
+
+    def plan() -> Change | None:
+        former_verdict = F.struct("listing_id", "reason", "field")
+        quarantined = spread(store.read(QUARANTINE)).select("seq", "payload", former_verdict.alias("before"))
+        rechecked = check_records(quarantined, _renamed(decode_object(F.col("payload")), label_mapping))
+        checked = settle(
+            rechecked.drop("raw"), changed=F.count_if(F.col("before") != former_verdict), rejected=F.count("reason")
+        )
+        if not checked.measures["changed"]:
+            return None
+        recovered = checked.count - checked.measures["rejected"]
+        change, outcomes = insert_absent(store, accepted(checked.rows), recovered)
+        plain_outcome = F.when(F.col("outcome") == "inserted", "inserted").otherwise("ignored")
+        return Change(
+            append=change.append | {RECOVERED: outcomes.withColumn("outcome", plain_outcome)},
+            replace={QUARANTINE: rejected(checked.rows)},
+            counters={"recovered": recovered, "recovered_listings": change.counters["inserted"]},
+        )
+
+    return store.update(plan)
+
+
+def _renamed(record: Column, label_mapping: dict[str, str]) -> Column:
+    def rename(labels: Column, old: str, new: str) -> Column:
+        is_free = ~F.map_contains_key(labels, new)
+        return F.transform_keys(labels, lambda label, _: F.when((label == old) & is_free, new).otherwise(label))
+
+    return reduce(lambda so_far, names: let(so_far, lambda labels: rename(labels, *names)), label_mapping.items(), record)
+
+
 def find_lost_links(
     seen_links: DataFrame, listings: DataFrame, data_queue: DataFrame, fetch_log: DataFrame, host: str = site.HOST
 ) -> DataFrame:
@@ -97,6 +140,14 @@ def backfill_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(TRACED_LISTINGS).where("fetch_id IS NOT NULL").drop("seq")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the writer, replay its quarantine with the site's former labels renamed, and return each message's fate."""
+    store = written_table(spark, data_dir)
+    recover_quarantined(store, FORMER_LABELS)
+    still_refused = store.read(QUARANTINE).drop("payload").withColumn("outcome", F.lit("rejected"))
+    return store.read(RECOVERED).unionByName(still_refused, allowMissingColumns=True)
+
+
 def requeue_lost_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue again the links that were marked as seen but never became a listing, and return them."""
     store = Store.scratch(spark, "retry-queue")

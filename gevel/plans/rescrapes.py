@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gevel.functions.columns import named
 from gevel.functions.text import digits_as_int
 from gevel.functions.times import parse_stamp
-from gevel.operators.evaluation import Settled, fence, settle, spread
+from gevel.operators.evaluation import Settled, fence, settle, settle_and_weigh, spread
 from gevel.operators.joins import broadcast_if_few, last_per_key, prefilter
 from gevel.operators.ordered import max_of, sum_of, with_earlier
 from gevel.plans.queues import decode
@@ -43,34 +43,37 @@ def newest_scrapes(checked: DataFrame) -> DataFrame:
 
 
 class Refresher(Writer):
-    """A writer under which the newest scrape wins. Updates rewrite the table, so it is meant to run now and then."""
+    """A writer under which the newest scrape wins. An update rewrites only the file that holds the listing."""
 
     name = "refresher"
 
     def plan(self, checked: Settled) -> Change:
-        stored = self.store.read(TRACED_LISTINGS)
-        stamps = stored.select("listing_id", F.col("scraped_at").alias("stored_at"))
-        changes = settle(
+        stored = self.store.read_with_files(TRACED_LISTINGS)
+        stamps = stored.select("listing_id", "file", F.col("scraped_at").alias("stored_at"))
+        changes = settle_and_weigh(
             newest_scrapes(checked.rows)
             .join(prefilter(stamps, checked.rows.select("listing_id"), checked.count), "listing_id", "left")
             .where("stored_at IS NULL OR scraped_at > stored_at")
             .withColumn("fetch_id", F.lit(None).cast("bigint"))
             .withColumn("action", F.when(F.isnull("stored_at"), "inserted").otherwise("updated")),
             updated=F.count("stored_at"),
+            files=F.collect_set("file"),
         )
-        updated, rejections = changes.measures["updated"], sum(checked.measures.values())
+        updated, rejections = changes.measures["updated"], checked.measures["rejected"]
 
         counters = {"messages": checked.count, "updated": updated, "inserted": changes.count - updated}
         change = Change(replace={REFRESHED: changes.rows}, counters=counters | {"rejected": rejections})
         if updated:
-            changed_ids = broadcast_if_few(changes.rows.select("listing_id"), changes.count)
-            kept = spread(stored).join(changed_ids, "listing_id", "left_anti")
-            change.replace[TRACED_LISTINGS] = kept.unionByName(TRACED_LISTINGS.conform(changes.rows))
-        elif changes.count:
+            change.retired = changes.measures["files"]
+            changed_ids = broadcast_if_few(changes.rows.select("listing_id"), changes.weight)
+            touched = stored.where(F.col("file").isin(change.retired))
+            change.rewrite[TRACED_LISTINGS] = touched.join(changed_ids, "listing_id", "left_anti")
+        if changes.count:
             change.append[TRACED_LISTINGS] = changes.rows
         if rejections:
             refused = QUARANTINE.conform(rejected(checked.rows))
-            change.append[QUARANTINE] = refused.join(self.store.read(QUARANTINE), ["seq", "payload"], "left_anti")
+            known = prefilter(self.store.read(QUARANTINE), refused.select("seq"), rejections)
+            change.append[QUARANTINE] = refused.join(known, ["seq", "payload"], "left_anti")
         return change
 
 

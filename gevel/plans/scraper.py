@@ -2,13 +2,9 @@
 
 Fetching is left to whatever fills the archive of listing pages. A link's page is the first that was fetched from its
 address at or after the time the link was queued. Each batch reads only the stretch of the archive that can hold its
-pages.
+pages. Links without a page wait, and are matched only with the pages that arrive later.
 """
 
-import zlib
-from collections import Counter
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +13,21 @@ from gevel.functions.columns import named
 from gevel.functions.responses import is_captcha, status_counts
 from gevel.functions.times import HOUR, slot_number, slot_start
 from gevel.operators.evaluation import Settled, settle, spread
-from gevel.operators.joins import is_few, prefilter, salted_join
+from gevel.operators.joins import broadcast_if_few, is_few, prefilter, salted_join
 from gevel.operators.ordered import match_next
 from gevel.plans.pages import read_records
 from gevel.plans.queues import decode, decode_links
 from gevel.plans.stage import Stage
 from gevel.sources.files import scratch_location
-from gevel.sources.inputs import open_input
+from gevel.sources.inputs import open_input, stream_input
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, LINK_QUEUE, Table
 
 # The data queue as the scraper writes it, with the link message and the page that each record came from.
-QUEUED_RECORDS = DATA_QUEUE.extended(link_seq="bigint", fetch_id="bigint")
-PENDING_LINKS = Table("pending_links", LINK_QUEUE.fields)
+QUEUED_RECORDS = DATA_QUEUE.extended(link_seq="bigint", fetch_id="bigint", url="string")
+PENDING_LINKS = Table("pending_links", LINK_QUEUE.fields).extended(url="string").keyed("url")
 UNREADABLE_LINKS = Table("unreadable_links", LINK_QUEUE.fields).extended(state="string")
 
-_LAST_TRIED = "archive in which the pending links had no page"
-
 
 class Scraper(Stage):
     """Sends every link message to exactly one of three tables: data queue, pending links or unreadable links."""
@@ -41,49 +35,71 @@ class Scraper(Stage):
     name = "scraper"
     source = LINK_QUEUE
 
-    def __init__(self, store: Store, detail_pages: Callable[[], DataFrame], host: str = site.HOST):
+    def __init__(self, store: Store, detail_pages: str, host: str = site.HOST):
         super().__init__(store)
         self.detail_pages = detail_pages
         self.host = host
+        self._archive = open_input(store.spark, detail_pages, DETAIL_PAGES)
 
     @classmethod
     def open(cls, spark: SparkSession, output: str, detail_pages: str, host: str = site.HOST) -> "Scraper":
         """A scraper that writes to ``output`` and finds pages in the archive at ``detail_pages``."""
-        return cls(Store(spark, output), open_input(spark, detail_pages, DETAIL_PAGES), host)
+        return cls(Store(spark, output), detail_pages, host)
+
+    def arrivals(self, location: str, batch_bytes: int | None) -> DataFrame:
+        """Link messages and the keys of new pages in one stream, so that either starts a batch."""
+        messages = decode_links(super().arrivals(location, batch_bytes), self.host)
+        fetches = stream_input(self.store.spark, self.detail_pages, DETAIL_PAGES).select("url", "fetched_at", "fetch_id")
+        return messages.select(*UNREADABLE_LINKS.columns, "url").unionByName(fetches, allowMissingColumns=True)
 
     def prepare(self, batch: DataFrame) -> Settled:
-        messages = decode_links(batch, self.host).select(*UNREADABLE_LINKS.columns, "url")
-        return settle(messages, first_hour=F.min(slot_number(F.col("pushed_at"), HOUR)))
-
-    def plan(self, messages: Settled) -> Change:
-        archive = self.detail_pages()
-        links = messages.rows.where("state = 'ok'").drop("state")
-        recent = archive.where(F.col("fetched_at") >= slot_start(F.lit(messages.measures["first_hour"]), HOUR))
-        fetches = prefilter(recent.select("url", "fetched_at", "fetch_id"), links.select("url"), messages.count)
-        matched = match_next(links, fetches, "url", ["pushed_at", "seq"], ["fetched_at", "fetch_id"])
+        counts = {"messages": F.count("state"), "links": F.count_if(F.col("state") == "ok"), "pages": F.count("fetch_id")}
+        return settle(batch, first_hour=F.min(slot_number(F.col("pushed_at"), HOUR)), **counts)
+
+    def plan(self, arrived: Settled) -> Change:
         answered_seq = F.when(F.isnotnull("fetch_id"), F.col("seq"))
         matches = settle(
-            matched.select(*LINK_QUEUE.columns, "answer.fetch_id"),
+            self._match_new_links(arrived).unionByName(self._match_pending_links(arrived), allowMissingColumns=True),
             answered=F.count("fetch_id"),
+            taken_up=F.count("file"),
+            files=F.collect_set("file"),
             first_seq=F.min(answered_seq),
             last_seq=F.max(answered_seq),
             first_page=F.min("fetch_id"),
             last_page=F.max("fetch_id"),
         )
+        messages = arrived.measures["messages"]
+        answered, taken_up = matches.measures["answered"], matches.measures["taken_up"]
+        put_off, unreadable = matches.count - answered, messages - arrived.measures["links"]
 
-        pending, unreadable = matches.count - matches.measures["answered"], messages.count - matches.count
-        change = Change(counters={"messages": messages.count, "pending": pending, "unreadable": unreadable})
-        if pending:
+        change = Change(counters={"messages": messages, "pending": put_off - taken_up, "unreadable": unreadable})
+        if put_off:
             change.append[PENDING_LINKS] = matches.rows.where("fetch_id IS NULL")
-        if not self.store.counters()["pending"]:
-            change.positions[_LAST_TRIED] = _fingerprint(archive)
+        if taken_up:
+            change.retired = matches.measures["files"]
+            touched = self.store.read_with_files(PENDING_LINKS).where(F.col("file").isin(change.retired))
+            done = broadcast_if_few(matches.rows.where("file IS NOT NULL"), taken_up)
+            change.rewrite[PENDING_LINKS] = touched.join(done, ["file", "seq"], "left_anti")
         if unreadable:
-            change.append[UNREADABLE_LINKS] = messages.rows.where("state != 'ok'")
-        if matches.measures["answered"]:
-            self._queue_records(change, matches, archive)
+            change.append[UNREADABLE_LINKS] = arrived.rows.where("state != 'ok'")
+        if answered:
+            self._queue_records(change, matches)
         return change
 
-    def _queue_records(self, change: Change, matches: Settled, archive: DataFrame) -> None:
+    def _match_new_links(self, arrived: Settled) -> DataFrame:
+        links = arrived.rows.where("state = 'ok'").select(*PENDING_LINKS.columns)
+        recent = self._archive().where(F.col("fetched_at") >= slot_start(F.lit(arrived.measures["first_hour"]), HOUR))
+        return _with_first_page(links, prefilter(recent, links.select("url"), arrived.measures["links"]))
+
+    def _match_pending_links(self, arrived: Settled) -> DataFrame:
+        """The pending links that one of the batch's pages answers, with the ``file`` that they wait in."""
+        pending, pages = self.store.read_with_files(PENDING_LINKS), arrived.rows.where("fetch_id IS NOT NULL")
+        if not (arrived.measures["pages"] and self.store.counters()["pending"]):
+            return pending.limit(0)
+        waiting = prefilter(pending, pages.select("url"), arrived.measures["pages"])
+        return _with_first_page(waiting, pages).where("fetch_id IS NOT NULL")
+
+    def _queue_records(self, change: Change, matches: Settled) -> None:
         """Pages are parsed where they lie, once each however many links share them; only records are joined."""
         # Records keep the numbers of their links, shifted where need be to come after what the queue holds already.
         queue_end = self.store.position(QUEUED_RECORDS.name)
@@ -92,10 +108,10 @@ class Scraper(Stage):
         answered = matches.measures["answered"]
 
         in_range = F.col("fetch_id").between(matches.measures["first_page"], matches.measures["last_page"])
-        pages = prefilter(spread(archive.where(in_range).drop("worker")), links.select("fetch_id"), answered)
-        records = read_records(pages).select(
-            "fetch_id", "status", *named(captcha=is_captcha(), pushed_at="fetched_at", payload=F.to_json("record"))
-        )
+        archive = self._archive().where(in_range).drop("worker")
+        pages = prefilter(spread(archive), links.select("fetch_id"), answered)
+        message = named(pushed_at="fetched_at", payload=F.to_json("record"))
+        records = read_records(pages).select("fetch_id", "url", "status", is_captcha().alias("captcha"), *message)
         if is_few(answered):
             queued = records.join(F.broadcast(links), "fetch_id")
         else:
@@ -104,23 +120,6 @@ class Scraper(Stage):
         change.positions[QUEUED_RECORDS.name] = matches.measures["last_seq"] + shift
         change.counters["pages_scraped"] = answered
 
-    def retry_pending(self) -> Counter:
-        """Scrape the pending links whose page has arrived meanwhile."""
-
-        def plan() -> Change | None:
-            archive = _fingerprint(self.detail_pages())
-            if not self.store.counters()["pending"] or self.store.position(_LAST_TRIED) == archive:
-                return None
-            waiting = self.store.read(PENDING_LINKS)
-            change = self.plan(self.prepare(waiting))
-            scraped = change.counters.get("pages_scraped", 0)
-            change.replace[PENDING_LINKS] = change.append.pop(PENDING_LINKS, waiting.limit(0))
-            change.positions[_LAST_TRIED] = archive
-            change.counters = {"pages_scraped": scraped, "pending": -scraped}
-            return change
-
-        return self.store.update(plan)
-
     def queued_records(self) -> DataFrame:
         """The records of the written queue, one row per link message and label."""
         records = decode(self.store.refresh().read(QUEUED_RECORDS).select("link_seq", "fetch_id", "payload"))
@@ -128,9 +127,11 @@ class Scraper(Stage):
         return entries.select(F.col("link_seq").alias("seq"), "label", "fetch_id", "value")
 
 
-def _fingerprint(archive: DataFrame) -> int:
-    """A number that changes when files are added, found without reading any."""
-    return zlib.crc32("\n".join(sorted(archive.inputFiles())).encode())
+def _with_first_page(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the ``fetch_id`` of each link's page among these; null if it has none."""
+    fetches = pages.select("url", "fetched_at", "fetch_id")
+    matched = match_next(links, fetches, "url", ["pushed_at", "seq"], ["fetched_at", "fetch_id"])
+    return matched.select(*links.columns, "answer.fetch_id")
 
 
 def scratch_scraper(spark: SparkSession, data_dir: str) -> Scraper:

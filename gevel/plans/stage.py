@@ -1,25 +1,32 @@
 """The shape that crawler, scraper, writer and monitors share, whether they run once or continuously."""
 
 import logging
+import zlib
 from abc import ABC, abstractmethod
 from collections import Counter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gevel.operators.evaluation import Settled
 from gevel.sources.files import Folder
-from gevel.sources.inputs import read_input
+from gevel.sources.inputs import stream_input
+from gevel.sources.merging import merge_folders
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+FLUSH_SECONDS = 20
+# A continuous job works off a backlog in batches of about this size, oldest files first.
+BATCH_BYTES = 64 << 30
+
 
 class Stage(ABC):
     """Turns batches of ``source`` rows into changes of a store, where its progress is kept under its ``name``.
 
-    How far the input has been read is published together with the output. A batch that failed is therefore still
+    Single runs and continuous ones are the same stream, which remembers files. So they can take turns, and a file is
+    processed however late it comes. A batch's number is published together with its output: one that failed is still
     waiting, and one that is offered again after a crash is recognized and skipped.
     """
 
@@ -28,11 +35,11 @@ class Stage(ABC):
 
     def __init__(self, store: Store):
         self.store = store
-        self.stream_progress = Folder(store.spark, f"{store.location}/progress/{self.name}")
+        self._counted = Counter()
 
-    def across_batches(self, rows: DataFrame) -> DataFrame:
-        """Any steps ahead of ``prepare`` for which Spark has to keep state when the rows are a stream."""
-        return rows
+    def arrivals(self, location: str, batch_bytes: int | None) -> DataFrame:
+        """The stream that batches are taken from."""
+        return stream_input(self.store.spark, location, self.source, batch_bytes)
 
     @abstractmethod
     def prepare(self, batch: DataFrame) -> Settled:
@@ -40,58 +47,56 @@ class Stage(ABC):
 
     @abstractmethod
     def plan(self, prepared: Settled) -> Change:
-        """What the batch changes, given the store's state. Called again if another job changes that state first."""
-
-    def retry_pending(self) -> Counter:
-        """Take up any work that earlier batches had to put off. Called before each run and each batch of a stream."""
-        return Counter()
+        """What the batch changes, given the store's state. Called again if another job outdates that change."""
 
-    def process(self, batch: DataFrame, reader: str, start: int | None, end: int) -> Counter:
-        """Apply the batch that brings ``reader`` from ``start`` to ``end``, all or nothing, and return the counters.
+    def with_attempt(self, change: Change, prepared: Settled, failure: Exception | None) -> Change:
+        """The change with a record of this attempt to write the batch."""
+        change.counters["writes_failed" if failure else "writes_succeeded"] = 1
+        return change
 
-        Nothing happens if the reader isn't at ``start`` any more, or is at ``end`` already.
-        """
-        prepared = self.prepare(batch)
+    def process(self, batch: DataFrame, reader: str, number: int) -> Counter:
+        """Apply a reader's numbered batch, all or nothing and only once, and return its counters."""
+        prepared, grown = self.prepare(batch), set()
 
         def plan_unless_done() -> Change | None:
-            if not prepared.count or start == end or self.store.position(reader) != start:
+            if not prepared.count or self.store.position(reader) == number:
                 return None
-            change = self.plan(prepared)
-            change.positions[reader] = end
-            change.counters["writes_succeeded"] = 1
+            change = self.with_attempt(self.plan(prepared), prepared, None)
+            change.append = {table: table.in_key_order(rows) for table, rows in change.append.items()}
+            change.positions[reader] = number
+            grown.update(change.append, change.rewrite)
             return change
 
         try:
             counters = self.store.update(plan_unless_done)
-        except Exception:
-            self.store.update(lambda: Change(counters={"writes_failed": 1}))
+        except Exception as failure:
+            record = self.with_attempt(Change(survives=lambda _: True), prepared, failure)
+            self.store.update(lambda: record)
             raise
-        log.info("%s at position %s: %s", self.name, end, dict(counters))
+        log.info("%s, batch %s: %s", self.name, number, dict(counters))
+        for table in grown:
+            merge_folders(self.store, table)
         return counters
 
-    def unread(self, rows: DataFrame, reader: str) -> DataFrame:
-        """The rows beyond the position of ``reader``. Parquet statistics let the scan skip the files before it."""
-        reached = self.store.refresh().position(reader)
-        return rows if reached is None else rows.where(F.col(self.source.columns[0]) > reached)
-
-    def reader_of(self, location: str) -> str:
-        """The name under which this stage's position in a location is recorded."""
-        return f"{self.name} on {Folder(self.store.spark, location).full_name()}"
-
-    def catch_up(self, rows: DataFrame, reader: str) -> Counter:
-        """Process, as one batch, the rows that arrived since ``reader`` last did so."""
-        if self.stream_progress.has("metadata"):
-            raise ValueError(f"{self.store.location} is fed by a stream, which alone knows what is left; resume that")
-        waiting, start = self.unread(rows, reader), self.store.position(reader)
-        end = waiting.agg(F.max(self.source.columns[0])).first()[0]
-        if end is None:
-            return Counter()
-        counters = self.process(self.across_batches(waiting), reader, start, end)
-        overtaken_by_another_run = self.store.position(reader) not in (start, end)
-        return self.catch_up(rows, reader) if overtaken_by_another_run else counters
+    def follow(
+        self, location: str, every_seconds: float = FLUSH_SECONDS, batch_bytes: int | None = BATCH_BYTES
+    ) -> StreamingQuery:
+        """Every so many seconds, process what has arrived in a folder or in another stage's store."""
+        return self._start(location, batch_bytes, processingTime=f"{every_seconds} seconds")
 
     def run(self, location: str) -> Counter:
-        """Process what has arrived at a location since the last run."""
-        counters = self.retry_pending()
-        counters.update(self.catch_up(read_input(self.store.spark, location, self.source), self.reader_of(location)))
-        return counters
+        """Process, as one batch, what has arrived at a location since the last run, and return the counters."""
+        self._counted = Counter()
+        self._start(location, None, availableNow=True).awaitTermination()
+        return self._counted
+
+    def _start(self, location: str, batch_bytes: int | None, **trigger) -> StreamingQuery:
+        source_mark = zlib.crc32(Folder(self.store.spark, location).full_name().encode())
+        progress = Folder(self.store.spark, f"{self.store.location}/progress/{self.name}-{source_mark:08x}")
+
+        def process(batch: DataFrame, number: int) -> None:
+            # Batch numbers start over with a new checkpoint, and so does the id that they are recorded under.
+            self._counted.update(self.process(batch, f"stream {progress.read_json('metadata')['id']}", number))
+
+        writer = self.arrivals(location, batch_bytes).writeStream.outputMode("update").foreachBatch(process)
+        return writer.option("checkpointLocation", progress.location).trigger(**trigger).start()

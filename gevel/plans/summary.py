@@ -40,7 +40,7 @@ def monthly_loads(sales: DataFrame) -> dict[date, DataFrame]:
 
 def summary_history(store: Store) -> DataFrame:
     """For every load, the months and cities that it touched, as they stood right after it."""
-    touched = with_means(store.read(SUMMARY, superseded=True).where("added > 0"))
+    touched = with_means(store.read_history(SUMMARY).where("added > 0"))
     return touched.select("load_month", "sell_month", "city", "added", "sales", "mean_price", "mean_days")
 
 

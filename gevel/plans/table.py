@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.operators.evaluation import spread
+from gevel.operators.evaluation import settle_as_table
+from gevel.sources.dumps import read_csv_dump, write_csv_dump
+from gevel.sources.files import scratch_location
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import LISTINGS
 
@@ -38,6 +40,11 @@ def load_listings(store: Store, listings: DataFrame) -> Counter:
     return store.update(plan)
 
 
+def restore_listings(store: Store, dumped: DataFrame) -> Counter:
+    """``load_listings`` from a dump, whose text is read once and in full before anything is stored."""
+    return load_listings(store, settle_as_table(dumped).rows)
+
+
 def check_constraints(listings: DataFrame) -> None:
     """Raise ``ConstraintViolation``, naming one offender, unless all rows may be stored together."""
     per_id = listings.groupBy("listing_id").agg(*named(copies=F.count("*"), stamped=F.count("scraped_at")))
@@ -59,7 +66,7 @@ def arrange(listings: DataFrame) -> DataFrame:
 
 
 def compact_table(store: Store) -> None:
-    """Rewrite the many small files that continuous writing leaves as one arranged table."""
+    """Rewrite the whole table, which writers keep in the order of its ids, as one that is arranged for reports."""
     store.update(lambda: Change(replace={TRACED_LISTINGS: arrange(store.read(TRACED_LISTINGS))}))
 
 
@@ -75,7 +82,7 @@ def summarize_table(listings: DataFrame) -> DataFrame:
 
 def scratch_table(spark: SparkSession, data_dir: str) -> Store:
     """A store with its own copy of the folder's listings."""
-    return Store.scratch(spark, "listings").seed(LISTINGS, spread(LISTINGS.load(spark, data_dir)))
+    return Store.scratch(spark, "listings").seed(LISTINGS, LISTINGS.load(spark, data_dir))
 
 
 def create_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +90,11 @@ def create_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store = create_table(Store.scratch(spark, "listings"))
     load_listings(store, LISTINGS.load(spark, data_dir))
     return summarize_table(store.read(LISTINGS))
+
+
+def dump_and_restore_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the listings as CSV, load that dump into a new table, and return the table as written."""
+    dumps, store = scratch_location(spark, "dumps"), create_table(Store.scratch(spark, "listings"))
+    write_csv_dump(LISTINGS.load(spark, data_dir), dumps)
+    restore_listings(store, read_csv_dump(spark, dumps))
+    return store.read(LISTINGS)

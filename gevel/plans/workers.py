@@ -8,6 +8,7 @@ from gevel.functions.columns import named
 from gevel.functions.responses import is_blocked, is_captcha, is_outage, status_counts, worker_role
 from gevel.functions.times import seconds_between
 from gevel.operators.evaluation import settle
+from gevel.operators.joins import last_per_key
 from gevel.operators.ordered import max_of, min_of, with_earlier, with_later
 from gevel.operators.quantiles import exact_quantiles
 from gevel.sources.store import Change, Store
@@ -26,10 +27,15 @@ WORKER_COUNTERS = Table.declare(
 )
 
 
-def distinct_requests(fetch_log: DataFrame) -> DataFrame:
-    """Each request of a log or log stream once. Titles become flags first, so that no long text is shuffled."""
+def flagged_requests(fetch_log: DataFrame) -> DataFrame:
+    """A log's rows with flags in place of their titles, so that no long text is shuffled."""
     flags = named(captcha=is_captcha(), outage=is_outage(), blocked=is_blocked())
-    return fetch_log.select("request_id", "worker", "fetched_at", "status", *flags).distinct()
+    return fetch_log.select("request_id", "worker", "fetched_at", "status", *flags)
+
+
+def distinct_requests(fetch_log: DataFrame) -> DataFrame:
+    """Each of the ``flagged_requests`` once."""
+    return flagged_requests(fetch_log).distinct()
 
 
 def count_per_worker(fetch_log: DataFrame) -> DataFrame:
@@ -43,11 +49,11 @@ def count_per_worker(fetch_log: DataFrame) -> DataFrame:
 
 def publish_counters(store: Store, fetch_log: DataFrame) -> None:
     """Replace the stored counters of the workers in the log. Other workers keep theirs."""
-    fresh = count_per_worker(fetch_log)
+    fresh = count_per_worker(fetch_log).withColumn("is_fresh", F.lit(True))
 
     def plan() -> Change:
-        others = store.read(WORKER_COUNTERS).join(fetch_log.select("worker").distinct(), "worker", "left_anti")
-        return Change(replace={WORKER_COUNTERS: fresh.unionByName(others)})
+        both = fresh.unionByName(store.read(WORKER_COUNTERS).withColumn("is_fresh", F.lit(False)))
+        return Change(replace={WORKER_COUNTERS: last_per_key(both, ["worker"], ["is_fresh"])})
 
     store.update(plan)
 

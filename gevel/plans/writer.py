@@ -7,72 +7,119 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import mean_of, named
-from gevel.operators.evaluation import Settled, settle
+from gevel.operators.evaluation import Settled, settle, settle_and_weigh
 from gevel.operators.joins import attach, broadcast_if_few, prefilter
 from gevel.plans.records import QUARANTINE, REASONS, accepted, check_messages, rejected
 from gevel.plans.sales import sales_of
 from gevel.plans.stage import Stage
 from gevel.plans.table import TRACED_LISTINGS, scratch_table
 from gevel.sources.inputs import read_input
-from gevel.sources.store import Change, Store, side_by_side
+from gevel.sources.store import Change, State, Store, side_by_side
 from gevel.sources.tables import DATA_QUEUE, LISTINGS, Table
 
 # What became of every message: inserted, repeat (of an inserted one), already_stored or rejected.
 LEDGER = Table.declare("ledger", seq="bigint", listing_id="string", outcome="string")
 
+# Every attempt to store a batch's valid messages: their number and range, and its success or failure.
+WRITE_LOG = Table.declare(
+    "write_log",
+    writer="string",
+    attempted_at="timestamp",
+    first_seq="bigint",
+    last_seq="bigint",
+    size="bigint",
+    outcome="string",
+    error="string",
+)
+
 
 class Writer(Stage):
-    """Keeps listings, quarantine and ledger in one store. The first valid message of a listing wins, for good."""
+    """Keeps listings, quarantine, ledger and write log in one store. A listing's first valid message wins, for good."""
 
     name = "writer"
     source = DATA_QUEUE
 
+    def __init__(self, store: Store, name: str | None = None, share: int = 0, shares: int = 1):
+        """Writers with different names may work off the equal ``shares`` of a queue at once, in any application."""
+        if not 0 <= share < shares:
+            raise ValueError(f"share must be from 0 to {shares - 1}")
+        super().__init__(store)
+        self.name = name or (self.name if shares == 1 else f"{self.name}-{share}-of-{shares}")
+        self.share, self.shares = share, shares
+
     @classmethod
-    def open(cls, spark: SparkSession, table: str, listings: str | None = None) -> "Writer":
+    def open(cls, spark: SparkSession, table: str, listings: str | None = None, **identity) -> "Writer":
         """A writer on the store at ``table``, which starts as a copy of ``listings`` if it is new."""
         store = Store(spark, table)
-        return cls(store.seed(LISTINGS, read_input(spark, listings, LISTINGS)) if listings else store)
+        return cls(store.seed(LISTINGS, read_input(spark, listings, LISTINGS)) if listings else store, **identity)
+
+    def arrivals(self, location: str, batch_bytes: int | None) -> DataFrame:
+        messages = super().arrivals(location, batch_bytes)
+        lot = F.conv(F.substring(F.md5(F.col("seq").cast("string")), 1, 7), 16, 10).cast("int")
+        return messages.where(lot % self.shares == self.share) if self.shares > 1 else messages
 
     def prepare(self, batch: DataFrame) -> Settled:
         refused_payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
         checked = check_messages(batch).select("seq", "reason", "field", refused_payload, *LISTINGS.columns)
-        return settle(checked, **{reason: F.count_if(F.col("reason") == reason) for reason in REASONS})
+        valid_seq = F.when(F.isnull("reason"), F.col("seq"))
+        reasons = {reason: F.count_if(F.col("reason") == reason) for reason in REASONS}
+        return settle(checked, rejected=F.count("reason"), first=F.min(valid_seq), last=F.max(valid_seq), **reasons)
 
     def plan(self, checked: Settled) -> Change:
-        valid, refused = accepted(checked.rows), rejected(checked.rows)
-        ids = settle(self._decide_per_listing(valid, checked.count), inserted=F.count("winner"))
-        inserted, rejections = ids.measures["inserted"], sum(checked.measures.values())
-        ignored = checked.count - inserted - rejections
-
-        outcome = F.when(F.col("seq") == F.col("winner"), "inserted").otherwise(F.col("others"))
-        ledger = (
-            attach(valid.select("seq", "listing_id"), ids.rows, ids.count, ["listing_id"])
-            .select("seq", "listing_id", outcome.alias("outcome"))
-            .unionByName(refused.select("seq", F.lit("rejected").alias("outcome")), allowMissingColumns=True)
-        )
-        counters = {"messages": checked.count, "inserted": inserted, "ignored": ignored, "rejected": rejections}
-        change = Change(append={LEDGER: ledger}, counters=counters | checked.measures)
-        if inserted:
-            winners = ids.rows.select(F.col("winner").alias("seq")).dropna()
-            new_rows = valid.join(broadcast_if_few(winners, inserted), "seq", "left_semi")
-            arranged = new_rows.sortWithinPartitions("city", "sell_date")
-            change.append[TRACED_LISTINGS] = arranged.withColumn("fetch_id", F.lit(None))
-        if rejections:
+        refused = rejected(checked.rows)
+        change, outcomes = insert_absent(self.store, accepted(checked.rows), checked.count)
+        refusals = refused.select("seq", F.lit("rejected").alias("outcome"))
+        change.append[LEDGER] = outcomes.unionByName(refusals, allowMissingColumns=True)
+        change.counters |= {name: checked.measures[name] for name in ("rejected", *REASONS)}
+        ignored = checked.count - change.counters["inserted"] - change.counters["rejected"]
+        change.counters |= {"messages": checked.count, "ignored": ignored}
+        if change.counters["rejected"]:
             change.append[QUARANTINE] = refused
         return change
 
-    def _decide_per_listing(self, valid: DataFrame, at_most: int) -> DataFrame:
-        """Per listing of the batch, the ``winner`` to insert, if any, and the outcome of its ``others``."""
-        known = listings_with_origin(self.store).select("listing_id", "from_queue")
-        winner = F.when(F.count("from_queue") == 0, F.min("seq"))
-        others = F.when(~F.max("from_queue"), "already_stored").otherwise("repeat")
-        return (
-            valid.select("listing_id", "seq")
-            .unionByName(prefilter(known, valid.select("listing_id"), at_most), allowMissingColumns=True)
-            .groupBy("listing_id")
-            .agg(*named(winner=winner, others=others, messages=F.count("seq")))
-            .where("messages > 0")
-        )
+    def with_attempt(self, change: Change, checked: Settled, failure: Exception | None) -> Change:
+        """A batch without valid messages only adds to the quarantine, and doesn't count as a write."""
+        if not (size := checked.count - checked.measures["rejected"]):
+            return change
+        entry = {
+            "writer": self.name,
+            "first_seq": checked.measures["first"],
+            "last_seq": checked.measures["last"],
+            "size": size,
+            "outcome": "failure" if failure else "success",
+            "error": str(failure or "").partition("\n")[0] or None,
+        }
+        values = named(attempted_at=F.current_timestamp(), **{name: F.lit(value) for name, value in entry.items()})
+        change.append[WRITE_LOG] = self.store.spark.range(0, 1, numPartitions=1).select(values)
+        return super().with_attempt(change, checked, failure)
+
+
+def insert_absent(store: Store, valid: DataFrame, at_most: int) -> tuple[Change, DataFrame]:
+    """The change that inserts each absent listing's first message, and the messages with their ``outcome``."""
+    known = listings_with_origin(store).select("listing_id", "from_queue")
+    winner = F.when(F.count("from_queue") == 0, F.min("seq"))
+    others = F.when(~F.max("from_queue"), "already_stored").otherwise("repeat")
+    ids = settle_and_weigh(
+        valid.select("listing_id", "seq")
+        .unionByName(prefilter(known, valid.select("listing_id"), at_most), allowMissingColumns=True)
+        .groupBy("listing_id")
+        .agg(*named(winner=winner, others=others, messages=F.count("seq")))
+        .where("messages > 0"),
+        inserted=F.count("winner"),
+    )
+    winners, inserted = ids.rows.where("winner IS NOT NULL"), ids.measures["inserted"]
+
+    def still_absent(earlier: State) -> bool:
+        added = store.read(LISTINGS, store.folders(LISTINGS, since=earlier))
+        return added.join(winners, "listing_id", "left_semi").isEmpty()
+
+    change = Change(counters={"inserted": inserted}, survives=still_absent)
+    if inserted:
+        first_messages = broadcast_if_few(winners.select(F.col("winner").alias("seq")), inserted)
+        new_rows = valid.join(first_messages, "seq", "left_semi")
+        change.append[TRACED_LISTINGS] = new_rows.withColumn("fetch_id", F.lit(None))
+    outcome = F.when(F.col("seq") == F.col("winner"), "inserted").otherwise(F.col("others"))
+    return change, attach(valid, ids.rows, ids.weight, ["listing_id"]).select(*valid.columns, outcome.alias("outcome"))
 
 
 def listings_with_origin(store: Store) -> DataFrame:
@@ -80,18 +127,10 @@ def listings_with_origin(store: Store) -> DataFrame:
     return store.read(TRACED_LISTINGS).selectExpr(*LISTINGS.columns, "seq IS NOT NULL AS from_queue")
 
 
-def write_share(spark: SparkSession, queue: str, table: str, share: int, shares: int) -> Counter:
-    """Work off one of several equal shares of a queue. The others may run at the same time, in any application."""
-    if not 0 <= share < shares:
-        raise ValueError(f"share must be from 0 to {shares - 1}")
-    messages = read_input(spark, queue, DATA_QUEUE).where(F.pmod(F.xxhash64("seq"), F.lit(shares)) == share)
-    writer = Writer.open(spark, table)
-    return writer.catch_up(messages, f"{writer.reader_of(queue)}, share {share} of {shares}")
-
-
 def write_in_parallel(spark: SparkSession, queue: str, table: str, writers: int = 2) -> list[Counter]:
     """Work off a whole queue with several writers at once, and return the counters of each."""
-    return side_by_side(spark, [partial(write_share, spark, queue, table, share, writers) for share in range(writers)])
+    team = (Writer.open(spark, table, share=share, shares=writers) for share in range(writers))
+    return side_by_side(spark, [partial(writer.run, queue) for writer in team])
 
 
 def written_table(spark: SparkSession, data_dir: str) -> Store:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and settings that jobs ask of any session."""
 
 from pyspark.sql import SparkSession
 
@@ -9,11 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Continuous jobs checkpoint in every batch; Spark removes a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Request ids are remembered without expiry, which would outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each stream would otherwise compile its code and start its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A batch of the chained stages needs more than the default 100 generated classes; keep them for the next batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time that building a plan takes.
@@ -25,3 +22,10 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Results don't depend on these settings, so any other session works too."""
     builder = SparkSession.builder.appName("gevel").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prefer_settings(spark: SparkSession, settings: dict[str, str | int]) -> None:
+    """Apply those of a job's settings on which the session has made no choice of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

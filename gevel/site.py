@@ -10,6 +10,10 @@ TOWN_IN_ADDRESS = "/detail/koop/(?:verkocht/)?([^/]+)"
 SEARCH_PATH = '/zoeken/koop/?selected_area=["%s"]&availability=["unavailable"]&search_result=%d'
 RESULT_PAGES = 166
 
+# The same for several areas at once, given their quoted slugs, and the areas that a crawler searches by default.
+JOINT_SEARCH_PATH = '/zoeken/koop?selected_area=[%s]&availability=["unavailable"]&search_result=%d'
+DEFAULT_AREAS = ("tilburg", "amsterdam", "rotterdam", "den-haag", "utrecht", "eindhoven", "groningen")
+
 # The pause that a worker owes the site between two requests.
 MIN_PAUSE_SECONDS = 5
 

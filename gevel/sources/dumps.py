@@ -1,14 +1,17 @@
-"""Listings to and from PostgreSQL, in the text format of its COPY command.
+"""Listings to and from a relational database, as CSV or in the text format of PostgreSQL's COPY command.
 
-That format has one line per row, so unlike CSV with quoted line breaks a large dump is read by many tasks at once. Its
-columns are those of the listings table, in order; the time on the market is an interval such as '29 days'.
+Both have the columns of the listings table, in order; the time on the market is an interval such as '29 days'. A CSV
+file may have line breaks in its values and is read by one task, while COPY text is read by many however large it is.
 """
 
 from functools import reduce
+from itertools import count
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gevel.sources.files import Folder
 from gevel.sources.tables import LISTINGS
 
 # How COPY writes null, a backslash and the control characters.
@@ -16,23 +19,72 @@ _NULL = r"\N"
 _BACKSLASH = r"\\"
 _ESCAPES = {"\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t", "\v": r"\v"}
 
+# Standard CSV: quotes are doubled, and nothing is trimmed.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-def read_dump(spark: SparkSession, location: str) -> DataFrame:
-    """The typed listings of a dump. A leading serial id is dropped; a line that fits no row fails the job."""
+
+def write_csv_dump(listings: DataFrame, location: str) -> str:
+    """Write the listings as CSV files with headers, where null is an empty field and empty text a quoted one.
+
+    The dump appears whole, as the next numbered folder of the location, and so takes the place of the earlier ones
+    without touching them. Returns that folder.
+    """
+    dumps = Folder(listings.sparkSession, location)
+    with dumps.draft() as draft:
+        _as_texts(listings).write.options(**_CSV).csv(dumps / f"{draft}/{LISTINGS.name}")
+        names = (f"{number:08d}" for number in count(_count_dumps(dumps) + 1))
+        return dumps / f"{next(name for name in names if dumps.claim(draft, name))}/{LISTINGS.name}"
+
+
+def read_csv_dump(spark: SparkSession, location: str) -> DataFrame:
+    """The typed listings of a location's latest dump, or of plain CSV files. An unreadable value fails the job."""
+    dumps = Folder(spark, location)
+    files = dumps / f"{latest:08d}/{LISTINGS.name}" if (latest := _count_dumps(dumps)) else location
+    # Spark takes a quoted empty field for null too, unless null is given a spelling that no value has.
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": uuid4().hex}
+    schema = ", ".join(f"{name} string" for name in LISTINGS.columns)
+    return _typed(spark.read.schema(schema).options(**_CSV, **strict).csv(files))
+
+
+def _count_dumps(dumps: Folder) -> int:
+    return next(number for number in count() if not dumps.has(f"{number + 1:08d}"))
+
+
+def read_copy_text(spark: SparkSession, location: str) -> DataFrame:
+    """The typed listings of COPY text. A leading serial id is dropped; a line that fits no row fails the job."""
     width = len(LISTINGS.columns)
     cells = F.split("value", "\t")
     misfit = F.raise_error(F.concat(F.lit("not a row of the listings table: "), "value"))
     last_cells = F.when(F.array_size(cells).between(width, width + 1), F.slice(cells, -width, width)).otherwise(misfit)
     lines = spark.read.text(location).select(F.transform(last_cells, _unescape).alias("cells"))
-    texts = lines.select(*(F.col("cells")[number].alias(name) for number, name in enumerate(LISTINGS.columns)))
-    return LISTINGS.conform(texts.withColumn("sell_duration_days", _whole_days(F.col("sell_duration_days"))))
+    return _typed(lines.select(*(F.col("cells")[number].alias(name) for number, name in enumerate(LISTINGS.columns))))
+
+
+def write_copy_text(listings: DataFrame, location: str) -> str:
+    """Write the listings to a new folder of files for ``COPY listings (<its 18 columns>) FROM``, and return it."""
+    cells = F.transform(F.array(*LISTINGS.columns), _escape)
+    _as_texts(listings).select(F.array_join(cells, "\t", _NULL)).write.text(location)
+    return location
+
+
+def _as_texts(listings: DataFrame) -> DataFrame:
+    spelled = listings.withColumn("sell_duration_days", F.concat("sell_duration_days", F.lit(" days")))
+    return spelled.select(*(F.col(name).cast("string") for name in LISTINGS.columns))
+
 
+def _typed(texts: DataFrame) -> DataFrame:
+    def read(name: str, kind: str) -> Column:
+        value = (_whole_days(F.col(name)) if name == "sell_duration_days" else F.col(name)).try_cast(kind)
+        refusal = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), name))
+        return F.when(F.isnotnull(name), F.coalesce(value, refusal)).alias(name)
 
-def write_dump(listings: DataFrame, location: str) -> None:
-    """Write the listings to a new folder of files for ``COPY listings (<its 18 columns>) FROM``."""
-    texts = listings.withColumn("sell_duration_days", F.concat("sell_duration_days", F.lit(" days")))
-    cells = F.array(*(F.col(name).cast("string") for name in LISTINGS.columns))
-    texts.select(F.array_join(F.transform(cells, _escape), "\t", _NULL)).write.text(location)
+    return texts.select(*(read(name, kind) for name, kind in LISTINGS.fields))
 
 
 def _escape(text: Column) -> Column:

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The schemes of object stores, which rename a folder by copying its files one by one.
+_OBJECT_STORES = ("cos", "gs", "oss", "s3", "s3a", "s3n", "wasb", "wasbs")
+
 
 class Folder:
     """A folder, reached through the same Hadoop file system that Spark reads and writes it with."""
@@ -34,6 +37,22 @@ class Folder:
         if not self._files.rename(self._path(self / name), self._path(self / new_name)):
             raise OSError(f"could not rename {self / name} to {new_name}")
 
+    def size_of(self, name: str) -> int:
+        return self._files.getContentSummary(self._path(self / name)).getLength()
+
+    def require_atomic_renames(self) -> None:
+        if self.full_name().partition(":")[0] in _OBJECT_STORES:
+            raise ValueError(f"{self.location} is on a file system that can't rename a folder atomically")
+
+    def claim(self, draft: str, name: str) -> bool:
+        """Give a draft a name that others may be racing for. If they win, the draft stays as it was."""
+        if not self.has(name):
+            self.rename(draft, name)
+        # A rename that loses the race moves the draft inside the winner's folder.
+        if self.has(f"{name}/{draft}"):
+            self.rename(f"{name}/{draft}", draft)
+        return not self.has(draft)
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """Make a hidden subfolder with a new name. It is removed afterwards unless it was renamed meanwhile."""
@@ -51,9 +70,9 @@ class Folder:
         finally:
             stream.close()
 
-    def write_json(self, name: str, content: dict) -> None:
-        """Write a new file; fails if it exists."""
-        stream = self._files.create(self._path(self / name), False)
+    def write_json(self, name: str, content: dict, again: bool = False) -> None:
+        """Write a new file; fails if it exists, unless it is the caller's own and is written ``again``."""
+        stream = self._files.create(self._path(self / name), again)
         try:
             stream.write(json.dumps(content).encode())
         finally:

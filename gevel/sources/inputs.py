@@ -32,9 +32,10 @@ def read_input(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return open_input(spark, location, table)()
 
 
-def stream_input(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """The rows of a folder as they arrive. A batch takes all waiting files, so it never splits a published change."""
+def stream_input(spark: SparkSession, location: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
+    """The rows of a location as they arrive. A batch takes all waiting files, or the oldest up to ``batch_bytes``."""
     folder = Folder(spark, location)
     # By default Spark passes over a file that is moved in with a modification time of over a week ago.
     reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = reader.options(maxBytesPerTrigger=batch_bytes) if batch_bytes else reader
     return reader.parquet(folder / f"{COMMITS}/[0-9]*/{table.name}" if folder.has(COMMITS) else folder.location)

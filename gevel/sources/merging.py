@@ -1,0 +1,35 @@
+"""Keeping the folders of a growing table few."""
+
+from collections import defaultdict
+
+from gevel.sources.store import Change, Store
+from gevel.sources.tables import Table
+
+# This many folders of about the same size become one, so a row is rewritten once per eightfold growth of its table.
+FOLDERS_PER_MERGE = 8
+_SMALL_BYTES = 1 << 20
+
+
+def merge_folders(store: Store, table: Table) -> None:
+    """Merge folders of similar size, in the order of the table's key, until no size has too many.
+
+    The table must be declared with all the columns that its folders hold.
+    """
+
+    def plan() -> Change | None:
+        if not (crowded := _crowded(store.folders(table))):
+            return None
+        merged = table.in_key_ranges(store.read(table, crowded).hint("rebalance"))
+        return Change(
+            rewrite={table: merged}, retired=crowded, survives=lambda _: crowded.items() <= store.folders(table).items()
+        )
+
+    while _crowded(store.folders(table)):
+        store.update(plan)
+
+
+def _crowded(folders: dict[str, dict]) -> dict[str, dict]:
+    by_size = defaultdict(dict)
+    for name, facts in folders.items():
+        by_size[(facts["bytes"] // _SMALL_BYTES).bit_length() // 3][name] = facts
+    return next((alike for alike in by_size.values() if len(alike) >= FOLDERS_PER_MERGE), {})

@@ -1,18 +1,34 @@
 """The input tables and their declared schemas. No job infers a schema from data."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gevel.sources.inputs import read_input
 
+# Small pages let a lookup by key skip most of a sorted file, and Bloom filters let it skip unsorted ones.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
+_BLOOM_FILTER = {"enabled": True, "adaptive.enabled": True, "candidates.number": 8, "fpp": 0.0001}
+
+
+def _as_written(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class Table:
-    """A name and typed columns. In queues and page archives, the first column numbers the rows in arrival order."""
+    """A name and typed columns. In queues and page archives, the first column numbers the rows in arrival order.
+
+    Jobs write a table in the order of its ``key``, with Bloom filters on its ``sought`` columns. Where they append
+    partial results, ``combine`` reduces those on reading and merging.
+    """
 
     name: str
     fields: tuple[tuple[str, str], ...]
+    key: str | None = None
+    sought: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] = _as_written
 
     @classmethod
     def declare(cls, name: str, /, **types: str) -> "Table":
@@ -20,7 +36,11 @@ class Table:
 
     def extended(self, **types: str) -> "Table":
         """The same table with further columns, which readers of the plain table ignore."""
-        return Table(self.name, self.fields + tuple(types.items()))
+        return replace(self, fields=self.fields + tuple(types.items()))
+
+    def keyed(self, key: str, **layout) -> "Table":
+        """The same table with a ``key``, and any of ``sought`` and ``combine``."""
+        return replace(self, key=key, **layout)
 
     @property
     def columns(self) -> list[str]:
@@ -34,6 +54,19 @@ class Table:
         """Exactly the declared columns of the rows, picked by name and cast to the declared types."""
         return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.fields))
 
+    def in_key_order(self, rows: DataFrame) -> DataFrame:
+        """The rows with each partition sorted by the key, if there is one."""
+        return rows.sortWithinPartitions(self.key) if self.key else rows
+
+    def in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """The rows sorted by the key across partitions too, so that each key is found in one file."""
+        return rows.orderBy(self.key) if self.key else rows
+
+    def write(self, rows: DataFrame, location: str) -> None:
+        """Write the declared columns of the rows to a new folder."""
+        filters = {f"parquet.bloom.filter.{what}#{on}": to for on in self.sought for what, to in _BLOOM_FILTER.items()}
+        self.conform(rows).write.options(**filters, **_SMALL_PAGES if self.key else {}).parquet(location)
+
     def inside(self, data_dir: str) -> str:
         """Where a folder of input tables keeps this one."""
         return f"{data_dir}/{self.name}.parquet"
@@ -67,7 +100,7 @@ DETAIL_PAGES = Table.declare(
     html="string",
 )
 
-SEEN_LINKS = Table.declare("seen_links", url="string")
+SEEN_LINKS = Table.declare("seen_links", url="string").keyed("url")
 
 LINK_QUEUE = Table.declare("link_queue", seq="bigint", pushed_at="timestamp_ntz", payload="string")
 
@@ -83,6 +116,13 @@ FETCH_LOG = Table.declare(
     title="string",
 )
 
+# The request log of a deployment that runs day and night.
+FLEET_LOG = Table("fleet_log", FETCH_LOG.fields)
+
+WRITE_FAULTS = Table.declare(
+    "write_faults", fault_id="bigint", writer="string", occurred_at="timestamp_ntz", error="string"
+)
+
 LISTINGS = Table.declare(
     "listings",
     listing_id="string",
@@ -103,6 +143,17 @@ LISTINGS = Table.declare(
     scraped_at="timestamp_ntz",
     url="string",
     misc_data="string",
+).keyed("listing_id", sought=("listing_id", "url"))
+
+INPUT_TABLES = (
+    SEARCH_AREAS,
+    SEARCH_PAGES,
+    DETAIL_PAGES,
+    SEEN_LINKS,
+    LINK_QUEUE,
+    DATA_QUEUE,
+    FETCH_LOG,
+    FLEET_LOG,
+    WRITE_FAULTS,
+    LISTINGS,
 )
-
-INPUT_TABLES = (SEARCH_AREAS, SEARCH_PAGES, DETAIL_PAGES, SEEN_LINKS, LINK_QUEUE, DATA_QUEUE, FETCH_LOG, LISTINGS)

@@ -1,56 +1,119 @@
-"""A recovery drill: make the streaming writer fail at its two worst moments, on the storage that it really uses."""
+"""Recovery drills: make streaming writers fail at their worst moments, on the storage that they really use."""
 
+from functools import partial
 from typing import NoReturn
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from gevel.functions.columns import named
+from gevel.plans.crawler import LINKS_PER_CRAWLER, scratch_crawler
 from gevel.plans.table import scratch_table
-from gevel.plans.writer import LEDGER, Writer
-from gevel.sources.store import Change, Store
-from gevel.sources.tables import DATA_QUEUE
+from gevel.plans.writer import LEDGER, WRITE_LOG, Writer
+from gevel.sources.store import Change, Store, side_by_side
+from gevel.sources.tables import DATA_QUEUE, SEARCH_PAGES, WRITE_FAULTS
 from gevel.streaming.replay import BATCHES, Replay
-from gevel.streaming.runner import drain
+
+WRITERS = ("Writer-a", "Writer-b")
+
+# Each fault costs a restart, so a drill with more than this would never end.
+MAX_FAULTS = 10_000
 
 
 class DrillFault(RuntimeError):
-    """A failure that the drill caused on purpose."""
+    """A failure that a drill caused on purpose."""
+
 
+class _FaultyStore(Store):
+    """While it has ``faults`` left, gives up on each write once its files are written, before they are published."""
 
-class _FailingStore(Store):
-    """Gives up on a batch once its files are written, before they are published."""
+    def __init__(self, store: Store, faults: list[str]):
+        super().__init__(store.spark, store.location)
+        self.faults = faults
 
     def _write(self, change: Change, draft: str) -> None:
         super()._write(change, draft)
-        if change.append:
-            raise DrillFault("the write failed")
+        if self.faults and "writes_succeeded" in change.counters:
+            raise DrillFault(self.faults.pop(0))
 
 
 class _CrashingWriter(Writer):
     """Stores a batch and then ends the job, before Spark has noted that the batch is done."""
 
-    def process(self, batch: DataFrame, reader: str, start: int | None, end: int) -> NoReturn:
-        super().process(batch, reader, start, end)
+    def process(self, batch: DataFrame, reader: str, number: int) -> NoReturn:
+        super().process(batch, reader, number)
         raise DrillFault("the job crashed")
 
 
 def rehearse_recovery(store: Store, data_queue: DataFrame, batches: int = BATCHES) -> None:
     """Stream a queue into a store. The first batch's write fails and the job crashes after the second; it resumes."""
-    replay = Replay(data_queue, batches)
-    faulty_writers = [Writer(_FailingStore(store.spark, store.location)), _CrashingWriter(store)]
-    while replay:
-        replay.deliver()
+    replay = Replay.in_order(data_queue, batches)
+    faulty_writers = [Writer(_FaultyStore(store, ["the write failed"])), _CrashingWriter(store)]
+    for batch in replay.batches:
+        replay.deliver(batch)
         if faulty_writers:
-            _run_into_fault(faulty_writers.pop(0), replay.inbox)
-        drain(Writer(store), replay.inbox)
+            _gets_through(faulty_writers.pop(0), replay.inbox)
+        Writer(store).run(replay.inbox)
+
+
+def rehearse_faults(store: Store, data_queue: DataFrame, faults: DataFrame, names: tuple[str, ...] = WRITERS) -> None:
+    """Let named writers share a queue that arrives a day at a time, and meet the faults that were recorded for them.
+
+    Each fault fails one write of its writer on its day, in the order in which they occurred, and the writer is restarted
+    until its batch is stored.
+    """
+    in_order = faults.where(F.col("writer").isin(*names)).orderBy("occurred_at", "fault_id")
+    planned = in_order.select("writer", "error", _day_of("occurred_at").alias("day")).take(MAX_FAULTS + 1)
+    if len(planned) > MAX_FAULTS:
+        raise ValueError(f"a drill takes at most {MAX_FAULTS} faults")
+    replay = Replay(data_queue, _day_of("pushed_at"))
 
+    def work_off(share: int, day: int) -> None:
+        errors = [fault.error or "" for fault in planned if (fault.writer, fault.day) == (names[share], day)]
+        writer = Writer(_FaultyStore(store, errors), names[share], share, len(names))
+        while not _gets_through(writer, replay.inbox):
+            continue
 
-def _run_into_fault(writer: Writer, inbox: str) -> None:
+    for day in replay.batches:
+        replay.deliver(day)
+        side_by_side(store.spark, [partial(work_off, share, day) for share in range(len(names))])
+    store.refresh()
+
+
+def _day_of(time: str) -> Column:
+    return F.unix_date(F.col(time).cast("date"))
+
+
+def _gets_through(writer: Writer, inbox: str) -> bool:
     try:
-        drain(writer, inbox)
+        writer.run(inbox)
     except StreamingQueryException as failure:
         if DrillFault.__name__ not in str(failure):
             raise
+        return False
+    return True
+
+
+def count_output(crawler_store: Store, writer_store: Store, writers: tuple[str, ...] = ()) -> DataFrame:
+    """New links per crawler, and successful and failed writes per writer. The named ``writers`` show also when idle."""
+    listed = writer_store.spark.createDataFrame([(name,) for name in writers], "writer string")
+    attempts = writer_store.read(WRITE_LOG).unionByName(listed, allowMissingColumns=True)
+    outcomes = {"writes_succeeded": "success", "writes_failed": "failure"}
+    counts = (F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items())
+    per_writer = attempts.groupBy(*named(worker="writer")).agg(*counts)
+
+    def counters(role: str, totals: DataFrame) -> DataFrame:
+        return totals.unpivot("worker", None, "counter", "value").withColumn("role", F.lit(role))
+
+    both = counters("crawler", crawler_store.read(LINKS_PER_CRAWLER)).union(counters("writer", per_writer))
+    return both.select("worker", "counter", "role", "value")
+
+
+def _table_after_faults(spark: SparkSession, data_dir: str) -> Store:
+    store = scratch_table(spark, data_dir)
+    rehearse_faults(store, DATA_QUEUE.load(spark, data_dir), WRITE_FAULTS.load(spark, data_dir))
+    return store
 
 
 def writer_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +121,18 @@ def writer_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_table(spark, data_dir)
     rehearse_recovery(store, DATA_QUEUE.load(spark, data_dir))
     return store.read(LEDGER)
+
+
+def writer_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take two writers through the data queue and the recorded faults, and return the log of their write attempts."""
+    attempt = F.row_number().over(Window.partitionBy("writer", "first_seq").orderBy("attempted_at"))
+    log = _table_after_faults(spark, data_dir).read(WRITE_LOG)
+    return log.select("writer", "first_seq", attempt.alias("attempt"), "last_seq", "size", "outcome", "error")
+
+
+def worker_output_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the crawler, and two writers through the recorded faults, and return what they counted per worker."""
+    crawler = scratch_crawler(spark, data_dir)
+    jobs = [partial(crawler.run, SEARCH_PAGES.inside(data_dir)), partial(_table_after_faults, spark, data_dir)]
+    _, table = side_by_side(spark, jobs)
+    return count_output(crawler.store, table, WRITERS)

@@ -2,26 +2,29 @@
 
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gevel.functions.columns import named
 from gevel.plans.chain import STAGES, Chain, scratch_chain
 from gevel.plans.crawler import scratch_crawler
-from gevel.plans.flushes import FLUSH_SECONDS
-from gevel.plans.scraper import scratch_scraper
+from gevel.plans.scraper import PENDING_LINKS, QUEUED_RECORDS, UNREADABLE_LINKS, Scraper, scratch_scraper
+from gevel.plans.stage import FLUSH_SECONDS
 from gevel.plans.table import scratch_table
 from gevel.plans.writer import Writer
-from gevel.sources.tables import DATA_QUEUE, LINK_QUEUE, LISTINGS, SEARCH_PAGES
+from gevel.sources.store import Store, side_by_side
+from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, LINK_QUEUE, LISTINGS, SEARCH_PAGES
 from gevel.streaming.replay import Replay, await_idle, play, replay_through
-from gevel.streaming.runner import follow
 
 
 def start_chain(
     chain: Chain, chosen: Iterable[str] = STAGES, every_seconds: float = FLUSH_SECONDS
 ) -> dict[str, StreamingQuery]:
     """Start the chosen stages as separate streams, each with its own progress. The others may run elsewhere."""
-    return {name: follow(stage, location, every_seconds) for name, (stage, location) in chain.open(chosen).items()}
+    return {name: stage.follow(location, every_seconds) for name, (stage, location) in chain.open(chosen).items()}
 
 
 def replay_chain(chain: Chain, search_pages: Replay) -> None:
@@ -29,7 +32,7 @@ def replay_chain(chain: Chain, search_pages: Replay) -> None:
     chain = replace(chain, search_pages=search_pages.inbox)
     downstream = start_chain(chain, ["scraper", "writer"], every_seconds=0).values()
     try:
-        play(lambda: start_chain(chain, ["crawler"], every_seconds=0)["crawler"], search_pages)
+        play(lambda: start_chain(chain, ["crawler"], every_seconds=0)["crawler"], search_pages.deliveries())
         for query in downstream:
             await_idle(query)
     finally:
@@ -37,6 +40,36 @@ def replay_chain(chain: Chain, search_pages: Replay) -> None:
             query.stop()
 
 
+def link_states(store: Store) -> DataFrame:
+    """Where each link message is in a scraper's store: 'scraped' (with its record), 'pending' or 'unreadable'."""
+    found = named(seq="link_seq", scraped_week=_week_of("pushed_at"), record="payload")
+    states = {
+        "scraped": store.read(QUEUED_RECORDS).select("url", "fetch_id", *found),
+        "pending": store.read(PENDING_LINKS).select("seq", "url"),
+        "unreadable": store.read(UNREADABLE_LINKS).select("seq"),
+    }
+    marked = (rows.withColumn("state", F.lit(state)) for state, rows in states.items())
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    return together.select("seq", "state", "url", "fetch_id", "scraped_week", "record")
+
+
+def _week_of(time: str) -> Column:
+    return F.trunc(F.col(time).cast("date"), "week")
+
+
+def retry_pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream each week's links and only then its pages through the scraper, and return what became of every link."""
+    links, pages = (
+        Replay(table.load(spark, data_dir), F.unix_date(_week_of(time)))
+        for table, time in ((LINK_QUEUE, "pushed_at"), (DETAIL_PAGES, "fetched_at"))
+    )
+    weeks = sorted({*links.batches, *pages.batches})
+    scraper = Scraper(Store.scratch(spark, "scraper"), pages.inbox)
+    in_turn = [partial(replay.deliver, week) for week in weeks for replay in (links, pages)]
+    play(lambda: scraper.follow(links.inbox, every_seconds=0), in_turn)
+    return link_states(scraper.store)
+
+
 def stream_crawl_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the search pages through the crawler and return the queue that it wrote."""
     crawler = scratch_crawler(spark, data_dir)
@@ -53,13 +86,14 @@ def stream_scrape_queued_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_write_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the data queue through the writer and return the table that results."""
-    writer = Writer(scratch_table(spark, data_dir))
-    replay_through(writer, DATA_QUEUE.load(spark, data_dir))
-    return writer.store.read(LISTINGS)
+    preparations = [partial(scratch_table, spark, data_dir), partial(Replay.in_order, DATA_QUEUE.load(spark, data_dir))]
+    store, queue = side_by_side(spark, preparations)
+    play(lambda: Writer(store).follow(queue.inbox, every_seconds=0), queue.deliveries())
+    return store.read(LISTINGS)
 
 
 def stream_crawl_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the search pages through three chained jobs and return the listings that they added."""
     chain = scratch_chain(spark, data_dir)
-    replay_chain(chain, Replay(SEARCH_PAGES.load(spark, data_dir)))
+    replay_chain(chain, Replay.in_order(SEARCH_PAGES.load(spark, data_dir)))
     return chain.inserted_listings()

@@ -4,9 +4,10 @@ Their state is a table in the job's store rather than Spark's streaming state. T
 among a batch's repeats, and a stream-to-stream join would pair all links of a promoted listing with all its records.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gevel import site
 from gevel.functions.columns import named
@@ -14,19 +15,17 @@ from gevel.functions.times import HOUR, seconds_between, slot_number, slot_start
 from gevel.operators.evaluation import Settled, settle
 from gevel.operators.joins import first_per_key, prefilter
 from gevel.operators.ordered import match_next
-from gevel.plans.flushes import FLUSH_SECONDS
 from gevel.plans.queues import decode_links, pushed_links, pushed_urls
 from gevel.plans.stage import Stage
 from gevel.sources.inputs import stream_input
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import DATA_QUEUE, LINK_QUEUE, Table
-from gevel.streaming.replay import Replay, play, replay_through
-from gevel.streaming.runner import start_stream
+from gevel.streaming.replay import BATCHES, Replay, play, replay_through
 
 # A link queue without repeats. Its column of links doubles as the seen set.
-FIRST_LINKS = LINK_QUEUE.extended(link="string")
+FIRST_LINKS = LINK_QUEUE.extended(link="string").keyed("link")
 
-PUSHES = Table.declare("pushes", seq="bigint", pushed_at="timestamp_ntz", url="string", is_link="boolean")
+PUSHES = Table("pushes", LINK_QUEUE.fields[:2]).extended(url="string", is_link="boolean").keyed("pushed_at")
 # Each link's best record at the time of a batch. A late record adds a better row for the same link.
 MATCHES = Table.declare("matches", link_seq="bigint", record_seq="bigint", wait_seconds="double")
 
@@ -57,19 +56,18 @@ class LinkMatcher(Stage):
     """Matches each link with the first record of its address within the waiting time. Either stream may run ahead."""
 
     name = "link-matcher"
-    source = PUSHES
+    source = LINK_QUEUE
 
-    def __init__(self, store: Store, max_wait_hours: int = 6, host: str = site.HOST):
+    def __init__(self, store: Store, data_queue: str, max_wait_hours: int = 6, host: str = site.HOST):
         super().__init__(store)
+        self.data_queue = data_queue
         self.max_wait_hours = max_wait_hours
         self.host = host
 
-    def follow(self, link_queue: str, data_queue: str, every_seconds: float | None = FLUSH_SECONDS) -> StreamingQuery:
-        """Start matching the messages that arrive at the two locations."""
-        links = pushed_links(stream_input(self.store.spark, link_queue, LINK_QUEUE), self.host)
-        records = pushed_urls(stream_input(self.store.spark, data_queue, DATA_QUEUE))
-        pushes = links.withColumn("is_link", F.lit(True)).unionByName(records.withColumn("is_link", F.lit(False)))
-        return start_stream(self, pushes, every_seconds)
+    def arrivals(self, location: str, batch_bytes: int | None) -> DataFrame:
+        links = pushed_links(super().arrivals(location, batch_bytes), self.host)
+        records = pushed_urls(stream_input(self.store.spark, self.data_queue, DATA_QUEUE, batch_bytes))
+        return links.withColumn("is_link", F.lit(True)).unionByName(records.withColumn("is_link", F.lit(False)))
 
     def prepare(self, batch: DataFrame) -> Settled:
         hour = slot_number(F.col("pushed_at"), HOUR)
@@ -105,7 +103,12 @@ def stream_first_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_link_record_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both queues and return each link's wait, or null for links left unanswered for six hours."""
-    matcher = LinkMatcher(Store.scratch(spark, "link-matches"))
-    links, records = Replay(LINK_QUEUE.load(spark, data_dir)), Replay(DATA_QUEUE.load(spark, data_dir))
-    play(lambda: matcher.follow(links.inbox, records.inbox, every_seconds=0), links, records)
+    links, records = (Replay.in_order(table.load(spark, data_dir)) for table in (LINK_QUEUE, DATA_QUEUE))
+
+    def deliver(batch: int) -> None:
+        links.deliver(batch)
+        records.deliver(batch)
+
+    matcher = LinkMatcher(Store.scratch(spark, "link-matches"), records.inbox)
+    play(lambda: matcher.follow(links.inbox, every_seconds=0), [partial(deliver, batch) for batch in range(BATCHES)])
     return matcher.matched_links()

@@ -1,7 +1,8 @@
 """Live monitoring from the stream of requests.
 
-Requests may arrive days late and must still count, so there is no watermark. Spark's state remembers each request in
-order to drop copies, and every batch is merged into a stored table that is far smaller than the log.
+Requests may arrive days late and must still count, so there is no watermark. Spark's state remembers the id of each
+request, on disk, in order to drop copies. A batch only appends its own windows or spans, and reads none of the earlier
+ones; they are combined when the table is read or its folders are merged.
 """
 
 from abc import ABC
@@ -15,7 +16,8 @@ from gevel.functions.times import MINUTE, seconds_between, slot_number, slot_sta
 from gevel.operators.evaluation import Settled, settle
 from gevel.plans.stage import Stage
 from gevel.plans.traffic import health_counts
-from gevel.plans.workers import distinct_requests
+from gevel.plans.workers import flagged_requests
+from gevel.session import prefer_settings
 from gevel.sources.store import Change, Store
 from gevel.sources.tables import FETCH_LOG, Table
 from gevel.streaming.replay import replay_through
@@ -23,6 +25,26 @@ from gevel.streaming.replay import replay_through
 WINDOW_SECONDS = 5 * MINUTE
 SESSION_GAP_SECONDS = 10 * MINUTE
 
+# Request ids are remembered without expiry, which would outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _add_up_windows(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_start", "role").agg(*(F.sum(name).alias(name) for name in health_counts()))
+
+
+def _join_up_spans(spans: DataFrame) -> DataFrame:
+    by_start = Window.partitionBy("worker").orderBy("started_at")
+    active_until = F.max("last_request_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("resumes", seconds_between(active_until, F.col("started_at")) > SESSION_GAP_SECONDS)
+    return _merge_groups(marked.withColumn("group", F.count_if("resumes").over(by_start)))
+
+
 FETCH_HEALTH = Table.declare(
     "fetch_health",
     window_start="timestamp_ntz",
@@ -34,7 +56,7 @@ FETCH_HEALTH = Table.declare(
     no_response="bigint",
     captchas="bigint",
     outages="bigint",
-)
+).keyed("window_start", combine=_add_up_windows)
 
 WORKER_SESSIONS = Table.declare(
     "worker_sessions",
@@ -43,14 +65,15 @@ WORKER_SESSIONS = Table.declare(
     last_request_at="timestamp_ntz",
     requests="bigint",
     blocked="bigint",
-)
+).keyed("worker", combine=_join_up_spans)
 
 
 class _RequestMonitor(Stage, ABC):
     source = FETCH_LOG
 
-    def across_batches(self, stream: DataFrame) -> DataFrame:
-        return distinct_requests(stream)
+    def arrivals(self, location: str, batch_bytes: int | None) -> DataFrame:
+        prefer_settings(self.store.spark, _STATE_ON_DISK)
+        return flagged_requests(super().arrivals(location, batch_bytes)).dropDuplicates(["request_id"])
 
 
 class HealthMonitor(_RequestMonitor):
@@ -64,9 +87,7 @@ class HealthMonitor(_RequestMonitor):
         return settle(windows.agg(*named(**health_counts())), requests=F.sum("requests"))
 
     def plan(self, windows: Settled) -> Change:
-        both = windows.rows.unionByName(self.store.read(FETCH_HEALTH))
-        merged = both.groupBy("window_start", "role").agg(*(F.sum(name).alias(name) for name in health_counts()))
-        return Change(replace={FETCH_HEALTH: merged}, counters=dict(windows.measures))
+        return Change(append={FETCH_HEALTH: windows.rows}, counters=dict(windows.measures))
 
 
 class SessionMonitor(_RequestMonitor):
@@ -82,12 +103,7 @@ class SessionMonitor(_RequestMonitor):
         return settle(_merge_groups(slots), requests=F.sum("requests"))
 
     def plan(self, slots: Settled) -> Change:
-        spans = slots.rows.unionByName(self.store.read(WORKER_SESSIONS))
-        by_start = Window.partitionBy("worker").orderBy("started_at")
-        active_until = F.max("last_request_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spans.withColumn("resumes", seconds_between(active_until, F.col("started_at")) > SESSION_GAP_SECONDS)
-        sessions = _merge_groups(marked.withColumn("group", F.count_if("resumes").over(by_start)))
-        return Change(replace={WORKER_SESSIONS: sessions}, counters=dict(slots.measures))
+        return Change(append={WORKER_SESSIONS: slots.rows}, counters=dict(slots.measures))
 
 
 def _merge_groups(spans: DataFrame) -> DataFrame:

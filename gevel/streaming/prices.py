@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
 from gevel.operators.evaluation import Settled, settle
-from gevel.operators.joins import first_per_key, prefilter
+from gevel.operators.joins import first_per_key, last_per_key, prefilter
 from gevel.operators.ordered import max_of, with_earlier
 from gevel.plans.records import accepted, check_messages
 from gevel.plans.rescrapes import price_observations
@@ -18,10 +18,12 @@ from gevel.sources.store import Change, Store
 from gevel.sources.tables import DATA_QUEUE, LISTINGS, Table
 from gevel.streaming.replay import replay_through
 
-COUNTED_IDS = Table.declare("counted_ids", listing_id="string")
+COUNTED_IDS = Table.declare("counted_ids", listing_id="string").keyed("listing_id")
 
-# Every observation that became a listing's known price. The one with the latest time is current.
-KNOWN_PRICES = Table.declare("known_prices", listing_id="string", scraped_at="timestamp_ntz", price="int")
+# Each listing's latest price.
+KNOWN_PRICES = Table.declare("known_prices", listing_id="string", scraped_at="timestamp_ntz", price="int").keyed(
+    "listing_id", combine=lambda prices: last_per_key(prices, ["listing_id"], ["scraped_at"])
+)
 PRICE_ALERTS = Table.declare(
     "price_alerts", seq="bigint", listing_id="string", scraped_at="timestamp_ntz", old_price="int", new_price="int"
 )
@@ -61,10 +63,16 @@ class PriceWatcher(Stage):
     def prepare(self, batch: DataFrame) -> Settled:
         return settle(price_observations(batch))
 
-    def plan(self, observations: Settled) -> Change:
+    def known_prices(self, observations: Settled) -> DataFrame:
+        """One row for each listing of a batch that has a known price or time."""
         stored = self.stored_listings().select("listing_id", "scraped_at", F.col("last_asking_price").alias("price"))
-        known = stored.unionByName(self.store.read(KNOWN_PRICES))
-        known = prefilter(known, observations.rows.select("listing_id"), observations.count)
+        watched = self.store.read_with_files(KNOWN_PRICES)
+        known = stored.unionByName(watched, allowMissingColumns=True)
+        wanted = prefilter(known, observations.rows.select("listing_id"), observations.count)
+        return last_per_key(wanted, ["listing_id"], ["scraped_at", "file"]).drop("file")
+
+    def plan(self, observations: Settled) -> Change:
+        known = self.known_prices(observations)
         # Known prices have no seq and so come first. Of equally new scrapes the first stands, hence the inverted seq.
         timeline = settle(observations.rows.unionByName(known, allowMissingColumns=True))
         precedence = F.struct("scraped_at", F.isnull("seq"), F.bitwise_not("seq"), "price")
@@ -75,7 +83,8 @@ class PriceWatcher(Stage):
             alerts=F.count_if(is_alert),
         )
         alerts = newer.rows.where(is_alert).select("*", *named(old_price="before.price", new_price="price"))
-        return Change(append={KNOWN_PRICES: newer.rows, PRICE_ALERTS: alerts}, counters=newer.measures)
+        latest = KNOWN_PRICES.combine(KNOWN_PRICES.conform(newer.rows))
+        return Change(append={KNOWN_PRICES: latest, PRICE_ALERTS: alerts}, counters=newer.measures)
 
 
 def stream_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:

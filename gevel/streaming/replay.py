@@ -1,56 +1,61 @@
 """Play an archived queue, log or page table back as a stream, to rebuild a stage's output or to rehearse a change."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gevel.operators.evaluation import spread
 from gevel.plans.stage import Stage
 from gevel.sources.files import Folder, scratch_location
-from gevel.streaming.runner import follow
 
 BATCHES = 3
 
 
 class Replay:
-    """Cuts rows into batches along their first column and lets them appear in an ``inbox`` folder one at a time.
+    """Lets rows appear in an ``inbox`` folder, one of their numbered ``batches`` at a time.
 
     All tasks write their part of every batch in a single pass, and a batch arrives whole through one rename.
     """
 
-    def __init__(self, rows: DataFrame, batches: int = BATCHES):
+    def __init__(self, rows: DataFrame, batch: Column):
         self._folder = Folder(rows.sparkSession, scratch_location(rows.sparkSession, "replay"))
         self._folder.make("inbox")
         self.inbox = self._folder / "inbox"
 
+        seen = Observation()
+        numbered = rows.withColumn("batch", batch).observe(seen, F.collect_set("batch").alias("batches"))
+        numbered.write.partitionBy("batch").parquet(self._folder / "waiting")
+        self.batches = sorted(seen.get["batches"])
+
+    @classmethod
+    def in_order(cls, rows: DataFrame, batches: int = BATCHES) -> "Replay":
+        """Cut rows into batches of similar size along their first column."""
         number = rows.columns[0]
         cuts = rows.approxQuantile(number, [batch / batches for batch in range(1, batches)], 0.01)
         batch = sum(((F.col(number) > cut).cast("int") for cut in cuts), F.lit(0))
-        numbered = spread(rows, splits_per_core=batches).withColumn("batch", batch)
-        numbered.write.partitionBy("batch").parquet(self._folder / "waiting")
-        self._waiting = [batch for batch in range(batches) if self._folder.has(f"waiting/batch={batch}")]
+        return cls(spread(rows, splits_per_core=batches), batch)
 
-    def __len__(self) -> int:
-        return len(self._waiting)
-
-    def deliver(self) -> None:
-        """Let the next batch arrive, if one is left."""
-        if self._waiting:
-            batch = self._waiting.pop(0)
+    def deliver(self, batch: int) -> None:
+        """Let a batch arrive, if it has any rows."""
+        if batch in self.batches:
             self._folder.rename(f"waiting/batch={batch}", f"inbox/batch-{batch}")
 
+    def deliveries(self) -> list[Callable]:
+        """One function per batch, in order, that lets it arrive."""
+        return [partial(self.deliver, batch) for batch in self.batches]
+
 
-def play(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    """Feed the replays to a job batch by batch. It is stopped halfway and resumed from its saved progress."""
-    batches = max(map(len, replays))
-    for stint in filter(None, (batches // 2, batches - batches // 2)):
+def play(start: Callable[[], StreamingQuery], deliveries: list[Callable]) -> None:
+    """Let a job work off each delivery before the next. It is stopped halfway and resumed from its saved progress."""
+    halfway = len(deliveries) // 2
+    for stint in filter(None, (deliveries[:halfway], deliveries[halfway:])):
         query = start()
         try:
-            for _ in range(stint):
-                for replay in replays:
-                    replay.deliver()
+            for deliver in stint:
+                deliver()
                 await_idle(query)
         finally:
             query.stop()
@@ -65,5 +70,5 @@ def await_idle(query: StreamingQuery) -> None:
 
 def replay_through(stage: Stage, rows: DataFrame, batches: int = BATCHES) -> None:
     """Stream all rows through a stage."""
-    replay = Replay(rows, batches)
-    play(lambda: follow(stage, replay.inbox, every_seconds=0), replay)
+    replay = Replay.in_order(rows, batches)
+    play(lambda: stage.follow(replay.inbox, every_seconds=0), replay.deliveries())

@@ -45,8 +45,9 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
 def _canonical(rows: Rows) -> list[dict]:
     rows = [dict(sorted(row.items())) for row in rows_of(rows)]
     for row in rows:
-        if (row.get("misc_data") or "").endswith("}"):
-            row["misc_data"] = json.dumps(json.loads(row["misc_data"]), sort_keys=True)
+        for column in ("misc_data", "record"):
+            if (row.get(column) or "").endswith("}"):
+                row[column] = json.dumps(json.loads(row[column]), sort_keys=True)
     return sorted(rows, key=lambda row: [repr(value) for value in row.values() if not isinstance(value, float)])
 
 

@@ -18,6 +18,7 @@ START = datetime(2025, 3, 30, 1, 30)
 
 CAPTCHA = "Je bent bijna op de pagina die je zoekt"
 BROKEN_PAYLOADS = ["", "null", "17", "ping", '{"url": "/detail/', "{'url': '/detail/a/1/'}", '{"url": "x"} y', "[{}]"]
+BROKEN_PAYLOADS += ['{"url": "/detail/a/1/"},{"url": "/b"}]', '{"url": "/detail/a/1/"},null]', '{"url": "x"},{}']
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -209,6 +210,7 @@ def odd_rows(seed: int = 1) -> dict[Table, list[dict]]:
         }
         for request_id in range(150)
     ]
+    faults = [("Writer-a", 0, "disk full"), ("Writer-a", 0, None), ("writer-b", 0, "x"), ("Writer-b", -9999, "x")]
     return {
         tables.SEARCH_AREAS: [{"area_id": n, "area": area} for n, area in enumerate(["Den Haag", "DEN HAAG", " É %s"])],
         tables.SEARCH_PAGES: [roughen(some_search_page(fetch_id)) for fetch_id in range(40)],
@@ -219,5 +221,10 @@ def odd_rows(seed: int = 1) -> dict[Table, list[dict]]:
         tables.LINK_QUEUE: messages(lambda: {"url": pick([some_link()] * 9 + [None]), pick(["sender", "area"]): "a"}),
         tables.DATA_QUEUE: messages(some_record),
         tables.FETCH_LOG: requests + dice.sample(requests, 20),
+        tables.FLEET_LOG: requests,
+        tables.WRITE_FAULTS: [
+            {"fault_id": number, "writer": writer, "occurred_at": at(minutes), "error": error}
+            for number, (writer, minutes, error) in enumerate(faults)
+        ],
         tables.LISTINGS: [some_listing(listing_id) for listing_id in (*range(66), *range(200, 300))],
     }

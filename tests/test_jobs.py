@@ -1,7 +1,7 @@
 """What the batch jobs promise beyond their rows: counters, side tables, reruns and entry points."""
 
 import json
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 from threading import Barrier
 
@@ -9,14 +9,14 @@ import pytest
 
 from gevel.cli import main
 from gevel.equivalent_sql import statement
-from gevel.plans import dashboard, flushes, repair, summary, workers
+from gevel.plans import dashboard, repair, summary, workers
 from gevel.plans.crawler import Crawler
 from gevel.plans.records import QUARANTINE
 from gevel.plans.rescrapes import Refresher
 from gevel.plans.sales import sales_of
 from gevel.plans.scraper import PENDING_LINKS, UNREADABLE_LINKS, Scraper
-from gevel.plans.writer import LEDGER, Writer, concurrent_writers
-from gevel.sources.store import Store, side_by_side
+from gevel.plans.writer import LEDGER, WRITE_LOG, Writer, concurrent_writers
+from gevel.sources.store import Change, Store, side_by_side
 from gevel.sources.tables import (
     DATA_QUEUE,
     DETAIL_PAGES,
@@ -27,8 +27,20 @@ from gevel.sources.tables import (
     SEARCH_PAGES,
     SEEN_LINKS,
 )
-from tests.compare import rows_of, sql_rows, table_rows
-from tests.made_up import CAPTCHA, START, deliver, detail_page, frame, link, listing, queue, record, search_page
+from tests.compare import assert_same_rows, duckdb_on, rows_of, sql_rows, table_rows
+from tests.made_up import (
+    CAPTCHA,
+    START,
+    arrow_table,
+    deliver,
+    detail_page,
+    frame,
+    link,
+    listing,
+    queue,
+    record,
+    search_page,
+)
 
 
 def column(store: Store, table, name: str) -> list:
@@ -96,7 +108,8 @@ def test_writer_accounts_for_every_message_and_never_changes_a_row(spark, tmp_pa
     assert column(writer.store, LISTINGS, "title") == [None, "eerst"]
 
 
-def test_writers_that_insert_the_same_listing_at_once_store_it_once(spark, tmp_path):
+@pytest.mark.parametrize("ids, inserts, plans_made", [((1, 1, 2, 3), [1, 2], 3), ((1, 2, 3, 4), [2, 2], 2)])
+def test_a_writer_that_loses_a_race_plans_again_only_for_the_same_listing(spark, tmp_path, ids, inserts, plans_made):
     both_planned, plans = Barrier(2, timeout=120), []
 
     class CollidingWriter(Writer):
@@ -107,25 +120,24 @@ def test_writers_that_insert_the_same_listing_at_once_store_it_once(spark, tmp_p
                 both_planned.wait()
             return change
 
-    def write(name: str, own_id: int):
-        batch = frame(spark, DATA_QUEUE, queue(record(1), record(own_id), first_seq=10 * own_id))
-        return CollidingWriter(Store(spark, tmp_path)).catch_up(batch, name)["inserted"]
-
-    assert sorted(side_by_side(spark, [partial(write, "a", 2), partial(write, "b", 3)])) == [1, 2]
-    assert len(plans) == 3
-    assert column(Store(spark, tmp_path), LISTINGS, "listing_id") == ["1", "2", "3"]
+    data_queue, store = deliver(tmp_path / "queue", DATA_QUEUE, queue(*map(record, ids))), Store(spark, tmp_path)
+    writers = (CollidingWriter(Store(spark, tmp_path), name, share, 2) for share, name in enumerate("ab"))
+    counters = side_by_side(spark, [partial(writer.run, data_queue) for writer in writers])
+    assert sorted(counted["inserted"] for counted in counters) == inserts and len(plans) == plans_made
+    assert column(store, LISTINGS, "listing_id") == sorted(set(map(str, ids)))
+    assert column(store, WRITE_LOG, "writer") == ["a", "b"] and store.counters()["messages"] == 4
 
 
-def test_a_run_that_is_overtaken_by_an_earlier_one_takes_only_the_rest(spark, tmp_path):
-    messages = frame(spark, DATA_QUEUE, queue(record(1), record(2)))
+def test_a_batch_that_another_run_publishes_first_is_not_stored_again(spark, tmp_path):
+    messages = frame(spark, DATA_QUEUE, queue("ping"))
 
     class SlowWriter(Writer):
-        def prepare(self, batch):
-            Writer(Store(spark, tmp_path)).catch_up(messages.where("seq = 1"), "nightly")
-            return super().prepare(batch)
+        def plan(self, checked):
+            Writer(Store(spark, tmp_path)).process(messages, "nightly", 0)
+            return super().plan(checked)
 
-    assert SlowWriter(Store(spark, tmp_path)).catch_up(messages, "nightly")["messages"] == 1
-    assert column(Store(spark, tmp_path), LEDGER, "outcome") == ["inserted", "inserted"]
+    assert SlowWriter(Store(spark, tmp_path)).process(messages, "nightly", 0) == {}
+    assert column(Store(spark, tmp_path), LEDGER, "outcome") == ["rejected"]
 
 
 def test_concurrent_writers_store_one_whole_message_per_new_listing(result_of, data_dir):
@@ -140,27 +152,49 @@ def test_concurrent_writers_store_one_whole_message_per_new_listing(result_of, d
     assert sorted(row[0] for row in table) == sorted({row[0] for row in allowed})
 
 
-def test_flushes_come_at_ten_rows_or_at_the_next_tick(spark):
-    seconds = [1] * 12 + [25, 3, 39, 100]
-    valid = [{"seq": seq, "pushed_at": START + timedelta(seconds=second)} for seq, second in enumerate(seconds)]
-    ledger = [{"seq": seq, "outcome": "inserted" if seq else "repeat"} for seq in range(15)]
-    log = flushes.log_flushes(frame(spark, DATA_QUEUE, valid), frame(spark, LEDGER, ledger)).sort("first_seq").collect()
-    assert [((row.flushed_at - START).seconds, row.trigger, row.size, row.inserted, row.outcome) for row in log] == [
-        (1, "size", 10, 9, "success"),
-        (20, "time", 2, 2, "success"),
-        (40, "time", 3, 3, "success"),
-        (120, "time", 1, 0, "failure"),
-    ]
-
-
-def test_flush_log_covers_every_valid_message_once(result_of, data_dir):
-    valid = sql_rows(data_dir, f"FROM ({statement('message_outcomes')}) WHERE reason IS NULL ORDER BY seq")
-    for flush in rows_of(result_of(flushes.writer_batch_outcomes).sort_by("first_seq")):
-        messages, valid = valid[: flush["size"]], valid[flush["size"] :]
-        assert 1 <= flush["size"] <= 10 and flush["outcome"] == "success"
-        assert (flush["first_seq"], flush["last_seq"]) == (messages[0]["seq"], messages[-1]["seq"])
-        assert flush["inserted"] == sum(message["outcome"] == "inserted" for message in messages)
-    assert not valid
+def test_replaying_the_quarantine_recovers_renamed_labels_once(spark, tmp_path, capsys):
+    former = {"Gebruiksoppervlakten": ..., "Woonoppervlak": "70 m²"}
+    records = [record(1), record(1, **former), record(2, **former), record(2, **former), record(3, **former, Buurt=...)]
+    messages = queue(*records, record(4, Gebruiksoppervlakten=None, Woonoppervlak="70 m²"), "ping")
+    writer = Writer.open(spark, str(tmp_path / "table"))
+    writer.run(deliver(tmp_path / "queue", DATA_QUEUE, messages))
+
+    options = {"table": writer.store.location, "labels": json.dumps(repair.FORMER_LABELS)}
+    replays = [run_command(capsys, "replay-quarantine", **options) for _ in range(2)]
+    assert replays == [{"recovered": 3, "recovered_listings": 1}, {}]
+    assert column(writer.store, repair.RECOVERED, "outcome") == ["ignored", "inserted", "ignored"]
+    assert column(writer.store, LISTINGS, "surface_area") == [84, 70]
+    assert column(writer.store, QUARANTINE, "field") == ["neighborhood", "Gebruiksoppervlakten", "payload"]
+    assert column(writer.store, QUARANTINE, "payload") == [message["payload"] for message in messages[4:]]
+
+
+def test_a_replay_gives_each_quarantined_message_the_verdict_of_its_renamed_record(result_of, data_dir):
+    refused = {row["seq"] for row in sql_rows(data_dir, statement("rejected_messages"))}
+    stored = {row["listing_id"] for row in sql_rows(data_dir, statement("write_listings"))}
+    messages = [message for message in table_rows(data_dir, DATA_QUEUE) if message["seq"] in refused]
+    for message in messages:
+        if '"Gebruiksoppervlakten":' not in message["payload"]:
+            message["payload"] = message["payload"].replace('"Woonoppervlak":', '"Gebruiksoppervlakten":')
+    connection, expected = duckdb_on(data_dir), []
+    connection.register("data_queue", arrow_table(DATA_QUEUE, messages))
+    verdicts = f"SELECT seq, listing_id, surface_area, reason, field FROM ({statement('checked_messages')}) ORDER BY seq"
+    for row in rows_of(connection.sql(verdicts).to_arrow_table()):
+        if row["reason"]:
+            expected.append(row | {"outcome": "rejected", "surface_area": None})
+        else:
+            expected.append(row | {"outcome": "ignored" if row["listing_id"] in stored else "inserted"})
+            stored.add(row["listing_id"])
+    assert_same_rows(result_of(repair.replay_quarantine), expected)
+
+
+def test_refreshing_one_listing_leaves_the_other_files_alone(spark, tmp_path):
+    store, listings = Store(spark, tmp_path / "table"), frame(spark, LISTINGS, [*map(listing, range(40))])
+    store.update(lambda: Change(append={LISTINGS: listings.repartition(4)}))
+    before = dict(store.read_with_files(LISTINGS).select("listing_id", "file").collect())
+    Refresher(store).run(deliver(tmp_path / "queue", DATA_QUEUE, queue(record(7, scraped_at="2025-04-01 00:00:00"))))
+    after = store.read_with_files(LISTINGS).select("listing_id", "file").collect()
+    assert len(after) == 40 and len(set(before.values())) == 4
+    assert all((file == before[listing_id]) == (before[listing_id] != before["7"]) for listing_id, file in after)
 
 
 def test_refresh_applies_only_newer_scrapes_also_after_the_writer(spark, tmp_path):
@@ -262,6 +296,7 @@ def test_any_named_query_runs_on_a_table_that_was_set_up_by_command(spark, tmp_p
         ("watch-sessions", "fetch_log output", "worker_sessions"),
         ("watch-trends", "data_queue output", "monthly_totals"),
         ("watch-prices", "data_queue listings output", "price_alerts"),
+        ("watch-waits", "link_queue data_queue output", "matches"),
         ("drop-repeats", "link_queue output", "link_queue"),
     ],
 )

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gevel.equivalent_sql import statement
-from gevel.operators import bloom, ordered
+from gevel.operators import bloom, graph, ordered
 from gevel.operators.calendar import fill_gaps
 from gevel.operators.evaluation import settle
 from gevel.operators.graph import connected_components, shortest_depths
@@ -98,6 +98,28 @@ def test_depths_take_the_shortest_way_and_follow_direction(spark, any_size):
     assert depths == {50: 0} | {n: n if n < 4 else n - 2 for n in range(13)}
 
 
+def test_a_long_chain_takes_few_turns_and_its_edges_only_shrink(spark, monkeypatch, any_size):
+    sizes, shortest_edges = [], graph._shortest_edges
+    monkeypatch.setattr(graph, "_shortest_edges", lambda edges: sizes.append(shortest_edges(edges)) or sizes[-1])
+    to_promoted = [(n, -1) for n in range(200)]
+    edges = spark.createDataFrame([(n, n + 1) for n in range(200)] + to_promoted, "source int, target int")
+    depths = dict(shortest_depths(spark.createDataFrame([(0,)], "node int"), edges).collect())
+    assert depths == {-1: 1} | {n: n for n in range(201)}
+    assert len(sizes) <= 12 and all(before.count > after.count for before, after in zip(sizes, sizes[1:]))
+
+
+def test_depths_in_a_sparse_graph_are_those_of_a_plain_search(spark):
+    dice = random.Random(8)
+    edges = [(dice.randrange(300), dice.randrange(300)) for _ in range(480)]
+    depths, visiting = {0: 0, 1: 0}, [0, 1]
+    for node in visiting:
+        for target in {target for source, target in edges if source == node} - depths.keys():
+            depths[target] = depths[node] + 1
+            visiting.append(target)
+    found = shortest_depths(spark.range(2).toDF("node"), spark.createDataFrame(edges, "source long, target long"))
+    assert sorted(found.collect()) == sorted(depths.items()) and max(depths.values()) > 10
+
+
 def test_bloom_filter_is_small_and_errs_only_on_the_safe_side(spark):
     keys = spark.range(100_000).selectExpr("id", "concat('/detail/', id, '/') AS url")
     summary = settle(bloom.build_filter(keys.where("id < 50000"), "url"))

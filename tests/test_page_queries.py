@@ -1,6 +1,8 @@
 """The queries that read HTML give the same rows as a brute-force reading of the pages."""
 
+import json
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import groupby
 
 import pytest
@@ -9,7 +11,7 @@ from gevel import site
 from gevel.equivalent_sql import statement
 from gevel.plans import chain, coverage, crawler, pages, repair, scraper
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, LISTINGS, SEARCH_PAGES, SEEN_LINKS
-from gevel.streaming import ingest
+from gevel.streaming import drill, ingest
 from tests import made_up
 from tests.brute_force import links_of, new_links, page_for, parse, record_of
 from tests.compare import assert_same_rows, duckdb_on, rows_of, sql_rows, table_rows
@@ -106,6 +108,31 @@ def test_scraper_queues_a_record_per_link(result_of, data_dir, query):
     assert_same_rows(result_of(query), expected)
 
 
+def test_links_that_arrive_before_their_pages_get_the_same_records(result_of, data_dir):
+    archive, expected = table_rows(data_dir, DETAIL_PAGES), []
+    for message in sql_rows(data_dir, statement("link_messages")):
+        row = {"seq": message["seq"], "state": "pending" if message["address"] else "unreadable"}
+        row |= {"url": message["address"], "fetch_id": None, "scraped_week": None, "record": None}
+        if page := page_for(message["address"], message["pushed_at"], archive):
+            monday = page["fetched_at"].date() - timedelta(page["fetched_at"].weekday())
+            row |= {"state": "scraped", "fetch_id": page["fetch_id"], "scraped_week": monday}
+            row["record"] = json.dumps(record_of(page))
+        expected.append(row)
+    assert_same_rows(result_of(ingest.retry_pending_links), expected)
+
+
+def test_counters_per_worker_add_up_to_the_queue_and_the_write_log(result_of, data_dir):
+    counted = {(page["worker"], "new_links", "crawler"): 0 for page in table_rows(data_dir, SEARCH_PAGES)}
+    for page in expected_new_links(data_dir).values():
+        counted[page["worker"], "new_links", "crawler"] += 1
+    attempts = Counter((row["writer"], row["outcome"]) for row in sql_rows(data_dir, statement("writer_batch_outcomes")))
+    for writer in ("Writer-a", "Writer-b"):
+        counted[writer, "writes_succeeded", "writer"] = attempts[writer, "success"]
+        counted[writer, "writes_failed", "writer"] = attempts[writer, "failure"]
+    expected = (dict(zip(("worker", "counter", "role", "value"), (*key, value))) for key, value in counted.items())
+    assert_same_rows(result_of(drill.worker_output_counters), expected)
+
+
 @pytest.mark.parametrize("query", [chain.crawl_to_listings, ingest.stream_crawl_to_listings])
 def test_chain_inserts_the_listings_of_new_links(result_of, data_dir, query):
     archive = table_rows(data_dir, DETAIL_PAGES)
@@ -124,7 +151,7 @@ def test_backfill_from_pages(result_of, data_dir):
 def test_crawl_coverage_gaps(result_of, data_dir):
     covered = defaultdict(set)
     for page in table_rows(data_dir, SEARCH_PAGES):
-        title = next((element.own_text() for element in parse(page["html"]).select("title")), None) or ""
+        title = parse(page["html"]).text("title") or ""
         usable = page["status"] == 200 and page["html"] and site.CAPTCHA_TITLE not in title and "Storing" not in title
         covered[page["worker"], page["area"]].add(page["page_number"] if usable else None)
     expected = (

@@ -1,17 +1,23 @@
 """Properties of the physical plans that results on small tables can't show."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
-from gevel.operators.joins import lookup, prefilter
+from gevel.operators.joins import LISTED_KEYS, lookup, prefilter
 from gevel.plans import charts, pages, records
+from gevel.plans.crawler import Crawler
+from gevel.plans.scraper import Scraper
+from gevel.plans.table import compact_table
 from gevel.plans.writer import Writer
+from gevel.site import HOST
 from gevel.sources.store import Store
-from gevel.sources.tables import DATA_QUEUE
-from gevel.streaming.runner import drain
-from tests.made_up import deliver, queue, record
+from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, LINK_QUEUE, LISTINGS, SEEN_LINKS
+from gevel.streaming.links import FIRST_LINKS, RepeatFilter
+from gevel.streaming.prices import COUNTED_IDS, PriceWatcher, TrendKeeper
+from tests.made_up import deliver, detail_page, link, queue, record, search_page
 
 
 @pytest.fixture
@@ -40,26 +46,97 @@ def test_a_chart_reads_only_its_columns_and_cities(spark, samples, configure):
     assert not re.search(r"ReadSchema:.*(title|url|misc_data)", plan)
 
 
-def test_typing_parses_each_payload_once_without_python_or_shuffle(spark, samples, configure):
+def rows_read(spark, action) -> int:
+    """The number of rows that the scans of an action take from files."""
+
+    def stages():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        latest_first = context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+        while latest_first.hasNext():
+            yield latest_first.next()
+
+    before = next(stages()).stageId()
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > before, stages()))
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, samples, tmp_path_factory) -> str:
+    """Tables with a file split for every core. Only a table with fewer is dealt out before it is parsed."""
+    folder = tmp_path_factory.mktemp("many-files")
+    for name in ("data_queue", "search_pages", "detail_pages"):
+        rows = spark.read.parquet(f"{samples}/sf0.1/{name}.parquet")
+        rows.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def large_tables(spark, tmp_path_factory) -> Store:
+    """A store with half a million keys in each of the tables that batches look things up in."""
+    store, number = Store(spark, tmp_path_factory.mktemp("large")), F.xxhash64("id").cast("string")
+    address = F.concat(F.lit("/detail/"), F.md5(number))
+    empty = dict.fromkeys([*LISTINGS.columns, *FIRST_LINKS.columns], F.lit(None))
+    rows = spark.range(500_000).withColumns(empty | {"listing_id": number, "url": address, "link": address})
+    for table in (SEEN_LINKS, FIRST_LINKS, COUNTED_IDS):
+        store.seed(table, rows)
+    return store.seed(LISTINGS, rows.withColumn("url", F.concat(F.lit(HOST), "url")))
+
+
+def test_typing_parses_each_payload_once_without_python_or_shuffle(spark, many_files, configure):
     configure("spark.sql.debug.maxToStringFields", 1000)
-    plan = final_plan(records.normalize_messages(spark, str(samples / "sf0.001")).where("city = 'Den'"))
+    plan = final_plan(records.normalize_messages(spark, many_files).where("city = 'Den'"))
     assert plan.count("from_json") == 1
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
 @pytest.mark.parametrize("query", [pages.search_page_links, pages.detail_page_records])
-def test_pages_are_parsed_once_where_they_are_read(spark, samples, query):
-    plan = final_plan(query(spark, str(samples / "sf0.001")))
+def test_pages_are_parsed_once_where_they_are_read(spark, many_files, query):
+    plan = final_plan(query(spark, many_files))
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
 
 
-def test_a_small_batch_filters_a_table_without_shuffling_it(spark):
-    table, keys = spark.range(1000), spark.range(3)
-    plan = final_plan(prefilter(table, keys, at_most=3))
+def test_a_batch_filters_a_table_without_shuffling_it(spark):
+    table, keys = spark.range(10_000), spark.range(3_000)
+    plan = final_plan(prefilter(table, keys, at_most=3_000))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     assert prefilter(table, keys, at_most=10**9) is table
 
 
+def test_the_most_keys_that_are_listed_all_reach_the_scan(spark, large_tables):
+    table = large_tables.read(COUNTED_IDS)
+    keys = spark.createDataFrame(table.where("listing_id > '5'").orderBy("listing_id").take(LISTED_KEYS))
+    found = prefilter(table, keys, LISTED_KEYS)
+    assert rows_read(spark, found.collect) < 10_000 and found.count() == LISTED_KEYS
+
+
+@pytest.mark.parametrize("kind", [Writer, Crawler, RepeatFilter, TrendKeeper, PriceWatcher])
+def test_a_small_batch_reads_a_small_part_of_large_tables(spark, large_tables, tmp_path, kind):
+    stage = kind(large_tables, *[lambda: large_tables.read(LISTINGS)] * (kind in (Crawler, PriceWatcher)))
+    messages = queue(*(record(number, url=f"/detail/{number}") for number in (17, 55, 81)))
+    rows = [search_page(1, "/detail/17", "/detail/c5")] if kind is Crawler else messages
+    assert rows_read(spark, lambda: stage.run(deliver(tmp_path, stage.source, rows))) < 15_000
+
+
+def test_a_table_that_is_arranged_for_reports_is_skipped_too(spark, large_tables, tmp_path):
+    city = (F.xxhash64("listing_id") % 500).cast("string")
+    store = Store(spark, tmp_path / "table").seed(LISTINGS, large_tables.read(LISTINGS).withColumn("city", city))
+    compact_table(store)
+    inbox = deliver(tmp_path / "queue", DATA_QUEUE, queue(record(44)))
+    assert rows_read(spark, lambda: Writer(store).run(inbox)) < 15_000
+
+
+def test_pending_links_are_matched_with_new_pages_only(spark, tmp_path):
+    pages = deliver(tmp_path / "pages", DETAIL_PAGES, [detail_page(number, record(3)) for number in range(5_000)])
+    links = deliver(tmp_path / "links", LINK_QUEUE, queue({"url": link(1)}, {"url": link(2)}))
+    scraper = Scraper.open(spark, str(tmp_path / "out"), pages)
+    scraper.run(links)
+    deliver(tmp_path / "pages", DETAIL_PAGES, [detail_page(5_000, record(1))])
+    assert rows_read(spark, lambda: scraper.run(links)) < 100
+    assert scraper.store.counters().items() >= {"pages_scraped": 1, "pending": 1}.items()
+
+
 def test_a_hot_key_is_spread_when_its_lookup_table_is_too_large_to_broadcast(spark, as_if_large, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
@@ -78,5 +155,5 @@ def test_joins_within_a_streams_batch_adapt_to_skew_too(spark, tmp_path):
             adaptive.append("AdaptiveSparkPlan" in final_plan(checked.rows.groupBy("listing_id").count()))
             return super().plan(checked)
 
-    drain(ReportingWriter(Store(spark, tmp_path / "table")), deliver(tmp_path / "queue", DATA_QUEUE, queue(record(1))))
+    ReportingWriter(Store(spark, tmp_path / "table")).run(deliver(tmp_path / "queue", DATA_QUEUE, queue(record(1))))
     assert adaptive == [True]

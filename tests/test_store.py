@@ -1,5 +1,6 @@
 """Changes are published whole or not at all, and the listings table keeps its constraints."""
 
+import csv
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -7,17 +8,20 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gevel.operators.evaluation import settle
-from gevel.plans.table import ConstraintViolation, compact_table, create_table, load_listings
-from gevel.sources.dumps import read_dump, write_dump
-from gevel.sources.files import checkpoint_folder
-from gevel.sources.store import Change, Store, side_by_side
+from gevel.plans.table import ConstraintViolation, compact_table, create_table, load_listings, restore_listings
+from gevel.sources import store as store_module
+from gevel.sources.dumps import read_copy_text, read_csv_dump, write_copy_text, write_csv_dump
+from gevel.sources.files import Folder, checkpoint_folder
+from gevel.sources.merging import FOLDERS_PER_MERGE, merge_folders
+from gevel.sources.store import Change, Store, StoreBusy, side_by_side
 from gevel.sources.tables import LISTINGS, Table
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import frame, listing, odd_rows
+from tests.made_up import at, frame, listing, odd_rows
 
 LEFT, RIGHT = Table.declare("left", id="bigint"), Table.declare("right", id="bigint")
 
@@ -65,6 +69,43 @@ def test_racing_jobs_lose_no_update(spark, tmp_path):
     assert store.position("n") == store.counters()["n"] == 80
 
 
+def test_a_job_that_always_loses_gives_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_ATTEMPTS", 3)
+    store, rival = Store(spark, tmp_path), Store(spark, tmp_path)
+
+    def too_slow() -> Change:
+        rival.update(lambda: Change(positions={"n": (rival.position("n") or 0) + 1}))
+        return Change(positions={"n": 0})
+
+    with pytest.raises(StoreBusy):
+        store.update(too_slow)
+    assert store.refresh().position("n") == 3
+
+
+def test_object_storage_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "full_name", lambda _: "s3a://made-up/store")
+    with pytest.raises(ValueError, match="atomically"):
+        Store(spark, tmp_path).update(Change)
+
+
+def test_opening_a_store_takes_few_steps_however_many_commits_it_has(spark, tmp_path, monkeypatch):
+    store = Store(spark, tmp_path)
+    for _ in range(200):
+        store.update(lambda: Change(counters={"n": 1}))
+    looks, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: looks.append(name) or has(folder, name))
+    assert Store(spark, tmp_path).counters()["n"] == 200 and len(looks) < 30
+
+
+def test_a_growing_table_keeps_few_folders(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for number in range(20):
+        store.update(partial(Change, append={LEFT: spark.range(number, number + 1, numPartitions=1)}))
+        merge_folders(store, LEFT)
+        assert len(store.folders(LEFT)) < FOLDERS_PER_MERGE
+    assert ids(store.read(LEFT)) == list(range(20))
+
+
 def test_settled_rows_live_in_the_shared_folder_and_no_longer_need_their_source(spark, tmp_path):
     (tmp_path / "lines").write_text("a\nb")
     settled = settle(spark.read.text(str(tmp_path / "lines")), last=F.max("value"))
@@ -107,22 +148,48 @@ def test_creating_loading_and_compacting_again_changes_no_row(spark, tmp_path):
     assert cities == sorted(cities)
 
 
-def test_a_dump_gives_back_every_value(spark, tmp_path):
-    titles = ["\\N", "a\\nb", "a\\\nb\r\n\tc", "\\", "\b\f\v"]
-    awkward = [listing(f"x{number}", title=title) for number, title in enumerate(titles)]
-    listings = frame(spark, LISTINGS, odd_rows()[LISTINGS] + awkward)
-    write_dump(listings, str(tmp_path / "dump"))
-    assert_same_rows(read_dump(spark, str(tmp_path / "dump")), listings)
+@pytest.mark.parametrize("write, read", [(write_csv_dump, read_csv_dump), (write_copy_text, read_copy_text)])
+def test_a_dump_gives_back_every_value(spark, tmp_path, write, read):
+    texts = ["\\N", "a\\nb", "a\\\nb\r\n\tc", "\\", "\b\f\v", "\r", "a\r", "\n", '"', '""', ' "a", b ', "#", "", " ", None]
+    texts += ["\0", "a\0b", "\ufeff🙂\x85\u2028", '\\"', "x" * 100_000]
+    awkward = [listing(0, listing_id=f"{text}{n}", title=text, url=text) for n, text in enumerate(texts)]
+    awkward += [listing(f"m{n}", misc_data=text) for n, text in enumerate(texts)]
+    times = {"building_year": date(1, 1, 1), "sell_date": date(1582, 10, 10), "scraped_at": at(31.0000001)}
+    listings = frame(spark, LISTINGS, [*odd_rows()[LISTINGS], *awkward, listing("old", **times)])
+    write(listings, str(tmp_path / "dump"))
+    assert_same_rows(read(spark, str(tmp_path / "dump")), listings)
+
+
+def test_a_csv_dump_is_standard_and_takes_the_place_of_the_one_before(spark, tmp_path):
+    dumps, store = str(tmp_path / "dumps"), Store(spark, tmp_path / "table")
+    write_csv_dump(frame(spark, LISTINGS, [listing(1)]), dumps)
+    row = listing(2, title='a "b"\r', postcode="", neighborhood="\r", sell_duration_days=-3)
+    (file,) = Path(write_csv_dump(frame(spark, LISTINGS, [row]).coalesce(1), dumps)).glob("*.csv")
+    with file.open(newline="") as lines:
+        (written,) = csv.DictReader(lines)
+    assert (written["title"], written["neighborhood"], written["sell_duration_days"]) == ('a "b"\r', "\r", "-3 days")
+    assert ",100,,4," in file.read_text() and ',Tilburg,"",' in file.read_text()
+    assert [restore_listings(store, read_csv_dump(spark, dumps)) for _ in range(2)] == [{"loaded": 1}, {}]
+
+
+@pytest.mark.parametrize("good, bad", [(",300000,", ",duur,"), ("29 days", "1 mon"), (",Villa,", ","), ("city", "town")])
+def test_a_csv_dump_with_an_unreadable_value_stores_nothing(spark, tmp_path, good, bad):
+    (file,) = Path(write_csv_dump(frame(spark, LISTINGS, [listing(1), listing(2)]).coalesce(1), tmp_path)).glob("*.csv")
+    (tmp_path / "edited.csv").write_text(file.read_text().replace(good, bad, 1))
+    store = Store(spark, tmp_path / "table")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        restore_listings(store, read_csv_dump(spark, str(tmp_path / "edited.csv")))
+    assert store.refresh().contents() == {}
 
 
 def test_a_dump_may_start_with_a_serial_id_but_must_hold_rows(spark, tmp_path):
     line = r"9|77|Dam\t1|1|84|\N|3|Villa|2024-03-01|2024-03-01|00:00:00|Den||Oost|A|\N|2025-01-02 03:04:05|u|{}"
     (tmp_path / "good").write_text(line.replace("|", "\t"))
-    (row,) = rows_of(read_dump(spark, str(tmp_path / "good")))
+    (row,) = rows_of(read_copy_text(spark, str(tmp_path / "good")))
     assert (row["listing_id"], row["title"], row["bedrooms"], row["postcode"]) == ("77", "Dam\t1", None, "")
     assert (row["sell_date"], row["sell_duration_days"]) == (date(2024, 3, 1), 0)
     assert row["scraped_at"] == datetime(2025, 1, 2, 3, 4, 5)
 
     (tmp_path / "bad").write_text("77\tDam 1")
     with pytest.raises(PySparkException, match="not a row"):
-        read_dump(spark, str(tmp_path / "bad")).collect()
+        read_copy_text(spark, str(tmp_path / "bad")).collect()

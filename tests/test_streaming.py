@@ -1,19 +1,23 @@
 """What the streams promise across batches: restarts, failures, late rows and copies."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
-import pytest
-
+from gevel.cli import main
 from gevel.plans.records import QUARANTINE
-from gevel.plans.writer import LEDGER, Writer
+from gevel.plans.scraper import PENDING_LINKS, Scraper
+from gevel.plans.writer import LEDGER, WRITE_LOG, Writer
+from gevel.sources import merging
 from gevel.sources.store import Store
-from gevel.sources.tables import DATA_QUEUE, FETCH_LOG, LINK_QUEUE, LISTINGS
+from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LINK_QUEUE, LISTINGS
 from gevel.streaming.drill import rehearse_recovery
-from gevel.streaming.links import LinkMatcher, RepeatFilter
+from gevel.streaming.ingest import link_states
+from gevel.streaming.links import FIRST_LINKS, LinkMatcher, RepeatFilter
 from gevel.streaming.monitors import FETCH_HEALTH, WORKER_SESSIONS, HealthMonitor, SessionMonitor
-from gevel.streaming.replay import replay_through
-from gevel.streaming.runner import drain
-from tests.made_up import at, deliver, frame, link, queue, record
+from gevel.streaming.prices import PRICE_ALERTS, PriceWatcher
+from gevel.streaming.replay import await_idle, replay_through
+from tests.made_up import at, deliver, detail_page, frame, link, listing, queue, record
 
 
 def request(request_id: int, minute: float, status: int = 200) -> dict:
@@ -31,9 +35,9 @@ def test_a_replay_comes_in_several_batches_in_order(spark, tmp_path):
 def test_the_writer_recovers_from_a_failed_write_and_a_crash(spark, tmp_path, monkeypatch):
     offered, process = [], Writer.process
 
-    def noting_process(writer, batch, reader, start, end):
-        offered.append(end)
-        return process(writer, batch, reader, start, end)
+    def noting_process(writer, batch, reader, number):
+        offered.append(number)
+        return process(writer, batch, reader, number)
 
     monkeypatch.setattr(Writer, "process", noting_process)
     store = Store(spark, tmp_path)
@@ -42,47 +46,128 @@ def test_the_writer_recovers_from_a_failed_write_and_a_crash(spark, tmp_path, mo
     assert offered == [0, 0, 1, 1, 2]
     assert store.counters().items() >= {"writes_succeeded": 3, "writes_failed": 1, "messages": 6}.items()
     assert [store.read(table).count() for table in (LISTINGS, QUARANTINE, LEDGER)] == [2, 3, 6]
+    log = store.read(WRITE_LOG).orderBy("attempted_at").select("first_seq", "size", "outcome", "error").collect()
+    assert log == [(1, 1, "failure", "the write failed"), *((seq, 1, "success", None) for seq in (1, 3, 5))]
     assert not list(tmp_path.rglob("_draft-*"))
 
 
 def test_an_empty_batch_writes_nothing(spark, tmp_path):
     writer = Writer(Store(spark, tmp_path / "table"))
-    drain(writer, deliver(tmp_path / "queue", DATA_QUEUE, []))
+    writer.run(deliver(tmp_path / "queue", DATA_QUEUE, []))
     assert writer.store.refresh().contents() == {} and writer.store.counters() == {}
 
 
 def test_a_file_that_was_written_long_ago_is_still_read(spark, tmp_path):
     writer, inbox = Writer(Store(spark, tmp_path / "table")), tmp_path / "queue"
-    drain(writer, deliver(inbox, DATA_QUEUE, queue(record(1))))
+    writer.run(deliver(inbox, DATA_QUEUE, queue(record(1))))
     deliver(inbox, DATA_QUEUE, queue(record(2), first_seq=2))
     os.utime(max(inbox.iterdir()), (1e9, 1e9))
-    drain(writer, str(inbox))
+    writer.run(str(inbox))
     assert writer.store.counters()["inserted"] == 2
 
 
-def test_a_stream_takes_over_from_batch_runs_but_not_the_other_way(spark, tmp_path):
+def test_a_late_file_is_processed_once_by_single_and_continuous_runs_in_turn(spark, tmp_path):
     writer = Writer(Store(spark, tmp_path / "table"))
-    writer.run(deliver(tmp_path / "queue", DATA_QUEUE, queue(record(1))))
-    drain(writer, deliver(tmp_path / "queue", DATA_QUEUE, queue(record(2), first_seq=2)))
-    assert writer.store.counters().items() >= {"messages": 2, "inserted": 2}.items()
-    with pytest.raises(ValueError, match="fed by a stream"):
-        writer.run(str(tmp_path / "queue"))
-
-
-@pytest.mark.parametrize("advance", [drain, HealthMonitor.run], ids=["stream", "batch"])
-def test_late_requests_correct_their_window_and_copies_do_not(spark, tmp_path, advance):
+    for seq, continuous in ((10, False), (5, False), (3, True), (1, False)):
+        inbox = deliver(tmp_path / "queue", DATA_QUEUE, queue(record(seq), first_seq=seq))
+        if continuous:
+            query = writer.follow(inbox, every_seconds=0)
+            await_idle(query)
+            query.stop()
+        else:
+            writer.run(inbox)
+    assert sorted(row.seq for row in writer.store.read(LEDGER).collect()) == [1, 3, 5, 10]
+    assert writer.store.counters().items() >= {"messages": 4, "inserted": 4}.items()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    writer = Writer(Store(spark, tmp_path / "table"))
+    for seq in range(3):
+        inbox = deliver(tmp_path / "queue", DATA_QUEUE, queue(record(seq), first_seq=seq))
+    query = writer.follow(inbox, every_seconds=0, batch_bytes=1)
+    await_idle(query)
+    query.stop()
+    assert writer.store.counters().items() >= {"writes_succeeded": 3, "inserted": 3}.items()
+
+
+def test_the_continuous_writer_flushes_at_its_next_twenty_second_tick(spark, tmp_path):
+    store, inbox = Store(spark, tmp_path / "table"), deliver(tmp_path / "queue", DATA_QUEUE, queue(record(1)))
+
+    def await_writes(count: int) -> None:
+        deadline = time.monotonic() + 90
+        while store.refresh().counters()["writes_succeeded"] < count:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        pool.submit(main, ["write", f"--data-queue={inbox}", f"--table={store.location}", "--continuous"])
+        try:
+            await_writes(1)
+            deliver(tmp_path / "queue", DATA_QUEUE, queue(record(2), first_seq=2))
+            await_writes(2)
+            (query,) = spark.streams.active
+            assert query._jsq.streamingQuery().trigger().intervalMs() == 20_000
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_an_arriving_page_alone_ends_the_wait_also_after_a_restart(spark, tmp_path):
+    links = deliver(tmp_path / "links", LINK_QUEUE, queue(*({"url": link(number)} for number in (1, 2, 3))))
+    pages = deliver(tmp_path / "pages", DETAIL_PAGES, [])
+    for number in (1, 2):
+        scraper = Scraper.open(spark, str(tmp_path / "out"), pages)
+        query = scraper.follow(links, every_seconds=0)
+        for fetch_id in (number, number + 10):
+            await_idle(query)
+            deliver(tmp_path / "pages", DETAIL_PAGES, [detail_page(fetch_id, record(number))])
+        await_idle(query)
+        query.stop()
+    states = link_states(scraper.store).select("seq", "state", "fetch_id")
+    assert sorted(states.collect()) == [(1, "scraped", 1), (2, "scraped", 2), (3, "pending", None)]
+    assert scraper.store.counters()["pending"] == scraper.store.read(PENDING_LINKS).count() and scraper.run(links) == {}
+
+
+def test_a_follower_gets_nothing_twice_when_a_queues_folders_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "FOLDERS_PER_MERGE", 2)
+    stage, follower = RepeatFilter(Store(spark, tmp_path / "out")), Writer(Store(spark, tmp_path / "table"))
+    for seq in range(3):
+        stage.run(deliver(tmp_path / "links", LINK_QUEUE, queue({"url": link(seq)}, first_seq=seq)))
+    assert len(stage.store.folders(FIRST_LINKS)) == 1 and stage.passed_links().count() == 3
+    follower.source = LINK_QUEUE
+    assert follower.run(stage.store.location)["messages"] == 3
+
+
+def test_a_hot_listing_brings_one_known_price_into_a_batch(spark, tmp_path, any_size):
+    def scrapes(first: int, count: int) -> list[dict]:
+        changes = ({"scraped_at": str(at(n)), "Laatste vraagprijs": f"€ {n // 2}"} for n in range(first, first + count))
+        return queue(*(record(1, **change) for change in changes), first_seq=first)
+
+    watcher = PriceWatcher(Store(spark, tmp_path / "out"), lambda: frame(spark, LISTINGS, [listing(1), listing(2)]))
+    for first in (2, 102):
+        watcher.run(deliver(tmp_path / "queue", DATA_QUEUE, scrapes(first, 100)))
+    known = watcher.known_prices(watcher.prepare(frame(spark, DATA_QUEUE, scrapes(300, 1))))
+    assert known.where("listing_id = '1'").collect() == [("1", at(201), 100)]
+    assert watcher.store.read(PRICE_ALERTS).count() == 100
+
+
+def test_late_requests_correct_their_window_and_copies_do_not(spark, tmp_path):
     monitor = HealthMonitor(Store(spark, tmp_path / "out"))
     for batch in ([request(1, 0), request(2, 5000)], [request(1, 0), request(3, 4.99, 403), request(3, 4.99, 403)]):
-        advance(monitor, deliver(tmp_path / "log", FETCH_LOG, batch))
+        monitor.run(deliver(tmp_path / "log", FETCH_LOG, batch))
     windows = monitor.store.read(FETCH_HEALTH).select("window_start", "requests", "status_403")
     assert sorted(windows.collect()) == [(at(0), 2, 1), (at(5000), 1, 0)]
 
+    assert spark.read.parquet(monitor.store.contents()["fetch_health"][-1]).count() == 1
+    state = spark.read.format("statestore").load(str(*(tmp_path / "out" / "progress").iterdir()))
+    assert state.select("key.*").columns == ["request_id"] and state.count() == 3
+
 
 def test_a_late_request_joins_two_sessions(spark, tmp_path):
     monitor = SessionMonitor(Store(spark, tmp_path / "out"))
-    drain(monitor, deliver(tmp_path / "log", FETCH_LOG, [request(1, 0), request(2, 20), request(3, 30.01)]))
+    monitor.run(deliver(tmp_path / "log", FETCH_LOG, [request(1, 0), request(2, 20), request(3, 30.01)]))
     assert monitor.store.read(WORKER_SESSIONS).count() == 3
-    drain(monitor, deliver(tmp_path / "log", FETCH_LOG, [request(2, 20), request(4, 10, 429)]))
+    monitor.run(deliver(tmp_path / "log", FETCH_LOG, [request(2, 20), request(4, 10, 429)]))
     sessions = monitor.store.read(WORKER_SESSIONS).drop("worker")
     assert sorted(sessions.collect()) == [(at(0), at(20), 3, 1), (at(30.01), at(30.01), 1, 0)]
 
@@ -90,7 +175,7 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
 def test_a_batch_of_nothing_but_repeats_passes_nothing(spark, tmp_path):
     stage = RepeatFilter(Store(spark, tmp_path / "out"))
     for seq in (1, 2):
-        drain(stage, deliver(tmp_path / "links", LINK_QUEUE, queue({"url": link(1)}, first_seq=seq)))
+        stage.run(deliver(tmp_path / "links", LINK_QUEUE, queue({"url": link(1)}, first_seq=seq)))
     assert [row.seq for row in stage.passed_links().collect()] == [1] == [stage.store.counters()["passed"]]
 
 
@@ -98,12 +183,12 @@ def test_links_and_records_match_whichever_comes_first(spark, tmp_path):
     def pushed(seq: int, minute: float, payload: dict) -> dict:
         return queue(payload, first_seq=seq)[0] | {"pushed_at": at(minute)}
 
-    matcher = LinkMatcher(Store(spark, tmp_path / "out"))
+    matcher = LinkMatcher(Store(spark, tmp_path / "out"), str(tmp_path / "records"))
     deliveries = [
         ([pushed(1, 0, {"url": link(1)})], [pushed(1, 50, record(1)), pushed(2, 360, record(2))]),
         ([pushed(2, 0, {"url": link(2)}), pushed(3, -0.001, {"url": link(2)})], [pushed(3, 0.5, record(1))]),
     ]
     for links, records in deliveries:
-        queues = deliver(tmp_path / "links", LINK_QUEUE, links), deliver(tmp_path / "records", DATA_QUEUE, records)
-        matcher.follow(*queues, every_seconds=None).awaitTermination()
+        deliver(tmp_path / "records", DATA_QUEUE, records)
+        matcher.run(deliver(tmp_path / "links", LINK_QUEUE, links))
     assert sorted(matcher.matched_links().collect()) == [(1, 3, 30.0), (2, 2, 21600.0), (3, None, None)]
