@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
 from gevel.operators.evaluation import Settled, settle_and_weigh, settle_as_table
 from gevel.operators.joins import attach
 
-_STEPS_PER_MERGE = 16
+_TURNS_PER_MERGE = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,33 +63,45 @@ def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     found = [from_starts.limit(0).toDF("node", "depth")]
     while (nearest := remaining.measures["nearest"]) is not None:
         ways = _ways_in(remaining.rows, nearest)
-        found.append(ways.rows.where("settled").select("node", F.col("steps_in").alias("depth")))
-        if len(found) == _STEPS_PER_MERGE:
+        found.append(ways.rows.where("depth IS NOT NULL").select("node", "depth"))
+        remaining = _shortest_edges(_rerouted(remaining.rows, ways))
+        if len(found) == _TURNS_PER_MERGE:
             found = [settle_as_table(reduce(DataFrame.union, found).hint("rebalance")).rows]
-        unsettled = attach(remaining.rows, ways.rows.selectExpr("node AS target", "settled"), ways.weight, ["target"])
-        # A source that nothing leads to can never be reached, and takes its edges with it.
-        sources = ways.rows.selectExpr("node AS source", "origin", "steps_in")
-        rerouted = attach(unsettled.where("NOT settled"), sources, ways.weight, ["source"], "left")
-        alive = rerouted.where("source IS NULL OR steps_in IS NOT NULL")
-        remaining = _shortest_edges(alive.selectExpr("origin AS source", "target", "steps + nvl(steps_in, 0) AS steps"))
     return reduce(DataFrame.union, found)
 
 
 def _shortest_edges(edges: DataFrame) -> Settled:
-    between = edges.where("source IS DISTINCT FROM target").groupBy("source", "target").agg(*named(steps=F.min("steps")))
-    return settle_as_table(between, nearest=F.min(F.when(F.isnull("source"), F.col("steps"))))
+    shortest = edges.where("NOT source <=> target").groupBy("source", "target").agg(F.min("steps").alias("steps"))
+    return settle_as_table(shortest, nearest=_fewest_steps_from_a_start())
+
+
+def _fewest_steps_from_a_start() -> Column:
+    return F.min(F.when(F.isnull("source"), F.col("steps")))
 
 
 def _ways_in(edges: DataFrame, nearest: int) -> Settled:
-    """Per ``node``, an ``origin`` from which its best path takes ``steps_in``: a start if it is ``settled``, its only
-    source, or else the node itself.
-    """
-    from_start = F.min(F.when(F.isnull("source"), F.col("steps")))
-    per_node = edges.groupBy(*named(node="target")).agg(
-        *named(ways=F.count("*"), source=F.min("source"), steps=F.min("steps"), from_start=from_start)
+    """Per ``node``, its ``depth`` if that is certain by now, and an ``origin`` that lies ``lead`` steps before it."""
+    per_node = edges.groupBy(F.col("target").alias("node")).agg(
+        *named(ways=F.count("*"), source=F.min("source"), steps=F.min("steps"), direct=_fewest_steps_from_a_start())
     )
     one_way = F.col("ways") == 1
-    settled = F.isnotnull("from_start") & (one_way | (F.col("from_start") <= nearest + 1))
-    origin = F.when(settled, None).when(one_way, F.col("source")).otherwise(F.col("node"))
-    steps_in = F.when(settled, F.col("from_start")).when(one_way, F.col("steps")).otherwise(0)
-    return settle_and_weigh(per_node.select("node", *named(settled=settled, origin=origin, steps_in=steps_in)))
+    way_in = named(
+        depth=F.when(one_way | (F.col("direct") <= nearest + 1), F.col("direct")),
+        origin=F.when(one_way, F.col("source")).otherwise(F.col("node")),
+        lead=F.when(one_way, F.col("steps")).otherwise(0),
+    )
+    return settle_and_weigh(per_node.select("node", *way_in))
+
+
+def _rerouted(edges: DataFrame, ways: Settled) -> DataFrame:
+    """The edges into unsettled nodes, moved back to their source's origin, and to a start if that is settled."""
+
+    def with_ways(rows: DataFrame, end: str, *facts: str) -> DataFrame:
+        return attach(rows, ways.rows.select(F.col("node").alias(end), *facts), ways.weight, [end], "left")
+
+    unsettled = with_ways(edges, "target", "depth").where("depth IS NULL").drop("depth")
+    # A source that nothing leads to can never be reached, and takes its edges with it.
+    alive = with_ways(unsettled, "source", "origin", "lead").where("source IS NULL OR lead IS NOT NULL")
+    return with_ways(alive, "origin", "depth").selectExpr(
+        "if(depth IS NULL, origin, NULL) AS source", "target", "steps + nvl(lead, 0) + nvl(depth, 0) AS steps"
+    )

@@ -32,17 +32,17 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
-    """Ahead of a join with a column of ``keys``, drop rows that can't match, provided that takes no shuffle.
+    """Ahead of a join with ``keys`` of the same types, drop rows that can't match, provided that takes no shuffle.
 
     The keys of a small batch reach the Parquet scan, which then skips most of a table that is laid out by that key. The
     hashes of a larger batch are broadcast, so the table is scanned but not shuffled. Beyond that, rows stay as they are.
     """
-    (key,) = keys.columns
+    key, *further_keys = keys.columns
     if not is_few(at_most):
         return rows
-    if at_most > LISTED_KEYS:
-        hashes = keys.select(F.xxhash64(key).alias("_wanted"))
-        return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    if further_keys or at_most > LISTED_KEYS:
+        key_hash = F.xxhash64(*keys.columns)
+        return rows.join(F.broadcast(keys.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")
     prefer_settings(rows.sparkSession, {"spark.sql.parquet.pushdown.inFilterThreshold": _KEYS_PER_LIST})
     wanted = sorted({value for (value,) in keys.collect()} - {None})
     lists = (F.col(key).isin(wanted[at : at + _KEYS_PER_LIST]) for at in range(0, len(wanted), _KEYS_PER_LIST))
