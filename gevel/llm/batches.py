@@ -1,5 +1,6 @@
 """Working on Arrow batches of text inside a task, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -9,21 +10,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+from gevel.session import prefer_settings
+
+_BATCH_BYTES = 4 << 20
 _SLICE_BYTES = 2 << 20
 _SLICE_WORDS = 400_000
 _MEMO_BYTES = 24 << 20
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` with batches of a few megabytes, unless the session has chosen their size.
+    """``mapInArrow`` for small executors, where the memory beside the heap is scarce.
 
-    A batch is held outside the heap and again in Python, so Spark's default size would crowd a small executor.
+    Batches have a few megabytes unless the session has chosen their size, and a task hands back what it has used, since
+    its Python worker stays alive for the next.
     """
-    settings = rows.sparkSession.conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+    prefer_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
+
+    def map_and_release(batches):
+        yield from function(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(map_and_release, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], columns: Iterable[str] = ("text",)) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.llm.batches import text_slices
+from gevel.llm.batches import map_batches, text_slices
 from gevel.llm.corpus import PAGES, on_all_cores, text_or_empty
 from gevel.llm.outline import OutlineReader
 from gevel.operators.joins import lookup
@@ -39,13 +39,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         *named(text=text_or_empty("html"), host=F.when(host != "", F.xxhash64(host))),
     )
     advised = lookup(hosted, _winning_paths(hosted), ["host"], "left").drop("host")
-    texts = advised.mapInArrow(_extract, "page_id long, url string, text string")
+    texts = map_batches(advised, _extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _winning_paths(hosted: DataFrame) -> DataFrame:
     """Per ``host``, its winning ``paths`` by falling number of votes."""
-    votes = hosted.where("host IS NOT NULL").select("host", "text").mapInArrow(_vote, "host long, path long")
+    votes = map_batches(hosted.where("host IS NOT NULL").select("host", "text"), _vote, "host long, path long")
     tally = votes.where("path IS NOT NULL").groupBy("host", "path").count().where("count > 1")
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "path"))
     leading = tally.withColumn("place", place).where(F.col("place") <= _WINNERS_PER_HOST)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gevel.llm.batches import bounds_of, text_slices
+from gevel.llm.batches import bounds_of, map_batches, text_slices
 from gevel.llm.corpus import DOCUMENTS, in_fold, on_all_cores, text_or_empty
 from gevel.operators.evaluation import settle
 
@@ -65,7 +65,7 @@ def fit_profiles(documents: DataFrame, size: int = 1_000) -> Profiles:
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
     labelled = on_all_cores(documents).where("lang IS NOT NULL").select("lang", text_or_empty())
-    counted = labelled.mapInArrow(count, "lang string, gram long, count long")
+    counted = map_batches(labelled, count, "lang string, gram long, count long")
     totals = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     top = settle(totals.withColumn("place", place).where(F.col("place") <= size), names=F.count_if(F.col("place") == 1))
@@ -98,7 +98,7 @@ def identify_languages(documents: DataFrame, profiles: Profiles, size: int = 400
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
     texts = on_all_cores(documents).select(F.col("doc_id").cast("long"), text_or_empty())
-    return texts.mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    return map_batches(texts, identify, "doc_id long, lang_pred string, score double")
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.llm.batches import bounds_of, cut_bytes, members_of, text_slices
+from gevel.llm.batches import bounds_of, cut_bytes, map_batches, members_of, text_slices
 from gevel.llm.corpus import DOCUMENTS, on_all_cores, text_or_empty
 from gevel.llm.tokenizing import open_encoder, share_tokenizer
 from gevel.operators.evaluation import settle_as_table
@@ -69,7 +69,7 @@ def cut_pieces(
                 }
             )
 
-    return on_all_cores(documents).select(F.col("doc_id").cast("long"), text_or_empty()).mapInArrow(cut, _PIECES)
+    return map_batches(on_all_cores(documents).select(F.col("doc_id").cast("long"), text_or_empty()), cut, _PIECES)
 
 
 def pack_pieces(

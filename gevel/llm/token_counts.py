@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.llm.batches import bounds_of, members_of, text_slices
+from gevel.llm.batches import bounds_of, map_batches, members_of, text_slices
 from gevel.llm.corpus import DOCUMENTS, on_all_cores, text_or_empty
 from gevel.llm.tokenizing import Spans, open_encoder, share_tokenizer
 
@@ -66,7 +66,7 @@ def attribute_tokens(
         F.when(has_parts, texts).otherwise(F.array(F.lit(""))).alias("texts"),
     )
     whole = named(text=F.concat_ws("", "texts"), sizes=F.transform("texts", lambda text: F.length(text)))
-    return filled.select("doc_id", "names", *whole).mapInArrow(count, _COUNTS)
+    return map_batches(filled.select("doc_id", "names", *whole), count, _COUNTS)
 
 
 def _count_per_section(batch: pa.RecordBatch, tokens: Spans, rule: str) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.llm.batches import WordMemo, bounds_of, word_slices
+from gevel.llm.batches import WordMemo, bounds_of, map_batches, word_slices
 from gevel.llm.corpus import DOCUMENTS, LABELS, in_fold, on_all_cores, without_ids, words_of
 from gevel.operators.evaluation import Settled, settle, settle_as_table
 from gevel.operators.joins import lookup
@@ -159,7 +159,7 @@ def _measure(texts: DataFrame, dictionaries: list[Dictionaries]) -> DataFrame:
                 shares = pa.array(list(_shares(gains.to_numpy(), sizes.to_numpy())), pa.list_(pa.float64()))
                 yield own.select(carried.names).append_column("shares", shares)
 
-    return texts.mapInArrow(measure, f"{carried.toDDL()}, shares array<double>")
+    return map_batches(texts, measure, f"{carried.toDDL()}, shares array<double>")
 
 
 def _gains_under(dictionaries: Dictionaries) -> WordMemo:
