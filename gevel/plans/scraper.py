@@ -39,7 +39,7 @@ class Scraper(Stage):
         super().__init__(store)
         self.detail_pages = detail_pages
         self.host = host
-        self._archive = open_input(store.spark, detail_pages, DETAIL_PAGES)
+        self._archive = open_input(store.spark, detail_pages, DETAIL_PAGES, nested=True)
 
     @classmethod
     def open(cls, spark: SparkSession, output: str, detail_pages: str, host: str = site.HOST) -> "Scraper":

@@ -19,12 +19,15 @@ def announce_store(spark: SparkSession, location: str) -> None:
     Folder(spark, location).make(COMMITS)
 
 
-def open_input(spark: SparkSession, location: str, table: Table) -> Callable[[], DataFrame]:
-    """A function that gives the rows that the location holds at the time of each call."""
+def open_input(spark: SparkSession, location: str, table: Table, nested: bool = False) -> Callable[[], DataFrame]:
+    """A function that gives the rows that the location holds at the time of each call.
+
+    With ``nested``, it finds the files that a stream finds: those of any subfolder, whatever its name.
+    """
     if Folder(spark, location).has(COMMITS):
         store = Store(spark, location)
         return lambda: store.refresh().read(table)
-    return lambda: spark.read.schema(table.schema).parquet(str(location))
+    return lambda: spark.read.schema(table.schema).parquet(str(location), recursiveFileLookup=nested)
 
 
 def read_input(spark: SparkSession, location: str, table: Table) -> DataFrame:
