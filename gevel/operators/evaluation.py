@@ -59,11 +59,20 @@ def settle_as_table(rows: DataFrame, **measures: Column) -> Settled:
 
 def _save_and_measure(rows: DataFrame, measures: dict[str, Column], save: Callable[[DataFrame], DataFrame]) -> Settled:
     seen = Observation()
-    saved = save(rows.observe(seen, *named(_count=F.count("*"), **measures)))
+    saved = save(_in_few_files(rows).observe(seen, *named(_count=F.count("*"), **measures)))
     taken = dict(seen.get)
     return Settled(saved, taken.pop("_count"), taken, taken.pop("_text_bytes", 0))
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where Spark may not merge small partitions itself, keep the rows of a few files from becoming hundreds."""
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return rows
+    files = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    return rows.repartition(files) if shuffle_tasks(spark) > 4 * files else rows
+
+
 def fence(rows: DataFrame) -> DataFrame:
     """Keep later filters behind this point, at no shuffle.
 
