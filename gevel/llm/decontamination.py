@@ -2,16 +2,19 @@
 
 A *seed* is a hash of the words under the ones of a mask, so a substituted word under a zero doesn't change it (Ma, Tromp
 and Li, 2002). Seeds of the benchmark are joined to those at every place of every document, and the words around each
-hit are then compared. The benchmark's seeds are sent to the scan, so the corpus is not shuffled.
+hit are then compared. The benchmark's seeds are sent to the scan, a bounded block at a time, so the corpus is never
+shuffled.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import let, named
 from gevel.llm.corpus import BENCHMARK, DOCUMENTS, on_all_cores, without_ids, words_of
-from gevel.operators.evaluation import Settled, settle, settle_as_table
-from gevel.operators.joins import broadcast_if_few, salted_join
+from gevel.operators.evaluation import Settled, settle_as_table
+from gevel.operators.joins import attach, broadcast_if_few
 
 # An overlap is this many equal words among this many aligned ones. Wherever the other four lie, one of the masks fits
 # between them, so the seeds miss no overlap.
@@ -19,59 +22,49 @@ EQUAL_WORDS, WINDOW_WORDS = 13, 17
 MASKS = ("11101101", "11110001001", "10000011111", "1010001010011")
 
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame, broadcast_words: int = 1_000_000) -> Settled:
+def find_overlaps(documents: DataFrame, benchmark: DataFrame, block_words: int = 1_000_000) -> Settled:
     """Where 13 of 17 consecutive words of a document equal those of a benchmark item, ignoring case and punctuation.
 
     An item of 8 to 12 words must occur whole; shorter ones occur by chance and match nothing. Returns per alignment
-    ``doc_id``, ``item_id``, the document's words from ``start`` to before ``end``, and the ``equal_words`` among them.
-    A benchmark of up to ``broadcast_words`` is broadcast, at about 250 bytes a word; a larger one takes a salted join.
+    ``doc_id``, ``item_id`` and the document's words from ``start`` to before ``end``. The corpus is scanned once for
+    every ``block_words`` of the benchmark, which are broadcast at about 250 bytes a word.
 
     Null and empty texts match nothing. Ids may be null, and repeated rows count once. Texts may have any length, and
     either table may be empty.
     """
     texts = benchmark.select("item_id", words_of().alias("words")).distinct()
     items = settle_as_table(texts.withColumn("passage", F.xxhash64("words")), words=F.sum(F.size("words") + 1))
+    total_words = items.measures["words"] or 0
+    blocks = total_words // block_words + 1
+    item_seeds = _seeded(items.rows).select("seed", "passage", F.col("place").alias("item_place")).distinct()
+    corpus = _seeded(on_all_cores(documents).select("doc_id", words_of().alias("words")))
 
-    def with_benchmark(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-        if (items.measures["words"] or 0) <= broadcast_words:
-            return rows.join(F.broadcast(per_key), key)
-        return salted_join(rows, per_key, [key])
+    def verified_hits(block: int) -> DataFrame:
+        seeds = item_seeds.where(F.pmod(F.xxhash64("passage", "item_place"), blocks) == block)
+        origin = F.greatest(F.col("place") - WINDOW_WORDS, F.lit(0))
+        around = named(origin=origin, excerpt=F.slice("words", origin + 1, 2 * WINDOW_WORDS))
+        shift = (F.col("place") - F.col("item_place")).alias("shift")
+        hits = corpus.join(F.broadcast(seeds), "seed").select("doc_id", "passage", shift, *around)
+        compared = attach(hits, items.rows, total_words, ["passage"])
+        return _per_alignment(compared.select("doc_id", "item_id", "shift", F.inline(let(_equal_places(), _windows))))
 
-    # As a struct, a null id joins like any other.
-    corpus = on_all_cores(documents).select(F.struct("doc_id").alias("document"), "text")
-    item_seeds = _seeds(items.rows, "passage", F.col("words")).distinct().withColumnRenamed("place", "item_place")
-    hits = with_benchmark(_seeds(corpus, "document", words_of()), item_seeds, "seed")
-    per_alignment = hits.groupBy("document", "passage", (F.col("place") - F.col("item_place")).alias("shift"))
-    alignments = settle(per_alignment.agg(*named(first_hit=F.min("item_place"), last_hit=F.max("item_place"))))
+    found = reduce(DataFrame.union, (settle_as_table(verified_hits(block)).rows for block in range(blocks)))
+    return settle_as_table(_per_alignment(found).drop("shift").distinct())
 
-    compared = with_benchmark(_excerpts(corpus, alignments), items.rows, "passage")
-    return settle(compared.select("document.doc_id", "item_id", F.inline(let(_equal_places(), _overlap))).distinct())
 
+def _seeded(texts: DataFrame) -> DataFrame:
+    """A row for the ``seed`` of every mask at every ``place`` of the ``words``; null where it reaches beyond them.
 
-def _seeds(rows: DataFrame, key: str, words: Column) -> DataFrame:
-    """The ``seed`` of every mask at every ``place``; null where the mask reaches beyond the text."""
-    hashed = rows.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
+    These rows exist only inside the generated loop that feeds the join, so their arrays are not copied.
+    """
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     places = hashed.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("hashes"))))
 
     def seed(mask: str) -> Column:
         counted = (F.get("hashes", F.col("place") + step) for step, sign in enumerate(mask) if sign == "1")
         return F.when(F.col("place") + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(int(mask, 2)), *counted))
 
-    return places.select(key, "place", F.explode(F.array(*map(seed, MASKS))).alias("seed"))
-
-
-def _excerpts(corpus: DataFrame, alignments: Settled) -> DataFrame:
-    """Per alignment, the document's words within a window of its hits, as an ``excerpt`` that begins at ``origin``."""
-    origin = F.greatest(F.col("first_hit") + F.col("shift") - WINDOW_WORDS, F.lit(0))
-    extent = F.col("last_hit") + F.col("shift") + WINDOW_WORDS - origin
-    wanted = F.collect_list(F.struct("passage", "shift", *named(origin=origin, extent=extent)))
-    per_document = alignments.rows.groupBy("document").agg(wanted.alias("wanted"))
-
-    def cut_out(words: Column) -> Column:
-        return F.transform("wanted", lambda at: at.withField("excerpt", F.slice(words, at["origin"] + 1, at["extent"])))
-
-    suspects = corpus.join(broadcast_if_few(per_document, alignments.count), "document")
-    return suspects.select("document", F.inline(let(words_of(), cut_out)))
+    return places.withColumn("seed", F.explode(F.array(*map(seed, MASKS))))
 
 
 def _equal_places() -> Column:
@@ -82,30 +75,29 @@ def _equal_places() -> Column:
     return F.array_compact(F.transform("excerpt", place_if_equal))
 
 
-def _overlap(equal: Column) -> Column:
-    """As an array of at most one, the stretch from the first to the last window that has enough equal places."""
+def _windows(equal: Column) -> Column:
+    """The stretches of at most a window that hold enough of the equal places."""
     reach = F.least(F.size("words"), F.lit(EQUAL_WORDS)) - 1
+    spans = F.transform(equal, lambda at, number: F.struct(*named(start=at, end=F.get(equal, number + reach) + 1)))
+    return F.filter(spans, lambda span: span["end"] - span["start"] <= WINDOW_WORDS)
 
-    def dense(step: Column) -> Column:
-        return F.filter(equal, lambda place, number: F.abs(F.get(equal, number + step) - place) < WINDOW_WORDS)
 
-    first, last = F.array_min(dense(reach)), F.array_max(dense(-reach))
-    count = F.array_position(equal, last) - F.array_position(equal, first) + 1
-    return F.when(first.isNotNull(), F.array(F.struct(*named(start=first, end=last + 1, equal_words=count))))
+def _per_alignment(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id", "item_id", "shift").agg(*named(start=F.min("start"), end=F.max("end")))
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """For every row its ``doc_id``, whether it is ``contaminated``, the ``item_ids`` and its most ``equal_words``.
+    """For every row its ``doc_id``, whether it is ``contaminated``, the ``item_ids`` and its ``longest_overlap``.
 
     Rows that share an id share the verdict. For all else see ``find_overlaps``.
     """
     overlaps, document = find_overlaps(documents, benchmark), F.struct("doc_id").alias("document")
-    found = named(item_ids=F.sort_array(F.collect_set("item_id")), equal_words=F.max("equal_words"))
+    found = named(item_ids=F.sort_array(F.collect_set("item_id")), longest=F.max(F.col("end") - F.col("start")))
     per_document = broadcast_if_few(overlaps.rows.groupBy(document).agg(*found), overlaps.count)
     verdict = named(
-        contaminated=F.isnotnull("equal_words"),
+        contaminated=F.isnotnull("longest"),
         item_ids=F.coalesce("item_ids", F.array()),
-        equal_words=F.coalesce("equal_words", F.lit(0)),
+        longest_overlap=F.coalesce("longest", F.lit(0)),
     )
     return documents.select("doc_id", document).join(per_document, "document", "left").select("doc_id", *verdict)
 

@@ -38,8 +38,7 @@ def brute_force(documents: list[tuple], items: list[tuple]) -> set[tuple]:
             if len(equal) >= 8:
                 ends = zip(equal, equal[min(EQUAL_WORDS, lengths[item_id]) - 1 :])
                 if windows := [(first, last + 1) for first, last in ends if last - first < WINDOW_WORDS]:
-                    start, end = windows[0][0], windows[-1][1]
-                    found.add((doc_id, item_id, start, end, sum(start <= place < end for place in equal)))
+                    found.add((doc_id, item_id, windows[0][0], windows[-1][1]))
     return found
 
 
@@ -50,8 +49,8 @@ def test_a_mask_fits_between_any_substitutions():
         assert any(places.isdisjoint(changed) for places in placed)
 
 
-@pytest.mark.parametrize("broadcast_words", [1_000_000, 0])
-def test_overlaps_with_substitutions_are_those_of_brute_force(spark, broadcast_words, any_size):
+@pytest.mark.parametrize("block_words", [1_000_000, 150])
+def test_overlaps_with_substitutions_are_those_of_brute_force(spark, block_words, any_size):
     dice = random.Random(2)
     items = [(number, prose(f"item {number}", size)) for number, size in enumerate([7, 8, 12, 13, 17, 40, 300])]
     documents = []
@@ -60,7 +59,7 @@ def test_overlaps_with_substitutions_are_those_of_brute_force(spark, broadcast_w
         rate = dice.choice([0, 0.1, 0.25, 0.4])
         quote = substituted(" ".join(words[dice.choice([0, 0, 5]) :]), *(n for n in range(300) if dice.random() < rate))
         documents.append((number, f"{prose(number, number % 4 * 9)} {dice.choice([quote, quote.upper()])}"))
-    overlaps = find_overlaps(texts_frame(spark, documents), texts_frame(spark, items, "item_id"), broadcast_words)
+    overlaps = find_overlaps(texts_frame(spark, documents), texts_frame(spark, items, "item_id"), block_words)
     expected = brute_force(documents, items)
     assert 60 < len(expected) < 160 and {row[1] for row in expected} == {1, 2, 3, 4, 5, 6}
     assert set(overlaps.rows.collect()) == expected
