@@ -7,49 +7,42 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gevel.session import prefer_settings
 
-_BATCH_BYTES = 4 << 20
-_SLICE_BYTES = 2 << 20
-_SLICE_WORDS = 400_000
+_BATCH_BYTES = 3 << 20
+_SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 24 << 20
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for small executors, where the memory beside the heap is scarce.
+def in_small_batches(spark: SparkSession) -> SparkSession:
+    """Unless the session has chosen their size, keep Arrow batches small: they lie outside the heap, and twice."""
+    prefer_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
+    return spark
+
 
-    Batches have a few megabytes unless the session has chosen their size, and a task hands back what it has used, since
-    its Python worker stays alive for the next.
-    """
-    prefer_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
+def releasing(results: Iterator) -> Iterator:
+    """A task's results, after which its memory is handed back, since the Python worker stays alive for the next."""
+    yield from results
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
-    def map_and_release(batches):
-        yield from function(batches)
-        gc.collect()
-        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(map_and_release, schema)
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for small executors."""
+    in_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: releasing(function(batches)), schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], columns: Iterable[str] = ("text",)) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a few megabytes in the text columns. A text is never cut."""
     for batch in batches:
-        yield from _slices(batch, sum(pc.binary_length(batch[name]).to_numpy() for name in columns), _SLICE_BYTES)
-
-
-def word_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likewise for texts that come as lists of ``words``."""
-    for batch in batches:
-        yield from _slices(batch, pc.list_value_length(batch["words"]).to_numpy(), _SLICE_WORDS)
-
-
-def _slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
-    filled = np.cumsum(sizes, dtype=np.int64) // limit
-    for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
-        yield batch.slice(start, end - start)
+        sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in columns)
+        filled = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
+        for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,11 +3,13 @@
 Labels mark whole documents, yet nearly all of a toxic document is ordinary. So windows are one word long, and the toxic
 Zstandard dictionary is trained on only the most telling windows of each toxic document; the ordinary one holds the
 most frequent windows of the others. A window's *gain* is the bytes that the toxic dictionary saves over the ordinary
-one. How often gains reach each of a few thresholds, in the whole text and in its worst passage, is turned into a
+one. How often gains reach each of a few thresholds, in the whole text or in its worst passage, is turned into a
 probability that is calibrated on documents that the dictionaries have not seen.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.llm.batches import WordMemo, bounds_of, map_batches, word_slices
-from gevel.llm.corpus import DOCUMENTS, LABELS, in_fold, on_all_cores, without_ids, words_of
+from gevel.llm.batches import WordMemo, bounds_of, in_small_batches, map_batches, releasing
+from gevel.llm.corpus import DOCUMENTS, LABELS, in_fold, on_all_cores, words_of
 from gevel.operators.evaluation import Settled, settle, settle_as_table
 from gevel.operators.joins import lookup
 
@@ -74,9 +76,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 50
     examples = settle_as_table(labelled, **_documents_per_training())
 
     *for_calibration, dictionaries = _train_dictionaries(examples)
-    texts = on_all_cores(examples.rows).select("toxic", *named(training="fold", words=words_of()))
-    measured = _measure(texts, for_calibration).toArrow()
-    shares = pc.list_flatten(measured["shares"]).to_numpy().reshape(-1, 2 * len(_GAIN_THRESHOLDS))
+    measured = _measure_folds(examples.rows, for_calibration).toArrow()
+    shares = pc.list_flatten(measured["shares"]).to_numpy().reshape(-1, len(_GAIN_THRESHOLDS))
     intercept, *weights = _calibrate(shares, measured["toxic"].to_numpy()).tolist()
     return ToxicityModel(dictionaries, intercept, tuple(weights))
 
@@ -87,17 +88,28 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts get the lowest score. Every row is scored on its own, also if its id is null or repeated. Texts
     may have any length; no rows give no rows. Nothing is shuffled.
     """
-    texts = on_all_cores(documents).select("doc_id", *named(training=F.lit(0), words=words_of()))
-    odds = sum((weight * F.col("shares")[place] for place, weight in enumerate(model.weights)), F.lit(model.intercept))
-    score = 1 / (1 + F.exp(-odds))
-    verdict = named(score=score, predicted=(score >= 0.5).cast("int"))
-    return _measure(texts, [model.dictionaries]).select("doc_id", *verdict)
+    scored = on_all_cores(documents).select("doc_id", _score(documents.sparkSession, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows, with all their columns, whose id belongs to no text that is predicted toxic."""
-    rejected = settle(score_toxicity(documents, model).where("predicted = 1").select("doc_id"))
-    return without_ids(documents, rejected.rows, rejected.count)
+    """The rows, with all their columns, that ``score_toxicity`` doesn't predict to be toxic. Nothing is shuffled."""
+    return on_all_cores(documents).where(_score(documents.sparkSession, model) < 0.5)
+
+
+def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    shared = in_small_batches(spark).sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def scores() -> Iterator[pa.Array]:
+            gains_of = _gains_under(shared.value.dictionaries)
+            for words in batches:
+                yield pa.array(_logistic(shared.value.intercept + _shares(words, gains_of) @ shared.value.weights))
+
+        return releasing(scores())
+
+    return score(words_of())
 
 
 def _documents_per_training() -> dict[str, Column]:
@@ -145,21 +157,20 @@ def _content(windows: list[str], without: set[str]) -> bytes:
     return f" {' '.join(window for window in reversed(windows) if window not in without)}{' ' * 8}".encode()
 
 
-def _measure(texts: DataFrame, dictionaries: list[Dictionaries]) -> DataFrame:
-    """Replace ``words`` by their ``shares`` under the dictionaries of each row's ``training``."""
-    shared = texts.sparkSession.sparkContext.broadcast(dictionaries)
-    carried = texts.drop("training", "words").schema
+def _measure_folds(examples: DataFrame, dictionaries: list[Dictionaries]) -> DataFrame:
+    """Each example's label, and its ``shares`` under the dictionaries that were trained without its fold."""
+    shared = examples.sparkSession.sparkContext.broadcast(dictionaries)
 
     def measure(batches):
-        gain_memos = [_gains_under(pair) for pair in shared.value]
-        for batch in word_slices(batches):
-            for training, gains_of in enumerate(gain_memos):
-                own = batch.filter(pc.equal(batch["training"], training))
-                gains, sizes = gains_of(own["words"].flatten()), pc.list_value_length(own["words"])
-                shares = pa.array(list(_shares(gains.to_numpy(), sizes.to_numpy())), pa.list_(pa.float64()))
-                yield own.select(carried.names).append_column("shares", shares)
+        # Rows come fold by fold, so one fold's dictionaries and gains are held at a time.
+        gains_in = lru_cache(1)(lambda fold: _gains_under(shared.value[fold]))
+        for batch in batches:
+            for fold in pc.unique(batch["fold"]).to_pylist():
+                own = batch.filter(pc.equal(batch["fold"], fold))
+                yield pa.record_batch({"toxic": own["toxic"], "shares": list(_shares(own["words"], gains_in(fold)))})
 
-    return map_batches(texts, measure, f"{carried.toDDL()}, shares array<double>")
+    texts = on_all_cores(examples).sortWithinPartitions("fold").select("toxic", "fold", words_of().alias("words"))
+    return map_batches(texts, measure, "toxic boolean, shares array<double>")
 
 
 def _gains_under(dictionaries: Dictionaries) -> WordMemo:
@@ -181,21 +192,32 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=thorough)
 
 
-def _shares(gains: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per document and threshold, the root of the share of windows that reach it: overall, and in the worst passage."""
+def _shares(words: pa.Array, gains_of: WordMemo) -> np.ndarray:
+    """Per document and threshold, the root of the percentage of windows that reach it.
+
+    That is taken over the whole text or, if it is higher there, over the worst passage. A long text has a bad passage by
+    chance, so a passage counts only as far as it exceeds what chance gives at the text's own rate.
+    """
+    gains, sizes = gains_of(words.flatten()).to_numpy(), pc.list_value_length(words).to_numpy()
     bounds, columns = bounds_of(sizes), []
+    log_passages = np.log(np.maximum(sizes / _PASSAGE_WINDOWS, 1))
     for threshold in _GAIN_THRESHOLDS:
         hits = np.flatnonzero(gains >= threshold)
         document = np.searchsorted(bounds, hits, "right") - 1
-        passage_ends = np.minimum(hits + _PASSAGE_WINDOWS, bounds[document + 1])
-        worst = np.zeros(len(sizes))
+        overall = np.bincount(document, minlength=len(sizes)) / (sizes + _PRIOR_WINDOWS)
+
+        passage_ends, worst = np.minimum(hits + _PASSAGE_WINDOWS, bounds[document + 1]), np.zeros(len(sizes))
         np.maximum.at(worst, document, np.searchsorted(hits, passage_ends) - np.arange(len(hits)))
-        columns.append(np.bincount(document, minlength=len(sizes)) / (sizes + _PRIOR_WINDOWS))
-        # Any long text has a passage with one hit, so only the further ones count.
-        columns.append(np.maximum(worst - 1, 0) / _PASSAGE_WINDOWS)
+        usual = overall * _PASSAGE_WINDOWS
+        by_chance = usual + np.sqrt(2 * usual * log_passages) + log_passages / 3
+        columns.append(np.maximum(overall, (worst - by_chance) / _PASSAGE_WINDOWS))
     return np.sqrt(100 * np.column_stack(columns))
 
 
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def _calibrate(shares: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Intercept and weights of a ridge logistic regression in which no share may lower the score."""
     # The empty text is one more ordinary example. Sorted rows make the sums independent of the order of arrival.
@@ -205,7 +227,7 @@ def _calibrate(shares: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     while True:
         weights = np.zeros(inputs.shape[1])
         for _ in range(30):
-            chance = (1 + np.tanh(inputs @ weights / 2)) / 2
+            chance = _logistic(inputs @ weights)
             curvature = (inputs.T * (repeats * chance * (1 - chance))) @ inputs + _RIDGE * np.eye(len(weights))
             weights -= np.linalg.solve(curvature, inputs.T @ (repeats * (chance - wanted)) + _RIDGE * weights)
         if weights[1:].min() >= 0:
