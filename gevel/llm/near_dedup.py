@@ -27,8 +27,8 @@ from gevel.operators.graph import connected_components
 from gevel.operators.joins import attach, lookup, salted_join
 
 # One side of a tile holds about this many members, or fewer that have this many shingles together.
-TILE_MEMBERS = 1_000
-_TILE_SHINGLES = 250_000
+TILE_MEMBERS = 400
+_TILE_SHINGLES = 100_000
 _SHINGLES_PER_PRODUCT = 2_048
 
 _HASH_LISTS = pa.list_(pa.int64())
@@ -209,11 +209,12 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
 def _common_counts(sets: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The size of each left set's intersection with each right set, as products of incidence matrices."""
     owner, coded = pc.list_parent_indices(sets).to_numpy(), sets.flatten().dictionary_encode()
+    order = np.argsort(coded.indices.to_numpy())
     part, column = np.divmod(coded.indices.to_numpy(), _SHINGLES_PER_PRODUCT)
     common = np.zeros((len(left), len(right)), np.int64)
-    for number in range(part.max(initial=-1) + 1):
+    for entries in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
         incidence = np.zeros((len(sets), min(len(coded.dictionary), _SHINGLES_PER_PRODUCT)), np.float32)
-        incidence[owner[part == number], column[part == number]] = 1
+        incidence[owner[entries], column[entries]] = 1
         common += (incidence[left] @ incidence[right].T).astype(np.int64)
     return common
 
