@@ -28,6 +28,8 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _BASE32_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 _BATCH_BYTES = 4 << 20
+_SHORTEST_RANGE, _LONGEST_RANGE = 256 << 10, 128 << 20
+_RANGES_PER_CORE = 3
 
 _CANDIDATES = pa.schema({"path": pa.string(), "offset": pa.int64(), "successor": pa.int64(), "exit": pa.int64()})
 _RECORDS = pa.schema(
@@ -98,14 +100,17 @@ def payload_digest(payload: Column) -> Column:
     return let(F.sha1(payload), in_base32)
 
 
-def read_archives(spark: SparkSession, location: str, range_bytes: int = 32 << 20) -> DataFrame:
-    """Every record of the files at a location, which tasks read in ranges of ``range_bytes``.
+def read_archives(spark: SparkSession, location: str, range_bytes: int | None = None) -> DataFrame:
+    """Every record of the files at a location, read in ranges of ``range_bytes``: by default enough for all cores.
 
     Returns ``path``, ``offset``, ``record_type``, the header ``fields`` by lower-case name and the ``payload`` without
     HTTP headers. Files are plain or gzipped per record. Where a file's chain breaks before its end, a row of type
     'damaged' marks the place, and nothing behind it is trusted. Empty files and folders give no rows.
     """
     listed = spark.read.format("binaryFile").load(location).select("path", "length").where("length > 0")
+    if range_bytes is None:
+        per_core = (listed.agg(F.sum("length")).first()[0] or 0) // spark.sparkContext.defaultParallelism
+        range_bytes = min(max(per_core // _RANGES_PER_CORE, _SHORTEST_RANGE), _LONGEST_RANGE)
     ranges = settle_as_table(
         listed.select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start")),
         last_start=F.max("start"),

@@ -43,9 +43,13 @@ class Archive:
 
     def magic_offsets(self, start: int, end: int) -> list[int]:
         """Where in a range of bytes a record seems to begin."""
-        self._stream.seek(start)
-        found = self._magic.finditer(self._stream.read(min(end, self.size) - start + _MAGIC_BYTES))
-        return [start + match.start() for match in found if start + match.start() < end]
+        offsets = []
+        for first in range(start, min(end, self.size), _BUFFER_BYTES):
+            length = min(end - first, _BUFFER_BYTES)
+            self._stream.seek(first)
+            found = self._magic.finditer(self._stream.read(length + _MAGIC_BYTES))
+            offsets += [first + match.start() for match in found if match.start() < length]
+        return offsets
 
     def record_at(self, offset: int, skip_block: bool = False) -> Record | None:
         """The well-formed record that begins at an offset, if there is one."""
