@@ -3,12 +3,13 @@
 Each stage is a function ``(spark, docs, sf_dir)``. All but the last return the rows that they keep, unchanged and with
 all their columns; the last returns one row per packed piece. Every stage takes nulls, repeated rows, texts of any length
 and empty tables as its operator defines: null texts count as empty, so one of them outlives deduplication and is packed
-as a lone end token.
+as a lone end token. As a script, it writes the sequences themselves::
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
 import argparse
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from gevel.llm.corpus import BENCHMARK, DOCUMENTS
 from gevel.llm.decontamination import drop_contaminated
 from gevel.llm.exact_dedup import drop_copies
 from gevel.llm.near_dedup import drop_near_copies
-from gevel.llm.packing import plan_sequences
+from gevel.llm.packing import build_sequences, plan_sequences
 from gevel.llm.toxicity import corpus_model, drop_toxic
 from gevel.operators.evaluation import settle_as_table
 from gevel.session import start_session
@@ -56,10 +57,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Iterable[tuple[str, Callable]] = STAGES) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read from there by the next."""
     docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = settle_as_table(stage(spark, docs, sf_dir)).rows
     return docs
 
@@ -67,6 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the sequences with their token ids")
     arguments = parser.parse_args()
-    run(start_session(), arguments.tables).write.parquet(arguments.output)
+    build_sequences(run(start_session(), arguments.tables, STAGES[:-1])).write.parquet(arguments.output)

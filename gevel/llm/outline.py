@@ -31,7 +31,7 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe".split()
 )
-_STATE_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
+_STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -170,14 +170,14 @@ def _kind_of(markup: str) -> _Kind | None:
     if not tag or tag.name in _IMPLIED or (tag.name == "a" and not tag.is_end and "@href" not in tag.attributes):
         return None
     classes, own_id, role, style = (tag.attributes.get(name, "") for name in ("@class", "@id", "@role", "@style"))
-    classes = _STATE_CLASS.sub("", classes)
+    classes = " ".join(name for name in classes.split() if not _STATE_CLASS.search(name))
     # The id of a heading or of a word repeats its text, and so says nothing about its purpose.
     telling_id = own_id if tag.name in _BLOCKS and not re.fullmatch(r"h\d", tag.name) else ""
     words = {word.lower() for word in _NAME_WORD.findall(f"{classes} {telling_id} {role}")}
     furniture = _FURNITURE_WORDS & words | _FURNITURE & {tag.name}
     hidden = tag.name in _SILENT or "@hidden" in tag.attributes or _HIDING_STYLE.search(style)
     # Numbers and further classes vary between the pages of a site.
-    step = ".".join([tag.name, *re.sub(r"\d+", "0", classes.strip() or own_id).split()[:1]])
+    step = ".".join([tag.name, *re.sub(r"\d+", "0", classes or own_id).split()[:1]])
     return _Kind(tag, step, bool(hidden or (furniture and tag.name in ("a", "ins", "span"))), furniture)
 
 

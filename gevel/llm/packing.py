@@ -180,6 +180,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return gathered.select("sequence_id", *named(ids=ids, pieces=F.transform("parts", lambda p: p.dropFields("ids"))))
 
 
+def build_sequences(documents: DataFrame) -> DataFrame:
+    """The training sequences of the documents, with their ids."""
+    return assemble_sequences(pack_pieces(cut_pieces(documents)).pieces)
+
+
 def plan_sequences(documents: DataFrame) -> DataFrame:
     """Where every piece of the documents goes, with the CRC-32 of its ids in place of the ids."""
     return pack_pieces(cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces

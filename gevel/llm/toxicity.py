@@ -65,15 +65,16 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0): at most ``max_examples``, by hash.
 
-    Labels with a null id or value teach nothing, and of conflicting labels the toxic one counts. Without any toxic
-    example the model finds nothing toxic.
+    Labels with a null id or value teach nothing. Of an id's labels the toxic one counts, and of its texts the greatest.
+    Without any toxic example the model finds nothing toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     lot = F.pmod(F.xxhash64("doc_id"), max(known.count(), 1))
     drawn = known.where(lot < max_examples).groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
     sample = drawn.orderBy(lot, "doc_id").limit(max_examples).withColumn("fold", F.pmod(F.hash("doc_id"), _FOLDS))
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = settle_as_table(labelled, **_documents_per_training())
+    one_per_id = labelled.groupBy("doc_id", "toxic", "fold").agg(F.max("text").alias("text"))
+    examples = settle_as_table(one_per_id, **_documents_per_training())
 
     *for_calibration, dictionaries = _train_dictionaries(examples)
     measured = _measure_folds(examples.rows, for_calibration).toArrow()
