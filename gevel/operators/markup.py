@@ -22,14 +22,15 @@ _RAW_TEXT = "|".join(
     rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)" for name in ("script", "style", "textarea")
 )
 # One piece of markup and the text behind it. A comment, script, style or text area is one piece, up to the page's end
-# if need be.
+# if need be, and a title holds only text.
 _MARKUP_AND_TEXT = re.compile(
     rf"""(<(?:/[^>]*+>?
            |(?i:{_RAW_TEXT})
            |[a-zA-Z]{_TAG_REST}>?
            |!--(?:-?>|.*?(?:-->|\Z))
            |[!?][^>]*+>?))
-        ([^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)""",
+        ((?i:(?<=<title>)[^<]*+(?:<(?!/?title)[^<]*+)*+(?=</title))
+        |[^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})>", re.ASCII)

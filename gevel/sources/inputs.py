@@ -7,6 +7,7 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gevel.session import prefer_settings
 from gevel.sources.files import Folder
 from gevel.sources.store import COMMITS, Store
 
@@ -38,7 +39,10 @@ def read_input(spark: SparkSession, location: str, table: Table) -> DataFrame:
 def stream_input(spark: SparkSession, location: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
     """The rows of a location as they arrive. A batch takes all waiting files, or the oldest up to ``batch_bytes``."""
     folder = Folder(spark, location)
-    # By default Spark passes over a file that is moved in with a modification time of over a week ago.
+    # By default Spark lists each commit of a store in a task of its own.
+    listing_tasks = spark.sparkContext.defaultParallelism
+    prefer_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
+    # It also passes over a file that is moved in with a modification time of over a week ago.
     reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     reader = reader.options(maxBytesPerTrigger=batch_bytes) if batch_bytes else reader
     return reader.parquet(folder / f"{COMMITS}/[0-9]*/{table.name}" if folder.has(COMMITS) else folder.location)

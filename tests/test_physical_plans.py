@@ -1,7 +1,6 @@
 """Properties of the physical plans that results on small tables can't show."""
 
 import re
-from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from gevel.sources.store import Store
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, LINK_QUEUE, LISTINGS, SEEN_LINKS
 from gevel.streaming.links import FIRST_LINKS, RepeatFilter
 from gevel.streaming.prices import COUNTED_IDS, PriceWatcher, TrendKeeper
+from tests.events import rows_read
 from tests.made_up import deliver, detail_page, link, queue, record, search_page
 
 
@@ -46,22 +46,6 @@ def test_a_chart_reads_only_its_columns_and_cities(spark, samples, configure):
     assert not re.search(r"ReadSchema:.*(title|url|misc_data)", plan)
 
 
-def rows_read(spark, action) -> int:
-    """The number of rows that the scans of an action take from files."""
-
-    def stages():
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        latest_first = context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
-        while latest_first.hasNext():
-            yield latest_first.next()
-
-    before = next(stages()).stageId()
-    action()
-    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > before, stages()))
-
-
 @pytest.fixture(scope="module")
 def many_files(spark, samples, tmp_path_factory) -> str:
     """Tables with a file split for every core. Only a table with fewer is dealt out before it is parsed."""
@@ -108,7 +92,7 @@ def test_the_most_keys_that_are_listed_all_reach_the_scan(spark, large_tables):
     table = large_tables.read(COUNTED_IDS)
     keys = spark.createDataFrame(table.where("listing_id > '5'").orderBy("listing_id").take(LISTED_KEYS))
     found = prefilter(table, keys, LISTED_KEYS)
-    assert rows_read(spark, found.collect) < 10_000 and found.count() == LISTED_KEYS
+    assert 0 < rows_read(spark, found.collect) < 10_000 and found.count() == LISTED_KEYS
 
 
 @pytest.mark.parametrize("kind", [Writer, Crawler, RepeatFilter, TrendKeeper, PriceWatcher])
@@ -116,7 +100,7 @@ def test_a_small_batch_reads_a_small_part_of_large_tables(spark, large_tables, t
     stage = kind(large_tables, *[lambda: large_tables.read(LISTINGS)] * (kind in (Crawler, PriceWatcher)))
     messages = queue(*(record(number, url=f"/detail/{number}") for number in (17, 55, 81)))
     rows = [search_page(1, "/detail/17", "/detail/c5")] if kind is Crawler else messages
-    assert rows_read(spark, lambda: stage.run(deliver(tmp_path, stage.source, rows))) < 15_000
+    assert 0 < rows_read(spark, lambda: stage.run(deliver(tmp_path, stage.source, rows))) < 15_000
 
 
 def test_a_table_that_is_arranged_for_reports_is_skipped_too(spark, large_tables, tmp_path):
@@ -124,7 +108,7 @@ def test_a_table_that_is_arranged_for_reports_is_skipped_too(spark, large_tables
     store = Store(spark, tmp_path / "table").seed(LISTINGS, large_tables.read(LISTINGS).withColumn("city", city))
     compact_table(store)
     inbox = deliver(tmp_path / "queue", DATA_QUEUE, queue(record(44)))
-    assert rows_read(spark, lambda: Writer(store).run(inbox)) < 15_000
+    assert 0 < rows_read(spark, lambda: Writer(store).run(inbox)) < 15_000
 
 
 def test_pending_links_are_matched_with_new_pages_only(spark, tmp_path):
@@ -133,7 +117,7 @@ def test_pending_links_are_matched_with_new_pages_only(spark, tmp_path):
     scraper = Scraper.open(spark, str(tmp_path / "out"), pages)
     scraper.run(links)
     deliver(tmp_path / "pages", DETAIL_PAGES, [detail_page(5_000, record(1))])
-    assert rows_read(spark, lambda: scraper.run(links)) < 100
+    assert 0 < rows_read(spark, lambda: scraper.run(links)) < 100
     assert scraper.store.counters().items() >= {"pages_scraped": 1, "pending": 1}.items()
 
 

@@ -17,8 +17,7 @@ from gevel.plans.table import ConstraintViolation, compact_table, create_table,
 from gevel.sources import store as store_module
 from gevel.sources.dumps import read_copy_text, read_csv_dump, write_copy_text, write_csv_dump
 from gevel.sources.files import Folder, checkpoint_folder
-from gevel.sources.merging import FOLDERS_PER_MERGE, merge_folders
-from gevel.sources.store import Change, Store, StoreBusy, side_by_side
+from gevel.sources.store import FOLDERS_PER_MERGE, Change, Store, StoreBusy, side_by_side
 from gevel.sources.tables import LISTINGS, Table
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, frame, listing, odd_rows
@@ -97,13 +96,13 @@ def test_opening_a_store_takes_few_steps_however_many_commits_it_has(spark, tmp_
     assert Store(spark, tmp_path).counters()["n"] == 200 and len(looks) < 30
 
 
-def test_a_growing_table_keeps_few_folders(spark, tmp_path):
-    store = Store(spark, tmp_path)
+def test_a_growing_table_keeps_few_folders_and_all_its_columns(spark, tmp_path):
+    wider = LEFT.extended(note="string")
+    store = Store(spark, tmp_path).seed(wider, spark.sql("SELECT -1 AS id, 'kept' AS note"))
     for number in range(20):
         store.update(partial(Change, append={LEFT: spark.range(number, number + 1, numPartitions=1)}))
-        merge_folders(store, LEFT)
         assert len(store.folders(LEFT)) < FOLDERS_PER_MERGE
-    assert ids(store.read(LEFT)) == list(range(20))
+    assert ids(store.read(LEFT)) == list(range(-1, 20)) and store.read(wider).dropna().collect() == [(-1, "kept")]
 
 
 def test_settled_rows_live_in_the_shared_folder_and_no_longer_need_their_source(spark, tmp_path):

@@ -8,7 +8,7 @@ from gevel.cli import main
 from gevel.plans.records import QUARANTINE
 from gevel.plans.scraper import PENDING_LINKS, Scraper
 from gevel.plans.writer import LEDGER, WRITE_LOG, Writer
-from gevel.sources import merging
+from gevel.sources import store as store_module
 from gevel.sources.store import Store
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LINK_QUEUE, LISTINGS
 from gevel.streaming.drill import rehearse_recovery
@@ -129,7 +129,7 @@ def test_an_arriving_page_alone_ends_the_wait_also_after_a_restart(spark, tmp_pa
 
 
 def test_a_follower_gets_nothing_twice_when_a_queues_folders_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merging, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
     stage, follower = RepeatFilter(Store(spark, tmp_path / "out")), Writer(Store(spark, tmp_path / "table"))
     for seq in range(3):
         stage.run(deliver(tmp_path / "links", LINK_QUEUE, queue({"url": link(seq)}, first_seq=seq)))
