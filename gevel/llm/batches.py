@@ -80,13 +80,19 @@ class WordMemo:
     def __call__(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._values.nbytes > _MEMO_BYTES:
             self._forget()
-        # Dictionary codes are given in order of appearance, so the known words keep theirs.
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.large_binary())]).dictionary_encode()
-        self._words = coded.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._words[known:])])
-        return self._values.take(coded.indices[known:])
+        coded = words.cast(pa.large_binary()).dictionary_encode()
+        # The memo is looked up among the batch's words, since a hash table of those is far smaller than one of its own.
+        codes = pc.index_in(self._words, coded.dictionary)
+        known = codes.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(known, minlength=len(coded.dictionary)) == 0)
+        new_words = coded.dictionary.take(new)
+        new_values = self._compute(new_words)
+
+        values = pa.concat_arrays([*self._values.filter(codes.is_valid()).chunks, new_values])
+        self._words = pa.chunked_array([*self._words.chunks, new_words])
+        self._values = pa.chunked_array([*self._values.chunks, new_values])
+        return values.take(np.argsort(np.concatenate([known, new]))[coded.indices.to_numpy()])
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._values = self._compute(self._words)
+        self._words = pa.chunked_array([[]], pa.large_binary())
+        self._values = pa.chunked_array([self._compute(self._words.chunk(0))])

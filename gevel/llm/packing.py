@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gevel.functions.columns import named
 from gevel.llm.batches import bounds_of, cut_bytes, map_batches, members_of, text_slices
 from gevel.llm.corpus import DOCUMENTS, on_all_cores, text_or_empty
-from gevel.llm.tokenizing import open_encoder, share_tokenizer
+from gevel.llm.tokenizing import encoder_factory
 from gevel.operators.evaluation import settle_as_table
 
 SEQUENCE_TOKENS = 1024
@@ -47,10 +47,10 @@ def cut_pieces(
     unsigned 32-bit integers. A null or empty text is the end id alone. Every row is a document, also if its id is null
     or repeated. Texts may have any length; no rows give no rows.
     """
-    definition = share_tokenizer(documents.sparkSession, tokenizer)
+    open_encoder = encoder_factory(tokenizer)
 
     def cut(batches):
-        encoder = open_encoder(definition.value)
+        encoder = open_encoder()
         for batch in text_slices(batches):
             ids, bounds = encoder.ids(batch["text"])
             totals = np.diff(bounds) + 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gevel.functions.columns import named
 from gevel.llm.batches import bounds_of, map_batches, members_of, text_slices
 from gevel.llm.corpus import DOCUMENTS, on_all_cores, text_or_empty
-from gevel.llm.tokenizing import Spans, open_encoder, share_tokenizer
+from gevel.llm.tokenizing import Spans, encoder_factory
 
 RULES = ("most", "first", "last")
 
@@ -49,10 +49,10 @@ def attribute_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
-    definition = share_tokenizer(documents.sparkSession, tokenizer)
+    open_encoder = encoder_factory(tokenizer)
 
     def count(batches):
-        encoder = open_encoder(definition.value)
+        encoder = open_encoder()
         for batch in text_slices(batches):
             yield _count_per_section(batch, encoder.spans(batch["text"]), rule)
 

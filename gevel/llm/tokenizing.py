@@ -2,14 +2,14 @@
 
 import json
 import os
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from gevel.llm.batches import WordMemo, bounds_of, cut_bytes, utf8_bytes
@@ -30,22 +30,23 @@ class Spans(NamedTuple):
     bounds: np.ndarray
 
 
-def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
-    """Send a tokenizer file, by default the byte-level one in ``$TOKENIZER_DIR``, to the executors."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
-
+def encoder_factory(path: str | None) -> Callable[[], "Encoder"]:
+    """Read a tokenizer file, by default the byte-level one in ``$TOKENIZER_DIR``.
 
-def open_encoder(definition: str) -> "Encoder":
-    """The fastest encoder that gives this tokenizer's own results."""
+    The result travels to the tasks, and opens the fastest encoder that gives this tokenizer's own results.
+    """
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    definition = file.read_text(encoding="utf-8")
     settings = json.loads(definition)
     splitter = settings.get("pre_tokenizer") or {}
     splits_at_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = settings.get("normalizer") or splitter.get("add_prefix_space")
     marks_words = settings["model"].get("end_of_word_suffix") or settings["model"].get("continuing_subword_prefix")
     has_phrases = not all(token["special"] for token in settings.get("added_tokens", []))
-    plain = splits_at_words and not (alters_text or marks_words or has_phrases)
-    return ByteLevelEncoder(definition) if plain else Encoder(definition)
+    vocabulary = settings["model"].get("vocab")
+    is_gapless = isinstance(vocabulary, dict) and max(vocabulary.values()) < len(vocabulary)
+    plain = splits_at_words and is_gapless and not (alters_text or marks_words or has_phrases)
+    return partial(ByteLevelEncoder if plain else Encoder, definition)
 
 
 class Encoder:
@@ -82,9 +83,8 @@ class ByteLevelEncoder(Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size(with_added_tokens=False)))
+        self._token_bytes = np.fromiter(map(len, tokens), np.int32)
         self._ids_of = WordMemo(self._encode_words)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

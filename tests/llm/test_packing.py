@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from gevel.llm import batches
 from gevel.llm.corpus import DOCUMENTS
 from gevel.llm.packing import assemble_sequences, best_fit, cut_pieces, lower_bound, pack_pieces, packed_pieces
-from gevel.llm.tokenizing import DEFAULT_TOKENIZER, ByteLevelEncoder, open_encoder
+from gevel.llm.tokenizing import DEFAULT_TOKENIZER, ByteLevelEncoder, encoder_factory
 from tests.compare import rows_of, table_rows
 from tests.llm.made_up import odd_documents, texts_frame, with_clashing_columns
 
@@ -25,20 +25,15 @@ AWKWARD = st.lists(st.sampled_from([*" \n\t\x1c\x85\xa0 　'sé9.🙂字«", "
 
 
 @pytest.fixture(scope="module")
-def definition() -> str:
-    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text(encoding="utf-8")
-
-
-@pytest.fixture(scope="module")
-def encode(definition):
-    tokenizer = Tokenizer.from_str(definition)
+def encode():
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
-def encoder(definition):
-    return open_encoder(definition)
+def encoder():
+    return encoder_factory(None)()
 
 
 def assert_gapless(pieces: list[dict], capacity: int) -> int:
