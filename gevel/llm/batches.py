@@ -17,10 +17,9 @@ _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 24 << 20
 
 
-def in_small_batches(spark: SparkSession) -> SparkSession:
+def use_small_batches(spark: SparkSession) -> None:
     """Unless the session has chosen their size, keep Arrow batches small: they lie outside the heap, and twice."""
     prefer_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
-    return spark
 
 
 def releasing(results: Iterator) -> Iterator:
@@ -32,7 +31,7 @@ def releasing(results: Iterator) -> Iterator:
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for small executors."""
-    in_small_batches(rows.sparkSession)
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: releasing(function(batches)), schema)
 
 

@@ -84,12 +84,11 @@ def identify_languages(documents: DataFrame, profiles: Profiles, size: int = 400
     letter is 'und' with score 0, as is every text if no language was learned. Every row is judged on its own, also if
     its id is null or repeated. Texts may have any length; no rows give no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(profiles)
     size = min(size, profiles.size)
 
     def predict(points: np.ndarray) -> tuple[str, float]:
         grams, counts = _count_grams(points)
-        return shared.value.nearest(grams[np.argsort(-counts, kind="stable")[:size]])
+        return profiles.nearest(grams[np.argsort(-counts, kind="stable")[:size]])
 
     def identify(batches):
         for batch in text_slices(batches):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.llm.batches import WordMemo, bounds_of, in_small_batches, map_batches, releasing
+from gevel.llm.batches import WordMemo, bounds_of, map_batches, releasing, use_small_batches
 from gevel.llm.corpus import DOCUMENTS, LABELS, in_fold, on_all_cores, words_of
 from gevel.operators.evaluation import Settled, settle, settle_as_table
 from gevel.operators.joins import lookup
@@ -99,14 +99,14 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    shared = in_small_batches(spark).sparkContext.broadcast(model)
+    use_small_batches(spark)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         def scores() -> Iterator[pa.Array]:
-            gains_of = _gains_under(shared.value.dictionaries)
+            gains_of = _gains_under(model.dictionaries)
             for words in batches:
-                yield pa.array(_logistic(shared.value.intercept + _shares(words, gains_of) @ shared.value.weights))
+                yield pa.array(_logistic(model.intercept + _shares(words, gains_of) @ model.weights))
 
         return releasing(scores())
 
@@ -160,11 +160,10 @@ def _content(windows: list[str], without: set[str]) -> bytes:
 
 def _measure_folds(examples: DataFrame, dictionaries: list[Dictionaries]) -> DataFrame:
     """Each example's label, and its ``shares`` under the dictionaries that were trained without its fold."""
-    shared = examples.sparkSession.sparkContext.broadcast(dictionaries)
 
     def measure(batches):
         # Rows come fold by fold, so one fold's dictionaries and gains are held at a time.
-        gains_in = lru_cache(1)(lambda fold: _gains_under(shared.value[fold]))
+        gains_in = lru_cache(1)(lambda fold: _gains_under(dictionaries[fold]))
         for batch in batches:
             for fold in pc.unique(batch["fold"]).to_pylist():
                 own = batch.filter(pc.equal(batch["fold"], fold))
