@@ -2,12 +2,15 @@
 
 Documents that agree on a band of their sketches share a *bucket*. No bucket is capped or expanded into all its pairs:
 
-1. Each member is compared with the bucket's smallest id, its *pivot*. That links most families of copies in linear work.
+1. Each member is compared with the bucket's smallest id, its *pivot*. That links most families of copies.
 2. In buckets whose members still lie in several components, a member is known by its *difference* from the pivot's set,
    from which its distance to every other member follows exactly. Members that differ too much in ways that no other
    component shares can link with none and are dropped; that settles texts that only quote a common passage.
-3. What remains outside a bucket's largest component is compared with the rest in tiles of bounded size, each of which
-   returns only links that join components.
+3. The members of a large bucket are compared with its few most typical ones, its *hubs*. That links the families whose
+   pivots were odd. Up to here, the work is linear.
+4. Whatever is still outside a bucket's largest component is compared with all the rest.
+
+The last two steps run in *tiles* of bounded size, each of which returns only links that join components.
 """
 
 from functools import cache
@@ -15,20 +18,21 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
 from gevel.llm.batches import map_batches, text_slices
 from gevel.llm.corpus import DOCUMENTS, keep_survivors, on_all_cores, text_or_empty, with_ids
 from gevel.llm.sketching import bins_per_band, buckets_of, shingle_set
-from gevel.operators.evaluation import settle, settle_as_table
+from gevel.operators.evaluation import Settled, settle, settle_as_table
 from gevel.operators.graph import connected_components
 from gevel.operators.joins import attach, lookup, salted_join
 
 # One side of a tile holds about this many members, or fewer that have this many shingles together.
 TILE_MEMBERS = 400
 _TILE_SHINGLES = 100_000
+_HUBS = 16
 _SHINGLES_PER_PRODUCT = 2_048
 
 _HASH_LISTS = pa.list_(pa.int64())
@@ -51,11 +55,16 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     compared = settle_as_table(_compare_with_pivots(texts, followers, shingle_words, percent)).rows
 
     families = connected_components(compared.where("linked").select(*named(source="doc_id", target="pivot")))
-    members = _relabel(followers.withColumn("component", F.col("doc_id")), families)
-    mergers = connected_components(_link_in_tiles(_undecided(members, compared, percent), percent))
-
-    linked = families.union(mergers.join(families, "node", "left_anti").withColumn("component", F.col("node")))
-    labelled = settle(_relabel(linked, mergers).select(*named(doc_id="node"), "component"))
+    members = _undecided(_relabel(followers.withColumn("component", F.col("doc_id")), families), compared, percent)
+    grids = _grids(members, percent)
+    if grids.measures["large"]:
+        mergers = _components_in(_tiles_with_hubs(members, grids), percent)
+        families, members = _merged(families, mergers), settle_as_table(_relabel(members, mergers)).rows
+        grids = _grids(members, percent)
+    if grids.count:
+        families = _merged(families, _components_in(_tiles_with_outsiders(members, grids), percent))
+
+    labelled = settle_as_table(families.toDF("doc_id", "component"))
     smallest = labelled.rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = attach(labelled.rows, smallest, labelled.count, ["component"])
     component_id = F.coalesce("component_id", "doc_id")
@@ -126,6 +135,12 @@ def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     return moved.withColumn("component", F.coalesce("larger", "component")).select(rows.columns)
 
 
+def _merged(families: DataFrame, mergers: DataFrame) -> DataFrame:
+    """The components of the documents, once those of ``mergers`` have joined some of them and some lone documents."""
+    lone = mergers.join(families, "node", "left_anti").withColumn("component", F.col("node"))
+    return _relabel(families.union(lone), mergers)
+
+
 def _undecided(members: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
     """The members that may yet link with another component in their bucket.
 
@@ -155,45 +170,54 @@ def _unshared() -> Column:
     return F.col("differing") - F.size("shared")
 
 
-def _link_in_tiles(members: DataFrame, percent: int) -> DataFrame:
-    """Links between the components within each bucket, as ``source`` and ``target``."""
+def _grids(members: DataFrame, percent: int) -> Settled:
+    """Per bucket that may hold a link: its ``largest`` component, the ``rows`` of blocks that the members outside it
+    fill, and the ``columns`` that all members fill.
+    """
     load = F.greatest(F.size("shared") / _TILE_SHINGLES, F.lit(1 / TILE_MEMBERS))
     # Of two linked members, at least one uses up no more than its own half of the allowed difference.
     modest = _close_enough(_unshared(), F.col("size"), percent)
     components = members.groupBy("bucket", "component").agg(*named(load=F.sum(load), modest=F.bool_or(modest)))
-    grids = components.groupBy("bucket").agg(
-        *named(
-            largest=F.max_by("component", F.struct("load", "component")),
-            rows=F.ceil(F.sum("load") - F.max("load")),
-            columns=F.ceil(F.sum("load")),
-            promising=F.bool_or("modest") & (F.count("*") > 1),
-        )
+    grid = named(
+        largest=F.max_by("component", F.struct("load", "component")),
+        rows=F.ceil(F.sum("load") - F.max("load")),
+        columns=F.ceil(F.sum("load")),
+        promising=F.bool_or("modest") & (F.count("*") > 1),
     )
+    return settle(components.groupBy("bucket").agg(*grid).where("promising"), large=F.count_if(F.col("columns") > 1))
 
-    def tiles(outsider: bool) -> Column:
-        own, across = ("rows", "columns") if outsider else ("columns", "rows")
-        block = F.pmod(F.xxhash64("doc_id"), own)
 
-        def tile(other: Column) -> Column:
-            row, column = (block, other) if outsider else (other, block)
-            return F.struct(*named(row=row, column=column, outsider=F.lit(outsider)))
+def _tiles_with_hubs(members: DataFrame, grids: Settled) -> DataFrame:
+    gridded = attach(members, grids.rows.where("columns > 1").withColumn("rows", F.lit(1)), grids.count, ["bucket"])
+    typical_first = Window.partitionBy("bucket").orderBy(_unshared() / F.col("size"), F.xxhash64("bucket", "doc_id"))
+    hubs = gridded.withColumn("rank", F.row_number().over(typical_first)).where(F.col("rank") <= _HUBS)
+    return _dealt(hubs, along_row=True).union(_dealt(gridded, along_row=False))
 
-        return F.transform(F.sequence(F.lit(0), F.col(across) - 1), tile)
 
-    in_tiles = F.concat(tiles(False), F.when(F.col("component") != F.col("largest"), tiles(True)).otherwise(F.array()))
-    gridded = lookup(members, grids.where("promising"), ["bucket"])
-    dealt = gridded.select("bucket", "component", "size", "differing", "shared", F.inline(in_tiles))
-    return dealt.groupBy("bucket", "row", "column").applyInArrow(
-        lambda tile: _link_tile(tile, percent), "source long, target long"
-    )
+def _tiles_with_outsiders(members: DataFrame, grids: Settled) -> DataFrame:
+    gridded = attach(members, grids.rows, grids.count, ["bucket"])
+    return _dealt(gridded.where("component != largest"), along_row=True).union(_dealt(gridded, along_row=False))
+
+
+def _dealt(gridded: DataFrame, along_row: bool) -> DataFrame:
+    """A copy of each member for every tile of one row, or of one column, of its bucket's grid."""
+    own, across = ("row", "column") if along_row else ("column", "row")
+    block, others = F.pmod(F.xxhash64("doc_id"), f"{own}s"), F.sequence(F.lit(0), F.col(f"{across}s") - 1)
+    dealt = gridded.select("*", block.alias(own), F.explode(others).alias(across), F.lit(along_row).alias("along_row"))
+    return dealt.select("bucket", "row", "column", "along_row", "component", "size", "differing", "shared")
+
+
+def _components_in(tiles: DataFrame, percent: int) -> DataFrame:
+    per_tile = tiles.groupBy("bucket", "row", "column")
+    links = per_tile.applyInArrow(lambda tile: _link_tile(tile, percent), "source long, target long")
+    return connected_components(links)
 
 
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """A spanning forest of the links between the tile's outsiders and its other members."""
-    component, size, differing, outsider = (
-        tile[name].to_numpy() for name in ("component", "size", "differing", "outsider")
-    )
-    left, right = np.flatnonzero(outsider), np.flatnonzero(~outsider)
+    """A spanning forest of the links between the members of a tile's row and those of its column."""
+    component, size, differing = (tile[name].to_numpy() for name in ("component", "size", "differing"))
+    along_row = tile["along_row"].to_numpy()
+    left, right = np.flatnonzero(along_row), np.flatnonzero(~along_row)
     apart = differing[left, None] + differing[right] - 2 * _common_counts(tile["shared"].combine_chunks(), left, right)
     linked = _close_enough(apart, size[left, None] + size[right], percent)
 

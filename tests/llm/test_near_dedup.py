@@ -81,6 +81,14 @@ def test_large_families_and_common_passages_need_no_tiles(spark, monkeypatch):
     assert find_near_copies(texts_frame(spark, copies + quoting)).where("kept").count() == 302
 
 
+def test_copies_that_link_only_through_their_original_need_only_the_hubs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_MEMBERS", 16)
+    monkeypatch.setattr(near_dedup, "_tiles_with_outsiders", None)
+    original = prose(8, 200)
+    copies = [substituted(original, n % 60, 60 + n % 67, 130 + n % 70, seed=n) for n in range(400)]
+    assert assert_like_brute_force(spark, [*copies, original]) == 1
+
+
 def test_odd_rows(spark):
     twice = prose("twice", 40)
     rows = odd_documents() + [(None, twice), (20, f"{twice} more"), (21, substituted(prose("long", 30_000), 9))]
