@@ -46,7 +46,8 @@ def create_table(spark: SparkSession, *, table: str, listings: str = "", dump: s
     if listings:
         listings_table.load_listings(store, read_input(spark, listings, LISTINGS))
     if dump:
-        listings_table.restore_listings(store, (dumps.read_copy_text if copy_text else dumps.read_csv_dump)(spark, dump))
+        read_dump = dumps.read_copy_text if copy_text else dumps.read_csv_dump
+        listings_table.restore_listings(store, read_dump(spark, dump))
     return store.counters()
 
 
@@ -87,7 +88,14 @@ def write(spark: SparkSession, *, data_queue: str, table: str, listings: str = "
 
 @command
 def write_part(
-    spark: SparkSession, *, data_queue: str, table: str, share: int, shares: int, name: str = "", continuous: bool = False
+    spark: SparkSession,
+    *,
+    data_queue: str,
+    table: str,
+    share: int,
+    shares: int,
+    name: str = "",
+    continuous: bool = False,
 ):
     """Be one of several named writers on the same queue and table; shares are numbered from 0."""
     return _run(Writer.open(spark, table, name=name, share=share, shares=shares), data_queue, continuous)
@@ -164,7 +172,8 @@ def compact(spark: SparkSession, *, table: str):
 @command
 def export(spark: SparkSession, *, listings: str, output: str, copy_text: bool = False):
     """Write the listings as a dump (CSV, or PostgreSQL's COPY text), and name its folder."""
-    return (dumps.write_copy_text if copy_text else dumps.write_csv_dump)(read_input(spark, listings, LISTINGS), output)
+    write_dump = dumps.write_copy_text if copy_text else dumps.write_csv_dump
+    return write_dump(read_input(spark, listings, LISTINGS), output)
 
 
 @command

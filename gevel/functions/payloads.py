@@ -14,8 +14,9 @@ _END_MARK = secrets.token_hex(16)
 def decode_object(text: Column, *members: str) -> Column:
     """A JSON object as a map, or as a struct of the named members; null unless the text is one strictly valid object.
 
-    Spark stops reading at the first closing bracket. So the text is parsed as the first element of an array, whose second
-    must turn out to be an end mark that no payload can know. Anything else behind the object is then an error too.
+    Spark stops reading at the first closing bracket. So the text is parsed as the first element of an array, whose
+    second must turn out to be an end mark that no payload can know. Anything else behind the object is then an error
+    too.
     """
     shape = f"struct<{', '.join(f'`{name}`: string' for name in members)}>" if members else "map<string, string>"
     marked = members[0] if members else "end"

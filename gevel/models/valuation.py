@@ -46,8 +46,8 @@ def value_homes(
 ) -> DataFrame:
     """Learn asking prices, save the model and its test errors under ``output``, and value the last year's homes.
 
-    Unit prices over ``misread_factor`` times off the median aren't learned from, and areas over ``feature_factor`` times
-    off a typical one count as unknown. The report has the number of each, and infinity turns either rule off.
+    Unit prices over ``misread_factor`` times off the median aren't learned from, and areas over ``feature_factor``
+    times off a typical one count as unknown. The report has the number of each, and infinity turns either rule off.
     """
     homes = with_age(listings.where(has_unit_price() & F.isnotnull("sell_date")))
     # Test rows get the effect of the last quarter that was learned, carried forward by the long-term trend.

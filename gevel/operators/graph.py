@@ -54,8 +54,8 @@ def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from the start nodes, with the smallest number of steps as ``depth``.
 
     Edges carry their number of steps, and one without a source is a path from a start. Each turn settles the nearest
-    nodes, as breadth-first search does, and drops all edges into them. It also bypasses every node that has a single way
-    in, which halves all chains. So the edges only ever shrink, and there is no limit on depth.
+    nodes, as breadth-first search does, and drops all edges into them. It also bypasses every node that has a single
+    way in, which halves all chains. So the edges only ever shrink, and there is no limit on depth.
     """
     from_starts = starts.select(F.col("node").alias("target"), F.lit(0).alias("steps"))
     onward = edges.where("source != target").select("source", "target", F.lit(1).alias("steps"))

@@ -35,7 +35,8 @@ def prefilter(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """Ahead of a join with ``keys`` of the same types, drop rows that can't match, provided that takes no shuffle.
 
     The keys of a small batch reach the Parquet scan, which then skips most of a table that is laid out by that key. The
-    hashes of a larger batch are broadcast, so the table is scanned but not shuffled. Beyond that, rows stay as they are.
+    hashes of a larger batch are broadcast, so the table is scanned but not shuffled. Beyond that, rows stay as they
+    are.
     """
     key, *further_keys = keys.columns
     if not is_few(at_most):

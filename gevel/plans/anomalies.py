@@ -22,10 +22,10 @@ _CALM_DEVIATIONS = 3
 def detect_anomalies(fetch_log: DataFrame, threshold: float = 3.5) -> DataFrame:
     """The hours in which a role made unusually many or few requests, or met unusually many errors.
 
-    Every hour from a role's first to the log's last is scored, silent ones too. What is ``expected`` is learned from the
-    calm hours: the volume by time of day, and each error's share of the requests. ``score`` is the departure from that in
-    the role's own robust standard deviations, which are never taken below those of chance. So two errors in a quiet
-    hour raise no alert, and neither do the pauses of a role that works in bursts.
+    Every hour from a role's first to the log's last is scored, silent ones too. What is ``expected`` is learned from
+    the calm hours: the volume by time of day, and each error's share of the requests. ``score`` is the departure from
+    that in the role's own robust standard deviations, which are never taken below those of chance. So two errors in a
+    quiet hour raise no alert, and neither do the pauses of a role that works in bursts.
     """
     history = Window.partitionBy("role", "measure")
     same_time_of_day = Window.partitionBy("role", "measure", F.pmod("hour", F.lit(24)))

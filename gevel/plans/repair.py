@@ -87,11 +87,14 @@ def recover_quarantined(store: Store, label_mapping: dict[str, str]) -> Counter:
 
 
 def _renamed(record: Column, label_mapping: dict[str, str]) -> Column:
-    def rename(labels: Column, old: str, new: str) -> Column:
-        is_free = ~F.map_contains_key(labels, new)
-        return F.transform_keys(labels, lambda label, _: F.when((label == old) & is_free, new).otherwise(label))
+    def rename(so_far: Column, old: str) -> Column:
+        def in_record(labels: Column) -> Column:
+            new = F.when(F.map_contains_key(labels, label_mapping[old]), old).otherwise(label_mapping[old])
+            return F.transform_keys(labels, lambda label, _: F.when(label == old, new).otherwise(label))
 
-    return reduce(lambda so_far, names: let(so_far, lambda labels: rename(labels, *names)), label_mapping.items(), record)
+        return let(so_far, in_record)
+
+    return reduce(rename, label_mapping, record)
 
 
 def find_lost_links(

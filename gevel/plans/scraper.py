@@ -28,6 +28,8 @@ QUEUED_RECORDS = DATA_QUEUE.extended(link_seq="bigint", fetch_id="bigint", url="
 PENDING_LINKS = Table("pending_links", LINK_QUEUE.fields).extended(url="string").keyed("url")
 UNREADABLE_LINKS = Table("unreadable_links", LINK_QUEUE.fields).extended(state="string")
 
+_FETCH_COLUMNS = ("url", "fetched_at", "fetch_id")
+
 
 class Scraper(Stage):
     """Sends every link message to exactly one of three tables: data queue, pending links or unreadable links."""
@@ -49,12 +51,17 @@ class Scraper(Stage):
     def arrivals(self, location: str, batch_bytes: int | None) -> DataFrame:
         """Link messages and the keys of new pages in one stream, so that either starts a batch."""
         messages = decode_links(super().arrivals(location, batch_bytes), self.host)
-        fetches = stream_input(self.store.spark, self.detail_pages, DETAIL_PAGES).select("url", "fetched_at", "fetch_id")
+        fetches = stream_input(self.store.spark, self.detail_pages, DETAIL_PAGES).select(*_FETCH_COLUMNS)
         return messages.select(*UNREADABLE_LINKS.columns, "url").unionByName(fetches, allowMissingColumns=True)
 
     def prepare(self, batch: DataFrame) -> Settled:
-        counts = {"messages": F.count("state"), "links": F.count_if(F.col("state") == "ok"), "pages": F.count("fetch_id")}
-        return settle(batch, first_hour=F.min(slot_number(F.col("pushed_at"), HOUR)), **counts)
+        return settle(
+            batch,
+            messages=F.count("state"),
+            links=F.count_if(F.col("state") == "ok"),
+            pages=F.count("fetch_id"),
+            first_hour=F.min(slot_number(F.col("pushed_at"), HOUR)),
+        )
 
     def plan(self, arrived: Settled) -> Change:
         answered_seq = F.when(F.isnotnull("fetch_id"), F.col("seq"))
@@ -129,7 +136,7 @@ class Scraper(Stage):
 
 def _with_first_page(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the ``fetch_id`` of each link's page among these; null if it has none."""
-    fetches = pages.select("url", "fetched_at", "fetch_id")
+    fetches = pages.select(*_FETCH_COLUMNS)
     matched = match_next(links, fetches, "url", ["pushed_at", "seq"], ["fetched_at", "fetch_id"])
     return matched.select(*links.columns, "answer.fetch_id")
 

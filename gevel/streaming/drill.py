@@ -60,8 +60,8 @@ def rehearse_recovery(store: Store, data_queue: DataFrame, batches: int = BATCHE
 def rehearse_faults(store: Store, data_queue: DataFrame, faults: DataFrame, names: tuple[str, ...] = WRITERS) -> None:
     """Let named writers share a queue that arrives a day at a time, and meet the faults that were recorded for them.
 
-    Each fault fails one write of its writer on its day, in the order in which they occurred, and the writer is restarted
-    until its batch is stored.
+    Each fault fails one write of its writer on its day, in the order in which they occurred, and the writer is
+    restarted until its batch is stored.
     """
     in_order = faults.where(F.col("writer").isin(*names)).orderBy("occurred_at", "fault_id")
     planned = in_order.select("writer", "error", _day_of("occurred_at").alias("day")).take(MAX_FAULTS + 1)

@@ -177,8 +177,8 @@ def test_a_replay_gives_each_quarantined_message_the_verdict_of_its_renamed_reco
             message["payload"] = message["payload"].replace('"Woonoppervlak":', '"Gebruiksoppervlakten":')
     connection, expected = duckdb_on(data_dir), []
     connection.register("data_queue", arrow_table(DATA_QUEUE, messages))
-    verdicts = f"SELECT seq, listing_id, surface_area, reason, field FROM ({statement('checked_messages')}) ORDER BY seq"
-    for row in rows_of(connection.sql(verdicts).to_arrow_table()):
+    verdicts = f"SELECT seq, listing_id, surface_area, reason, field FROM ({statement('checked_messages')})"
+    for row in rows_of(connection.sql(verdicts).to_arrow_table().sort_by("seq")):
         if row["reason"]:
             expected.append(row | {"outcome": "rejected", "surface_area": None})
         else:

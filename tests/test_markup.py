@@ -95,5 +95,6 @@ def test_later_parts_of_a_page_replace_earlier_labels(spark):
 
 def test_titles_and_text_areas_hold_no_elements(spark):
     html = '<title>prijs <ton Storing</title><textarea><a href="/a"></textarea><a href="&#47b&copy=1">.</a>'
-    page = extract(spark.createDataFrame([(html,)], "html string"), title="title", links=Each("a", href="@href")).first()
+    pages = spark.createDataFrame([(html,)], "html string")
+    page = extract(pages, title="title", links=Each("a", href="@href")).first()
     assert (page.title, [link.href for link in page.links]) == ("prijs <ton Storing", ["/b&copy=1"])

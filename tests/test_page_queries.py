@@ -125,7 +125,8 @@ def test_counters_per_worker_add_up_to_the_queue_and_the_write_log(result_of, da
     counted = {(page["worker"], "new_links", "crawler"): 0 for page in table_rows(data_dir, SEARCH_PAGES)}
     for page in expected_new_links(data_dir).values():
         counted[page["worker"], "new_links", "crawler"] += 1
-    attempts = Counter((row["writer"], row["outcome"]) for row in sql_rows(data_dir, statement("writer_batch_outcomes")))
+    log = sql_rows(data_dir, statement("writer_batch_outcomes"))
+    attempts = Counter((row["writer"], row["outcome"]) for row in log)
     for writer in ("Writer-a", "Writer-b"):
         counted[writer, "writes_succeeded", "writer"] = attempts[writer, "success"]
         counted[writer, "writes_failed", "writer"] = attempts[writer, "failure"]

@@ -149,8 +149,8 @@ def test_creating_loading_and_compacting_again_changes_no_row(spark, tmp_path):
 
 @pytest.mark.parametrize("write, read", [(write_csv_dump, read_csv_dump), (write_copy_text, read_copy_text)])
 def test_a_dump_gives_back_every_value(spark, tmp_path, write, read):
-    texts = ["\\N", "a\\nb", "a\\\nb\r\n\tc", "\\", "\b\f\v", "\r", "a\r", "\n", '"', '""', ' "a", b ', "#", "", " ", None]
-    texts += ["\0", "a\0b", "\ufeff🙂\x85\u2028", '\\"', "x" * 100_000]
+    texts = ["\\N", "a\\nb", "a\\\nb\r\n\tc", "\\", "\b\f\v", "\r", "a\r", "\n", '"', '""', ' "a", b ']
+    texts += ["#", "", " ", None, "\0", "a\0b", "\ufeff🙂\x85\u2028", '\\"', "x" * 100_000]
     awkward = [listing(0, listing_id=f"{text}{n}", title=text, url=text) for n, text in enumerate(texts)]
     awkward += [listing(f"m{n}", misc_data=text) for n, text in enumerate(texts)]
     times = {"building_year": date(1, 1, 1), "sell_date": date(1582, 10, 10), "scraped_at": at(31.0000001)}
@@ -171,7 +171,7 @@ def test_a_csv_dump_is_standard_and_takes_the_place_of_the_one_before(spark, tmp
     assert [restore_listings(store, read_csv_dump(spark, dumps)) for _ in range(2)] == [{"loaded": 1}, {}]
 
 
-@pytest.mark.parametrize("good, bad", [(",300000,", ",duur,"), ("29 days", "1 mon"), (",Villa,", ","), ("city", "town")])
+@pytest.mark.parametrize("good, bad", [("300000", "duur"), ("29 days", "1 mon"), (",Villa,", ","), ("city", "town")])
 def test_a_csv_dump_with_an_unreadable_value_stores_nothing(spark, tmp_path, good, bad):
     (file,) = Path(write_csv_dump(frame(spark, LISTINGS, [listing(1), listing(2)]).coalesce(1), tmp_path)).glob("*.csv")
     (tmp_path / "edited.csv").write_text(file.read_text().replace(good, bad, 1))
