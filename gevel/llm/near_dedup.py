@@ -56,11 +56,11 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
 
     families = connected_components(compared.where("linked").select(*named(source="doc_id", target="pivot")))
     members = _undecided(_relabel(followers.withColumn("component", F.col("doc_id")), families), compared, percent)
-    grids = _grids(members, percent)
+    grids = _grids(members)
     if grids.measures["large"]:
         mergers = _components_in(_tiles_with_hubs(members, grids), percent)
         families, members = _merged(families, mergers), settle_as_table(_relabel(members, mergers)).rows
-        grids = _grids(members, percent)
+        grids = _grids(members)
     if grids.count:
         families = _merged(families, _components_in(_tiles_with_outsiders(members, grids), percent))
 
@@ -78,9 +78,9 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     return keep_survivors(documents, find_near_copies(documents, shingle_words, percent))
 
 
-def _close_enough(differing, sizes, percent: int):
-    """Whether two sets are linked, given the size of their symmetric difference and the sum of their sizes."""
-    return (100 + percent) * differing <= (100 - percent) * sizes
+def _slack(differing, sizes, percent: int):
+    """Given the size of two sets' symmetric difference and the sum of their sizes, they are linked from zero up."""
+    return (100 - percent) * sizes - (100 + percent) * differing
 
 
 def _sketch(texts: DataFrame, shingle_words: int, band_bins: int) -> DataFrame:
@@ -113,7 +113,7 @@ def _compare_with_pivots(texts: DataFrame, followers: DataFrame, shingle_words:
                 {
                     "doc_id": batch["doc_id"],
                     "pivot": batch["pivot"],
-                    "linked": _close_enough(differing, sizes + pivot_sizes, percent),
+                    "linked": _slack(differing, sizes + pivot_sizes, percent) >= 0,
                     "size": sizes,
                     "difference": pa.array(differences, _HASH_LISTS),
                 }
@@ -161,35 +161,32 @@ def _undecided(members: DataFrame, compared: DataFrame, percent: int) -> DataFra
     sized = pairs.select("doc_id", "pivot", "size", F.size("difference").cast("long").alias("differing"))
     described = sized.join(shared.hint("merge"), ["doc_id", "pivot"], "left")
     described = described.withColumn("shared", F.coalesce("shared", F.array()))
-    # The best partner that a member can hope for has all its shingles and differs in nothing but its unshared ones.
-    hopeful = described.where(_close_enough(_unshared(), 2 * F.col("size") + _unshared(), percent))
-    return settle_as_table(mixed.join(hopeful.hint("merge"), ["doc_id", "pivot"]).drop("pivot")).rows
+    # Two members can be linked only if their unshared shingles alone don't part them, so if their slacks add up to zero
+    # or more.
+    slack = _slack(F.col("differing") - F.size("shared"), F.col("size"), percent)
+    rated = settle_as_table(mixed.join(described.hint("merge"), ["doc_id", "pivot"]).withColumn("slack", slack)).rows
+    best_partners = rated.groupBy("bucket").agg(F.max("slack").alias("most_slack")).where("most_slack >= 0")
+    return lookup(rated, best_partners, ["bucket"]).where("slack + most_slack >= 0")
 
 
-def _unshared() -> Column:
-    return F.col("differing") - F.size("shared")
-
-
-def _grids(members: DataFrame, percent: int) -> Settled:
-    """Per bucket that may hold a link: its ``largest`` component, the ``rows`` of blocks that the members outside it
+def _grids(members: DataFrame) -> Settled:
+    """Per bucket of several components: its ``largest`` component, the ``rows`` of blocks that the members outside it
     fill, and the ``columns`` that all members fill.
     """
     load = F.greatest(F.size("shared") / _TILE_SHINGLES, F.lit(1 / TILE_MEMBERS))
-    # Of two linked members, at least one uses up no more than its own half of the allowed difference.
-    modest = _close_enough(_unshared(), F.col("size"), percent)
-    components = members.groupBy("bucket", "component").agg(*named(load=F.sum(load), modest=F.bool_or(modest)))
+    components = members.groupBy("bucket", "component").agg(F.sum(load).alias("load"))
     grid = named(
         largest=F.max_by("component", F.struct("load", "component")),
         rows=F.ceil(F.sum("load") - F.max("load")),
         columns=F.ceil(F.sum("load")),
-        promising=F.bool_or("modest") & (F.count("*") > 1),
+        several=F.count("*") > 1,
     )
-    return settle(components.groupBy("bucket").agg(*grid).where("promising"), large=F.count_if(F.col("columns") > 1))
+    return settle(components.groupBy("bucket").agg(*grid).where("several"), large=F.count_if(F.col("columns") > 1))
 
 
 def _tiles_with_hubs(members: DataFrame, grids: Settled) -> DataFrame:
     gridded = attach(members, grids.rows.where("columns > 1").withColumn("rows", F.lit(1)), grids.count, ["bucket"])
-    typical_first = Window.partitionBy("bucket").orderBy(_unshared() / F.col("size"), F.xxhash64("bucket", "doc_id"))
+    typical_first = Window.partitionBy("bucket").orderBy(F.desc("slack"), F.xxhash64("bucket", "doc_id"))
     hubs = gridded.withColumn("rank", F.row_number().over(typical_first)).where(F.col("rank") <= _HUBS)
     return _dealt(hubs, along_row=True).union(_dealt(gridded, along_row=False))
 
@@ -219,7 +216,7 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     along_row = tile["along_row"].to_numpy()
     left, right = np.flatnonzero(along_row), np.flatnonzero(~along_row)
     apart = differing[left, None] + differing[right] - 2 * _common_counts(tile["shared"].combine_chunks(), left, right)
-    linked = _close_enough(apart, size[left, None] + size[right], percent)
+    linked = _slack(apart, size[left, None] + size[right], percent) >= 0
 
     merged, links = component.copy(), []
     for row in np.flatnonzero(linked.any(axis=1)):
