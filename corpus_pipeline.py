@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function ``(spark, docs, sf_dir)``. All but the last return the rows that they keep, unchanged and with
-all their columns; the last returns one row per packed piece. Every stage takes nulls, repeated rows, texts of any length
-and empty tables as its operator defines: null texts count as empty, so one of them outlives deduplication and is packed
-as a lone end token. As a script, it writes the sequences themselves::
+all their columns; the last returns one row per packed piece. Every stage takes nulls, repeated rows, texts of any
+length and empty tables as its operator defines: null texts count as empty, so one of them outlives deduplication and is
+packed as a lone end token. As a script, it writes the sequences themselves::
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, stages: Iterable[tuple[str, Callable]] = STAGES) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read from there by the next."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder, where the next reads it."""
     docs = DOCUMENTS.load(spark, sf_dir)
     for _, stage in stages:
         docs = settle_as_table(stage(spark, docs, sf_dir)).rows

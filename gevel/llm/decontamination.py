@@ -1,9 +1,9 @@
 """Finding benchmark passages in training text by spaced seeds, in built-in functions only.
 
-A *seed* is a hash of the words under the ones of a mask, so a substituted word under a zero doesn't change it (Ma, Tromp
-and Li, 2002). Seeds of the benchmark are joined to those at every place of every document, and the words around each
-hit are then compared. The benchmark's seeds are sent to the scan, a bounded block at a time, so the corpus is never
-shuffled.
+A *seed* is a hash of the words under the ones of a mask, so a substituted word under a zero doesn't change it (Ma,
+Tromp and Li, 2002). Seeds of the benchmark are joined to those at every place of every document, and the words around
+each hit are then compared. The benchmark's seeds are sent to the scan, a bounded block at a time, so the corpus is
+never shuffled.
 """
 
 from functools import reduce

@@ -39,12 +39,9 @@ def find_copies(documents: DataFrame, hash_bits: int = 64) -> DataFrame:
 
     groups = recipes.groupBy("hashes", "variants").agg(*named(keep_id=F.min("doc_id"), group_size=F.count("*")))
     grouped = salted_join(recipes, groups.where("group_size > 1"), ["hashes", "variants"], "left")
-    keep_id = F.coalesce("keep_id", "doc_id")
-    return grouped.select(
-        "doc_id",
-        *named(keep_id=keep_id, group_size=F.coalesce("group_size", F.lit(1)), kept=keep_id.eqNullSafe(F.col("doc_id"))),
-        "text_sha256",
-    )
+    keep_id, group_size = F.coalesce("keep_id", "doc_id"), F.coalesce("group_size", F.lit(1))
+    verdict = named(keep_id=keep_id, group_size=group_size, kept=keep_id.eqNullSafe(F.col("doc_id")))
+    return grouped.select("doc_id", *verdict, "text_sha256")
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:

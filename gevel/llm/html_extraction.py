@@ -2,7 +2,8 @@
 
 Each page votes for the tag-and-class path of its best-scoring container. Spark counts the votes per host, and the pages
 are read again under the winning paths. So a short article beside a long sidebar is still found where its host's other
-pages have theirs. Hosts and paths travel as hashes, and votes are combined within tasks, so a large host is no hot spot.
+pages have theirs. Hosts and paths travel as hashes, and votes are combined within tasks, so a large host is no hot
+spot.
 """
 
 import pyarrow as pa

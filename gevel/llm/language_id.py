@@ -1,8 +1,8 @@
 """Language identification by rank-order profiles (Cavnar and Trenkle, 1994).
 
 A profile lists the most frequent character n-grams by rank. A document gets the language whose profile is nearest to
-its own by out-of-place distance: the sum, over the document's n-grams, of the difference in rank. Learning shuffles only
-counts per language and n-gram, and predicting shuffles nothing.
+its own by out-of-place distance: the sum, over the document's n-grams, of the difference in rank. Learning shuffles
+only counts per language and n-gram, and predicting shuffles nothing.
 """
 
 from dataclasses import dataclass
@@ -78,7 +78,7 @@ def fit_profiles(documents: DataFrame, size: int = 1_000) -> Profiles:
 
 
 def identify_languages(documents: DataFrame, profiles: Profiles, size: int = 400) -> DataFrame:
-    """For every row its ``doc_id``, ``lang_pred`` by the ``size`` most frequent n-grams of its whole text, and ``score``.
+    """For every row its ``doc_id``, ``lang_pred`` and ``score``, by the ``size`` commonest n-grams of its text.
 
     The score runs from 0 (a tie, which the alphabetically first language wins) to 1. A text that is null or has no
     letter is 'und' with score 0, as is every text if no language was learned. Every row is judged on its own, also if

@@ -43,8 +43,8 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     """Group documents that are linked, directly or through others, by a Jaccard similarity of ``percent`` or more.
 
     Returns for every row its ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept``.
-    Shingles are those of ``shingle_set``. Every link is confirmed on all shingles of both texts; the bands miss a pair at
-    the very threshold less than once in 100,000 times, and more similar pairs far more rarely.
+    Shingles are those of ``shingle_set``. Every link is confirmed on all shingles of both texts; the bands miss a pair
+    at the very threshold less than once in 100,000 times, and more similar pairs far more rarely.
 
     A text that is null or has no words is linked with nothing, and so is a row without id; both are kept. Rows that
     share an id are one document, with the greatest of their texts. Texts may have any length; no rows give no rows.

@@ -27,7 +27,9 @@ END_OF_DOCUMENT = 2
 
 _ROUNDING_STEPS = 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PLACES = "key long, length long, sequence_id long, offset long, open boolean, partition long, sequences long, bound long"
+_PLACES = (
+    "key long, length long, sequence_id long, offset long, open boolean, partition long, sequences long, bound long"
+)
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,8 @@ def lines_of(column: str = "text") -> Column:
 
 def fields_of(*columns: str, separator: str = "\n") -> Column:
     """Columns as the sections of one document. A separator belongs to the field before it."""
-    texts = [F.concat(text_or_empty(column), F.lit(separator)) for column in columns[:-1]] + [text_or_empty(columns[-1])]
+    *earlier, last = map(text_or_empty, columns)
+    texts = [*(F.concat(text, F.lit(separator)) for text in earlier), last]
     return F.array(*(F.struct(*named(name=F.lit(name), text=text)) for name, text in zip(columns, texts)))
 
 
@@ -43,9 +44,9 @@ def attribute_tokens(
     earlier one at a tie), or to that of its ``first`` or ``last`` character.
 
     Returns per section ``doc_id``, ``section`` (from 0), ``name``, ``start`` and ``end`` in code points, ``n_tokens``,
-    ``n_crossing`` (those of them that cross a boundary) and ``doc_tokens``. Null texts are empty, empty sections have no
-    tokens, and a document without sections has one nameless empty section. Every row is a document, also if its id is
-    null or repeated. Texts may have any length; no rows give no rows.
+    ``n_crossing`` (those of them that cross a boundary) and ``doc_tokens``. Null texts are empty, empty sections have
+    no tokens, and a document without sections has one nameless empty section. Every row is a document, also if its id
+    is null or repeated. Texts may have any length; no rows give no rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

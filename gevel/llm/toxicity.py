@@ -195,8 +195,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def _shares(words: pa.Array, gains_of: WordMemo) -> np.ndarray:
     """Per document and threshold, the root of the percentage of windows that reach it.
 
-    That is taken over the whole text or, if it is higher there, over the worst passage. A long text has a bad passage by
-    chance, so a passage counts only as far as it exceeds what chance gives at the text's own rate.
+    That is taken over the whole text or, if it is higher there, over the worst passage. A long text has a bad passage
+    by chance, so a passage counts only as far as it exceeds what chance gives at the text's own rate.
     """
     gains, sizes = gains_of(words.flatten()).to_numpy(), pc.list_value_length(words).to_numpy()
     bounds, columns = bounds_of(sizes), []

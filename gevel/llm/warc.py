@@ -46,9 +46,9 @@ _RECORDS = pa.schema(
 def write_archives(pages: DataFrame, location: str, min_revisit_bytes: int = 0, date: datetime | None = None) -> None:
     """Write one uncompressed WARC 1.1 record per row into a new folder, with the ``html`` as its payload.
 
-    Of equal payloads of at least ``min_revisit_bytes``, the one with the largest ``page_id`` is a response, and the others
-    are revisits that refer to it. The id is kept in the field Page-ID. Files are published by Spark's commit protocol,
-    so a task that is lost or repeated leaves no partial or double records.
+    Of equal payloads of at least ``min_revisit_bytes``, the one with the largest ``page_id`` is a response, and the
+    others are revisits that refer to it. The id is kept in the field Page-ID. Files are published by Spark's commit
+    protocol, so a task that is lost or repeated leaves no partial or double records.
 
     Null html is an empty payload. A null id counts as the smallest and leaves its field out, a null ``url`` becomes
     about:blank, and line breaks in urls are escaped. Rows equal in id and payload give equal records. Payloads may have
@@ -133,7 +133,7 @@ def read_archives(spark: SparkSession, location: str, range_bytes: int | None =
 
 
 def _candidates(path: str, start: int, end: int) -> pa.RecordBatch:
-    """A range's candidates with their ``successor``, and the ``exit`` at which their chain leaves the range or breaks."""
+    """A range's candidates with their ``successor``, and the ``exit`` where their chain leaves it or breaks."""
     with Archive(path) as archive:
         found = ((offset, archive.record_at(offset, skip_block=True)) for offset in archive.magic_offsets(start, end))
         successors = {offset: record.successor for offset, record in found if record}
@@ -147,7 +147,7 @@ def _candidates(path: str, start: int, end: int) -> pa.RecordBatch:
 
 
 def _reachable_entries(candidates: DataFrame, most_hops: int) -> DataFrame:
-    """The candidates at which the chain from a file's start enters a range. Each step doubles the length of the jumps."""
+    """The candidates at which the chain from a file's start enters a range. Each step doubles the jumps."""
     exits = candidates.select("path", F.explode(F.array("exit", F.lit(0))).alias("offset")).distinct()
     entries = candidates.join(exits, ["path", "offset"])
     nodes = entries.select("path", "offset", "exit", *named(jump="exit", reached=F.col("offset") == 0))
@@ -166,8 +166,8 @@ def _records(path: str, offset: int, end: int) -> Iterator[pa.RecordBatch]:
     with Archive(path) as archive:
         while offset < end:
             record = archive.record_at(offset)
-            content = {"record_type": record.fields.get("warc-type"), "fields": record.fields, "payload": _payload(record)}
-            rows.append({"path": path, "offset": offset} | content)
+            header = {"record_type": record.fields.get("warc-type"), "fields": record.fields}
+            rows.append({"path": path, "offset": offset, "payload": _payload(record)} | header)
             offset = record.successor
             if offset - batch_start > _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)

@@ -33,14 +33,15 @@ def test_the_query_gives_the_blocks_of_each_sample_article(spark, samples):
     "html",
     [
         BODY,
-        f"<head><title>Site</title><style>p {{}}</style></head><header><h1>Site</h1>{OTHER}</header><main>{BODY}</main>",
+        f"<title>Site</title><style>p {{}}</style><header><h1>Site</h1>{OTHER}</header><main>{BODY}</main>",
         f"<nav>{MENU}</nav><article>{BODY}</article><aside>{OTHER * 9}</aside><footer>{OTHER}</footer>",
         f"<article>{BODY}<div class='ad-slot'>{OTHER}</div><section id=comments><p>{OTHER * 9}</section></article>",
         f"<div class='page has-sidebar'><div class=post>{BODY}</div><div class=rightSidebar>{OTHER * 9}</div></div>",
         f"<form><div class=cookie-notice>{OTHER}</div><div id=story>{BODY}</div><button>Send</button></form>",
         f"<table><tr><td>{MENU}<td>{BODY}<tr><td>© Site</table>",
         f"<article><header><h1>Title</h1></header><div><p>{FIRST}</div><section><p>{SECOND}</section>{MENU}</article>",
-        f"<article>{BODY}<form><p>{OTHER}<textarea><p>x</textarea></form><p hidden>x<p style='display: none'>x</article>",
+        f"<article>{BODY}<form><p>{OTHER}<textarea><p>x</textarea></form></article>",
+        f"<article>{BODY}<p hidden>x<p style='display: none'>x</article>",
         f"<article>{BODY}<script>var end = '</article>'</script><!-- <p>x --><noscript><p>x</noscript><p class=",
         f"<div><div>{MENU}</div><div>{BODY}</div><div><p>Short note.</div></div>",
     ],
@@ -50,7 +51,8 @@ def test_the_article_is_found_in_any_layout(html):
 
 
 def test_blocks_are_decoded_spaced_and_never_dropped():
-    html = "<article>lead<p> a\n&amp;amp;\t<b>b</b>c<br>d&#233;&nbsp;1 < 2</p><ul><li>x<li>x</ul><p><a href=y>link</a></p>end"
+    html = "<article>lead<p> a\n&amp;amp;\t<b>b</b>c<br>d&#233;&nbsp;1 < 2</p>"
+    html += "<ul><li>x<li>x</ul><p><a href=y>link</a></p>end"
     assert main_text(html).split("\n\n") == ["lead", "a &amp; bc dé 1 < 2", "x", "x", "link", "end"]
 
 
@@ -68,6 +70,7 @@ def test_a_hosts_pages_outvote_a_misleading_one(spark, any_size):
 def test_odd_pages(spark):
     pages = {None: "", "": "", f"<nav>{MENU}</nav><footer>x</footer>": "", "plain 🙂": "plain 🙂", "<": "<"}
     pages |= {"<div>" * 20_000 + "deep": "deep", "<p><b>x" * 20_000: "\n\n".join("x" * 20_000)}
+    pages |= {f"<div class={'a' * 200_000}>wide": "wide"}
     places = [(None, None), (1, "no url"), (1, "http://a.example"), (1, "http://a.example")]
     rows = [(page_id, url, html) for page_id, url in places[:2] for html in pages] + [(*at, "x") for at in places[2:]]
     texts = [pages.get(html, html) for _, _, html in rows]

@@ -5,7 +5,6 @@ import zlib
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from gevel.llm import language_id
 from gevel.llm.corpus import DOCUMENTS

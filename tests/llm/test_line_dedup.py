@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from gevel.llm import line_dedup

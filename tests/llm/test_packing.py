@@ -76,7 +76,8 @@ def test_the_bound_lies_between_the_plain_sum_and_the_best_packing(case):
 
 
 def test_the_bound_sees_what_the_sum_does_not():
-    assert [lower_bound(np.array(lengths), 100) for lengths in ([51] * 10, [34] * 10, [80] * 5 + [30] * 6)] == [10, 5, 7]
+    cases = [51] * 10, [34] * 10, [80] * 5 + [30] * 6
+    assert [lower_bound(np.array(lengths), 100) for lengths in cases] == [10, 5, 7]
 
 
 def test_each_length_goes_where_it_leaves_least_room():
@@ -117,7 +118,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, encode):
     found = Counter()
     for sequence in rows_of(assemble_sequences(placed)):
         ids = np.frombuffer(sequence["ids"], "<u4").tolist()
-        found.update((at["doc_id"], token) for at in sequence["pieces"] for token in ids[at["offset"] :][: at["length"]])
+        for piece in sequence["pieces"]:
+            found.update((piece["doc_id"], token) for token in ids[piece["offset"] :][: piece["length"]])
     assert found == Counter((doc_id, token) for doc_id, text in rows for token in [*encode(text), 2])
 
 

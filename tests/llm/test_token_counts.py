@@ -68,7 +68,7 @@ def test_tokens_across_boundaries_follow_the_rule(spark, rule, name):
 
 
 def test_columns_can_be_the_sections(spark):
-    table = spark.createDataFrame([(1, "Why?", None, "Just so.")], "doc_id long, title string, lead string, body string")
+    table = spark.createDataFrame([(1, "Why?", None, "Just so.")], "doc_id int, title string, lead string, body string")
     counted = rows_of(attribute_tokens(table, fields_of("title", "lead", "body")))
     assert [(row["name"], row["end"]) for row in counted] == [("title", 5), ("lead", 6), ("body", 14)]
     assert sum(row["n_tokens"] for row in counted) == counted[0]["doc_tokens"]

@@ -52,7 +52,8 @@ def test_held_out_labels_are_predicted_well(spark, samples):
 def test_held_out_labels_and_other_columns_teach_nothing(spark, samples, tmp_path):
     documents, labels = (table_rows(samples / "sf0.001", table) for table in (DOCUMENTS, LABELS))
     flipped = [row | {"toxic": row["toxic"] ^ (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0)} for row in labels]
-    for table, rows in ((LABELS, flipped), (DOCUMENTS, [row | {"lang": "x", "source": "y"} for row in documents[::-1]])):
+    relabelled = [row | {"lang": "x", "source": "y"} for row in reversed(documents)]
+    for table, rows in ((LABELS, flipped), (DOCUMENTS, relabelled)):
         schema = pq.read_schema(table.inside(samples / "sf0.001"))
         pq.write_table(pa.Table.from_pylist(rows, schema), table.inside(tmp_path))
     assert corpus_model(spark, str(tmp_path)) == corpus_model(spark, str(samples / "sf0.001"))
@@ -75,7 +76,8 @@ def test_odd_rows_are_not_toxic(spark, model, any_size):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, examples, labels):
-    assert score_toxicity(examples, fit_toxicity(examples, labels_frame(spark, labels))).where("predicted = 1").isEmpty()
+    model = fit_toxicity(examples, labels_frame(spark, labels))
+    assert score_toxicity(examples, model).where("predicted = 1").isEmpty()
 
 
 def test_the_number_of_examples_is_bounded(spark):
