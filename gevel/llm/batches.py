@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from gevel.session import prefer_settings
 
-_BATCH_BYTES = 3 << 20
-_SLICE_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
+_SLICE_BYTES = 2 << 20
 _MEMO_BYTES = 24 << 20
 
 
