@@ -1,5 +1,6 @@
 """Recovery drills: make streaming writers fail at their worst moments, on the storage that they really use."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NoReturn
 
@@ -13,7 +14,7 @@ from gevel.plans.table import scratch_table
 from gevel.plans.writer import LEDGER, WRITE_LOG, Writer
 from gevel.sources.store import Change, Store, side_by_side
 from gevel.sources.tables import DATA_QUEUE, SEARCH_PAGES, WRITE_FAULTS
-from gevel.streaming.replay import BATCHES, Replay
+from gevel.streaming.replay import BATCHES, Replay, await_idle, follow_closely
 
 WRITERS = ("Writer-a", "Writer-b")
 
@@ -53,7 +54,7 @@ def rehearse_recovery(store: Store, data_queue: DataFrame, batches: int = BATCHE
     for batch in replay.batches:
         replay.deliver(batch)
         if faulty_writers:
-            _gets_through(faulty_writers.pop(0), replay.inbox)
+            _gets_through(partial(faulty_writers.pop(0).run, replay.inbox))
         Writer(store).run(replay.inbox)
 
 
@@ -68,16 +69,20 @@ def rehearse_faults(store: Store, data_queue: DataFrame, faults: DataFrame, name
     if len(planned) > MAX_FAULTS:
         raise ValueError(f"a drill takes at most {MAX_FAULTS} faults")
     replay = Replay(data_queue, _day_of("pushed_at"))
-
-    def work_off(share: int, day: int) -> None:
-        errors = [fault.error or "" for fault in planned if (fault.writer, fault.day) == (names[share], day)]
-        writer = Writer(_FaultyStore(store, errors), names[share], share, len(names))
-        while not _gets_through(writer, replay.inbox):
-            continue
-
-    for day in replay.batches:
-        replay.deliver(day)
-        side_by_side(store.spark, [partial(work_off, share, day) for share in range(len(names))])
+    writers = [Writer(_FaultyStore(store, []), name, share, len(names)) for share, name in enumerate(names)]
+    running = {writer: follow_closely(writer, replay.inbox) for writer in writers}
+    try:
+        for day in replay.batches:
+            for writer in writers:
+                writer.store.faults = [at.error or "" for at in planned if (at.writer, at.day) == (writer.name, day)]
+            replay.deliver(day)
+            for writer in writers:
+                while not _gets_through(partial(await_idle, running[writer])):
+                    running[writer].stop()
+                    running[writer] = follow_closely(writer, replay.inbox)
+    finally:
+        for query in running.values():
+            query.stop()
     store.refresh()
 
 
@@ -85,9 +90,9 @@ def _day_of(time: str) -> Column:
     return F.unix_date(F.col(time).cast("date"))
 
 
-def _gets_through(writer: Writer, inbox: str) -> bool:
+def _gets_through(work: Callable) -> bool:
     try:
-        writer.run(inbox)
+        work()
     except StreamingQueryException as failure:
         if DrillFault.__name__ not in str(failure):
             raise

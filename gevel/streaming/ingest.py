@@ -17,7 +17,7 @@ from gevel.plans.table import scratch_table
 from gevel.plans.writer import Writer
 from gevel.sources.store import Store, side_by_side
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, LINK_QUEUE, LISTINGS, SEARCH_PAGES
-from gevel.streaming.replay import Replay, await_idle, play, replay_through
+from gevel.streaming.replay import Replay, await_idle, follow_closely, play, replay_through
 
 
 def start_chain(
@@ -29,10 +29,10 @@ def start_chain(
 
 def replay_chain(chain: Chain, search_pages: Replay) -> None:
     """Stream search pages through all three stages at once, until both queues are drained."""
-    chain = replace(chain, search_pages=search_pages.inbox)
-    downstream = start_chain(chain, ["scraper", "writer"], every_seconds=0).values()
+    crawler, *others = replace(chain, search_pages=search_pages.inbox).open().values()
+    downstream = [follow_closely(stage, location) for stage, location in others]
     try:
-        play(lambda: start_chain(chain, ["crawler"], every_seconds=0)["crawler"], search_pages.deliveries())
+        play(*crawler, search_pages.deliveries())
         for query in downstream:
             await_idle(query)
     finally:
@@ -66,7 +66,7 @@ def retry_pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks = sorted({*links.batches, *pages.batches})
     scraper = Scraper(Store.scratch(spark, "scraper"), pages.inbox)
     in_turn = [partial(replay.deliver, week) for week in weeks for replay in (links, pages)]
-    play(lambda: scraper.follow(links.inbox, every_seconds=0), in_turn)
+    play(scraper, links.inbox, in_turn)
     return link_states(scraper.store)
 
 
@@ -88,7 +88,7 @@ def stream_write_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the data queue through the writer and return the table that results."""
     preparations = [partial(scratch_table, spark, data_dir), partial(Replay.in_order, DATA_QUEUE.load(spark, data_dir))]
     store, queue = side_by_side(spark, preparations)
-    play(lambda: Writer(store).follow(queue.inbox, every_seconds=0), queue.deliveries())
+    play(Writer(store), queue.inbox, queue.deliveries())
     return store.read(LISTINGS)
 
 

@@ -110,5 +110,5 @@ def stream_link_record_match(spark: SparkSession, data_dir: str) -> DataFrame:
         records.deliver(batch)
 
     matcher = LinkMatcher(Store.scratch(spark, "link-matches"), records.inbox)
-    play(lambda: matcher.follow(links.inbox, every_seconds=0), [partial(deliver, batch) for batch in range(BATCHES)])
+    play(matcher, links.inbox, [partial(deliver, batch) for batch in range(BATCHES)])
     return matcher.matched_links()

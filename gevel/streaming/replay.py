@@ -48,11 +48,16 @@ class Replay:
         return [partial(self.deliver, batch) for batch in self.batches]
 
 
-def play(start: Callable[[], StreamingQuery], deliveries: list[Callable]) -> None:
-    """Let a job work off each delivery before the next. It is stopped halfway and resumed from its saved progress."""
+def follow_closely(stage: Stage, location: str) -> StreamingQuery:
+    """Start a stage that takes up each delivery at once, and whole: its files are in no particular order."""
+    return stage.follow(location, every_seconds=0, batch_bytes=None)
+
+
+def play(stage: Stage, inbox: str, deliveries: list[Callable]) -> None:
+    """Let a stage work off each delivery before the next. It is stopped halfway and resumed from its saved progress."""
     halfway = len(deliveries) // 2
     for stint in filter(None, (deliveries[:halfway], deliveries[halfway:])):
-        query = start()
+        query = follow_closely(stage, inbox)
         try:
             for deliver in stint:
                 deliver()
@@ -71,4 +76,4 @@ def await_idle(query: StreamingQuery) -> None:
 def replay_through(stage: Stage, rows: DataFrame, batches: int = BATCHES) -> None:
     """Stream all rows through a stage."""
     replay = Replay.in_order(rows, batches)
-    play(lambda: stage.follow(replay.inbox, every_seconds=0), replay.deliveries())
+    play(stage, replay.inbox, replay.deliveries())
