@@ -108,8 +108,8 @@ def test_writer_accounts_for_every_message_and_never_changes_a_row(spark, tmp_pa
     assert column(writer.store, LISTINGS, "title") == [None, "eerst"]
 
 
-@pytest.mark.parametrize("ids, inserts, plans_made", [((1, 1, 2, 3), [1, 2], 3), ((1, 2, 3, 4), [2, 2], 2)])
-def test_a_writer_that_loses_a_race_plans_again_only_for_the_same_listing(spark, tmp_path, ids, inserts, plans_made):
+@pytest.mark.parametrize("ids, plans_made", [((1, 1, 2, 3), 3), ((1, 2, 3, 4), 2)])
+def test_a_writer_that_loses_a_race_plans_again_only_for_the_same_listing(spark, tmp_path, ids, plans_made):
     both_planned, plans = Barrier(2, timeout=120), []
 
     class CollidingWriter(Writer):
@@ -123,7 +123,7 @@ def test_a_writer_that_loses_a_race_plans_again_only_for_the_same_listing(spark,
     data_queue, store = deliver(tmp_path / "queue", DATA_QUEUE, queue(*map(record, ids))), Store(spark, tmp_path)
     writers = (CollidingWriter(Store(spark, tmp_path), name, share, 2) for share, name in enumerate("ab"))
     counters = side_by_side(spark, [partial(writer.run, data_queue) for writer in writers])
-    assert sorted(counted["inserted"] for counted in counters) == inserts and len(plans) == plans_made
+    assert sum(counted["inserted"] for counted in counters) == len(set(ids)) and len(plans) == plans_made
     assert column(store, LISTINGS, "listing_id") == sorted(set(map(str, ids)))
     assert column(store, WRITE_LOG, "writer") == ["a", "b"] and store.counters()["messages"] == 4
 

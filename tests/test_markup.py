@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gevel.operators.markup import Each, _PageReader
+from gevel.operators.markup import Each, _PageReader, extract
 from gevel.plans.pages import read_records
 from gevel.sources.tables import DETAIL_PAGES
 from tests.brute_force import parse
