@@ -2,13 +2,14 @@
 
 Documents that agree on a band of their sketches share a *bucket*. No bucket is capped or expanded into all its pairs:
 
-1. Each member is compared with the bucket's smallest id, its *pivot*. That links most families of copies.
-2. In buckets whose members still lie in several components, a member is known by its *difference* from the pivot's set,
-   from which its distance to every other member follows exactly. Members that differ too much in ways that no other
-   component shares can link with none and are dropped; that settles texts that only quote a common passage.
-3. The members of a large bucket are compared with its few most typical ones, its *hubs*. That links the families whose
+1. Each member is compared with the bucket's smallest id, its *pivot*. That links most families of copies. The members
+   of all of a pivot's buckets form its *circle*, so that documents that share many bands meet only once.
+2. In circles that still span several components, a member is known by its *difference* from the pivot's set, from which
+   its distance to every other member follows exactly. Members that differ too much in ways that no other component
+   shares can link with none and are dropped; that settles texts that only quote a common passage.
+3. The members of a large circle are compared with its few most typical ones, its *hubs*. That links the families whose
    pivots were odd. Up to here, the work is linear.
-4. Whatever is still outside a bucket's largest component is compared with all the rest.
+4. Whatever is still outside a circle's largest component is compared with all the rest.
 
 The last two steps run in *tiles* of bounded size, each of which returns only links that join components.
 """
@@ -55,7 +56,7 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     compared = settle_as_table(_compare_with_pivots(texts, followers, shingle_words, percent)).rows
 
     families = connected_components(compared.where("linked").select(*named(source="doc_id", target="pivot")))
-    members = _undecided(_relabel(followers.withColumn("component", F.col("doc_id")), families), compared, percent)
+    members = _undecided(_relabel(compared.withColumn("component", F.col("doc_id")), families), percent)
     grids = _grids(members)
     if grids.measures["large"]:
         mergers = _components_in(_tiles_with_hubs(members, grids), percent)
@@ -94,13 +95,14 @@ def _sketch(texts: DataFrame, shingle_words: int, band_bins: int) -> DataFrame:
 
 
 def _followers(sketched: DataFrame) -> DataFrame:
-    """Every ``doc_id`` of a ``bucket`` but its ``pivot``."""
+    """Every ``doc_id`` with each other document that is the ``pivot`` of one of its buckets."""
     members = sketched.where("doc_id IS NOT NULL").select("doc_id", F.explode("buckets").alias("bucket"))
     ends = members.groupBy("bucket").agg(*named(pivot=F.min("doc_id"), last=F.max("doc_id")))
-    return salted_join(members, ends.where("pivot < last").drop("last"), ["bucket"]).where("doc_id != pivot").distinct()
+    led = salted_join(members, ends.where("pivot < last"), ["bucket"])
+    return led.where("doc_id != pivot").select("doc_id", "pivot").distinct()
 
 
-def _compare_with_pivots(texts: DataFrame, followers: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _compare_with_pivots(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Per ``doc_id`` and ``pivot``: whether they are ``linked``, the former's set ``size`` and their ``difference``."""
 
     def compare(batches):
@@ -119,7 +121,6 @@ def _compare_with_pivots(texts: DataFrame, followers: DataFrame, shingle_words:
                 }
             )
 
-    pairs = settle(followers.select("doc_id", "pivot").distinct()).rows
     involved = settle(pairs.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct())
     needed = with_ids(texts, involved.rows, involved.count).groupBy("doc_id").agg(F.max("text").alias("text"))
     pivots = pairs.select(F.col("pivot").alias("doc_id")).distinct()
@@ -141,71 +142,70 @@ def _merged(families: DataFrame, mergers: DataFrame) -> DataFrame:
     return _relabel(families.union(lone), mergers)
 
 
-def _undecided(members: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """The members that may yet link with another component in their bucket.
+def _undecided(members: DataFrame, percent: int) -> DataFrame:
+    """The members that may yet link with another component in their circle.
 
-    Each comes with its ``size``, the number of shingles ``differing`` from the pivot, and those of them that are
-    ``shared`` with another component's differences.
+    Each comes with its ``size``, the number of shingles ``differing`` from the pivot, those of them that are ``shared``
+    with another component's differences, and the ``slack`` that the others leave.
     """
 
     def in_several_components(rows: DataFrame, *keys: str) -> DataFrame:
         varied = rows.groupBy(*keys).agg((F.min("component") < F.max("component")).alias("several"))
         return salted_join(rows, varied.where("several").drop("several"), list(keys))
 
-    mixed = settle_as_table(in_several_components(members, "bucket")).rows
-    pairs = settle_as_table(compared.join(mixed.drop("bucket").distinct().hint("merge"), ["doc_id", "pivot"])).rows
-    shingles = pairs.select("doc_id", "pivot", "component", F.explode("difference").alias("shingle"))
-    per_pair = in_several_components(shingles, "pivot", "shingle").groupBy("doc_id", "pivot")
-    shared = per_pair.agg(F.collect_list("shingle").alias("shared"))
-
-    sized = pairs.select("doc_id", "pivot", "size", F.size("difference").cast("long").alias("differing"))
-    described = sized.join(shared.hint("merge"), ["doc_id", "pivot"], "left")
-    described = described.withColumn("shared", F.coalesce("shared", F.array()))
-    # Two members can be linked only if their unshared shingles alone don't part them, so if their slacks add up to zero
-    # or more.
-    slack = _slack(F.col("differing") - F.size("shared"), F.col("size"), percent)
-    rated = settle_as_table(mixed.join(described.hint("merge"), ["doc_id", "pivot"]).withColumn("slack", slack)).rows
-    best_partners = rated.groupBy("bucket").agg(F.max("slack").alias("most_slack")).where("most_slack >= 0")
-    return lookup(rated, best_partners, ["bucket"]).where("slack + most_slack >= 0")
+    mixed = settle_as_table(in_several_components(members, "pivot")).rows
+    shingles = mixed.select("doc_id", "pivot", "component", F.explode("difference").alias("shingle"))
+    per_member = in_several_components(shingles, "pivot", "shingle").groupBy("doc_id", "pivot")
+    shared = per_member.agg(F.collect_list("shingle").alias("shared"))
+    rated = settle_as_table(
+        mixed.select("doc_id", "pivot", "component", "size", F.size("difference").cast("long").alias("differing"))
+        .join(shared.hint("merge"), ["doc_id", "pivot"], "left")
+        .withColumn("shared", F.coalesce("shared", F.array()))
+        .withColumn("slack", _slack(F.col("differing") - F.size("shared"), F.col("size"), percent))
+    ).rows
+    # Two members can be linked only if their unshared shingles alone don't part them: if their slacks add up to zero or
+    # more.
+    best_partners = rated.groupBy("pivot").agg(F.max("slack").alias("most_slack")).where("most_slack >= 0")
+    return lookup(rated, best_partners, ["pivot"]).where("slack + most_slack >= 0")
 
 
 def _grids(members: DataFrame) -> Settled:
-    """Per bucket of several components: its ``largest`` component, the ``rows`` of blocks that the members outside it
+    """Per circle of several components: its ``largest`` component, the ``rows`` of blocks that the members outside it
     fill, and the ``columns`` that all members fill.
     """
     load = F.greatest(F.size("shared") / _TILE_SHINGLES, F.lit(1 / TILE_MEMBERS))
-    components = members.groupBy("bucket", "component").agg(F.sum(load).alias("load"))
+    components = members.groupBy("pivot", "component").agg(F.sum(load).alias("load"))
     grid = named(
         largest=F.max_by("component", F.struct("load", "component")),
         rows=F.ceil(F.sum("load") - F.max("load")),
         columns=F.ceil(F.sum("load")),
         several=F.count("*") > 1,
     )
-    return settle(components.groupBy("bucket").agg(*grid).where("several"), large=F.count_if(F.col("columns") > 1))
+    return settle(components.groupBy("pivot").agg(*grid).where("several"), large=F.count_if(F.col("columns") > 1))
 
 
 def _tiles_with_hubs(members: DataFrame, grids: Settled) -> DataFrame:
-    gridded = attach(members, grids.rows.where("columns > 1").withColumn("rows", F.lit(1)), grids.count, ["bucket"])
-    typical_first = Window.partitionBy("bucket").orderBy(F.desc("slack"), F.xxhash64("bucket", "doc_id"))
+    gridded = attach(members, grids.rows.where("columns > 1").withColumn("rows", F.lit(1)), grids.count, ["pivot"])
+    typical_first = Window.partitionBy("pivot").orderBy(F.desc("slack"), F.xxhash64("pivot", "doc_id"))
     hubs = gridded.withColumn("rank", F.row_number().over(typical_first)).where(F.col("rank") <= _HUBS)
     return _dealt(hubs, along_row=True).union(_dealt(gridded, along_row=False))
 
 
 def _tiles_with_outsiders(members: DataFrame, grids: Settled) -> DataFrame:
-    gridded = attach(members, grids.rows, grids.count, ["bucket"])
+    gridded = attach(members, grids.rows, grids.count, ["pivot"])
     return _dealt(gridded.where("component != largest"), along_row=True).union(_dealt(gridded, along_row=False))
 
 
 def _dealt(gridded: DataFrame, along_row: bool) -> DataFrame:
-    """A copy of each member for every tile of one row, or of one column, of its bucket's grid."""
+    """A copy of each member for every tile of one row, or of one column, of its circle's grid."""
     own, across = ("row", "column") if along_row else ("column", "row")
     block, others = F.pmod(F.xxhash64("doc_id"), f"{own}s"), F.sequence(F.lit(0), F.col(f"{across}s") - 1)
     dealt = gridded.select("*", block.alias(own), F.explode(others).alias(across), F.lit(along_row).alias("along_row"))
-    return dealt.select("bucket", "row", "column", "along_row", "component", "size", "differing", "shared")
+    return dealt.select("pivot", "row", "column", "along_row", "component", "size", "differing", "shared")
 
 
 def _components_in(tiles: DataFrame, percent: int) -> DataFrame:
-    per_tile = tiles.groupBy("bucket", "row", "column")
+    per_tile = tiles.groupBy("pivot", "row", "column")
     links = per_tile.applyInArrow(lambda tile: _link_tile(tile, percent), "source long, target long")
     return connected_components(links)
 
