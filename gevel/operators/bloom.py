@@ -7,7 +7,7 @@ bit in each. Building is an aggregation and probing is a join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gevel.operators.joins import broadcast_if_few
+from gevel.operators.joins import broadcast_if_few, is_few
 
 WORDS = tuple(f"word_{number}" for number in range(8))
 
@@ -17,9 +17,7 @@ KEYS_PER_BLOCK = 32
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter of a column's values: ``block``, the total number of ``blocks``, and the ``WORDS``."""
-    blocks = rows.count() // KEYS_PER_BLOCK + 1
-    words = (F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias(word) for word, bit in _bits(key).items())
-    return rows.groupBy(_block(key, blocks).alias("block")).agg(F.lit(blocks).alias("blocks"), *words)
+    return _filter_of(rows, key, rows.count() // KEYS_PER_BLOCK + 1)
 
 
 def surely_absent(rows: DataFrame, key: str, bloom_filter: DataFrame) -> DataFrame:
@@ -27,16 +25,40 @@ def surely_absent(rows: DataFrame, key: str, bloom_filter: DataFrame) -> DataFra
     any_block = bloom_filter.select("blocks").first()
     if any_block is None:
         return rows
-    probes = rows.withColumn("block", _block(key, any_block.blocks))
-    all_set = F.least(*(F.bit_get(word, bit) for word, bit in _bits(key).items())).eqNullSafe(1)
-    probed = probes.join(broadcast_if_few(bloom_filter, any_block.blocks), "block", "left")
-    return probed.where(~all_set).select(*rows.columns)
+    sent = broadcast_if_few(bloom_filter, any_block.blocks)
+    return rows.join(sent, _seems_present(rows[key], sent, any_block.blocks), "left_anti")
+
+
+def sieve(rows: DataFrame, keys: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame]:
+    """Ahead of a join with one column of counted ``keys``, split wide rows into those that may match and the rest.
+
+    The keys' filter is broadcast, so the rest can pass the join by: the rows are scanned twice instead of shuffled.
+    All rows count as possible matches if the keys are few enough to be broadcast themselves, or too many even for their
+    filter. Null counts as a key.
+    """
+    if is_few(at_most) or not is_few(at_most // KEYS_PER_BLOCK):
+        return rows, rows.limit(0)
+    (key,), blocks = keys.schema, at_most // KEYS_PER_BLOCK + 1
+    sent = F.broadcast(_filter_of(keys, key.name, blocks))
+    # Equal numbers of different types have different hashes.
+    may_match = _seems_present(rows[key.name].try_cast(key.dataType), sent, blocks)
+    return rows.join(sent, may_match, "left_semi"), rows.join(sent, may_match, "left_anti")
+
+
+def _filter_of(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    words = (F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias(word) for word, bit in _bits(key).items())
+    return rows.groupBy(_block(key, blocks).alias("block")).agg(F.lit(blocks).alias("blocks"), *words)
+
+
+def _seems_present(key: Column, bloom_filter: DataFrame, blocks: int) -> Column:
+    all_set = F.least(*(F.bit_get(bloom_filter[word], bit) for word, bit in _bits(key).items())) == 1
+    return (_block(key, blocks) == bloom_filter["block"]) & all_set
 
 
-def _block(key: str, blocks: int) -> Column:
+def _block(key: Column | str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def _bits(key: str) -> dict[str, Column]:
+def _bits(key: Column | str) -> dict[str, Column]:
     second_hash = F.xxhash64(key, F.lit(1))
     return {word: F.shiftright(second_hash, 6 * number).bitwiseAND(63).cast("int") for number, word in enumerate(WORDS)}

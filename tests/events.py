@@ -32,6 +32,12 @@ def rows_read(spark: SparkSession, action: Callable) -> int:
     return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable) -> int:
+    """The number of bytes that an action writes to shuffles."""
+    tasks = (event["Task Metrics"] for event in events_of(spark, action) if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def plans_run(spark: SparkSession, action: Callable) -> str:
     """All physical plans that an action executes."""
     return "\n".join(event.get("physicalPlanDescription", "") for event in events_of(spark, action))
