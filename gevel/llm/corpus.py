@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gevel.operators.bloom import sieve
 from gevel.operators.evaluation import settle
 from gevel.operators.joins import broadcast_if_few
 from gevel.sources.tables import Table
@@ -40,13 +41,18 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def with_ids(documents: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
-    """The rows whose ``doc_id`` is among the counted ids; null counts as an id. Few ids are sent to the documents."""
-    return _match_ids(documents, ids, at_most, "left_semi")
+    """The rows whose ``doc_id`` is among the counted ids; null counts as an id.
+
+    Few ids are sent to the documents. Of more, a filter is sent, and only the documents that pass it are shuffled.
+    """
+    possibly_listed, _ = sieve(documents, ids.select("doc_id"), at_most)
+    return _match_ids(possibly_listed, ids, at_most, "left_semi")
 
 
 def without_ids(documents: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
     """The rows that ``with_ids`` leaves out."""
-    return _match_ids(documents, ids, at_most, "left_anti")
+    possibly_listed, unlisted = sieve(documents, ids.select("doc_id"), at_most)
+    return _match_ids(possibly_listed, ids, at_most, "left_anti").union(unlisted)
 
 
 def _match_ids(documents: DataFrame, ids: DataFrame, at_most: int, how: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gevel.functions.columns import let, named
 from gevel.llm.chunking import chunk_spans, span_text
 from gevel.llm.corpus import DOCUMENTS, on_all_cores, text_or_empty
+from gevel.operators.bloom import sieve
 from gevel.operators.evaluation import Settled, settle_as_table
 from gevel.operators.joins import broadcast_if_few, lookup
 
@@ -31,10 +32,11 @@ def remove_repeated_chunks(documents: DataFrame, keep_first: bool = True, period
     identity = F.struct("doc_id", F.xxhash64("text").alias("version"))
     texts = on_all_cores(documents).select("doc_id", "text", identity.alias("document"))
     suspects = _with_recurring_hash(texts, period)
+    suspected, clean = sieve(texts, suspects.rows.select("document.doc_id"), suspects.count)
 
     def with_spans(spans: DataFrame, how: str) -> DataFrame:
         per_document = spans.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-        return texts.join(broadcast_if_few(per_document, suspects.count), "document", how)
+        return suspected.join(broadcast_if_few(per_document, suspects.count), "document", how)
 
     chunks = with_spans(suspects.rows, "inner").select("document", F.inline(let(_lines(), _cut_out)))
     place = F.struct("document", "span")
@@ -43,7 +45,7 @@ def remove_repeated_chunks(documents: DataFrame, keep_first: bool = True, period
     marked = with_spans(suspects.rows.join(staying, ["document", "span"], "left_anti"), "left")
 
     removed = F.coalesce("spans", F.array())
-    return marked.select(
+    return marked.unionByName(clean, allowMissingColumns=True).select(
         "doc_id",
         *named(
             text=F.when(F.isnull("spans"), F.col("text")).otherwise(let(_lines(), _remainder)),

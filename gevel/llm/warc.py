@@ -17,8 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gevel.functions.columns import let, named
 from gevel.llm.corpus import PAGES, on_all_cores
 from gevel.llm.warc_files import RECORD_END, Archive, Record
-from gevel.operators.evaluation import settle_as_table
-from gevel.operators.joins import lookup, salted_join
+from gevel.operators.bloom import sieve
+from gevel.operators.evaluation import settle_and_weigh, settle_as_table
+from gevel.operators.joins import attach, salted_join
 from gevel.sources.files import scratch_location
 
 DAMAGED = "damaged"
@@ -57,12 +58,20 @@ def write_archives(pages: DataFrame, location: str, min_revisit_bytes: int = 0,
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     # SHA-1, which the format uses for digests, can be made to collide.
     payloads = on_all_cores(pages).select("page_id", "url", *named(payload=payload, content=F.sha2(payload, 256)))
-    equal = payloads.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = equal.agg(*named(original=F.max("page_id"), pages=F.count("*"))).where("pages > 1").drop("pages")
-    records = lookup(payloads, originals, ["content"], "left").select(_record(date or datetime.now(UTC)))
+    records = _with_originals(payloads, min_revisit_bytes).select(_record(date or datetime.now(UTC)))
     records.write.text(location, compression="none", lineSep=RECORD_END.decode())
 
 
+def _with_originals(payloads: DataFrame, min_bytes: int) -> DataFrame:
+    """Give the rows of each ``content`` that occurs more than once their largest ``page_id`` as ``original``."""
+    equal = payloads.where(F.length("payload") >= min_bytes).groupBy("content")
+    groups = equal.agg(*named(original=F.max("page_id"), pages=F.count("*")))
+    originals = settle_and_weigh(groups.where("pages > 1").drop("pages"))
+    possibly_copied, single = sieve(payloads, originals.rows.select("content"), originals.weight)
+    copied = attach(possibly_copied, originals.rows, originals.weight, ["content"], "left")
+    return copied.unionByName(single, allowMissingColumns=True)
+
+
 def _record(date: datetime) -> Column:
     is_revisit = F.isnotnull("original") & ~F.col("original").eqNullSafe(F.col("page_id"))
     http_head = F.concat(F.lit(_HTTP_HEAD), F.length("payload"), F.lit("\r\n\r\n"))
