@@ -6,8 +6,10 @@ from the file's start, which pointer jumping finds in a number of steps logarith
 Only offsets are shuffled.
 """
 
+import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gevel.functions.columns import let, named
+from gevel.llm.batches import map_batches
 from gevel.llm.corpus import PAGES, on_all_cores
-from gevel.llm.warc_files import RECORD_END, Archive, Record
+from gevel.llm.warc_files import Archive, Record, write_records
 from gevel.operators.bloom import sieve
 from gevel.operators.evaluation import settle_and_weigh, settle_as_table
 from gevel.operators.joins import attach, salted_join
-from gevel.sources.files import scratch_location
+from gevel.sources.files import Folder, scratch_location
 
 DAMAGED = "damaged"
 
@@ -44,22 +47,46 @@ _RECORDS = pa.schema(
 )
 
 
-def write_archives(pages: DataFrame, location: str, min_revisit_bytes: int = 0, date: datetime | None = None) -> None:
-    """Write one uncompressed WARC 1.1 record per row into a new folder, with the ``html`` as its payload.
+def write_archives(
+    pages: DataFrame, location: str, min_revisit_bytes: int = 0, date: datetime | None = None, compress: bool = True
+) -> None:
+    """Write one WARC 1.1 record per row, with the ``html`` as payload, into a new folder of .warc.gz or .warc files.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest ``page_id`` is a response, and the
-    others are revisits that refer to it. The id is kept in the field Page-ID. Files are published by Spark's commit
-    protocol, so a task that is lost or repeated leaves no partial or double records.
+    others are revisits that refer to it. The id is kept in the field Page-ID. A task that is lost or repeated leaves no
+    partial or double records, and _SUCCESS marks the finished folder.
 
     Null html is an empty payload. A null id counts as the smallest and leaves its field out, a null ``url`` becomes
     about:blank, and line breaks in urls are escaped. Rows equal in id and payload give equal records. Payloads may have
-    any length and content; no rows give an empty archive.
+    any length and content; no rows give no files.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     # SHA-1, which the format uses for digests, can be made to collide.
     payloads = on_all_cores(pages).select("page_id", "url", *named(payload=payload, content=F.sha2(payload, 256)))
-    records = _with_originals(payloads, min_revisit_bytes).select(_record(date or datetime.now(UTC)))
-    records.write.text(location, compression="none", lineSep=RECORD_END.decode())
+    record = _record(date or datetime.now(UTC)).alias("record")
+    _publish(_with_originals(payloads, min_revisit_bytes).select(record), location, compress)
+
+
+def _publish(records: DataFrame, location: str, compress: bool) -> None:
+    """Each attempt of a task writes a hidden file of its own. Only those that Spark reports as finished are shown."""
+    folder = Folder(records.sparkSession, location)
+    if folder.has(""):
+        raise FileExistsError(f"{location} exists already")
+
+    with folder.draft() as draft:
+        hidden = f"{folder.full_name()}/{draft}"
+
+        def write(batches):
+            own = (record for batch in batches for record in batch["record"].to_pylist())
+            if first := next(own, None):
+                name = f"part-{uuid.uuid4().hex}.warc{'.gz' if compress else ''}"
+                write_records(f"{hidden}/{name}", chain([first], own), compress)
+                yield pa.record_batch({"name": [name]})
+
+        one_per_task = map_batches(records, write, "name string").collect()
+        for (name,) in one_per_task:
+            folder.rename(f"{draft}/{name}", name)
+    folder.write_json("_SUCCESS", {"files": len(one_per_task)})
 
 
 def _with_originals(payloads: DataFrame, min_bytes: int) -> DataFrame:
@@ -90,7 +117,7 @@ def _record(date: datetime) -> Column:
         "Content-Length": F.length(http_head) + F.length(body),
     }
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *(F.concat(F.lit(f"{name}: "), at) for name, at in fields.items()))
-    return F.concat(header, F.lit("\r\n\r\n"), http_head, body.cast("string"))
+    return F.concat(F.concat(header, F.lit("\r\n\r\n"), http_head).cast("binary"), body)
 
 
 def _record_id(page_id: str) -> Column:
@@ -171,16 +198,18 @@ def _reachable_entries(candidates: DataFrame, most_hops: int) -> DataFrame:
 
 
 def _records(path: str, offset: int, end: int) -> Iterator[pa.RecordBatch]:
-    rows, batch_start = [], offset
+    rows, held_bytes = [], 0
     with Archive(path) as archive:
         while offset < end:
             record = archive.record_at(offset)
             header = {"record_type": record.fields.get("warc-type"), "fields": record.fields}
             rows.append({"path": path, "offset": offset, "payload": _payload(record)} | header)
+            # A block may be a thousand times the size that it has in a compressed file.
+            held_bytes += max(len(record.block), record.successor - offset)
             offset = record.successor
-            if offset - batch_start > _BATCH_BYTES:
+            if held_bytes > _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                rows, batch_start = [], offset
+                rows, held_bytes = [], 0
         if end < archive.size and not archive.record_at(end, skip_block=True):
             rows.append({"path": path, "offset": end, "record_type": DAMAGED})
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)

@@ -1,8 +1,9 @@
-"""Random access to the records of one WARC file, plain or gzipped record by record, from inside a task."""
+"""One WARC file, plain or gzipped record by record, from inside a task: writing it, and reading at any offset."""
 
 import io
 import re
 import zlib
+from collections.abc import Iterable
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -15,6 +16,21 @@ _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _MAGIC_BYTES = 10
 _MOST_HEADER_LINES = 256
 _BUFFER_BYTES = 1 << 20
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_GZIP_LEVEL = 4
+
+
+def write_records(path: str, records: Iterable[bytes], compress: bool) -> None:
+    """Write a file of these headers and blocks. Each is compressed on its own, so that a reader can begin anywhere."""
+    files, name = _locate(path)
+    with files.open_output_stream(name, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        for record in records:
+            ended = record + RECORD_END
+            stream.write(zlib.compress(ended, _GZIP_LEVEL, _GZIP_FORMAT) if compress else ended)
+
+
+def _locate(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", path), safe=":/@"))
 
 
 class Record(NamedTuple):
@@ -29,7 +45,7 @@ class Archive:
     """An open file on any file system that pyarrow reads, given by its Hadoop path."""
 
     def __init__(self, path: str):
-        files, name = FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", path), safe=":/@"))
+        files, name = _locate(path)
         raw = files.open_input_file(name)
         self.size = raw.size()
         self._magic = _GZIP_MAGIC if _GZIP_MAGIC.match(raw.read(_MAGIC_BYTES)) else _VERSION_LINE
@@ -86,7 +102,7 @@ class _GzipMember(io.RawIOBase):
     """The content of the one gzip member that begins at a stream's position."""
 
     def __init__(self, stream: BinaryIO):
-        self.inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        self.inflater = zlib.decompressobj(_GZIP_FORMAT)
         self._stream = stream
 
     def readable(self) -> bool:
