@@ -91,22 +91,24 @@ def pack_pieces(
     if stored.measures["fitting"] < stored.count:
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
 
-    alone = stored.rows.select("key", "length", *named(sequence_id="key", offset=F.lit(0).cast("long")))
-    unsettled, count = alone.where(length < capacity), stored.measures["short"]
-    places, certificates = [alone.where(length == capacity)], []
+    alone = stored.rows.select("*", *named(sequence_id="key", offset=F.lit(0).cast("long")))
+    full, short = alone.where(length == capacity), alone.where(length != capacity)
+    unsettled, count = short.drop("row"), stored.measures["short"]
+    places, certificates = [], []
     for turn in range(exchanges + 1):
         partitions = max(1, ceil(count / partition_pieces))
         dealt = unsettled.withColumn("partition", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), partitions))
         repacked = dealt.groupBy("partition").applyInArrow(lambda table: _repack(table, capacity), _PLACES)
         placed = settle_as_table(repacked, open=F.count_if("open"))
         certificates.append(placed.rows.select(F.lit(turn).alias("turn"), "partition", "sequences", "bound").distinct())
-        places.append(placed.rows.where("NOT open").select(alone.columns))
-        unsettled, count = placed.rows.where("open").select(alone.columns), placed.measures["open"]
+        places.append(placed.rows.where("NOT open").select(unsettled.columns))
+        unsettled, count = placed.rows.where("open").select(unsettled.columns), placed.measures["open"]
         if partitions == 1 or not count:
             break
 
-    placed_rows = stored.rows.join(reduce(DataFrame.union, places, unsettled), "key")
-    return Packing(placed_rows.select("row.*", "sequence_id", "offset"), reduce(DataFrame.union, certificates))
+    placed_rows = short.select("key", "row").join(reduce(DataFrame.union, places, unsettled), "key").unionByName(full)
+    own = (name if name == "length" else F.col("row")[name].alias(name) for name in carried.columns)
+    return Packing(placed_rows.select(*own, "sequence_id", "offset"), reduce(DataFrame.union, certificates))
 
 
 def _repack(partition: pa.Table, capacity: int) -> pa.Table:
@@ -174,17 +176,21 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return max(map(bound, weighings))
 
 
-def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and its ``pieces`` in order, from which attention masks follow."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+def assemble_sequences(placed: DataFrame, capacity: int | None = None) -> DataFrame:
+    """One row per sequence: its ``ids`` end to end, and its ``pieces`` in order, from which attention masks follow.
+
+    Given the ``capacity`` that they were packed to, pieces that fill a sequence by themselves are not shuffled.
+    """
+    piece, is_full = F.struct("offset", "length", "doc_id", "piece", "ids"), F.col("length").eqNullSafe(capacity)
+    shared = placed.where(~is_full).groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("parts"))
+    gathered = shared.union(placed.where(is_full).select("sequence_id", F.array(piece)))
     ids = F.aggregate("parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"]))
-    gathered = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     return gathered.select("sequence_id", *named(ids=ids, pieces=F.transform("parts", lambda p: p.dropFields("ids"))))
 
 
 def build_sequences(documents: DataFrame) -> DataFrame:
     """The training sequences of the documents, with their ids."""
-    return assemble_sequences(pack_pieces(cut_pieces(documents)).pieces)
+    return assemble_sequences(pack_pieces(cut_pieces(documents)).pieces, SEQUENCE_TOKENS)
 
 
 def plan_sequences(documents: DataFrame) -> DataFrame:

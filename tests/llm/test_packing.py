@@ -16,10 +16,19 @@ from tokenizers import Tokenizer
 
 from gevel.llm import batches
 from gevel.llm.corpus import DOCUMENTS
-from gevel.llm.packing import assemble_sequences, best_fit, cut_pieces, lower_bound, pack_pieces, packed_pieces
+from gevel.llm.packing import (
+    assemble_sequences,
+    best_fit,
+    build_sequences,
+    cut_pieces,
+    lower_bound,
+    pack_pieces,
+    packed_pieces,
+)
 from gevel.llm.tokenizing import DEFAULT_TOKENIZER, ByteLevelEncoder, encoder_factory
 from tests.compare import rows_of, table_rows
-from tests.llm.made_up import odd_documents, texts_frame, with_clashing_columns
+from tests.events import bytes_shuffled
+from tests.llm.made_up import odd_documents, prose, texts_frame, with_clashing_columns
 
 AWKWARD = st.lists(st.sampled_from([*" \n\t\x1c\x85\xa0 　'sé9.🙂字«", "  ", "'ll", " the", "<|endoftext|>"]))
 
@@ -127,3 +136,10 @@ def test_no_rows_give_no_sequences_and_oversized_pieces_are_refused(spark):
     assert pack_pieces(cut_pieces(texts_frame(spark, []))).pieces.isEmpty()
     with pytest.raises(ValueError, match="length from 1 to 1024"):
         pack_pieces(spark.createDataFrame([(1025,)], "length long"))
+
+
+def test_pieces_that_fill_a_sequence_are_not_shuffled(spark):
+    documents, sequences = texts_frame(spark, [prose(number, 5_000) for number in range(10)]), []
+    shuffled = bytes_shuffled(spark, lambda: sequences.extend(build_sequences(documents).collect()))
+    assert len({row.sequence_id for row in sequences}) == len(sequences) > 100
+    assert shuffled < sum(len(row.ids) for row in sequences) / 10
