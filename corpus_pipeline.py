@@ -5,10 +5,11 @@ all their columns; the last returns one row per packed piece. Every stage takes
 length and empty tables as its operator defines: null texts count as empty, so one of them outlives deduplication and is
 packed as a lone end token. As a script, it writes the sequences themselves::
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--work-dir FOLDER]
 """
 
 import argparse
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from gevel.llm.exact_dedup import drop_copies
 from gevel.llm.near_dedup import drop_near_copies
 from gevel.llm.packing import build_sequences, plan_sequences
 from gevel.llm.toxicity import corpus_model, drop_toxic
-from gevel.operators.evaluation import settle_as_table
 from gevel.session import start_session
+from gevel.sources.files import Folder, scratch_location
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +58,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, stages: Iterable[tuple[str, Callable]] = STAGES) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, where the next reads it."""
-    docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in stages:
-        docs = settle_as_table(stage(spark, docs, sf_dir)).rows
+def run(
+    spark: SparkSession, sf_dir: str, stages: Iterable[tuple[str, Callable]] = STAGES, work_dir: str | None = None
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads it from there.
+
+    Results go to ``work_dir``, by default a new part of the shared folder. A finished stage leaves ``<name>.json``
+    there, which names its input and output, so a run that was cut short goes on behind its last finished stage. The
+    tables must not change in between; a ``work_dir`` of other tables, or of another order of stages, is refused.
+    """
+    work = Folder(spark, work_dir or scratch_location(spark, "pipeline"))
+    docs, source = DOCUMENTS.load(spark, sf_dir), Folder(spark, sf_dir).full_name()
+    for name, stage in stages:
+        if not work.has(f"{name}.json"):
+            output = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(work / output)
+            work.write_json(f"{name}.json", {"input": source, "output": output})
+        finished = work.read_json(f"{name}.json")
+        if finished["input"] != source:
+            raise ValueError(f"{work.location} holds the stage {name} of {finished['input']}, not of {source}")
+        source = finished["output"]
+        docs = spark.read.parquet(work / source)
     return docs
 
 
@@ -69,5 +86,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences with their token ids")
+    parser.add_argument("--work-dir", help="shared folder for the stages' results; give it again to resume a run")
     arguments = parser.parse_args()
-    build_sequences(run(start_session(), arguments.tables, STAGES[:-1])).write.parquet(arguments.output)
+    kept = run(start_session(), arguments.tables, STAGES[:-1], arguments.work_dir)
+    build_sequences(kept).write.parquet(arguments.output)
