@@ -220,6 +220,22 @@ def _payload(record: Record) -> bytes:
     return record.block.partition(b"\r\n\r\n")[2] if is_http else record.block
 
 
+def pages_of(records: DataFrame) -> DataFrame:
+    """The responses as pages, with their payloads read as UTF-8. Revisits repeat these and are left out.
+
+    A record without a numeric Page-ID gets a hash of its place as ``page_id``. Damage is an error, so that the pages
+    behind it aren't lost unnoticed; filter the 'damaged' rows out first to take what can be read.
+    """
+    kind, fields = F.col("record_type"), F.col("fields")
+    complaint = F.raise_error(F.format_string("%s is damaged at byte %d", "path", "offset"))
+    page = named(
+        page_id=F.coalesce(fields["page-id"].try_cast("long"), F.xxhash64("path", "offset")),
+        url=fields["warc-target-uri"],
+        html=F.make_valid_utf8(F.col("payload").cast("string")),
+    )
+    return records.where(F.when(kind == DAMAGED, complaint).otherwise(kind == "response")).select(*page)
+
+
 def describe_pages(records: DataFrame) -> DataFrame:
     """Per record, the size and digest of its full payload as it was read: for a revisit, those of its response."""
     fields, payload = F.col("fields"), F.col("payload")
