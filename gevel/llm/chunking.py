@@ -22,6 +22,27 @@ def span_text(units: Column, span: Column, separator: str) -> Column:
     return F.concat_ws(separator, F.slice(units, span["start"] + 1, span["size"]))
 
 
+def overlapping_spans(lines: Column, long_words: int) -> Column:
+    """A span from every non-blank line to the next one, and one for each line of at least ``long_words`` words.
+
+    A span depends on its own lines only, so wherever a run of two or more non-blank lines stands, the same spans cover
+    it from its first line to its last. White space separates words; over 32 characters without any count as several.
+    """
+
+    def where(pattern: str) -> Column:
+        return F.array_compact(F.transform(lines, lambda line, at: F.when(line.rlike(pattern), at)))
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(*named(start=first, size=last - first + 1))
+
+    def pairs(filled: Column) -> Column:
+        but_first = F.filter(filled, lambda _, number: number > 0)
+        return F.transform(but_first, lambda last, number: span(F.get(filled, number), last))
+
+    long_lines = where(rf"^(?:\s*+\S{{1,32}}+){{{long_words}}}")
+    return F.concat(let(where(r"\S"), pairs), F.transform(long_lines, lambda at: span(at, at)))
+
+
 def _marks(hashes: Column, period: int) -> Column:
     def rolled(latest: Column, place: Column) -> Column:
         return latest.bitwiseXOR(F.shiftrightunsigned(F.get(hashes, place - 1), 1))

@@ -1,4 +1,4 @@
-"""Removing repeated runs of lines by content-defined chunks, in built-in functions only.
+"""Removing repeated runs of lines by overlapping content-defined chunks, in built-in functions only.
 
 Chunks are first counted by hash. Only those whose hash recurs are cut out again and compared byte for byte, in an
 aggregation that each task combines first, so a passage in a third of all documents costs one row per task.
@@ -8,21 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import let, named
-from gevel.llm.chunking import chunk_spans, span_text
+from gevel.llm.chunking import overlapping_spans
 from gevel.llm.corpus import DOCUMENTS, on_all_cores, text_or_empty
 from gevel.operators.bloom import sieve
 from gevel.operators.evaluation import Settled, settle_as_table
 from gevel.operators.joins import broadcast_if_few, lookup
 
-_LONGEST_CHUNK = 32
+LONG_LINE_WORDS = 50
 
+# In a document's array, this many spans take the room of one narrow row.
+_SPANS_PER_ROW = 4
 
-def remove_repeated_chunks(documents: DataFrame, keep_first: bool = True, period: int = 2) -> DataFrame:
-    """Remove each chunk of two or more non-blank lines that occurs more than once, in any document or the same one.
 
-    The occurrence with the smallest ``doc_id`` and line number stays unless ``keep_first`` is off. Lines end at line
-    feeds. Chunks average four lines at the default ``period``, and about ``period + 1`` at larger ones. The first and
-    last lines of a repeated passage stay where they share a chunk with what surrounds it.
+def remove_repeated_chunks(documents: DataFrame, keep_first: bool = True) -> DataFrame:
+    """Remove each passage that occurs more than once, in any document or the same one, from edge to edge.
+
+    A passage is a run of two or more non-blank lines with the blank ones between them, or one line of at least 50
+    words. A shorter line that recurs without its neighbors, like a heading, is no passage. Lines end at line feeds.
+
+    Unless ``keep_first`` is off, a line goes only as part of a passage that also occurs at a smaller ``doc_id`` and
+    line number, so the first occurrence of every line stays.
 
     Returns for every row its ``doc_id``, the remaining ``text``, ``n_lines`` before removal, ``removed_lines`` and the
     ``removed`` spans of lines. A null text stays null, and like the empty text counts as one blank line. Rows equal in
@@ -31,18 +36,16 @@ def remove_repeated_chunks(documents: DataFrame, keep_first: bool = True, period
     """
     identity = F.struct("doc_id", F.xxhash64("text").alias("version"))
     texts = on_all_cores(documents).select("doc_id", "text", identity.alias("document"))
-    suspects = _with_recurring_hash(texts, period)
-    suspected, clean = sieve(texts, suspects.rows.select("document.doc_id"), suspects.count)
-
-    def with_spans(spans: DataFrame, how: str) -> DataFrame:
-        per_document = spans.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-        return suspected.join(broadcast_if_few(per_document, suspects.count), "document", how)
+    suspects = _with_recurring_hash(texts)
+    suspected, _ = _with_spans(texts, suspects, "inner")
 
-    chunks = with_spans(suspects.rows, "inner").select("document", F.inline(let(_lines(), _cut_out)))
+    chunks = suspected.select("document", F.inline(let(_lines(), _cut_out)))
     place = F.struct("document", "span")
     equal_bytes = chunks.groupBy("chunk").agg(*named(first=F.min(place), last=F.max(place)))
     staying = (equal_bytes if keep_first else equal_bytes.where("first = last")).select("first.*")
-    marked = with_spans(suspects.rows.join(staying, ["document", "span"], "left_anti"), "left")
+    places = suspects.rows.select("document", F.explode("spans").alias("span"))
+    repeated = _per_document(places.join(staying, ["document", "span"], "left_anti"))
+    marked, clean = _with_spans(texts, _counted(repeated.withColumn("spans", _merged(F.col("spans")))), "left")
 
     removed = F.coalesce("spans", F.array())
     return marked.unionByName(clean, allowMissingColumns=True).select(
@@ -64,32 +67,63 @@ def _hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
-def _with_recurring_hash(texts: DataFrame, period: int) -> Settled:
-    """The ``document`` and ``span`` of every multi-line chunk whose hash occurs more than once."""
+def _chunk(lines: Column, span: Column) -> Column:
+    # Taking a slice would copy all the lines of the document for each of its chunks.
+    places = F.sequence(span["start"], _end(span) - 1)
+    return F.concat_ws("\n", F.transform(places, lambda at: F.get(lines, at)))
 
-    def hashed_chunks(lines: Column) -> Column:
-        def is_multi_line(span: Column) -> Column:
-            own_lines = F.slice(lines, span["start"] + 1, span["size"])
-            return F.size(F.filter(own_lines, lambda line: line.rlike(r"\S"))) > 1
 
-        spans = F.filter(chunk_spans(lines, period, _LONGEST_CHUNK), is_multi_line)
-        return F.transform(spans, lambda at: F.struct(*named(span=at, hash=_hash(span_text(lines, at, "\n")))))
+def _end(span: Column) -> Column:
+    return span["start"] + span["size"]
+
+
+def _with_recurring_hash(texts: DataFrame) -> Settled:
+    """Each ``document`` that has chunks whose hash occurs more than once, with their ``spans``."""
+
+    def hashed_chunks(lines: Column) -> Column:
+        spans = overlapping_spans(lines, LONG_LINE_WORDS)
+        return F.transform(spans, lambda at: F.struct(*named(span=at, hash=_hash(_chunk(lines, at)))))
 
     hashed = settle_as_table(texts.select("document", F.inline(let(_lines(), hashed_chunks)))).rows
     recurring = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    return settle_as_table(lookup(hashed, recurring, ["hash"]).select("document", "span").distinct())
+    return _counted(_per_document(lookup(hashed, recurring, ["hash"])))
+
+
+def _per_document(places: DataFrame) -> DataFrame:
+    return places.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+
+
+def _counted(per_document: DataFrame) -> Settled:
+    return settle_as_table(per_document, spans=F.sum(F.size("spans")))
+
+
+def _with_spans(texts: DataFrame, per_document: Settled, how: str) -> tuple[DataFrame, DataFrame]:
+    """The texts that may have ``spans``, joined to them, and the texts that surely have none."""
+    weight = max(per_document.count, (per_document.measures["spans"] or 0) // _SPANS_PER_ROW)
+    possibly_listed, unlisted = sieve(texts, per_document.rows.select("document.doc_id"), weight)
+    return possibly_listed.join(broadcast_if_few(per_document.rows, weight), "document", how), unlisted
 
 
 def _cut_out(lines: Column) -> Column:
-    return F.transform("spans", lambda span: F.struct(*named(span=span, chunk=span_text(lines, span, "\n"))))
+    return F.transform("spans", lambda span: F.struct(*named(span=span, chunk=_chunk(lines, span))))
+
+
+def _merged(spans: Column) -> Column:
+    """One span for each run of chunks that overlap or touch. Chunks are sorted, and none ends before an earlier one."""
+    opening = F.filter(spans, lambda span, at: (at == 0) | (_end(F.get(spans, at - 1)) < span["start"]))
+    closing = F.filter(spans, lambda span, at: (at == F.size(spans) - 1) | (_end(span) < F.get(spans, at + 1)["start"]))
+
+    def whole(first: Column, last: Column) -> Column:
+        return F.struct(*named(start=first["start"], size=_end(last) - first["start"]))
+
+    return F.zip_with(opening, closing, whole)
 
 
 def _remainder(lines: Column) -> Column:
     """The lines before, between and after the sorted ``spans``, as one text."""
 
     def before(number: Column) -> Column:
-        previous = F.get("spans", number - 1)
-        start = F.coalesce(previous["start"] + previous["size"], F.lit(0))
+        start = F.coalesce(_end(F.get("spans", number - 1)), F.lit(0))
         return F.slice(lines, start + 1, F.coalesce(F.get("spans", number)["start"], F.size(lines)) - start)
 
     return F.concat_ws("\n", F.flatten(F.transform(F.sequence(F.lit(0), F.size("spans")), before)))

@@ -1,11 +1,14 @@
 """Repeated runs of lines go, wherever they stand, and nothing else does."""
 
+import random
+import re
 from collections import defaultdict
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from gevel.llm import line_dedup
-from gevel.llm.chunking import chunk_spans
 from gevel.llm.corpus import DOCUMENTS
 from gevel.llm.line_dedup import deduplicated_lines, remove_repeated_chunks
 from tests.compare import assert_same_rows, rows_of
@@ -21,15 +24,31 @@ def cleaned(spark, texts: list[list[str]], **options) -> list[list[str]]:
     return [row["text"].split("\n") for row in rows_of(result.orderBy("doc_id"))]
 
 
-def test_the_query_matches_a_pass_over_all_chunks_in_order(spark, samples):
-    documents = DOCUMENTS.load(spark, str(samples / "sf0.01")).select("doc_id", F.split("text", "\n").alias("lines"))
-    seen, expected = set(), defaultdict(list)
-    for row in rows_of(documents.withColumn("spans", chunk_spans(F.col("lines"), 2, 32)).orderBy("doc_id")):
-        for span in row["spans"]:
-            chunk = tuple(row["lines"][span["start"] :][: span["size"]])
-            expected[row["doc_id"]] += [] if chunk in seen else chunk
-            if sum(bool(line.strip()) for line in chunk) > 1:
-                seen.add(chunk)
+def brute_force(texts: list[list[str]], keep_first: bool = True) -> list[list[str]]:
+    """What is left when the match of every two equal lines is followed as far as it goes."""
+    places, gone = defaultdict(list), set()
+    for number, text in enumerate(texts):
+        for at, line in enumerate(text):
+            if line.strip():
+                places[line].append((number, at))
+    for line, equal in places.items():
+        is_long = len(re.findall(r"\S{1,32}", line)) >= 50
+        for (earlier, start), (later, at) in combinations(equal, 2):
+            size = 0
+            for step, (one, other) in enumerate(zip(texts[earlier][start:], texts[later][at:]), 1):
+                if one != other:
+                    break
+                size = step if one.strip() else size
+            if size > 1 or is_long:
+                gone.update((later, at + step) for step in range(size))
+                gone.update((earlier, start + step) for step in range(size) if not keep_first)
+    return [[line for at, line in enumerate(text) if (number, at) not in gone] for number, text in enumerate(texts)]
+
+
+def test_the_query_matches_a_comparison_of_all_equal_lines(spark, samples):
+    documents = rows_of(DOCUMENTS.load(spark, str(samples / "sf0.01")).orderBy("doc_id"))
+    texts = {row["doc_id"]: row["text"].split("\n") for row in documents}
+    expected = dict(zip(texts, brute_force(list(texts.values()))))
     actual = rows_of(deduplicated_lines(spark, str(samples / "sf0.01")))
     assert {row["doc_id"]: row["text"] for row in actual} == {key: "\n".join(kept) for key, kept in expected.items()}
     assert all(row["n_lines"] - row["removed_lines"] == len(expected[row["doc_id"]]) for row in actual)
@@ -46,6 +65,27 @@ def test_a_passage_is_found_at_any_shift_and_its_first_occurrence_stays(spark, a
         assert not set(rest) & set(passage[15:-15])
 
 
+def test_passages_of_one_to_eight_lines_go_from_edge_to_edge(spark, any_size):
+    texts, expected = [], []
+    for size in range(1, 9):
+        passage = [prose(f"shared {size}-{number}", 50 // size + 1) for number in range(size)]
+        for turn, (above, below) in enumerate([(2, 2), (0, 3), (1, 1), (4, 0), (7, 5), (0, 0)]):
+            before, after = lines(("before", size, turn), above), lines(("after", size, turn), below)
+            texts.append("\n".join(before + passage + after))
+            expected.append(("\n".join(before + after), size, [(above, size)]) if turn else (texts[-1], 0, []))
+    result = remove_repeated_chunks(texts_frame(spark, texts)).orderBy("doc_id")
+    assert result.select("text", "removed_lines", "removed").collect() == expected
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_passages_that_overlap_or_hold_blank_lines_match_brute_force(spark, keep_first):
+    dice = random.Random(1)
+    choices = [*lines("short", 14), prose("nearly long", 49), prose("long", 50), "", "", " "]
+    texts = [dice.choices(choices, k=dice.randint(1, 12)) for _ in range(80)] + [["again"] * 5]
+    expected = [kept or [""] for kept in brute_force(texts, keep_first)]
+    assert cleaned(spark, texts, keep_first=keep_first) == expected != texts
+
+
 def test_every_occurrence_can_go_also_within_one_document(spark):
     passage = lines("shared", 80)
     (once,), (never,) = (cleaned(spark, [passage * 3], keep_first=keep) for keep in (True, False))
