@@ -6,6 +6,7 @@ each hit are then compared. The benchmark's seeds are sent to the scan, a bounde
 never shuffled.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,24 +21,33 @@ from gevel.operators.joins import attach, broadcast_if_few
 # between them, so the seeds miss no overlap.
 EQUAL_WORDS, WINDOW_WORDS = 13, 17
 MASKS = ("11101101", "11110001001", "10000011111", "1010001010011")
+_SHORTEST_MASK = min(map(len, MASKS))
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, block_words: int = 1_000_000) -> Settled:
     """Where 13 of 17 consecutive words of a document equal those of a benchmark item, ignoring case and punctuation.
 
-    An item of 8 to 12 words must occur whole; shorter ones occur by chance and match nothing. Returns per alignment
-    ``doc_id``, ``item_id`` and the document's words from ``start`` to before ``end``. The corpus is scanned once for
-    every ``block_words`` of the benchmark, which are broadcast at about 250 bytes a word.
+    An item of under 13 words must occur whole, anywhere in the document, so one that is only a common word or phrase
+    matches every document that uses it. Returns per alignment ``doc_id``, ``item_id`` and the document's words from
+    ``start`` to before ``end``. The corpus is scanned once for every ``block_words`` of the benchmark, which are
+    broadcast at about 250 bytes a word.
 
     Null and empty texts match nothing. Ids may be null, and repeated rows count once. Texts may have any length, and
     either table may be empty.
     """
     texts = benchmark.select("item_id", words_of().alias("words")).distinct()
-    items = settle_as_table(texts.withColumn("passage", F.xxhash64("words")), words=F.sum(F.size("words") + 1))
+    size = F.size("words")
+    measures = {"words": F.sum(size + 1), "short": F.collect_set(F.when(size.between(1, _SHORTEST_MASK - 1), size))}
+    items = settle_as_table(texts.withColumn("passage", F.xxhash64("words")), **measures)
     total_words = items.measures["words"] or 0
     blocks = total_words // block_words + 1
-    item_seeds = _seeded(items.rows).select("seed", "passage", F.col("place").alias("item_place")).distinct()
-    corpus = _seeded(on_all_cores(documents).select("doc_id", words_of().alias("words")))
+
+    # An item that no mask fits into has one seed of all its words. Documents are seeded only for the sizes that occur.
+    whole_masks = ["1" * words for words in sorted(items.measures["short"] or ())]
+    short_items = (_seeded(items.rows.where(size == len(mask)), [mask]) for mask in whole_masks)
+    seeded_items = reduce(DataFrame.union, short_items, _seeded(items.rows, MASKS))
+    item_seeds = seeded_items.select("seed", "passage", F.col("place").alias("item_place")).distinct()
+    corpus = _seeded(on_all_cores(documents).select("doc_id", words_of().alias("words")), [*MASKS, *whole_masks])
 
     def verified_hits(block: int) -> DataFrame:
         seeds = item_seeds.where(F.pmod(F.xxhash64("passage", "item_place"), blocks) == block)
@@ -52,7 +62,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, block_words: int =
     return settle_as_table(_per_alignment(found).drop("shift").distinct())
 
 
-def _seeded(texts: DataFrame) -> DataFrame:
+def _seeded(texts: DataFrame, masks: Iterable[str]) -> DataFrame:
     """A row for the ``seed`` of every mask at every ``place`` of the ``words``; null where it reaches beyond them.
 
     These rows exist only inside the generated loop that feeds the join, so their arrays are not copied.
@@ -64,7 +74,7 @@ def _seeded(texts: DataFrame) -> DataFrame:
         counted = (F.get("hashes", F.col("place") + step) for step, sign in enumerate(mask) if sign == "1")
         return F.when(F.col("place") + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(int(mask, 2)), *counted))
 
-    return places.withColumn("seed", F.explode(F.array(*map(seed, MASKS))))
+    return places.withColumn("seed", F.explode(F.array(*map(seed, masks))))
 
 
 def _equal_places() -> Column:

@@ -35,7 +35,7 @@ def brute_force(documents: list[tuple], items: list[tuple]) -> set[tuple]:
             for item_id, item_place in places[word]:
                 alignments[item_id, place - item_place].append(place)
         for (item_id, _), equal in alignments.items():
-            if len(equal) >= 8:
+            if len(equal) >= min(EQUAL_WORDS, lengths[item_id]):
                 ends = zip(equal, equal[min(EQUAL_WORDS, lengths[item_id]) - 1 :])
                 if windows := [(first, last + 1) for first, last in ends if last - first < WINDOW_WORDS]:
                     found.add((doc_id, item_id, windows[0][0], windows[-1][1]))
@@ -61,10 +61,25 @@ def test_overlaps_with_substitutions_are_those_of_brute_force(spark, block_words
         documents.append((number, f"{prose(number, number % 4 * 9)} {dice.choice([quote, quote.upper()])}"))
     overlaps = find_overlaps(texts_frame(spark, documents), texts_frame(spark, items, "item_id"), block_words)
     expected = brute_force(documents, items)
-    assert 60 < len(expected) < 160 and {row[1] for row in expected} == {1, 2, 3, 4, 5, 6}
+    assert 60 < len(expected) < 160 and {row[1] for row in expected} == {0, 1, 2, 3, 4, 5, 6}
     assert set(overlaps.rows.collect()) == expected
 
 
+def test_items_shorter_than_the_masks_are_found_where_they_occur_whole(spark, any_size):
+    items = [(size, prose(f"short {size}", size)) for size in range(1, 9)]
+    documents, expected = [], set()
+    for size, item in items:
+        before, after = prose(f"before {size}", 20), prose(f"after {size}", 20)
+        quotes = [(item, 0), (f"{before}\n{item}\n{after}", 20), (f"{before} {item.upper()}, {after}", 20)]
+        for text, start in [*quotes, (f"{before} {item}", 20)]:
+            expected.add((len(documents), size, start, start + size))
+            documents.append(text)
+        documents += [f"{before} {substituted(item, size // 2)} {after}", " ".join(item.split()[:-1])]
+    benchmark = texts_frame(spark, [*items, (9, "?!"), (10, prose("unquoted", 30))], "item_id")
+    documents.append(prose("unquoted", 7))
+    assert set(find_overlaps(texts_frame(spark, documents), benchmark).rows.collect()) == expected
+
+
 def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, samples):
     documents, items = (
         [(row[table.columns[0]], row["text"]) for row in table_rows(samples / "sf0.001", table)]
