@@ -7,21 +7,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from gevel.session import prefer_settings
+from gevel.session import use_small_batches
 
-_BATCH_BYTES = 1 << 20
 _SLICE_BYTES = 2 << 20
 _MEMO_BYTES = 24 << 20
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen their size, keep Arrow batches small: they lie outside the heap, and twice."""
-    prefer_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
-
-
 def releasing(results: Iterator) -> Iterator:
     """A task's results, after which its memory is handed back, since the Python worker stays alive for the next."""
     yield from results

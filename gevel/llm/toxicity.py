@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gevel.functions.columns import named
-from gevel.llm.batches import WordMemo, bounds_of, map_batches, releasing, use_small_batches
+from gevel.llm.batches import WordMemo, bounds_of, map_batches, releasing
 from gevel.llm.corpus import DOCUMENTS, LABELS, in_fold, on_all_cores, words_of
 from gevel.operators.evaluation import Settled, settle, settle_as_table
 from gevel.operators.joins import lookup
+from gevel.session import use_small_batches
 
 # Dictionaries are trained without each fold in turn, for calibration, and then without none.
 _FOLDS = 3
