@@ -18,6 +18,7 @@ from gevel.operators.ordered import match_next
 from gevel.plans.pages import read_records
 from gevel.plans.queues import decode, decode_links
 from gevel.plans.stage import Stage
+from gevel.session import use_small_batches
 from gevel.sources.files import scratch_location
 from gevel.sources.inputs import open_input, stream_input
 from gevel.sources.store import Change, Store
@@ -122,6 +123,8 @@ class Scraper(Stage):
         if is_few(answered):
             queued = records.join(F.broadcast(links), "fetch_id")
         else:
+            # This join reads the pages in the session of the links, which is the stream's own and has its own settings.
+            use_small_batches(links.sparkSession)
             queued = salted_join(links, records, ["fetch_id"])
         change.append[QUEUED_RECORDS] = change.counting(queued, captchas=F.count_if("captcha"), **status_counts())
         change.positions[QUEUED_RECORDS.name] = matches.measures["last_seq"] + shift

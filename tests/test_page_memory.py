@@ -1,12 +1,16 @@
 """However many pages a task reads, Python holds only a few at a time. The pages are made up, and padded."""
 
+import tracemalloc
+
 import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql.classic.dataframe import DataFrame
 
-from gevel.sources.tables import SEARCH_PAGES
+from gevel.operators.markup import Each, _PageReader
+from gevel.plans.chain import crawl_to_listings
+from gevel.sources.tables import DETAIL_PAGES, SEARCH_PAGES
 from gevel.streaming.drill import worker_output_counters
-from tests.made_up import link, search_page, write_tables
+from tests.made_up import detail_page, link, record, search_page, write_tables
 
 PAGE_BYTES = 100_000
 HELD_BYTES = 2 << 20
@@ -51,3 +55,31 @@ def test_the_crawler_takes_its_pages_in_small_batches(session, numbers, batch_by
     counters = worker_output_counters(session, write_tables(tmp_path, {SEARCH_PAGES: pages}))
     assert counters.where("role = 'crawler'").collect() == [("Crawler-a", "new_links", "crawler", len(pages))]
     assert max(batch_bytes.value) < HELD_BYTES
+
+
+def test_the_chain_takes_its_pages_in_small_batches(session, numbers, batch_bytes, tmp_path, any_size):
+    tables = {
+        SEARCH_PAGES: [search_page(1, *map(link, numbers))],
+        DETAIL_PAGES: [padded(detail_page(number, record(number))) for number in numbers],
+    }
+    listings = crawl_to_listings(session, write_tables(tmp_path, tables))
+    assert sorted(int(row.listing_id) for row in listings.collect()) == list(numbers)
+    assert max(batch_bytes.value) < HELD_BYTES
+
+
+def test_the_scripts_of_earlier_pages_are_not_kept():
+    reader = _PageReader({"links": Each("div a", href="@href")})
+    tracemalloc.start()
+    try:
+        for number in range(100):
+            assert reader.read(padded(search_page(number, link(number)))["html"]) == {"links": [{"href": link(number)}]}
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < HELD_BYTES
+
+
+def test_long_tags_are_read_whole():
+    href = "/x" * PAGE_BYTES
+    html = f'<div class="k" title="{href}"><a href="{href}"></a></div><a href="outside">'
+    assert _PageReader({"links": Each("div.k a", href="@href")}).read(html) == {"links": [{"href": href}]}
