@@ -8,6 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from gevel.operators.markup import Each, _PageReader
 from gevel.plans.chain import crawl_to_listings
+from gevel.plans.crawler import new_links_per_page
 from gevel.sources.tables import DETAIL_PAGES, SEARCH_PAGES
 from gevel.streaming.drill import worker_output_counters
 from tests.made_up import detail_page, link, record, search_page, write_tables
@@ -67,6 +68,15 @@ def test_the_chain_takes_its_pages_in_small_batches(session, numbers, batch_byte
     assert max(batch_bytes.value) < HELD_BYTES
 
 
+def test_link_yield_takes_small_batches_and_a_larger_page_whole(session, numbers, batch_bytes, tmp_path):
+    pages = [padded(search_page(number, link(number))) for number in numbers]
+    pages.append(search_page(0, link("last"), title="x" * HELD_BYTES))
+    yields = new_links_per_page(session, write_tables(tmp_path, {SEARCH_PAGES: pages}))
+    assert {row.fetch_id: row.new_links for row in yields.collect()} == dict.fromkeys([0, *numbers], 1)
+    *others, with_large_page = sorted(batch_bytes.value)
+    assert max(others) < HELD_BYTES < with_large_page < 2 * HELD_BYTES
+
+
 def test_the_scripts_of_earlier_pages_are_not_kept():
     reader = _PageReader({"links": Each("div a", href="@href")})
     tracemalloc.start()
