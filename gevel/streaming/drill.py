@@ -1,7 +1,10 @@
 """Recovery drills: make streaming writers fail at their worst moments, on the storage that they really use."""
 
+from collections import Counter
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
+from threading import RLock
 from typing import NoReturn
 
 from pyspark.errors import StreamingQueryException
@@ -39,6 +42,18 @@ class _FaultyStore(Store):
             raise DrillFault(self.faults.pop(0))
 
 
+class _SharedStore(_FaultyStore):
+    """Plans, writes and publishes a change only on its ``turn``, which it takes again to merge folders."""
+
+    def __init__(self, store: Store, turn: AbstractContextManager):
+        super().__init__(store, [])
+        self._turn = turn
+
+    def update(self, plan: Callable[[], Change | None]) -> Counter:
+        with self._turn:
+            return super().update(plan)
+
+
 class _CrashingWriter(Writer):
     """Stores a batch and then ends the job, before Spark has noted that the batch is done."""
 
@@ -63,13 +78,17 @@ def rehearse_faults(store: Store, data_queue: DataFrame, faults: DataFrame, name
 
     Each fault fails one write of its writer on its day, in the order in which they occurred, and the writer is
     restarted until its batch is stored.
+
+    The writers check their messages side by side but store them in turns. They all get a day at the same moment, so one
+    listing in two shares would make the slower writer look up and write its whole batch a second time.
     """
     in_order = faults.where(F.col("writer").isin(*names)).orderBy("occurred_at", "fault_id")
     planned = in_order.select("writer", "error", _day_of("occurred_at").alias("day")).take(MAX_FAULTS + 1)
     if len(planned) > MAX_FAULTS:
         raise ValueError(f"a drill takes at most {MAX_FAULTS} faults")
     replay = Replay(data_queue, _day_of("pushed_at"))
-    writers = [Writer(_FaultyStore(store, []), name, share, len(names)) for share, name in enumerate(names)]
+    turn = RLock()
+    writers = [Writer(_SharedStore(store, turn), name, share, len(names)) for share, name in enumerate(names)]
     running = {writer: follow_closely(writer, replay.inbox) for writer in writers}
     try:
         for day in replay.batches:

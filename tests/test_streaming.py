@@ -10,8 +10,8 @@ from gevel.plans.scraper import PENDING_LINKS, Scraper
 from gevel.plans.writer import LEDGER, WRITE_LOG, Writer
 from gevel.sources import store as store_module
 from gevel.sources.store import Store
-from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LINK_QUEUE, LISTINGS
-from gevel.streaming.drill import rehearse_recovery
+from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, FETCH_LOG, LINK_QUEUE, LISTINGS, WRITE_FAULTS
+from gevel.streaming.drill import rehearse_faults, rehearse_recovery
 from gevel.streaming.ingest import link_states
 from gevel.streaming.links import FIRST_LINKS, LinkMatcher, RepeatFilter
 from gevel.streaming.monitors import FETCH_HEALTH, WORKER_SESSIONS, HealthMonitor, SessionMonitor
@@ -51,6 +51,32 @@ def test_the_writer_recovers_from_a_failed_write_and_a_crash(spark, tmp_path, mo
     assert not list(tmp_path.rglob("_draft-*"))
 
 
+def test_writers_that_share_listings_in_a_drill_plan_each_write_once(spark, tmp_path, monkeypatch):
+    planned, plan = [], Writer.plan
+
+    def noting_plan(writer, checked):
+        planned.append(writer.name)
+        return plan(writer, checked)
+
+    monkeypatch.setattr(Writer, "plan", noting_plan)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 4)
+    # Made up for the test: each day has one listing for both writers, a null and an empty payload, and a repeated seq.
+    messages = []
+    for day in range(3):
+        first, *others, last = queue(*[record(day)] * 4, "", "", first_seq=1 + 6 * day)
+        of_day = [first, first, *others, last | {"payload": None}]
+        messages += [message | {"pushed_at": at(day * 24 * 60)} for message in of_day]
+    faults = [{"fault_id": 1, "writer": "Writer-a", "occurred_at": at(0), "error": None}]
+    store = Store(spark, tmp_path)
+    rehearse_faults(store, frame(spark, DATA_QUEUE, messages), frame(spark, WRITE_FAULTS, faults))
+
+    log = sorted(store.read(WRITE_LOG).select("writer", "outcome").collect())
+    assert log == [("Writer-a", "failure"), *[("Writer-a", "success")] * 3, *[("Writer-b", "success")] * 3]
+    assert store.counters().items() >= {"messages": 21, "inserted": 3, "rejected": 6}.items()
+    assert store.read(LEDGER).count() == 21
+    assert sorted(planned) == [writer for writer, _ in log]
+
+
 def test_an_empty_batch_writes_nothing(spark, tmp_path):
     writer = Writer(Store(spark, tmp_path / "table"))
     writer.run(deliver(tmp_path / "queue", DATA_QUEUE, []))
