comparable_sales: rank and return matches where they are joined

Symptom: Finding comparables for 300,000 listings (0.02 GB) wrote and read 228 MB of shuffle.
Evidence: Matches were moved again after they were found: 99 MB regrouped them after each radius join, and 49 MB joined all answers back to the listings.
Fix: Each search now sits in one grid tile and sales are copied to the tiles where they can still be chosen, so the join's partitions also serve the ranking. Their number follows the counted work. A wider radius only adds to earlier matches, and only cells of more than five alike listings are joined back.
Effect: at 1 GB of input CPU 814 -> 670 s, shuffle 2.16 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 562 -> 147 MB; at 6 GB of input CPU 2102 -> 1759 s, shuffle 8.52 -> 5.45 GB, spill 1.42 -> 0.00 GB, read 0.74 -> 0.57 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 1409 -> 470 MB; with hot keys, at 1 GB of input CPU 808 -> 692 s, shuffle 2.16 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 528 -> 147 MB.

@@ -1,10 +1,11 @@
 """Comparable sales: for each listing, the recent sales of its kind and neighborhood that are closest in size.
 
 The result is exact, and listings are never all paired. Those with the same market, sale day and area form a cell and
-have the same comparables, so each cell is searched once. Where a market is dense, sales of the very same area suffice,
-and a short window finds them. Only the other cells search further, within a radius that grows until they have enough.
-A cell that is still searching has few sales within the last radius, so such cells are sparse wherever sales are dense,
-and each sale meets only a few of them per step.
+have the same comparables, so a crowded cell is searched once and joined back to its listings. Any other listing
+searches for itself. Where a market is dense, sales of the very same area suffice, and a short window finds them.
+Only the other cells search further, within a radius that grows until they have enough; each step adds to what they
+have. A cell that is still searching has few sales within the last radius, so such cells are sparse wherever sales are
+dense, and each sale meets only a few of them per step.
 """
 
 from functools import reduce
@@ -14,15 +15,25 @@ from pyspark.sql import functions as F
 
 from gevel.functions.columns import filled, named
 from gevel.functions.homes import has_unit_price, home_type
-from gevel.operators.evaluation import settle
-from gevel.operators.joins import attach, broadcast_if_few
+from gevel.operators.evaluation import Settled, settle
+from gevel.operators.joins import attach, broadcast_if_few, is_few
 from gevel.sources.tables import LISTINGS
 
 _MARKET = ["city", "neighborhood", "kind"]
 _CELL = [*_MARKET, "day", "area"]
+_TILE = [*_MARKET, "period", "band"]
+_SEARCH = [*_CELL, "place", "crowded"]
+_SALE = ["day", "area", "place", "listing_id", "price"]
+_MATCH = ["area_difference", "days_earlier", "comparable_id", "comparable_price"]
 _FIRST_RADIUS = 4
 _RADIUS_GROWTH = 10
 
+# A band of areas is this many times as wide as a sale's reach, so that most sales are needed in one band only.
+_REACHES_PER_BAND = 4
+
+# Sales and missing matches per task of a join. It makes many more rows than it reads, which Spark can't foresee.
+_ROWS_PER_TASK = 100_000
+
 
 def find_comparables(listings: DataFrame, wanted: int = 5, max_days: int = 365) -> DataFrame:
     """Each listing's best ``wanted`` sales of 1 to ``max_days`` earlier: by difference in area, recency and id."""
@@ -31,24 +42,28 @@ def find_comparables(listings: DataFrame, wanted: int = 5, max_days: int = 365)
         .withColumns({"kind": home_type(), "day": F.unix_date("sell_date")})
         .select("listing_id", *_MARKET, "day", *named(area="surface_area", price="last_asking_price"))
     )
-    is_open = F.array_size("matches") < wanted
+    found = F.col("found") + F.array_size("matches")
     cells = pool = settle(
-        _match_same_area(homes, wanted, max_days), open=F.count_if(is_open), area_range=F.max("area") - F.min("area")
+        _match_same_area(homes, wanted, max_days),
+        missing=F.sum(wanted - found),
+        crowded_sales=F.count_if("crowded"),
+        area_range=F.max("area") - F.min("area"),
     )
 
-    finished, radius = [], 0
-    while cells.measures["open"] and radius < pool.measures["area_range"]:
-        finished.append(cells.rows.where(~is_open))
-        radius = radius * _RADIUS_GROWTH or _FIRST_RADIUS
-        searching = cells.rows.where(is_open).select(*_CELL)
-        nearby = _sales_within(searching, cells.measures["open"], pool.rows, radius, max_days)
-        cells = settle(_best_per_cell(searching, nearby, wanted), open=F.count_if(is_open))
-
-    answers = reduce(DataFrame.union, (part.select(*_CELL, "matches") for part in (*finished, cells.rows)))
-    answered = attach(homes.drop("price"), answers.dropna(subset="matches"), wanted * pool.count, _CELL)
-    ranked = answered.select("listing_id", F.posexplode("matches"))
+    steps, radius = [pool.rows], 0
+    while cells.measures["missing"] and radius < pool.measures["area_range"]:
+        searched, radius = radius, radius * _RADIUS_GROWTH or _FIRST_RADIUS
+        searching = cells.rows.where(found < wanted).select(*_SEARCH, found.alias("found"))
+        nearby = _sales_within(searching, cells.measures["missing"], pool, searched, radius, max_days)
+        cells = settle(_best_per_cell(nearby, wanted), missing=F.sum(wanted - found))
+        steps.append(cells.rows)
+
+    answers = reduce(DataFrame.union, (step.select(*_SEARCH, "listing_id", "found", "matches") for step in steps))
+    shared = answers.where("crowded AND array_size(matches) > 0").drop("listing_id")
+    of_crowds = attach(homes.drop("price"), shared, pool.measures["crowded_sales"], _CELL)
+    ranked = answers.where("NOT crowded").unionByName(of_crowds).select("listing_id", "found", F.posexplode("matches"))
     details = ("col.comparable_id", "col.area_difference", "col.days_earlier", "col.comparable_price")
-    return ranked.select("listing_id", (F.col("pos") + 1).alias("match_rank"), *details)
+    return ranked.select("listing_id", (F.col("found") + F.col("pos") + 1).alias("match_rank"), *details)
 
 
 def _as_match(sale: Column) -> Column:
@@ -62,42 +77,75 @@ def _as_match(sale: Column) -> Column:
 
 
 def _match_same_area(homes: DataFrame, wanted: int, max_days: int) -> DataFrame:
-    """The first ``wanted`` sales of each cell, as no later one can be chosen; the very first also gets ``matches``.
+    """The first ``wanted`` sales of each cell, as no later one can be chosen, with their ``matches`` of the same area.
 
-    Spark applies the limit per cell within each task before shuffling, so a crowded cell doesn't pile up anywhere.
+    A cell with more is ``crowded``, and only its very first sale searches. Spark applies the limit per cell within each
+    task before shuffling, so such a cell doesn't pile up anywhere. A sale can be chosen up to its ``last_day``, after
+    which it is too old or ``wanted`` sales of its area go before it.
     """
-    place = F.row_number().over(Window.partitionBy(*_CELL).orderBy("listing_id"))
-    pool = homes.select(*_CELL, *named(sale=F.struct("day", "area", "listing_id", "price"), place=place))
+    cell, day, place = Window.partitionBy(*_CELL), F.col("day"), F.col("place")
+    pool = (
+        homes.withColumn("place", F.row_number().over(cell.orderBy("listing_id", "price")))
+        .where(place <= wanted + 1)
+        .withColumn("crowded", F.max(place).over(cell) > wanted)
+        .where(place <= wanted)
+        .select(*_SEARCH, F.struct(*_SALE).alias("sale"))
+    )
     latest_first = Window.partitionBy(*_MARKET, "area").orderBy(F.desc("day"), "place")
     following = F.transform(F.collect_list("sale").over(latest_first.rowsBetween(1, 2 * wanted - 1)), _as_match)
     in_period = F.filter(following, lambda match: match["days_earlier"].between(1, max_days))
-    matches = F.when(F.col("place") == 1, F.slice(in_period, 1, wanted))
-    return pool.where(F.col("place") <= wanted).select(*_CELL, "sale", matches.alias("matches"))
+    matches = F.when((place == 1) | ~F.col("crowded"), F.slice(in_period, 1, wanted))
+    last_day = F.least(day + max_days, F.lag(day, wanted).over(latest_first))
+    derived = named(last_day=last_day, found=F.lit(0), matches=matches)
+    return pool.select(*_SEARCH, "sale", *derived).select("*", "sale.listing_id", "sale.price").drop("sale")
 
 
-def _sales_within(cells: DataFrame, cell_count: int, pool: DataFrame, radius: int, max_days: int) -> DataFrame:
-    """Each cell's sales within the radius and period, through a grid in which that range touches at most four tiles."""
-    day, area, width = F.col("day"), F.col("area").cast("long"), 2 * radius + 1
+def _sales_within(
+    cells: DataFrame, missing: int, pool: Settled, searched: int, radius: int, max_days: int
+) -> DataFrame:
+    """Each cell's sales in the period, beyond the ``searched`` radius and within the new one.
+
+    A cell lies in one tile of a grid and sales are copied to the at most four tiles that they reach, so a cell's
+    matches can be ranked where they are joined. A search also meets its own sale, and so is never lost.
+    """
+    day, area, width = F.col("day"), F.col("area").cast("long"), _REACHES_PER_BAND * (2 * radius + 1)
 
     def tiles(low: Column, high: Column, size: int) -> Column:
         return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
-    probes = cells.withColumn("period", tiles(day - max_days, day - 1, max_days)).withColumn(
-        "band", tiles(area - radius, area + radius, width)
+    probes = cells.withColumns({"period": F.floor(day / max_days), "band": F.floor(area / width)})
+    sales = pool.rows.withColumn("period", tiles(day, F.col("last_day"), max_days)).withColumn(
+        "band", tiles(F.greatest(area - radius, F.lit(0)), area + radius, width)
     )
-    sales = pool.select(*_MARKET, "sale", *named(period=F.floor(day / max_days), band=F.floor(area / width)))
+    if not is_few(missing):
+        sales = sales.repartition(1 + (pool.count + missing) // _ROWS_PER_TASK, *_TILE)
+    match = _as_match(F.col("sale"))
+    difference, days_earlier = match["area_difference"], match["days_earlier"]
+    is_near = difference.between(searched + 1, radius) & (days_earlier > 0) & (day <= F.col("last_day"))
+    is_own = (difference == 0) & (days_earlier == 0) & (F.col("sale.place") == F.col("place"))
     return (
-        sales.join(broadcast_if_few(probes, 4 * cell_count), [*_MARKET, "period", "band"])
-        .select(*_CELL, _as_match(F.col("sale")).alias("match"))
-        .where(F.col("match.days_earlier").between(1, max_days) & (F.col("match.area_difference") <= radius))
+        sales.select(*_TILE, "last_day", F.struct(*_SALE).alias("sale"))
+        .join(broadcast_if_few(probes, missing), _TILE)
+        .where(is_near | is_own)
+        .select(*probes.columns, *(match[field].alias(field) for field in _MATCH))
     )
 
 
-def _best_per_cell(cells: DataFrame, nearby: DataFrame, wanted: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*_CELL).orderBy(F.asc_nulls_last("match")))
-    placed = nearby.unionByName(cells, allowMissingColumns=True).withColumn("place", place)
-    best = placed.where(F.col("place") <= wanted)
-    return best.groupBy(*_CELL).agg(F.sort_array(F.collect_list("match")).alias("matches"))
+def _best_per_cell(nearby: DataFrame, wanted: int) -> DataFrame:
+    """Each search's own sale, which ranks first, with the ``matches`` that follow those that it had ``found`` before.
+
+    With the tile among the window's keys, rows that were shuffled for the join aren't shuffled again.
+    """
+    best_first = Window.partitionBy(*_SEARCH, "period", "band").orderBy(*_MATCH)
+    all_rows = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    matches = F.slice("best", 2, wanted - F.col("found"))
+    return (
+        nearby.withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= 1 + wanted)
+        .withColumn("best", F.collect_list(F.struct(*_MATCH)).over(all_rows))
+        .where("rank = 1")
+        .select(*_SEARCH, "found", *named(listing_id="comparable_id", matches=matches))
+    )
 
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The building blocks agree with their plain, single-task counterparts, also when they split a hot key."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -15,10 +16,10 @@ from gevel.operators.evaluation import settle
 from gevel.operators.graph import connected_components, shortest_depths
 from gevel.operators.ordered import cut_hot_keys, match_next, max_of, min_of, sum_of, with_earlier, with_later
 from gevel.operators.quantiles import exact_quantiles
-from gevel.plans.comparables import comparable_sales
+from gevel.plans.comparables import comparable_sales, find_comparables
 from gevel.sources.tables import LISTINGS
 from tests.compare import assert_same_rows, sql_rows
-from tests.made_up import listing, write_tables
+from tests.made_up import frame, listing, write_tables
 
 
 def skewed_events(spark, count: int):
@@ -138,3 +139,30 @@ def test_comparables_in_a_crowded_market_equal_those_from_all_pairs(spark, any_s
 
     data_dir = write_tables(tmp_path, {LISTINGS: [home(number) for number in range(1500)]})
     assert_same_rows(comparable_sales(spark, data_dir), sql_rows(data_dir, statement("comparable_sales")))
+
+
+@pytest.mark.parametrize("wanted, max_days", [(5, 365), (1, 30)])
+def test_comparables_keep_null_and_repeated_ids_in_cells_of_any_size(spark, any_size, wanted, max_days):
+    dice, homes = random.Random(3), []
+    for number in range(80):
+        area = dice.choice([1, 35, 36, 40, 41, 76, 323, 324, 900])
+        day = date(1969, 12, 1) + timedelta(dice.choice([0, 1, 30, 31, 365, 366, 396, 731]))
+        cell = {"surface_area": area, "sell_date": day, "neighborhood": dice.choice(["Centrum", "Noord", "Zuid", ""])}
+        for _ in range(dice.choice([1, 1, 1, 1, 2, 5, 6, 9])):
+            name = dice.choice([None, "", "again", str(number)])
+            homes.append(listing(0, **cell, listing_id=name, last_asking_price=area + len(str(name))))
+    gaps = [{column: None} for column in ("city", "neighborhood", "listing_type", "sell_date", "surface_area")]
+    unusable = [homes[0] | gap for gap in (*gaps, {"surface_area": 0}, {"last_asking_price": 0})]
+
+    expected = []
+    for home in homes:
+        candidates = []
+        for sale in homes:
+            days, name = (home["sell_date"] - sale["sell_date"]).days, sale["listing_id"]
+            if sale["neighborhood"] == home["neighborhood"] and 1 <= days <= max_days:
+                difference = abs(home["surface_area"] - sale["surface_area"])
+                candidates.append((difference, days, name is not None, name, sale["last_asking_price"]))
+        for rank, (difference, days, _, name, price) in enumerate(sorted(candidates)[:wanted], 1):
+            expected.append((home["listing_id"], rank, name, difference, days, price))
+    found = find_comparables(frame(spark, LISTINGS, homes + unusable), wanted, max_days)
+    assert Counter(map(tuple, found.collect())) == Counter(expected)

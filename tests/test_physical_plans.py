@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gevel.operators.joins import LISTED_KEYS, lookup, prefilter
 from gevel.plans import charts, pages, records
+from gevel.plans.comparables import find_comparables
 from gevel.plans.crawler import Crawler
 from gevel.plans.scraper import Scraper
 from gevel.plans.table import compact_table
@@ -16,7 +17,7 @@ from gevel.sources.store import Store
 from gevel.sources.tables import DATA_QUEUE, DETAIL_PAGES, LINK_QUEUE, LISTINGS, SEEN_LINKS
 from gevel.streaming.links import FIRST_LINKS, RepeatFilter
 from gevel.streaming.prices import COUNTED_IDS, PriceWatcher, TrendKeeper
-from tests.events import rows_read
+from tests.events import events_of, rows_read
 from tests.made_up import deliver, detail_page, link, queue, record, search_page
 
 
@@ -131,6 +132,23 @@ def test_a_hot_key_is_spread_when_its_lookup_table_is_too_large_to_broadcast(spa
     assert max(task[1] for task in tasks) < 15_000
 
 
+def test_comparables_are_ranked_and_returned_without_being_shuffled(spark, as_if_large, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    listings = spark.range(2_000).selectExpr(
+        "string(id) AS listing_id",
+        "'Tilburg' AS city",
+        "'Centrum' AS neighborhood",
+        "'Villa' AS listing_type",
+        "date_from_unix_date(pmod(hash(id), 1500)) AS sell_date",
+        "60 + pmod(hash(id, 1), 40) AS surface_area",
+        "300000 AS last_asking_price",
+    )
+    found = []
+    events = events_of(spark, lambda: found.extend(find_comparables(listings, wanted=20).collect()))
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    assert 0 < sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < len(found)
+
+
 def test_joins_within_a_streams_batch_adapt_to_skew_too(spark, tmp_path):
     adaptive = []
 
